@@ -8,6 +8,7 @@ from lintel.functions.sql import is_in, literal
 from lintel.operators.columns import NUMBER, columns_of_kind
 from lintel.operators.correlation import correlation_matrix
 from lintel.operators.distributions import box_stats
+from lintel.operators.encode import as_category
 from lintel.operators.one_hot import distinct_levels, unknown_levels
 from lintel.operators.profile import column_info, column_profile, null_counts, table_shape
 from lintel.operators.rows import TEST, TRAIN
@@ -32,7 +33,7 @@ def explore_tables(train: DataFrame, test: DataFrame, recipe: Recipe, output: st
     features = recipe.features(stacked)
     numeric = [*columns_of_kind(train, NUMBER, recipe.features(train)), recipe.label]
     reports = {
-        "profile": column_profile(stacked, features),
+        "profile": column_profile(as_category(stacked, recipe.codes), features),
         "shapes": input_shapes(train, test, recipe.key),
         "columns": column_info(stacked, features, recipe.discrete, recipe.codes),
         "correlations": correlation_matrix(train, numeric),

@@ -54,6 +54,10 @@ class VersionedFolder:
         """A table of the newest committed version."""
         return self.spark.read.parquet(f"{self.current()}/{name}")
 
+    def read_all(self, name: str) -> DataFrame:
+        """The rows of a table in all committed versions, for outputs to which versions add."""
+        return self.spark.read.parquet(*(f"{path}/{name}" for path in self.versions().values()))
+
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Give an unused path to write to, and commit it if the ``with`` block succeeds."""

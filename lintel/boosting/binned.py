@@ -7,8 +7,8 @@ import operator
 import pickle
 from collections.abc import Sequence
 from functools import cached_property, partial
+from typing import Any
 
-import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
@@ -16,8 +16,7 @@ from lintel.boosting.blocks import checksum, pack_blocks
 from lintel.boosting.splits import Candidates, indicator_splits, numeric_splits
 from lintel.boosting.trees import Feature
 from lintel.functions.sql import quote, record
-from lintel.functions.values import number
-from lintel.operators.columns import TEXT, columns_of_kind, require_columns
+from lintel.operators.columns import TEXT, columns_of_kind, number, require_columns
 from lintel.operators.one_hot import OneHotEncoder
 from lintel.operators.quantiles import equal_weight_bins
 from lintel.runtime import concurrently, shared_folder, ship_package
@@ -85,12 +84,12 @@ class BinnedTable:
         self.spark, self.max_bins = df.sparkSession, max_bins
         shared_folder(self.spark)
         ship_package(self.spark)
-        labelled = df.where(f"{number(label)} IS NOT NULL")
+        labelled = df.where(f"{number(df, label)} IS NOT NULL")
         self.candidates, rows = _learn_candidates(labelled.where(learn_where), features, max_bins)
 
         columns = labelled.selectExpr(
             f"{feature_struct(self.features)} AS _features",
-            f"{number(label)} AS _label",
+            f"{number(df, label)} AS _label",
             f"xxhash64({quote(key)}) AS _key_hash",
             *(f"smallint(coalesce({quote(name)}, {NO_FOLD})) AS {quote(name)}" for name in folds),
         )
@@ -119,6 +118,6 @@ class BinnedTable:
         """A digest of the binned rows that does not depend on their order or partitioning."""
         return f"{self.blocks.map(checksum).sum() % 2**64:016x}"
 
-    def total(self, results: RDD) -> np.ndarray:
-        """Add up arrays computed from the blocks, on the executors and a few at a time."""
+    def total(self, results: RDD) -> Any:
+        """Add up results computed from the blocks, on the executors and a few at a time."""
         return results.treeReduce(operator.add, self._depth)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from lintel.boosting.trees import Ensemble, Feature, Tree, encode
+from lintel.boosting.trees import Ensemble, Feature, Tree, encode, in_range
 
 BLOCK_ROWS = 50_000
 # Histograms are filled in pieces small enough for the temporary arrays to stay in the CPU's cache.
@@ -87,7 +89,7 @@ class Rows(NamedTuple):
 
 def in_units(values: np.ndarray, unit: float, limit: float) -> np.ndarray:
     """Whole multiples of ``unit``. Their sums are exact, in whatever order tasks add them."""
-    return np.rint(values / unit).clip(-limit, limit)
+    return np.maximum(np.minimum(np.rint(values / unit), limit), -limit).astype(np.int64)
 
 
 class Progress(NamedTuple):
@@ -115,41 +117,83 @@ def advance(
     return Progress(block, residuals, [rows.mask(block) for rows in samples])
 
 
+class Probe(NamedTuple):
+    """The rows of a ``leaf``, or those on one side of a further split (feature, low, high)."""
+
+    leaf: int
+    split: tuple[int, int, int] | None = None
+    right: bool = False
+
+    def select(self, codes: np.ndarray, leaf_rows: np.ndarray) -> np.ndarray:
+        """The probed rows among those of the leaf."""
+        if self.split is None:
+            return leaf_rows
+        return leaf_rows.compress(in_range(codes, leaf_rows, *self.split) == self.right)
+
+
 class Request(NamedTuple):
-    """Asks for the histograms of some ``leaves`` of a model's unfinished ``tree``."""
+    """Asks for one histogram per probe into a model's unfinished ``tree``."""
 
     model: int
     unit: float
     limit: float
     tree: Tree
-    leaves: Sequence[int]
+    probes: Sequence[Probe]
+
+
+@dataclass(frozen=True)
+class SparseSums:
+    """Row counts and residual totals at the occupied places of a flat array of ``size`` places.
+
+    Deep in a tree a task fills few of a node's bins, and sending the zeros would take longer than
+    the counting. The sums are those of all ``parts``: arrays of places, counts and totals.
+    """
+
+    size: int
+    parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, counts: np.ndarray, totals: np.ndarray) -> SparseSums:
+        """The occupied places of two flat arrays."""
+        places = np.flatnonzero(counts != 0)
+        narrow = (a.astype(np.min_scalar_type(a.max(initial=0))) for a in (places, counts[places]))
+        return cls(len(counts), [(*narrow, totals[places])])
+
+    def dense(self) -> np.ndarray:
+        """The counts and the totals as two flat arrays."""
+        sums = np.zeros((2, self.size), np.int64)
+        for places, *values in self.parts:
+            for target, added in zip(sums, values):
+                np.add.at(target, places, added.astype(np.int64, copy=False))
+        return sums
+
+    def __add__(self, other: SparseSums) -> SparseSums:
+        both = SparseSums(self.size, self.parts + other.parts)
+        is_compact = sum(len(places) for places, _, _ in both.parts) <= self.size
+        return both if is_compact else SparseSums.of(*both.dense())
 
 
 def sum_histograms(
     requests: Sequence[Request], starts: np.ndarray, partition: Iterable[Progress]
-) -> Iterator[np.ndarray]:
-    """A partition's row counts and residual sums: leaves by those two by all features' codes.
+) -> Iterator[SparseSums]:
+    """A partition's row counts and residual totals by probe, feature and code.
 
-    Feature f's codes occupy the places from ``starts[f]`` to just before ``starts[f + 1]``.
+    Within a probe, feature f's codes take the places from ``starts[f]`` up to ``starts[f + 1]``.
     """
-    width = int(starts[-1])
-    sums = np.zeros((sum(len(request.leaves) for request in requests), 2, width), np.int64)
+    counts, totals = np.zeros((2, sum(len(r.probes) for r in requests), starts[-1]), np.int64)
     for progress in partition:
-        codes, targets = progress.block.codes, iter(sums)
-        for model, unit, limit, tree, leaves in requests:
-            wanted = dict(zip(leaves, targets))
-            for leaf, rows in tree.sort_rows(codes, np.flatnonzero(progress.taking_part[model])):
-                if leaf not in wanted:
-                    continue
-                counts, totals = wanted[leaf]
-                residuals = in_units(progress.residuals[model][rows], unit, limit)
+        codes, positions = progress.block.codes, count()
+        for model, unit, limit, tree, probes in requests:
+            reached = dict(tree.sort_rows(codes, np.flatnonzero(progress.taking_part[model])))
+            for probe, no in zip(probes, positions):
+                rows = probe.select(codes, reached[probe.leaf]) if probe.leaf in reached else ()
                 for first in range(0, len(rows), _PIECE_ROWS):
-                    piece = slice(first, first + _PIECE_ROWS)
-                    places = (codes.take(rows[piece], axis=0) + starts[:-1]).ravel()
-                    weights = residuals[piece].repeat(codes.shape[1])
-                    counts += np.bincount(places, minlength=width)
-                    totals += np.bincount(places, weights, width).astype(np.int64)
-    yield sums
+                    piece = rows[first : first + _PIECE_ROWS]
+                    places = (codes.take(piece, axis=0) + starts[:-1]).ravel()
+                    residuals = in_units(progress.residuals[model].take(piece), unit, limit)
+                    np.add.at(counts[no], places, 1)
+                    np.add.at(totals[no], places, residuals.repeat(codes.shape[1]))
+    yield SparseSums.of(counts.ravel(), totals.ravel())
 
 
 def staged_squared_errors(ensemble: Ensemble, sets: Sequence[Rows], block: Block) -> np.ndarray:

@@ -1,30 +1,52 @@
-"""Growing one tree from histograms that arrive a level at a time."""
+"""Growing one tree from histograms, with as few passes over the rows as possible."""
 
 from __future__ import annotations
 
 import heapq
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
-from lintel.boosting.settings import DEPTHWISE, SYMMETRIC, BoosterSettings
-from lintel.boosting.splits import Candidates, Objective
+from lintel.boosting.blocks import Probe
+from lintel.boosting.settings import DEPTHWISE, LEAFWISE, SYMMETRIC, BoosterSettings
+from lintel.boosting.splits import Candidates, Objective, Totals
 from lintel.boosting.trees import Branch, Tree
 
+# Leaf-wise growth looks ahead after a split that takes at most _LOPSIDED of a node's rows. It tries
+# the best splits of up to _GUESSES other features, if they take at most _CHEAP of the rows.
+_LOPSIDED, _GUESSES, _CHEAP = 0.25, 6, 0.05
+
 
 @dataclass(eq=False)
 class _Node:
     parent: _Node | None = None
+    is_right: bool = False
     depth: int = 0
-    totals: np.ndarray | None = None
     value: float = 0.0
+    totals: Totals | None = None
     histogram: np.ndarray | None = None
-    split: int | None = None
+    gains: np.ndarray | None = None
     gain: float = 0.0
+    split: int | None = None
     children: Sequence[_Node] = ()
+    foreseen: dict[tuple[int, bool], np.ndarray] = field(default_factory=dict)
+
+    def ancestors(self) -> Iterator[_Node]:
+        node = self
+        while node := node.parent:
+            yield node
+
+
+class _Guess(NamedTuple):
+    """One side of a split that a node, or one of its descendants, may turn out to take."""
+
+    node: _Node
+    split: int
+    right: bool
 
 
 class Grower(ABC):
@@ -39,43 +61,38 @@ class Grower(ABC):
         self._candidates, self._settings = candidates, settings
         self._objective = Objective(settings, unit)
         self._random = np.random.default_rng([settings.seed, tree_no])
+        self._draw_features()
         self._root = _Node()
-        self._wanted = [self._root]
         self._inner: list[_Node] = []
+        self._wanted = [self._root]
+        self._guesses: list[_Guess] = []
 
     @property
     def is_finished(self) -> bool:
         """Whether the tree needs no more histograms."""
         return not self._wanted
 
-    def request(self) -> tuple[Tree, list[int]]:
-        """The smallest tree that has the wanted nodes as leaves, and their numbers in it."""
-        ancestors = set()
-        for node in self._wanted:
-            while (node := node.parent) and node not in ancestors:
-                ancestors.add(node)
-        tree, numbers = self._assemble(ancestors)
-        return Tree(tree.branches, ()), [numbers[node] for node in self._wanted]
+    def request(self) -> tuple[Tree, list[Probe]]:
+        """The smallest tree that reaches the rows to be measured, and the probes into it."""
+        tree, numbers = self._assemble({up for node in self._wanted for up in node.ancestors()})
+        splits = self._candidates.splits
+        probes = [Probe(numbers[node]) for node in self._wanted]
+        probes += [Probe(numbers[node], splits[no], right) for node, no, right in self._guesses]
+        return Tree(tree.branches, ()), probes
 
     def receive(self, histograms: Sequence[np.ndarray]) -> None:
         """Take the histograms last requested, and grow as far as they allow."""
-        measured = []
-        for node, histogram in zip(self._wanted, histograms, strict=True):
-            if node.parent is None:
-                node.histogram, node.totals = histogram, self._candidates.totals(histogram)
-                node.value = self._objective.leaf_value(node.totals)
-                measured.append(node)
-                continue
-            for child in filter(self._may_split, node.parent.children):
-                child.histogram = histogram if child is node else node.parent.histogram - histogram
-                measured.append(child)
-            node.parent.histogram = None
-        parents = self._grow(list(filter(self._may_split, measured)))
-        self._wanted = [
-            min(parent.children, key=lambda child: child.totals[0])
-            for parent in parents
-            if parent.histogram is not None and any(map(self._may_split, parent.children))
-        ]
+        answers = dict(zip(self._wanted, histograms))
+        for guess, histogram in zip(self._guesses, histograms[len(answers) :], strict=True):
+            guess.node.foreseen[guess.split, guess.right] = histogram
+        while answers:
+            self._wanted = [
+                min(parent.children, key=lambda child: child.totals.rows)
+                for parent in self._grow(self._absorb(answers))
+                if parent.histogram is not None and any(map(self._may_split, parent.children))
+            ]
+            answers = {node: known for node in self._wanted for known in self._foreseen(node)}
+        self._guesses = [guess for node in self._wanted for guess in self._look_ahead(node)]
 
     def tree(self) -> Tree:
         """The finished tree."""
@@ -85,20 +102,48 @@ class Grower(ABC):
     def _grow(self, measured: list[_Node]) -> list[_Node]:
         """Update ``_inner`` from new histograms; return the nodes whose children may split next."""
 
+    def _look_ahead(self, wanted: _Node) -> list[_Guess]:
+        """What to measure in advance for the sibling of a wanted node."""
+        return []
+
+    def _draw_features(self) -> None:
+        self._splits = self._candidates.draw(self._settings.feature_share, self._random)
+        self._bounds = self._candidates.bounds(self._splits)
+
+    def _absorb(self, answers: Mapping[_Node, np.ndarray]) -> list[_Node]:
+        """Hand histograms to nodes and their siblings, and return those that may split."""
+        if self._root in answers:
+            root = self._root
+            root.histogram, root.totals = answers[root], self._candidates.totals(answers[root])
+            root.value = self._objective.leaf_value(root.totals)
+            return [root] if self._may_split(root) else []
+        measured = []
+        for node, histogram in answers.items():
+            for child in filter(self._may_split, node.parent.children):
+                child.histogram = histogram if child is node else node.parent.histogram - histogram
+                measured.append(child)
+            node.parent.histogram = node.parent.gains = None
+        return measured
+
+    def _foreseen(self, node: _Node) -> Iterator[np.ndarray]:
+        """Guesses that measured this node: its rows are among theirs, and they have no others."""
+        for ancestor in node.ancestors():
+            guess = ancestor.foreseen.get((node.parent.split, node.is_right))
+            if guess is not None and self._candidates.totals(guess).rows == node.totals.rows:
+                yield guess
+
     def _may_split(self, node: _Node) -> bool:
-        is_large = node.totals[0] >= 2 * self._settings.min_leaf_rows
+        is_large = node.totals.rows >= 2 * self._settings.min_leaf_rows
         return is_large and node.depth != self._settings.max_depth
 
     def _divide(self, node: _Node, split: int) -> None:
         """Give a node two children. If either is too small, both keep the node's value."""
         node.split = split
-        node.children = [_Node(node, node.depth + 1, value=node.value) for _ in range(2)]
+        node.children = [_Node(node, right, node.depth + 1, node.value) for right in (False, True)]
         if node.histogram is None:
             return
-        start, stop = self._candidates.bounds(split)
-        right = node.histogram[:, start:stop].sum(axis=1)
-        sides = (node.totals - right, right)
-        both_large = min(rows for rows, _ in sides) >= self._settings.min_leaf_rows
+        sides = self._candidates.sides(node.histogram, node.totals, split)
+        both_large = min(side.rows for side in sides) >= self._settings.min_leaf_rows
         for child, totals in zip(node.children, sides):
             child.totals = totals
             if both_large:
@@ -115,37 +160,36 @@ class Grower(ABC):
         return Tree(branches, [node.value for node in nodes]), dict(zip(nodes, count()))
 
 
-class BestFirstGrower(Grower):
-    """Gives each node its own best split, by gain (leaf-wise) or by level and gain (depth-wise).
+class _OwnSplitGrower(Grower):
+    """Gives each node its own best split, in the order of ``_priority``, up to the leaf budget.
 
     Splitting one leaf per Spark job would take as many jobs as leaves. Instead, every node that is
-    within the leaf budget on present knowledge is measured at once. New knowledge can only push
-    nodes out of the budget, so the final tree is the one that single steps would give.
+    within the budget on present knowledge is measured at once. New knowledge can only push nodes
+    out of the budget, so the final tree is the one that single steps would give.
     """
 
+    @abstractmethod
+    def _priority(self, node: _Node) -> tuple[float, ...]:
+        """Nodes with a lower priority are split first."""
+
     def _grow(self, measured: list[_Node]) -> list[_Node]:
-        if self._root in measured:
-            self._splits = self._candidates.draw(self._settings.feature_share, self._random)
-            self._bounds = self._candidates.bounds(self._splits)
         for node in measured:
-            gains = self._objective.gains(node.histogram, node.totals, self._bounds)
-            if gains.any():
-                best = gains.argmax()
-                node.gain = gains[best]
-                self._divide(node, self._splits[best])
+            node.gains = self._objective.gains(node.histogram, node.totals, self._bounds)
+            node.gain = node.gains.max(initial=0.0)
+            if node.gain > 0:
+                self._divide(node, int(self._splits[node.gains.argmax()]))
         budget = self._settings.leaf_limit - 1
         self._inner = self._first_splits(budget)
         return self._inner[: budget - 1]
 
     def _first_splits(self, budget: int) -> list[_Node]:
         """The first ``budget`` nodes that would be split, among those with a known split."""
-        by_level = self._settings.growth == DEPTHWISE
         arrival = count()
         chosen, queue, offered = [], [], [self._root]
         while len(chosen) < budget:
             for node in offered:
                 if node.children:
-                    heapq.heappush(queue, (by_level * node.depth, -node.gain, next(arrival), node))
+                    heapq.heappush(queue, (self._priority(node), next(arrival), node))
             if not queue:
                 break
             chosen.append(heapq.heappop(queue)[-1])
@@ -153,32 +197,56 @@ class BestFirstGrower(Grower):
         return chosen
 
 
+class DepthwiseGrower(_OwnSplitGrower):
+    """Splits level by level."""
+
+    def _priority(self, node: _Node) -> tuple[float, ...]:
+        return node.depth, -node.gain
+
+
+class LeafwiseGrower(_OwnSplitGrower):
+    """Always splits the leaf with the greatest gain.
+
+    Late trees tend to peel one small group after another off a large node, which would take a pass
+    each. The next groups are mostly the runners-up of the last split, so they are measured in
+    advance. A wrong guess costs little and never changes the tree.
+    """
+
+    def _priority(self, node: _Node) -> tuple[float, ...]:
+        return (-node.gain,)
+
+    def _look_ahead(self, wanted: _Node) -> list[_Guess]:
+        parent, guesses = wanted.parent, []
+        sibling, rows = parent.children[not wanted.is_right], parent.totals.rows
+        if wanted.totals.rows > _LOPSIDED * rows or sibling.depth + 1 == self._settings.max_depth:
+            return []
+        for split in self._candidates.leaders(self._splits, parent.gains, 1 + _GUESSES)[1:]:
+            left, right = self._candidates.sides(parent.histogram, parent.totals, split)
+            if not guesses or min(left.rows, right.rows) <= _CHEAP * rows:
+                guesses.append(_Guess(sibling, split, right.rows < left.rows))
+        return guesses
+
+
 class SymmetricGrower(Grower):
     """Gives all nodes of a level the split with the best summed gain, after adding noise."""
 
     def _grow(self, measured: list[_Node]) -> list[_Node]:
-        splits = self._candidates.draw(self._settings.feature_share, self._random)
-        bounds = self._candidates.bounds(splits)
-        gains = np.zeros(len(splits))
+        gains = np.zeros(len(self._splits))
         for node in measured:
-            gains += self._objective.gains(node.histogram, node.totals, bounds)
-        splits, gains = splits[gains > 0], gains[gains > 0]
+            gains += self._objective.gains(node.histogram, node.totals, self._bounds)
+        splits, gains = self._splits[gains > 0], gains[gains > 0]
         if not len(splits):
             return []
         spread = self._settings.split_noise * np.median(np.abs(gains - np.median(gains)))
-        best = splits[(gains + self._random.normal(0, spread, len(gains))).argmax()]
+        best = int(splits[(gains + self._random.normal(0, spread, len(gains))).argmax()])
 
         below = [child for node in self._inner for child in node.children]
         level = [node for node in (self._root, *below) if not node.children]
         for node in level:
             self._divide(node, best)
         self._inner += level
+        self._draw_features()
         return level
 
 
-def start_tree(
-    candidates: Candidates, settings: BoosterSettings, unit: float, tree_no: int
-) -> Grower:
-    """The grower for a model's next tree."""
-    grower = SymmetricGrower if settings.growth == SYMMETRIC else BestFirstGrower
-    return grower(candidates, settings, unit, tree_no)
+GROWERS = {LEAFWISE: LeafwiseGrower, DEPTHWISE: DepthwiseGrower, SYMMETRIC: SymmetricGrower}

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from hashlib import sha256
 from itertools import count
 from statistics import fmean
 from typing import Any
@@ -42,20 +42,25 @@ class Budget:
 def sample_settings(
     space: Mapping[str, Sequence[float]], points: int, seed: int = 0
 ) -> list[dict[str, float]]:
-    """Distinct grid points, drawn uniformly. A shorter draw is the start of a longer one."""
+    """Distinct grid points, each drawn uniformly. A shorter draw is the start of a longer one.
+
+    Every setting deals its values from a deck that is reshuffled when it runs out. Even a short
+    search thus tries each learning rate before it tries any twice.
+    """
     size = math.prod(len(set(values)) for values in space.values())
     if not 1 <= points <= size:
         raise ValueError(f"Cannot draw {points} distinct candidates from a grid of {size}")
 
-    def pick(attempt: int, name: str) -> float:
-        digest = hashlib.sha256(f"{seed}:{attempt}:{name}".encode()).hexdigest()
-        return space[name][int(digest, 16) % len(space[name])]
+    def deal(name: str) -> Iterator[float]:
+        for deck in count():
+            yield from sorted(
+                space[name], key=lambda v: sha256(f"{seed}:{name}:{deck}:{v}".encode()).digest()
+            )
 
     drawn: dict[tuple[float, ...], None] = {}
-    attempts = count()
+    offers = zip(*map(deal, space))
     while len(drawn) < points:
-        attempt = next(attempts)
-        drawn.setdefault(tuple(pick(attempt, name) for name in space))
+        drawn.setdefault(next(offers))
     return [dict(zip(space, point)) for point in drawn]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,13 @@ from lintel.boosting.trees import Feature
 _NOISE = 1e-12
 
 
+class Totals(NamedTuple):
+    """A number of rows and the sum of their residuals, in a fit's fixed-point units."""
+
+    rows: int
+    residual: int
+
+
 class Splittable(NamedTuple):
     """A feature, and the ranges of its codes that a split may send to the right."""
 
@@ -72,9 +80,22 @@ class Candidates:
         chosen = random.permutation(count) < max(1, round(share * count))
         return np.flatnonzero(chosen[self._draw_of])
 
-    def totals(self, histogram: np.ndarray) -> np.ndarray:
-        """A node's row count and residual sum."""
-        return histogram[:, : self.starts[1]].sum(axis=1)
+    def leaders(self, splits: np.ndarray, gains: np.ndarray, count: int) -> list[int]:
+        """The best of ``splits`` on each of the ``count`` best features, best first."""
+        promising = np.flatnonzero(gains > gains.max() / 2)
+        ranked = splits[promising[np.argsort(-gains[promising], kind="stable")]]
+        _, firsts = np.unique(self._draw_of[ranked], return_index=True)
+        return ranked[np.sort(firsts)[:count]].tolist()
+
+    def totals(self, histogram: np.ndarray) -> Totals:
+        """The totals of all rows in a histogram."""
+        return Totals(*histogram[:, : self.starts[1]].sum(axis=1).tolist())
+
+    def sides(self, histogram: np.ndarray, totals: Totals, split: int) -> tuple[Totals, Totals]:
+        """The totals to the left and to the right of a split."""
+        start, stop = self.bounds(split)
+        right = Totals(*histogram[:, start:stop].sum(axis=1).tolist())
+        return Totals(totals.rows - right.rows, totals.residual - right.residual), right
 
     def bounds(self, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The histogram places at which each split's right side starts, and after which it ends."""
@@ -82,36 +103,37 @@ class Candidates:
 
 
 class Objective:
-    """Leaf values and gains under squared error, from row counts and residual sums in units."""
+    """Leaf values and gains under squared error with L1 and L2 penalties."""
 
     def __init__(self, settings: BoosterSettings, unit: float) -> None:
-        self._settings, self._unit = settings, unit
-
-    def _shrunk(self, residual: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(residual) - self._settings.l1 / self._unit, 0.0)
+        self._l1, self._l2 = settings.l1 / unit, settings.l2
+        self._step, self._least_rows = settings.learning_rate * unit, settings.min_leaf_rows
 
-    def _score(self, rows: np.ndarray, residual: np.ndarray) -> np.ndarray:
-        return self._shrunk(residual) ** 2 / (rows + self._settings.l2)
-
-    def leaf_value(self, totals: np.ndarray) -> float:
+    def leaf_value(self, totals: Totals) -> float:
         """What a leaf with these totals adds to the prediction."""
-        rows, residual = totals
-        mean = np.copysign(self._shrunk(residual), residual) / (max(rows, 1) + self._settings.l2)
-        return float(self._settings.learning_rate * self._unit * mean)
+        shrunk = math.copysign(max(abs(totals.residual) - self._l1, 0.0), totals.residual)
+        return self._step * shrunk / (max(totals.rows, 1) + self._l2)
 
     def gains(
-        self, histogram: np.ndarray, totals: np.ndarray, bounds: tuple[np.ndarray, np.ndarray]
+        self, histogram: np.ndarray, totals: Totals, bounds: tuple[np.ndarray, np.ndarray]
     ) -> np.ndarray:
         """What a node gains from each split: nothing if that leaves a child too small."""
         running = np.zeros((2, histogram.shape[1] + 1), np.int64)
         np.cumsum(histogram, axis=1, out=running[:, 1:])
-        (rows, residual), (start, stop) = totals, bounds
-        least = self._settings.min_leaf_rows
-        right_rows = running[0].take(stop) - running[0].take(start)
+        (rows, residual), (start, stop), least = totals, bounds, self._least_rows
+        right_rows = running[0][stop] - running[0][start]
         allowed = np.flatnonzero((right_rows >= least) & (right_rows <= rows - least))
-        right_rows = right_rows.take(allowed)
-        right = running[1].take(stop.take(allowed)) - running[1].take(start.take(allowed))
+        right_rows = right_rows[allowed]
+        right = running[1][stop[allowed]] - running[1][start[allowed]]
         children = self._score(right_rows, right) + self._score(rows - right_rows, residual - right)
+        parent = (1 + _NOISE) * self._score(np.array([rows]), np.array([residual]))
         gains = np.zeros(len(start))
-        gains[allowed] = np.maximum(children - (1 + _NOISE) * self._score(rows, residual), 0.0)
+        gains[allowed] = (children - parent) * (children > parent)
         return gains
+
+    def _score(self, rows: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        shrunk = np.abs(residuals.astype(float))
+        shrunk -= self._l1
+        shrunk[shrunk < 0] = 0
+        shrunk *= shrunk
+        return shrunk / (rows.astype(float) + self._l2)

@@ -11,8 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from lintel.functions.sql import literal, quote
-from lintel.functions.values import bounded_mean, number
+from lintel.functions.values import bounded_mean
 from lintel.operators.cells import Cells, CellScanner
+from lintel.operators.columns import number
 from lintel.runtime import cached, local_table
 
 # Gains within this share of the best one tie, and a best gain below it ends the boosting.
@@ -75,8 +76,8 @@ class Stump(NamedTuple):
 
     @property
     def value(self) -> str:
-        """The expression for what the stump adds to a row's prediction."""
-        goes_left = f"{number(self.feature)} <= {literal(self.threshold)}"
+        """The expression for what the stump adds to the prediction of a row without NaN."""
+        goes_left = f"{quote(self.feature)} <= {literal(self.threshold)}"
         return f"IF({goes_left}, {literal(self.left_value)}, {literal(self.right_value)})"
 
 
@@ -115,7 +116,7 @@ def boosted_stumps(
     Values are not sorted for that: residuals are summed in cells, and only the cells whose bound
     on the gain reaches the best gain known are looked into.
     """
-    numbers = df.selectExpr(*(f"{number(name)} AS {quote(name)}" for name in [label, *features]))
+    numbers = df.selectExpr(*(f"{number(df, c)} AS {quote(c)}" for c in [label, *features]))
     found: list[Stump] = []
     report = []
     with cached(numbers.where(f"{quote(label)} IS NOT NULL")) as table:

@@ -23,7 +23,7 @@ from lintel.boosting.blocks import (
     staged_squared_errors,
     sum_histograms,
 )
-from lintel.boosting.growth import Grower, start_tree
+from lintel.boosting.growth import GROWERS, Grower
 from lintel.boosting.settings import BoosterSettings
 from lintel.boosting.trees import Ensemble
 from lintel.sources.files import remove_checkpoint
@@ -76,7 +76,7 @@ def _label_scales(table: BinnedTable, fits: Sequence[Fit]) -> list[_LabelScale]:
     def totals(block: Block) -> np.ndarray:
         heights = (block.labels[rows.mask(block)] - low for rows, low in zip(sets, lows))
         scaled = map(in_units, heights, units, limits)
-        return np.array([values.astype(np.int64).sum() for values in scaled])
+        return np.array([values.sum() for values in scaled])
 
     means = lows + table.blocks.map(totals).sum() * units / counts
     return [_LabelScale(*scale) for scale in zip(means.tolist(), units.tolist(), limits.tolist())]
@@ -97,11 +97,12 @@ class _Residuals:
         self._steps = 0
 
     def histograms(self, requests: Sequence[Request]) -> list[np.ndarray]:
-        """The histograms of all requested leaves, in order."""
+        """The histograms of all probes, in order."""
         candidates, found = self._table.candidates, []
         for job in _within_budget(requests, max(1, JOB_BYTES // candidates.histogram_bytes)):
             sums = self._current.mapPartitions(partial(sum_histograms, job, candidates.starts))
-            found.extend(self._table.total(sums))
+            counts_and_totals = self._table.total(sums).dense()
+            found.extend(counts_and_totals.reshape(2, -1, candidates.starts[-1]).swapaxes(0, 1))
         self._release(keep_checkpoints=1)
         return found
 
@@ -127,13 +128,13 @@ class _Residuals:
             remove_checkpoint(self._table.spark, self._checkpoints.pop(0))
 
 
-def _within_budget(requests: Sequence[Request], leaves_per_job: int) -> Iterator[list[Request]]:
-    """Regroup requests, in order, into jobs that ask for at most ``leaves_per_job`` histograms."""
+def _within_budget(requests: Sequence[Request], probes_per_job: int) -> Iterator[list[Request]]:
+    """Regroup requests, in order, into jobs that ask for at most ``probes_per_job`` histograms."""
     job: list[Request] = []
     for request in requests:
-        for first in range(0, len(request.leaves), leaves_per_job):
-            part = request._replace(leaves=request.leaves[first : first + leaves_per_job])
-            if sum(len(other.leaves) for other in (*job, part)) > leaves_per_job:
+        for first in range(0, len(request.probes), probes_per_job):
+            part = request._replace(probes=request.probes[first : first + probes_per_job])
+            if sum(len(other.probes) for other in (*job, part)) > probes_per_job:
                 yield job
                 job = []
             job.append(part)
@@ -151,7 +152,7 @@ def _grow_together(
     ]:
         histograms = iter(residuals.histograms(requests))
         for request in requests:
-            growers[request.model].receive([next(histograms) for _ in request.leaves])
+            growers[request.model].receive([next(histograms) for _ in request.probes])
 
 
 def _check(table: BinnedTable, fits: Sequence[Fit]) -> None:
@@ -178,13 +179,16 @@ def boost(
     def samples() -> list[Rows]:
         return [fit.sample(len(model.trees)) for fit, model in zip(fits, models)]
 
+    def next_trees() -> dict[int, Grower]:
+        return {
+            no: GROWERS[settings.growth](table.candidates, settings, scale.unit, len(model.trees))
+            for no, ((settings, _), scale, model) in enumerate(zip(fits, scales, models))
+            if len(model.trees) < settings.trees
+        }
+
     residuals = _Residuals(table, table.blocks.map(partial(begin, models, samples())))
     try:
-        while growers := {
-            no: start_tree(table.candidates, fit.settings, scales[no].unit, len(models[no].trees))
-            for no, fit in enumerate(fits)
-            if len(models[no].trees) < fit.settings.trees
-        }:
+        while growers := next_trees():
             _grow_together(residuals, growers, scales)
             new = [[growers[no].tree()] if no in growers else [] for no in range(len(fits))]
             models = [old._replace(trees=old.trees + trees) for old, trees in zip(models, new)]

@@ -44,6 +44,12 @@ def encode(features: Sequence[Feature], values: pa.StructArray) -> np.ndarray:
     return codes
 
 
+def in_range(codes: np.ndarray, rows: np.ndarray, feature: int, low: int, high: int) -> np.ndarray:
+    """Whether each row's code of a feature is from ``low`` to ``high``."""
+    # Codes are unsigned, so those below ``low`` wrap around and fail the comparison.
+    return codes[:, feature][rows] - low <= high - low
+
+
 class Branch(NamedTuple):
     """Rows whose code of ``feature`` is from ``low`` to ``high`` go to node ``left + 1``."""
 
@@ -75,8 +81,7 @@ class Tree(NamedTuple):
                 yield node, rows
                 continue
             feature, low, high, left = self.branches[node]
-            # Codes are unsigned, so those below ``low`` wrap around and fail the comparison.
-            goes_right = codes[:, feature][rows] - low <= high - low
+            goes_right = in_range(codes, rows, feature, low, high)
             pending += [(left, rows.compress(~goes_right)), (left + 1, rows.compress(goes_right))]
 
     def predict(self, codes: np.ndarray) -> np.ndarray:

@@ -27,9 +27,10 @@ def literal(value: Scalar) -> str:
     if isinstance(value, bool):
         return "true" if value else "false"
     if isinstance(value, int):
-        return f"({value})"
+        return f"({value})" if value < 0 else str(value)
     if isinstance(value, float):
-        return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+        digits = f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+        return f"({digits})" if digits.startswith("-") else digits
     if _PLAIN_TEXT.fullmatch(value):
         return f"'{value}'"
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
@@ -43,8 +44,8 @@ def is_in(value: str, choices: Iterable[Scalar]) -> str:
 
 def translate(value: str, mapping: Mapping[Scalar, Scalar]) -> str:
     """The entry of a short constant mapping for ``value``; null if it has none."""
-    entries = ", ".join(f"{literal(key)}, {literal(entry)}" for key, entry in mapping.items())
-    return f"try_element_at(map({entries}), {value})"
+    keys, entries = (array_of(map(literal, part)) for part in (mapping, mapping.values()))
+    return f"try_element_at(map_from_arrays({keys}, {entries}), {value})"
 
 
 def array_of(values: Iterable[str]) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 
-from lintel.functions.sql import is_in, literal, quote
+from lintel.functions.sql import is_in, literal
 
 # The spellings of a gap that CSV exports and spreadsheets commonly use.
 MISSING_TOKENS = (
@@ -21,12 +21,7 @@ _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z
 
 def finite(value: str) -> str:
     """``value``, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
-
-
-def number(name: str) -> str:
-    """The named numeric column as a double that is finite or null."""
-    return finite(f"CAST({quote(name)} AS DOUBLE)")
+    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
 
 
 def is_positive(value: str) -> str:

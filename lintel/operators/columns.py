@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 from lintel.functions.sql import array_of, literal, quote, record
-from lintel.functions.values import finite, number
+from lintel.functions.values import finite
 
 NUMBER, TEXT, BOOLEAN, OTHER = KINDS = ("number", "text", "boolean", "other")
 
@@ -111,6 +111,23 @@ def present_value(df: DataFrame, name: str) -> str:
     return finite(quote(name)) if is_floating(df, name) else quote(name)
 
 
+def number(df: DataFrame, name: str) -> str:
+    """The expression for a numeric or boolean column as a double that is finite or null."""
+    if kind_of(df.schema[name].dataType) not in (NUMBER, BOOLEAN):
+        raise SchemaError(f"{name} is no numeric column; coerce_numeric turns text into one")
+    return f"CAST({present_value(df, name)} AS DOUBLE)"
+
+
+def as_numbers(df: DataFrame, names: Iterable[str]) -> list[str]:
+    """``number`` for each of several columns."""
+    return [number(df, name) for name in names]
+
+
+def value_hash(df: DataFrame, name: str) -> str:
+    """A 64-bit stand-in for a present value of any type and length; null for a gap."""
+    return f"CASE WHEN {present_value(df, name)} IS NOT NULL THEN xxhash64({quote(name)}) END"
+
+
 def clean_missing(df: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null, so that a gap has one spelling."""
     return with_columns(df, {c: finite(quote(c)) for c in df.columns if is_floating(df, c)})
@@ -127,7 +144,12 @@ def melt(df: DataFrame, values: Iterable[str], keep: Iterable[str] = ()) -> Data
 
 def melt_numbers(df: DataFrame, columns: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
     """``melt`` for numeric columns: their finite values, as doubles."""
-    return melt(df, map(number, columns), keep).where("value IS NOT NULL")
+    return melt(df, as_numbers(df, columns), keep).where("value IS NOT NULL")
+
+
+def melt_against(df: DataFrame, columns: Iterable[str], label: str) -> DataFrame:
+    """``melt_numbers`` for the rows whose label is finite, with that ``label``."""
+    return melt_numbers(df, columns, [f"{number(df, label)} AS label"]).where("label IS NOT NULL")
 
 
 def name_columns(melted: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.sql import array_of, literal
-from lintel.functions.values import number
-from lintel.operators.columns import aggregate, melt_numbers, name_columns
+from lintel.operators.columns import aggregate, melt_against, name_columns, number
 from lintel.operators.moments import MOMENTS_SCHEMA, partition_moments
 from lintel.operators.ranking import top_rows
 from lintel.runtime import local_table, ship_package
@@ -35,7 +34,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     spark = df.sparkSession
     ship_package(spark)
-    values = df.selectExpr(*(f"{number(name)} AS c{no}" for no, name in enumerate(columns)))
+    values = df.selectExpr(*(f"{number(df, name)} AS c{no}" for no, name in enumerate(columns)))
     pairs = combinations_with_replacement(range(len(columns)), 2)
     no_rows = local_table(spark, [(a, b, 0, *[0.0] * 5) for a, b in pairs], MOMENTS_SCHEMA)
     parts = values.mapInArrow(partition_moments, MOMENTS_SCHEMA).unionByName(no_rows)
@@ -77,7 +76,7 @@ def collinear_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0.
 
 def target_correlations(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Each column's correlation with the label, placed by signed ``r`` descending, nulls last."""
-    points = melt_numbers(df, columns, [f"{number(label)} AS label"]).where("label IS NOT NULL")
+    points = melt_against(df, columns, label)
     r = _pearson(*(f"regr_{part}(label, value)" for part in ("sxy", "sxx", "syy")))
     both_vary = "min(value) < max(value) AND min(label) < max(label)"
     measured = aggregate(

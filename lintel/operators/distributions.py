@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.sql import literal, quote
-from lintel.functions.values import is_positive, number
-from lintel.operators.columns import aggregate, melt_numbers, name_columns, summarize_columns
+from lintel.functions.values import is_positive
+from lintel.operators.columns import (
+    aggregate,
+    melt_against,
+    melt_numbers,
+    name_columns,
+    number,
+    summarize_columns,
+)
 from lintel.operators.quantiles import quartiles
 
 
@@ -27,7 +34,7 @@ def box_stats(df: DataFrame, columns: Sequence[str], whisker: float = 1.5) -> Da
 
     def statistics(name: str) -> dict[str, str]:
         q1, median, q3 = map(_double, boxes[name][1:])
-        value, reach = number(name), f"{_double(whisker)} * ({q3} - {q1})"
+        value, reach = number(df, name), f"{_double(whisker)} * ({q3} - {q1})"
         inside = f"({value} >= {q1} - {reach} AND {value} <= {q3} + {reach})"
         return {
             "present_rows": f"count({value})",
@@ -86,7 +93,7 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFra
 
 def scatter_grid(df: DataFrame, columns: Sequence[str], label: str, bins: int = 20) -> DataFrame:
     """Each column against the label as a grid: the non-empty squares, their counts and centres."""
-    points = melt_numbers(df, columns, [f"{number(label)} AS label"]).where("label IS NOT NULL")
+    points = melt_against(df, columns, label)
     squares = aggregate(
         _with_bins(points, ["value", "label"], bins),
         ["column_no", "value_bin", "label_bin"],

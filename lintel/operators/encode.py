@@ -7,18 +7,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from lintel.functions.sql import quote, translate
-from lintel.functions.values import number, parse_double, without_tokens
-from lintel.operators.columns import TEXT, columns_of_kind, is_floating, with_columns
-
-
-def coerce_numeric(df: DataFrame, columns: Sequence[str], junk_count: str | None = None) -> DataFrame:
+from lintel.functions.values import parse_double, without_tokens
+from lintel.operators.columns import (
+    TEXT,
+    as_numbers,
+    columns_of_kind,
+    is_floating,
+    number,
+    with_columns,
+)
+
+
+def coerce_numeric(
+    df: DataFrame, columns: Sequence[str], junk_count: str | None = None
+) -> DataFrame:
     """Turn columns into doubles; text that spells no finite number becomes null.
 
     ``junk_count`` names an extra column that counts the row's texts which were lost although they
     were no missing token.
     """
     texts = columns_of_kind(df, TEXT, columns)
-    numbers = {c: parse_double(quote(c)) if c in texts else number(c) for c in columns}
+    numbers = {c: parse_double(quote(c)) if c in texts else number(df, c) for c in columns}
     if junk_count is None:
         return with_columns(df, numbers)
 
@@ -35,7 +44,7 @@ def category_text(df: DataFrame, name: str) -> str:
     """The expression for a column's values as category names: the code 20 or 20.0 is '20'."""
     if not is_floating(df, name):
         return f"CAST({quote(name)} AS STRING)"
-    value = number(name)
+    value = number(df, name)
     whole = f"try_cast({value} AS BIGINT)"
     return f"IF({whole} = {value}, CAST({whole} AS STRING), CAST({value} AS STRING))"
 
@@ -56,7 +65,8 @@ def encode_ordinal(df: DataFrame, scales: Mapping[str, Sequence[str]]) -> DataFr
 
 def add_sums(df: DataFrame, sums: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add row-wise totals of columns, as doubles. A missing term makes its total null."""
-    return with_columns(df, {name: " + ".join(map(number, terms)) for name, terms in sums.items()})
+    totals = {name: " + ".join(as_numbers(df, terms)) for name, terms in sums.items()}
+    return with_columns(df, totals)
 
 
 def flag_name(name: str) -> str:
@@ -66,4 +76,4 @@ def flag_name(name: str) -> str:
 
 def add_presence_flags(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_bin``: 1 if the value is above zero, 0 if it is not or is missing."""
-    return with_columns(df, {flag_name(c): f"IF({number(c)} > 0, 1, 0)" for c in columns})
+    return with_columns(df, {flag_name(c): f"IF({number(df, c)} > 0, 1, 0)" for c in columns})

@@ -51,7 +51,7 @@ def labelled_records(records: DataFrame, labels: DataFrame, key: str, label: str
 
 
 class Merged(NamedTuple):
-    """A merged table with each row's ``change_kind``, and label messages set aside, with reasons."""
+    """A merged table with each row's ``change_kind``, and the labels set aside, with reasons."""
 
     rows: DataFrame
     rejected: DataFrame

@@ -10,11 +10,13 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.functions.sql import Scalar, literal, quote
-from lintel.functions.values import bounded_mean, number
+from lintel.functions.values import bounded_mean
 from lintel.operators.columns import (
     aggregate,
+    as_numbers,
     melt,
     name_columns,
+    number,
     present_value,
     require_columns,
     with_columns,
@@ -73,7 +75,7 @@ class Fill:
         groups = [self.by] if self.by else []
         if self.method == "mean":
             rows = df.where(f"{quote(self.by)} IS NOT NULL") if self.by else df
-            table = aggregate(rows, groups, {c: bounded_mean(number(c)) for c in self.columns})
+            table = aggregate(rows, groups, {c: bounded_mean(number(df, c)) for c in self.columns})
         else:
             pick = "max(mode_value) FILTER (WHERE column_name = {})"
             modes = {name: pick.format(literal(name)) for name in self.columns}
@@ -90,15 +92,18 @@ class LearnedFill:
 
     def apply(self, df: DataFrame, trace: bool) -> DataFrame:
         """Fill the gaps for which there is a value. Present values never change."""
-        rule, helpers = self.rule, {}
-        if isinstance(self.values, Lookup):
+        rule, values, helpers = self.rule, self.values, {}
+        if not isinstance(values, Lookup):
+            fills = [literal(values[name]) for name in rule.columns]
+        elif values.is_tiny:
+            fills = [values.expression(quote(rule.by), name) for name in rule.columns]
+        else:
             helpers = {f"_fill_{no}": quote(name) for no, name in enumerate(rule.columns)}
-            df = self.values.attach(df, quote(rule.by), helpers)
-        fills = helpers or [literal(self.values[name]) for name in rule.columns]
+            df, fills = values.attach(df, quote(rule.by), helpers), list(helpers)
 
         changes = {}
         for name, fill in zip(rule.columns, fills):
-            value = number(name) if rule.method == "mean" else present_value(df, name)
+            value = number(df, name) if rule.method == "mean" else present_value(df, name)
             changes[name] = f"coalesce({value}, {fill})"
             if trace:
                 source, closes_gap = source_column(name), f"{value} IS NULL AND {fill} IS NOT NULL"
@@ -222,8 +227,8 @@ def fill_report(stacked: DataFrame, model: ImputerModel, columns: Sequence[str])
     """Per origin and column: the gaps before, those closed ``by_<source>``, and those left."""
     traced = model.trace(stacked)
     states = [
-        quote(source_column(name)) if source_column(name) in traced.columns else _state(traced, name)
-        for name in columns
+        quote(source_column(c)) if source_column(c) in traced.columns else _state(traced, c)
+        for c in columns
     ]
     every_row = local_table(
         stacked.sparkSession,
@@ -249,8 +254,9 @@ def leakage_audit(
     mean by more than the share ``tolerance`` of that.
     """
     grouped = stacked.where(f"{quote(by)} IS NOT NULL")
+    carried = [quote(by), f"{ORIGIN} = '{TRAIN}' AS _labelled"]
     means = aggregate(
-        melt(grouped, map(number, columns), [quote(by), f"{ORIGIN} = '{TRAIN}' AS _labelled"]),
+        melt(grouped, as_numbers(grouped, columns), carried),
         [by, "column_no"],
         {
             "train_mean": "avg(value) FILTER (WHERE _labelled)",

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lintel.functions.sql import quote
+from lintel.functions.sql import Scalar, quote, translate
 from lintel.runtime import local_table, materialized
 
+INLINE_ROWS = 128
 BROADCAST_ROWS = 100_000
 BROADCAST_CHARACTERS = 16_000_000
 SALTS = 32
@@ -18,11 +19,11 @@ SALTS = 32
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table with one row per key, and whether it is small enough to broadcast."""
+    """A computed table with one row per key, and its ``rows`` if they are few enough to collect."""
 
     table: DataFrame
     key: str
-    is_small: bool
+    rows: Sequence[Row] | None
 
     @classmethod
     def of(cls, table: DataFrame, key: str) -> Lookup:
@@ -30,8 +31,25 @@ class Lookup:
         rows = table.take(BROADCAST_ROWS + 1)
         characters = sum(len(value) for row in rows for value in row if isinstance(value, str))
         if len(rows) <= BROADCAST_ROWS and characters <= BROADCAST_CHARACTERS:
-            return cls(local_table(table.sparkSession, rows, table.schema), key, is_small=True)
-        return cls(materialized(table, "lookup"), key, is_small=False)
+            return cls(local_table(table.sparkSession, rows, table.schema), key, rows)
+        return cls(materialized(table, "lookup"), key, None)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table was measured to be safe to broadcast."""
+        return self.rows is not None
+
+    @property
+    def is_tiny(self) -> bool:
+        """Whether the table is short and plain enough for ``expression``."""
+        is_short = self.is_small and 0 < len(self.rows) <= INLINE_ROWS
+        return is_short and all(isinstance(value, Scalar) for row in self.rows for value in row)
+
+    def expression(self, on: str, column: str) -> str:
+        """A column of a tiny lookup as a constant map. Unlike a join, it copies no wide rows."""
+        entries = {row[self.key]: row[column] for row in self.rows}
+        data_type = self.table.schema[column].dataType.simpleString()
+        return f"CAST({translate(on, entries)} AS {data_type})"
 
     def attach(self, df: DataFrame, on: str, values: Mapping[str, str]) -> DataFrame:
         """Add ``values``, expressions over the lookup, to the rows whose ``on`` matches its key.

@@ -17,13 +17,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from lintel.functions.sql import array_of, literal, quote
-from lintel.operators.columns import (
-    aggregate,
-    melt,
-    name_columns,
-    require_columns,
-    with_columns,
-)
+from lintel.operators.columns import aggregate, melt, name_columns, require_columns, with_columns
 from lintel.operators.encode import category_text
 from lintel.operators.lookups import Lookup
 from lintel.operators.ranking import number_rows

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.sql import literal, quote
-from lintel.functions.values import number
 from lintel.operators.columns import (
     NUMBER,
     SchemaError,
     aggregate,
+    as_numbers,
     column_roles,
     columns_of_kind,
     melt,
     name_columns,
+    number,
     present_value,
     summarize_columns,
 )
@@ -80,7 +81,7 @@ def _tallies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     texts = [name for name in columns if name not in numbers]
     parts = [local_table(df.sparkSession, [(c, None, None, 0) for c in columns], _TALLY_SCHEMA)]
     for target, names, values in (
-        ("number_value", numbers, map(number, numbers)),
+        ("number_value", numbers, as_numbers(df, numbers)),
         ("text_value", texts, (f"CAST({quote(name)} AS STRING)" for name in texts)),
     ):
         if names:
@@ -100,8 +101,8 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's gaps, distinct values and commonest value's share; range and mean of numbers."""
-    top_rows = f"max(IF({_HAS_VALUE}, row_count, 0))"
+    """Each column's gaps, distinct values and top value's share; the range and mean of numbers."""
+    most_rows = f"max(IF({_HAS_VALUE}, row_count, 0))"
     present_rows = f"sum(IF({_HAS_VALUE}, row_count, 0))"
     return aggregate(
         _tallies(df, columns),
@@ -110,8 +111,8 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "total_rows": "sum(row_count)",
             "missing_rows": f"sum(row_count) - {present_rows}",
             "distinct_values": f"count_if({_HAS_VALUE})",
-            "top_rows": top_rows,
-            "top_percent": f"coalesce(try_divide(100D * {top_rows}, sum(row_count)), 0D)",
+            "top_rows": most_rows,
+            "top_percent": f"coalesce(try_divide(100D * {most_rows}, sum(row_count)), 0D)",
             "min_value": "min(number_value)",
             "mean_value": f"try_divide(sum(number_value * row_count), {present_rows})",
             "max_value": "max(number_value)",
@@ -138,7 +139,10 @@ def column_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summarize_columns(
         df,
         columns,
-        lambda c: {"present_rows": f"count({number(c)})", "mean_value": f"avg({number(c)})"},
+        lambda name: {
+            "present_rows": f"count({number(df, name)})",
+            "mean_value": f"avg({number(df, name)})",
+        },
     )
 
 
@@ -146,7 +150,7 @@ def group_means(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """Each non-null group's mean of each column, beside the mean over all rows."""
     sums = checkpointed(
         aggregate(
-            melt(df, map(number, columns), [f"{quote(by)} AS _group"]),
+            melt(df, as_numbers(df, columns), [f"{quote(by)} AS _group"]),
             ["_group", "column_no"],
             {"present_rows": "count(value)", "total": "sum(value)"},
         )

@@ -8,8 +8,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.functions.sql import literal
-from lintel.functions.values import number
-from lintel.operators.columns import require_columns, with_columns
+from lintel.operators.columns import number, require_columns, with_columns
 from lintel.operators.quantiles import Quartiles, quartiles
 from lintel.operators.sketches import approx_quartiles
 from lintel.runtime import local_table
@@ -31,7 +30,7 @@ class RobustScalerModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.boxes)
         scaled = {
-            name: f"({number(name)} - {literal(box.median)}) / {literal(_divisor(box))}"
+            name: f"({number(dataset, name)} - {literal(box.median)}) / {literal(_divisor(box))}"
             for name, box in self.boxes.items()
         }
         return with_columns(dataset, scaled)
@@ -75,6 +74,8 @@ class RobustScaler(Estimator):
         )
 
 
-def robust_scale(df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
+def robust_scale(
+    df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None
+) -> DataFrame:
     """Scale columns by the quartiles of ``fit_on``, by default those of the table itself."""
     return RobustScaler(columns).fit(df if fit_on is None else fit_on).transform(df)

@@ -8,26 +8,36 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from lintel.functions.sql import is_in, literal
-from lintel.operators.columns import NUMBER, aggregate, columns_of_kind, drop_columns
+from lintel.operators.columns import (
+    NUMBER,
+    aggregate,
+    columns_of_kind,
+    drop_columns,
+    melt,
+    name_columns,
+    value_hash,
+)
 from lintel.operators.correlation import COMPARABLE_R, correlation_matrix
 from lintel.operators.profile import column_profile, dominant_share, missing_counts
-from lintel.operators.sketches import approx_dominant_share
 from lintel.runtime import checkpointed
 
+_BUCKETS = 16
+
 
 def near_constant_columns(df: DataFrame, columns: Sequence[str], percent: float = 96) -> list[str]:
     """The columns in which one present value fills strictly more than ``percent`` of all rows.
 
-    The answer is exact. A sketch settles the clear cases, and only close calls are counted.
+    Counting every value of every column would shuffle most of a large table. Values are counted by
+    hash bucket first, and only the columns with a bucket that full are then counted exactly.
     """
     if not columns:
         return []
-    estimates = approx_dominant_share(df, columns, percent).collect()
-    found = {row.column_name for row in estimates if row.verdict == "drop"}
-    unsure = [row.column_name for row in estimates if row.verdict == "unsure"]
-    if unsure:
-        counted = dominant_share(df, unsure, percent).collect()
-        found.update(row.column_name for row in counted if row.near_constant)
+    buckets = melt(df, (f"{value_hash(df, name)} & {_BUCKETS - 1}" for name in columns))
+    tallies = name_columns(buckets.groupBy("column_no", "value").count(), columns).collect()
+    rows = sum(count for name, _, count in tallies if name == columns[0])
+    full = {name for name, bucket, n in tallies if bucket is not None and 100 * n > percent * rows}
+    counted = dominant_share(df, sorted(full), percent).collect() if full else []
+    found = {row.column_name for row in counted if row.near_constant}
     return [name for name in columns if name in found]
 
 
@@ -91,7 +101,9 @@ def _redundancy(
     """The ``weak`` and ``collinear`` flags of numeric columns."""
     matrix = checkpointed(
         correlation_matrix(train, [*columns, label]).selectExpr(
-            "col_a AS column_name", "col_b AS rival", f"coalesce(abs({COMPARABLE_R}), 0D) AS overlap"
+            "col_a AS column_name",
+            "col_b AS rival",
+            f"coalesce(abs({COMPARABLE_R}), 0D) AS overlap",
         )
     )
     relevance = matrix.where(f"rival = {literal(label)} AND column_name != rival")

@@ -64,9 +64,8 @@ def impute_tables(stacked: DataFrame, recipe: Recipe, output: str) -> Cleaned:
     """Publish the filled table, the learned ``fills`` and which gaps each kind of fill closed."""
     spark = stacked.sparkSession
     model = Imputer(recipe.fills).fit(stacked)
-    result = Cleaned(
-        clean_missing(model.transform(stacked)), fill_report(stacked, model, recipe.features(stacked))
-    )
+    report = fill_report(stacked, model, recipe.features(stacked))
+    result = Cleaned(clean_missing(model.transform(stacked)), report)
     with VersionedFolder(spark, output).new_version() as folder:
         model.save(spark, f"{folder}/fills")
         return Cleaned(**write_tables(folder, result._asdict()))

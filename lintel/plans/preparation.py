@@ -161,7 +161,7 @@ def stack_for(recipe: Recipe, train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def rows_to_prepare(stacked: DataFrame, recipe: Recipe) -> DataFrame:
-    """The trainable labelled rows and all unlabelled ones, with the target in place of the label."""
+    """The trainable and the unlabelled rows, with the target in place of the label."""
     rows = stacked.where(f"{ORIGIN} = '{TEST}' OR {recipe.is_trainable(stacked)}")
     return with_columns(rows, {recipe.target: f"ln({quote(recipe.label)})"}).drop(recipe.label)
 

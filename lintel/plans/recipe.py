@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -70,6 +70,10 @@ class Recipe:
         """The recipe as plain values, ready for JSON."""
         return asdict(self)
 
+    def learning_from(self, rows: str) -> Recipe:
+        """The same recipe with another ``learn_from``."""
+        return replace(self, learn_from=rows)
+
     @property
     def drop_reasons(self) -> dict[str, str]:
         """Why each listed feature is left out."""

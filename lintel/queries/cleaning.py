@@ -31,6 +31,13 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.drop_columns(homes, RECIPE.drop_reasons)
 
 
+def drop_near_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every home without the features in which one value fills over 96 percent of the rows."""
+    homes = columns.clean_missing(_homes_with(spark, data_dir, FEATURES))
+    judged = [name for name in FEATURES if name not in RECIPE.codes]
+    return selection.drop_near_constant(homes, judged, RECIPE.near_constant_percent)
+
+
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feature is kept, or why not. Also writes the pruned table."""
     output = scratch_path(spark, "pruned")

@@ -17,7 +17,8 @@ def _modes(table: str, by: str, names: list[str]) -> str:
     pick = "first(level_text ORDER BY n DESC, level_text) FILTER (column_name = '{c}') AS {c}"
     return f"""(SELECT {by}, {each(pick, names)} FROM (
         SELECT {by}, column_name, level_text, count(*) AS n
-        FROM {levels(f"{table} WHERE teaches", names, by)} WHERE level_text IS NOT NULL GROUP BY ALL)
+        FROM {levels(f"{table} WHERE teaches", names, by)}
+        WHERE level_text IS NOT NULL GROUP BY ALL)
     GROUP BY {by})"""
 
 

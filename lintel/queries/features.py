@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel import housing
@@ -102,4 +100,4 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready features without leakage: everything is learned from the labelled homes."""
-    return _prepared(spark, data_dir, replace(RECIPE, learn_from="train"))
+    return _prepared(spark, data_dir, RECIPE.learning_from("train"))

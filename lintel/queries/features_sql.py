@@ -48,7 +48,8 @@ def prepared(homes: str, leading: str, chosen: str) -> str:
     derived AS MATERIALIZED (SELECT * REPLACE ({_RANKS}), {_TOTALS}, {_FLAGS} FROM step4),
     known AS (SELECT {each("list(DISTINCT {c}) AS {c}", NOMINAL)} FROM step4 WHERE teaches),
     pruning AS (SELECT coalesce(list(column_name), []) AS pruned
-        FROM {summaries("step0 WHERE teaches")} WHERE near_constant AND column_name <> 'ms_sub_class')
+        FROM {summaries("step0 WHERE teaches")}
+        WHERE near_constant AND column_name <> 'ms_sub_class')
     SELECT {leading}, {scaled},
         list_sort(list_filter([{each(indicator, NOMINAL)}], lambda x: x IS NOT NULL)) AS indicators
     FROM derived t {quartiles} JOIN known ON true JOIN pruning ON true WHERE {chosen}"""

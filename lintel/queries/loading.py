@@ -23,10 +23,12 @@ from lintel.queries.tables import (
     unlabelled_homes,
 )
 from lintel.runtime import concurrently, scratch_path
+from lintel.session import tuned
 from lintel.sources import csv
 from lintel.sources.versions import VersionedFolder
 
 TEXT_NUMBERS = [*housing.FILLED_BY_LOCAL_MEAN, *housing.FILLED_BY_MEAN]
+_WAREHOUSE = ("warehouse_train", "warehouse_test")
 
 
 def csv_folders(spark: SparkSession, data_dir: str) -> list[str]:
@@ -39,7 +41,11 @@ def csv_folders(spark: SparkSession, data_dir: str) -> list[str]:
 
 def warehouse_paths(data_dir: str) -> list[str]:
     """Where the labelled and the unlabelled raw table are."""
-    return [table_path(data_dir, name) for name in ("warehouse_train", "warehouse_test")]
+    return [table_path(data_dir, name) for name in _WAREHOUSE]
+
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read(spark, data_dir, name) for name in _WAREHOUSE]
 
 
 def _published_homes(inputs: loading.Inputs) -> DataFrame:
@@ -53,6 +59,13 @@ def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_homes(loading.load_csv_files(spark, *folders, RECIPE, LABELLED_SCHEMA))
 
 
+def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled CSV files read without a declared schema: names and types are inferred."""
+    folder = scratch_path(spark, "csv_train")
+    csv.write_lines(read(spark, data_dir, "csv_train"), folder)
+    return csv.read_csv(spark, folder, KEY).rows
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV column's inferred type, with the counts of fields behind the choice."""
     return rows.stack_tables(
@@ -64,12 +77,13 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed homes in the raw warehouse tables, one per id. Bad rows go to quarantine."""
     sources = warehouse_paths(data_dir)
-    return _published_homes(loading.load_warehouse_tables(spark, *sources, RECIPE, LABELLED_SCHEMA))
+    inputs = loading.load_warehouse_tables(tuned(spark), *sources, RECIPE, LABELLED_SCHEMA)
+    return _published_homes(inputs)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse ids that are null, repeated or shared between the two tables."""
-    return keys.key_violations(*map(spark.read.parquet, warehouse_paths(data_dir)), KEY)
+    return keys.key_violations(*_raw_tables(spark, data_dir), KEY)
 
 
 def with_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +94,7 @@ def with_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that the warehouse stores as text, as doubles, and each row's count of junk."""
-    raw = rows.stack_tables(*map(spark.read.parquet, warehouse_paths(data_dir)))
+    raw = rows.stack_tables(*_raw_tables(spark, data_dir))
     texts = raw.select(ORIGIN, KEY, *TEXT_NUMBERS)
     return encode.coerce_numeric(texts, TEXT_NUMBERS, junk_count="junk_values")
 

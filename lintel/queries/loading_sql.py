@@ -60,6 +60,7 @@ _WAREHOUSE = """(SELECT 'train' AS origin, * FROM warehouse_train
     UNION ALL BY NAME SELECT 'test' AS origin, * FROM warehouse_test)"""
 _STORED_DOUBLES = [name for name in [*DOUBLES, housing.LABEL] if name not in TEXT_NUMBERS]
 _COERCED = each(as_double("{c}") + " AS {c}", TEXT_NUMBERS)
+_KINDS = ["missing", "integer", "decimal", "text"]
 _IS_JUNK = f"({as_text('w.{c}')} IS NOT NULL AND {as_double('w.{c}')} IS NULL)::INT"
 
 CSV_HOMES = _one_row_per_id(
@@ -75,7 +76,7 @@ kinds AS (SELECT *, CASE WHEN {as_text("field")} IS NULL THEN 'missing'
     WHEN {as_integer("field")} IS NOT NULL THEN 'integer'
     WHEN {as_double("field")} IS NOT NULL THEN 'decimal' ELSE 'text' END AS kind FROM fields)
 SELECT origin, column_name, column_no,
-    {each("count(*) FILTER (kind = '{c}') AS {c}_fields", ["missing", "integer", "decimal", "text"])},
+    {each("count(*) FILTER (kind = '{c}') AS {c}_fields", _KINDS)},
     CASE WHEN text_fields > 0 THEN 'string'
         WHEN integer_fields > 0 AND decimal_fields = 0 THEN 'bigint'
         ELSE 'double' END AS inferred_type

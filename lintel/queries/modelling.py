@@ -6,7 +6,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lintel import housing
 from lintel.boosting import stumps
 from lintel.boosting.search import Budget
 from lintel.boosting.settings import (
@@ -16,7 +15,7 @@ from lintel.boosting.settings import (
     SYMMETRIC_FAMILY,
     Family,
 )
-from lintel.housing import KEY, NEIGHBORHOOD, RECIPE, TARGET
+from lintel.housing import KEY, LABELLED_SCHEMA, NEIGHBORHOOD, NUMERIC, RECIPE, TARGET
 from lintel.operators import baselines, split
 from lintel.operators.feeds import CHANGE_KIND
 from lintel.operators.metrics import PREDICTION
@@ -28,11 +27,12 @@ from lintel.plans.training import METRICS
 from lintel.queries.loading import csv_folders, merged_homes, warehouse_paths
 from lintel.queries.tables import both_homes, labelled_homes, unlabelled_homes
 from lintel.runtime import scratch_path
+from lintel.session import tuned
 
 # The jobs search 100 candidates of up to 3,000 trees by default, which takes hours. Queries are
 # meant to answer while one waits, so they lower that budget, and report it, unless given another.
-QUICK = Budget(candidates=4, tree_limit=15)
-QUICK_SETTINGS = replace(LEAFWISE_FAMILY.plain, trees=20, learning_rate=0.3, max_depth=5)
+QUICK = Budget(candidates=4, tree_limit=10)
+QUICK_SETTINGS = replace(LEAFWISE_FAMILY.plain, trees=12, learning_rate=0.3, max_depth=5)
 
 PREDICTED_PRICE = f"{scoring.PREDICTED_LABEL} AS predicted_price"
 _METRIC_COLUMNS = [
@@ -68,7 +68,7 @@ def baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty additive price rules, each one exact threshold on one raw numeric feature."""
-    return stumps.boosted_stumps(_training_rows(spark, data_dir), housing.NUMERIC, TARGET)
+    return stumps.boosted_stumps(_training_rows(spark, data_dir), NUMERIC, TARGET)
 
 
 def _fitted(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
@@ -180,14 +180,14 @@ def compare_models(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -
 def train_from_files(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
     """The metrics of a model tuned on the raw CSV files."""
     folders = [*csv_folders(spark, data_dir), scratch_path(spark, "model")]
-    tables = training.train_from_files(spark, *folders, RECIPE, housing.LABELLED_SCHEMA, budget)
+    tables = training.train_from_files(spark, *folders, RECIPE, LABELLED_SCHEMA, budget)
     return tables[METRICS].select("model", *_METRIC_COLUMNS)
 
 
 def train_and_export(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
     """The predictions of a model tuned on the raw warehouse tables and exported."""
     places = [*warehouse_paths(data_dir), scratch_path(spark, "model")]
-    tables = training.train_and_export(spark, *places, RECIPE, housing.LABELLED_SCHEMA, budget)
+    tables = training.train_and_export(tuned(spark), *places, RECIPE, LABELLED_SCHEMA, budget)
     return tables[PREDICTIONS].select(SUBSET, KEY, TARGET, PREDICTION)
 
 

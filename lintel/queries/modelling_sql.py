@@ -27,7 +27,8 @@ trials AS (
     FROM (SELECT *, unnest(range(6)) AS trial FROM groups)),
 errors AS (
     SELECT *, log_price - coalesce(
-        avg(log_price) FILTER (NOT scored AND grp IS NOT NULL) OVER (PARTITION BY model, trial, grp),
+        avg(log_price) FILTER (NOT scored AND grp IS NOT NULL)
+            OVER (PARTITION BY model, trial, grp),
         avg(log_price) FILTER (NOT scored) OVER (PARTITION BY model, trial)) AS miss
     FROM trials),
 scores AS (

@@ -40,7 +40,8 @@ def summaries(table: str) -> str:
         coalesce(sum(row_count) FILTER (NOT ({_PRESENT})), 0)::BIGINT AS missing_rows,
         count(*) FILTER ({_PRESENT}) AS distinct_values,
         coalesce(max(row_count) FILTER ({_PRESENT}), 0) AS top_rows,
-        100 * top_rows / total_rows AS top_percent, 100 * top_rows > 96 * total_rows AS near_constant
+        100 * top_rows / total_rows AS top_percent,
+        100 * top_rows > 96 * total_rows AS near_constant
     FROM {_tallies(table)} GROUP BY column_name)"""
 
 

@@ -82,8 +82,7 @@ def stream_upsert_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fill_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each neighborhood's fill values, by the latest message of every home in the feed."""
-    means, modes = housing.FILLED_BY_LOCAL_MEAN, housing.FILLED_BY_LOCAL_MODE
-    statistics = FillStatistics(NEIGHBORHOOD, means, modes)
+    statistics = FillStatistics.of(RECIPE.fills, NEIGHBORHOOD)
     job = partial(track_fill_statistics, key=KEY, statistics=statistics)
     report = current_report(spark, _run(job, home_feed(spark, data_dir)))
     return report.withColumnRenamed("row_count", "homes")

@@ -49,7 +49,8 @@ SELECT id, change_kind, last_message_id, {RECORD} FROM (
     SELECT id, NULL, {FEATURES}, 'unchanged' FROM {UNLABELLED} ANTI JOIN newest USING (id))"""
 
 CURRENT_FILL_VALUES = f"""
-SELECT neighborhood, count(*) AS homes, {each("avg({c}) AS {c}_mean", housing.FILLED_BY_LOCAL_MEAN)},
+SELECT neighborhood, count(*) AS homes,
+    {each("avg({c}) AS {c}_mean", housing.FILLED_BY_LOCAL_MEAN)},
     {each("first({c} ORDER BY {c}_rows DESC, {c}) AS {c}_mode", _MODES)}
 FROM (SELECT *, {each("count({c}) OVER (PARTITION BY neighborhood, {c}) AS {c}_rows", _MODES)}
     FROM {latest(HOME_MESSAGES)})

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lintel import housing
 from lintel.functions.sql import array_of
 from lintel.operators.rows import stack_tables
 from lintel.plans.preparation import PreparationModel
+from lintel.session import tuned
 
 # The numeric features that preparation gives if none of them turns out to be near-constant.
 PREPARED_NUMBERS = [
@@ -24,9 +26,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """A table of a data folder, in a session that is tuned for wide tables."""
+    reader = tuned(spark).read
+    return (reader.schema(schema) if schema else reader).parquet(table_path(data_dir, name))
 
 
 def labelled_homes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +56,12 @@ def all_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All deliveries of messages with a home's features."""
-    return spark.read.schema(housing.HOME_FEED_SCHEMA).parquet(table_path(data_dir, "home_feed"))
+    return read(spark, data_dir, "home_feed", housing.HOME_FEED_SCHEMA)
 
 
 def price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All deliveries of messages with a home's price."""
-    return spark.read.schema(housing.PRICE_FEED_SCHEMA).parquet(table_path(data_dir, "price_feed"))
+    return read(spark, data_dir, "price_feed", housing.PRICE_FEED_SCHEMA)
 
 
 def home_records(df: DataFrame, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:

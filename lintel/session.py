@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit Lintel's jobs. Any other session works too."""
+"""Spark settings that suit Lintel's jobs. Results do not depend on them, but speed does."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # The JVM never compiles methods above 8,000 bytes, which wide projections easily exceed.
+QUERY_SETTINGS = {
+    # The JVM only interprets methods above 8,000 bytes, which makes a fused stage over sixty
+    # columns about ten times slower. With this limit Spark splits such a stage's code instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+STARTUP_SETTINGS = {
     # Boosting runs many short Python tasks; TCP's delayed acknowledgements would stall each one.
     "spark.python.unix.domain.socket.enabled": "true",
     # Lets Spark remove a checkpoint once nothing uses it any more.
@@ -16,11 +19,18 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a running session those of the query settings that nobody has set."""
+    for name, value in QUERY_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def build_session(
     name: str = "lintel", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=chosen)
+    return tuned((builder.master(master) if master else builder).getOrCreate())

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lintel.functions.sql import quote, record
-from lintel.functions.values import number
-from lintel.operators.columns import aggregate, melt, select_columns
+from lintel.operators.columns import SchemaError, aggregate, melt, number, select_columns
+from lintel.operators.encode import category_text
 from lintel.operators.feeds import MESSAGE_ORDER
+from lintel.operators.impute import Fill
 from lintel.runtime import write_table
 from lintel.sources.versions import VersionedFolder
 from lintel.streaming.sinks import REPORT, StreamOptions, commit_batches
@@ -32,6 +33,14 @@ class FillStatistics:
     means: Sequence[str]
     modes: Sequence[str]
 
+    @classmethod
+    def of(cls, fills: Sequence[Fill], by: str) -> FillStatistics:
+        """The statistics behind those of ``fills`` that group by the column ``by``."""
+        own = [(rule.method, name) for rule in fills if rule.by == by for name in rule.columns]
+        if not own:
+            raise SchemaError(f"No fill groups by {by}")
+        return cls(by, *([c for method, c in own if method == kind] for kind in ("mean", "mode")))
+
     @property
     def columns(self) -> list[str]:
         """The columns that the statistics read."""
@@ -39,8 +48,9 @@ class FillStatistics:
 
     def tallies(self, rows: DataFrame, weight: int) -> DataFrame:
         """One row per value of ``rows``, gaps included, that counts as ``weight`` rows."""
-        values = [record({"number": number(c), "text": "string(NULL)"}) for c in self.means]
-        values += [record({"number": "double(NULL)", "text": quote(c)}) for c in self.modes]
+        values = [record({"number": number(rows, c), "text": "string(NULL)"}) for c in self.means]
+        texts = [category_text(rows, name) for name in self.modes]
+        values += [record({"number": "double(NULL)", "text": text}) for text in texts]
         grouped = rows.where(f"{quote(self.by)} IS NOT NULL")
         return melt(grouped, values, [quote(self.by)]).selectExpr(
             quote(self.by), "column_no", "value.*", f"bigint({weight}) AS row_count"

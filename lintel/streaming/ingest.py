@@ -40,7 +40,7 @@ def ingest_csv(
     Repeated lines and keys are kept. Read the tables with ``VersionedFolder.read_all``.
     """
     counts = {"total_lines": "count(*)"} | {
-        name: f"count_if({is_in('status', statuses)})" for name, statuses in _LEDGER_STATUSES.items()
+        name: f"count_if({is_in('status', among)})" for name, among in _LEDGER_STATUSES.items()
     }
 
     def write(batch: DataFrame, folder: str) -> None:

@@ -32,10 +32,11 @@ def track_daily_quality(
 ) -> StreamingQuery:
     """Keep a ``report`` per ``sent_day`` of messages: keyless, late and outlying ones, and gaps."""
     features = recipe.features(records.drop(*ENVELOPE))
+    on_time = f"INTERVAL {late_after_minutes:d} MINUTES"
     measures = {
         "messages": "1",
         "without_key": f"int({quote(recipe.key)} IS NULL)",
-        "late_messages": f"int({RECEIVED_AT} - {SENT_AT} > INTERVAL {late_after_minutes:d} MINUTES)",
+        "late_messages": f"int({RECEIVED_AT} - {SENT_AT} > {on_time})",
         "outlier_messages": f"int(NOT {within_bounds(records, recipe.upper_bounds)})",
         "missing_values": " + ".join(f"int({present_value(records, c)} IS NULL)" for c in features),
     }

@@ -20,7 +20,7 @@ _MESSAGES_PER_PARTITION = 5_000_000
 
 
 class History(NamedTuple):
-    """Folders waiting in ``staging`` to be moved to ``landing``, and how many messages they hold."""
+    """Folders that wait in ``staging`` to move to ``landing``, and their number of messages."""
 
     staging: str
     landing: str
@@ -37,7 +37,8 @@ def _new_history(spark: SparkSession, messages: int = 0) -> History:
 def stage_feed(feed: DataFrame) -> History:
     """Cut a stored feed into deliveries that span equal times of arrival."""
     arrival = f"bigint({RECEIVED_AT} - TIMESTAMP_NTZ '1970-01-01')"
-    messages, first, last = feed.selectExpr("count(*)", f"min({arrival})", f"max({arrival})").first()
+    extent = feed.selectExpr("count(*)", f"min({arrival})", f"max({arrival})")
+    messages, first, last = extent.first()
     history = _new_history(feed.sparkSession, messages)
     if messages:
         delivery = f"({arrival} - ({first})) * {DELIVERIES} div {last - first + 1} AS delivery"
@@ -66,11 +67,11 @@ def replay(
     """
     messages = sum(history.messages for history in histories)
     busy_cores = min(spark.sparkContext.defaultParallelism, messages // _MESSAGES_PER_CORE)
-    options = StreamOptions(state_partitions=max(2, busy_cores, messages // _MESSAGES_PER_PARTITION))
+    partitions = max(2, busy_cores, messages // _MESSAGES_PER_PARTITION)
     waiting = [[name for name in list_names(spark, h.staging) if "=" in name] for h in histories]
     for delivery in range(DELIVERIES):
         for history, names in zip(histories, waiting):
             for no, name in enumerate(names):
                 if no * DELIVERIES // len(names) == delivery:
                     move(spark, f"{history.staging}/{name}", f"{history.landing}/{name}")
-        start(options).awaitTermination()
+        start(StreamOptions(state_partitions=partitions)).awaitTermination()

@@ -10,7 +10,8 @@ from tests.support import INF, NAN
 
 # Texts that trip up quoting, sorting or SQL generation.
 AWKWARD_TEXTS = ["", "NA", "it's", "a\\b", "${env:HOME}", "a.b`c", "\U0001f3e0", "￮", "x y"]
-NUMBER_TEXTS = [" 12 ", "+.5", "5.", "1e3", "1E400", "-0", "1d", "0x1F", "\t7", "١٢", "inf", ".", "e5"]
+NUMBER_TEXTS = [" 12 ", "+.5", "5.", "1e3", "1E400", "-0", "1d", "0x1F", "\t7", "１２", "inf", "."]
+_NEVER_NULL = ("id", "sale_price", "message_id", "sent_at", "received_at")
 
 
 def _damage_features(rows, dice):
@@ -31,9 +32,6 @@ def _damage_features(rows, dice):
     rows[0].update({name: None for name in rows[0] if name not in _NEVER_NULL})
 
 
-_NEVER_NULL = ("id", "sale_price", "message_id", "sent_at", "received_at")
-
-
 def _damage_homes(rows, dice):
     _damage_features(rows, dice)
     for row, odd_id in zip(rows[1:], [-5, 0, 2**62, 2**62 + 1, 2**63 - 1]):

@@ -37,7 +37,7 @@ class Feature(NamedTuple):
 
 def encode(features: Sequence[Feature], values: pa.StructArray) -> np.ndarray:
     """The rows-by-features matrix of codes, in the narrowest type that holds them."""
-    code_type = np.min_scalar_type(max(feature.gap_code for feature in features))
+    code_type = np.min_scalar_type(max((feature.gap_code for feature in features), default=0))
     codes = np.empty((len(values), len(features)), code_type)
     for no, (feature, column) in enumerate(zip(features, values.flatten(), strict=True)):
         codes[:, no] = feature.encode(column)

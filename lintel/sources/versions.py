@@ -8,11 +8,12 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.runtime import concurrently, write_table
-from lintel.sources.files import list_names, write_bytes
+from lintel.sources.files import exists, list_names, write_bytes
 
 _MARKERS = "_committed"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
@@ -51,12 +52,12 @@ class VersionedFolder:
         return versions[max(versions)]
 
     def read(self, name: str) -> DataFrame:
-        """A table of the newest committed version."""
-        return self.spark.read.parquet(f"{self.current()}/{name}")
+        """A table as last committed. A version need not repeat tables that it leaves unchanged."""
+        return self.spark.read.parquet(next(self._newest_first(name)))
 
     def read_all(self, name: str) -> DataFrame:
         """The rows of a table in all committed versions, for outputs to which versions add."""
-        return self.spark.read.parquet(*(f"{path}/{name}" for path in self.versions().values()))
+        return self.spark.read.parquet(*self._newest_first(name))
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
@@ -71,3 +72,11 @@ class VersionedFolder:
         """Commit a version that consists of ``tables`` and return them as stored."""
         with self.new_version() as folder:
             return write_tables(folder, tables)
+
+    def _newest_first(self, name: str) -> Iterator[str]:
+        paths = (f"{version}/{name}" for version in reversed(self.versions().values()))
+        present = (path for path in paths if exists(self.spark, path))
+        newest = next(present, None)
+        if newest is None:
+            raise FileNotFoundError(f"No finished table {name} in {self.root}")
+        return chain([newest], present)

@@ -39,13 +39,14 @@ def boosted_predictions(frame, labels, settings):
     def children(node, split):
         leaf, depth, own = node
         halves = (leaf & ~sides[split], leaf & sides[split])
-        return [(half, depth + 1, value(half) if is_allowed(leaf)[split] else own) for half in halves]
+        values = map(value, halves) if is_allowed(leaf)[split] else (own, own)
+        return list(zip(halves, [depth + 1] * 2, values))
 
     for _ in range(settings.trees):
         residuals, everyone = labels - predictions, np.ones(len(labels), bool)
         nodes = [(everyone, 0, value(everyone))]
         while len(nodes) < settings.leaf_limit:
-            table = np.array([gains(leaf) * (depth != settings.max_depth) for leaf, depth, _ in nodes])
+            table = np.array([gains(node[0]) * (node[1] != settings.max_depth) for node in nodes])
             if not table.any():
                 break
             if settings.growth == "symmetric":

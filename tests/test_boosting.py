@@ -71,7 +71,7 @@ def predictions(df, ensemble):
 
 
 def test_a_stump_by_hand(table):
-    df = table("id int, x int, y int", [(1, 1, 10), (2, 2, 12), (3, 3, 20), (4, 4, 26), (5, 9, None)])
+    df = table("id int, x int, y int", [(x, x, y) for x, y in enumerate([10, 12, 20, 26, None])])
     cases = {(0, 0): [11, 23], (0, 2): [14, 20], (2, 0): [12, 22]}
     stumps = [
         BoosterSettings(growth, trees=1, learning_rate=1, max_depth=1, l1=l1, l2=l2)
@@ -187,7 +187,7 @@ def test_a_folds_labels_never_reach_its_own_model(df, rows):
 def test_any_row_gets_a_finite_prediction_that_survives_saving(spark, table, df, output):
     model = fit_depthwise(df, "id", "y", FEATURES, trees=2)
     schema = "wide double, gappy double, flag boolean, zone string, empty double"
-    odd = table(schema, [[None] * 5, (INF, NAN, None, "unseen", 1e308), (-1e308, 4.5, True, "", 0.0)])
+    odd = table(schema, [[None] * 5, (INF, NAN, None, "new", 1e308), (-1e308, 4.5, True, "", 0.0)])
     scored = rows_of(model.transform(odd), "zone", "prediction")
     assert np.isfinite([value for _, value in scored]).all() and scored[0][1] == scored[2][1]
     model.save(spark, output)
@@ -267,8 +267,8 @@ def test_a_stopped_search_continues_from_its_folder(spark, df, rows, tmp_path):
     # A result that was cut off while it was written, made up for the test.
     write_bytes(spark, f"{tmp_path}/stopped/v000002-0/entry.json", b'{"fold_rm')
     assert [search("stopped").run(), search("stopped").run()] == [2, 0]
-    scores = search("stopped").fold_scores()
-    assert rows_of(scores.drop("run_no")) == rows_of(search("unbroken").fold_scores().drop("run_no"))
+    scores, unbroken = search("stopped").fold_scores(), search("unbroken").fold_scores()
+    assert rows_of(scores.drop("run_no")) == rows_of(unbroken.drop("run_no"))
     assert set(rows_of(scores, "candidate", "run_no")) == {(1, 1), (2, 2), (3, 2)}
 
     trials = search("stopped").trials()
@@ -290,7 +290,7 @@ def test_stumps_find_exact_thresholds_inside_crowded_cells(spark):
     data = pd.DataFrame({"b_huddled": 1e6 + random.random(30_000), "empty": NAN})
     data["c_gappy"] = np.where(random.random(30_000) < 0.2, -INF, random.normal(size=30_000))
     data["a_twin"] = data.b_huddled
-    labels = (np.sin(data.b_huddled * 9) + (data.c_gappy > 1) + random.normal(size=30_000)).to_numpy()
+    labels = random.normal(np.sin(data.b_huddled * 9) + (data.c_gappy > 1))
     df = spark.createDataFrame(pa.Table.from_pandas(data.assign(y=labels)))
     assert_rows(boosted_stumps(df, list(data), "y", stumps=4), stump_rules(data, labels, 4, 20))
 

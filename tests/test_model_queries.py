@@ -132,7 +132,7 @@ def test_the_comparison(result, holdout):
 
 
 def usable(sql, loaded):
-    return sql(f"SELECT origin, id FROM ({loaded}) WHERE origin = 'test' OR {tables_sql.IS_TRAINABLE}")
+    return sql(f"FROM ({loaded}) WHERE origin = 'test' OR {tables_sql.IS_TRAINABLE}")
 
 
 def test_training_from_files(result, sql):
@@ -160,7 +160,7 @@ def test_scoring_awkward_homes_with_a_saved_model(spark, awkward_dir):
 def test_retraining(result, sql):
     rows = result(modelling.retrain_on_new_labels).sort_values("id")
     merged = sql(f"FROM ({loading_sql.MERGED_HOMES}) WHERE {tables_sql.IS_TRAINABLE} ORDER BY id")
-    assert rows[["id", "change_kind"]].values.tolist() == merged[["id", "change_kind"]].values.tolist()
+    assert list(zip(rows.id, rows.change_kind)) == list(zip(merged.id, merged.change_kind))
     assert np.allclose(rows.log_price, np.log(merged.sale_price))
     assert r2_of(rows[rows.subset == "holdout"]) > QUICK_R2
 

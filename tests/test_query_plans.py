@@ -16,7 +16,8 @@ def named(query):
 
 
 def columns_read(df):
-    return {name for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan_of(df)) for name in re.findall(r"(\w+)#", scan)}
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(df))
+    return set(re.findall(r"(\w+)#", ",".join(scans)))
 
 
 def test_a_lookup_by_key_reaches_the_scan(spark, small_dir):
@@ -24,7 +25,8 @@ def test_a_lookup_by_key_reaches_the_scan(spark, small_dir):
 
 
 def test_outlier_bounds_reach_the_scan(spark, small_dir):
-    assert "LessThanOrEqual(lot_frontage,200.0)" in plan_of(cleaning.drop_outliers(spark, small_dir))
+    plan = plan_of(cleaning.drop_outliers(spark, small_dir))
+    assert "LessThanOrEqual(lot_frontage,200.0)" in plan
 
 
 def test_only_needed_columns_are_read(spark, small_dir):

@@ -2,50 +2,33 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel import housing
 from lintel.housing import KEY, LABEL, LABELLED_SCHEMA, RECIPE
 from lintel.operators import encode, feeds, keys, rows
 from lintel.operators.columns import clean_missing
-from lintel.operators.rows import ORIGIN, TRAIN
+from lintel.operators.rows import ORIGIN
 from lintel.plans import loading
 from lintel.queries.tables import (
     both_homes,
+    csv_folders,
     home_feed,
     home_records,
     labelled_homes,
+    merged_homes,
     price_feed,
     read,
-    table_path,
     unlabelled_homes,
+    warehouse_paths,
+    warehouse_tables,
 )
-from lintel.runtime import concurrently, scratch_path
+from lintel.runtime import scratch_path
 from lintel.session import tuned
 from lintel.sources import csv
 from lintel.sources.versions import VersionedFolder
 
 TEXT_NUMBERS = [*housing.FILLED_BY_LOCAL_MEAN, *housing.FILLED_BY_MEAN]
-_WAREHOUSE = ("warehouse_train", "warehouse_test")
-
-
-def csv_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    """Lay the stored lines out as files, and return the labelled and the unlabelled folder."""
-    folders = {name: scratch_path(spark, name) for name in ("csv_train", "csv_test")}
-    writes = [partial(csv.write_lines, read(spark, data_dir, n), f) for n, f in folders.items()]
-    concurrently(spark, writes)
-    return list(folders.values())
-
-
-def warehouse_paths(data_dir: str) -> list[str]:
-    """Where the labelled and the unlabelled raw table are."""
-    return [table_path(data_dir, name) for name in _WAREHOUSE]
-
-
-def _raw_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read(spark, data_dir, name) for name in _WAREHOUSE]
 
 
 def _published_homes(inputs: loading.Inputs) -> DataFrame:
@@ -83,7 +66,7 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse ids that are null, repeated or shared between the two tables."""
-    return keys.key_violations(*_raw_tables(spark, data_dir), KEY)
+    return keys.key_violations(*warehouse_tables(spark, data_dir), KEY)
 
 
 def with_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +77,7 @@ def with_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that the warehouse stores as text, as doubles, and each row's count of junk."""
-    raw = rows.stack_tables(*_raw_tables(spark, data_dir))
+    raw = rows.stack_tables(*warehouse_tables(spark, data_dir))
     texts = raw.select(ORIGIN, KEY, *TEXT_NUMBERS)
     return encode.coerce_numeric(texts, TEXT_NUMBERS, junk_count="junk_values")
 
@@ -136,14 +119,6 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return home_records(clean_missing(first), ["place", KEY], [LABEL])
 
 
-def merged_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a copy of the labelled homes, merge both feeds into it and return it."""
-    output = scratch_path(spark, "labelled")
-    VersionedFolder(spark, output).publish({TRAIN: labelled_homes(spark, data_dir)})
-    homes, prices = home_feed(spark, data_dir), price_feed(spark, data_dir)
-    return loading.merge_new_labels(homes, prices, RECIPE, output).rows
-
-
 def merge_new_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled homes after price corrections and new sales, with what happened to each."""
     return home_records(merged_homes(spark, data_dir), [KEY, feeds.CHANGE_KIND], [LABEL])

@@ -24,8 +24,14 @@ from lintel.plans import scoring, training
 from lintel.plans.experiment import Experiment
 from lintel.plans.scoring import PREDICTIONS
 from lintel.plans.training import METRICS
-from lintel.queries.loading import csv_folders, merged_homes, warehouse_paths
-from lintel.queries.tables import both_homes, labelled_homes, unlabelled_homes
+from lintel.queries.tables import (
+    both_homes,
+    csv_folders,
+    labelled_homes,
+    merged_homes,
+    unlabelled_homes,
+    warehouse_paths,
+)
 from lintel.runtime import scratch_path
 from lintel.session import tuned
 

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lintel import housing
 from lintel.functions.sql import array_of
-from lintel.operators.rows import stack_tables
+from lintel.operators.rows import TRAIN, stack_tables
+from lintel.plans.loading import merge_new_labels
 from lintel.plans.preparation import PreparationModel
+from lintel.runtime import concurrently, scratch_path
 from lintel.session import tuned
+from lintel.sources.csv import write_lines
+from lintel.sources.versions import VersionedFolder
+
+_WAREHOUSE = ("warehouse_train", "warehouse_test")
 
 # The numeric features that preparation gives if none of them turns out to be near-constant.
 PREPARED_NUMBERS = [
@@ -64,6 +71,32 @@ def price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "price_feed", housing.PRICE_FEED_SCHEMA)
 
 
+def csv_folders(spark: SparkSession, data_dir: str) -> list[str]:
+    """Lay the stored lines out as files, and return the labelled and the unlabelled folder."""
+    folders = {name: scratch_path(spark, name) for name in ("csv_train", "csv_test")}
+    writes = [partial(write_lines, read(spark, data_dir, n), f) for n, f in folders.items()]
+    concurrently(spark, writes)
+    return list(folders.values())
+
+
+def warehouse_paths(data_dir: str) -> list[str]:
+    """Where the labelled and the unlabelled raw table are."""
+    return [table_path(data_dir, name) for name in _WAREHOUSE]
+
+
+def warehouse_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The labelled and the unlabelled raw table."""
+    return [read(spark, data_dir, name) for name in _WAREHOUSE]
+
+
+def merged_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a copy of the labelled homes, merge both feeds into it and return it."""
+    output = scratch_path(spark, "labelled")
+    VersionedFolder(spark, output).publish({TRAIN: labelled_homes(spark, data_dir)})
+    homes, prices = home_feed(spark, data_dir), price_feed(spark, data_dir)
+    return merge_new_labels(homes, prices, housing.RECIPE, output).rows
+
+
 def home_records(df: DataFrame, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
     """The raw features between other columns, with the graded ones as the list ``grades``."""
     grades = f"{array_of(housing.GRADED)} AS grades"

@@ -139,7 +139,10 @@ def melt(df: DataFrame, values: Iterable[str], keep: Iterable[str] = ()) -> Data
     A single grouped aggregate over the result serves all columns in one scan. The rows exist only
     inside a stage, since partial aggregation combines them before any shuffle.
     """
-    return df.selectExpr(*keep, f"posexplode({array_of(values)}) AS (column_no, value)")
+    # With its input narrowed first, the generator stays in compiled code however wide ``df`` is.
+    narrow = df.selectExpr(*keep, f"{array_of(values)} AS _values")
+    kept = map(quote, narrow.columns[:-1])
+    return narrow.selectExpr(*kept, "posexplode(_values) AS (column_no, value)")
 
 
 def melt_numbers(df: DataFrame, columns: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:

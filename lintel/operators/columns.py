@@ -142,7 +142,8 @@ def melt(df: DataFrame, values: Iterable[str], keep: Iterable[str] = ()) -> Data
     # With its input narrowed first, the generator stays in compiled code however wide ``df`` is.
     narrow = df.selectExpr(*keep, f"{array_of(values)} AS _values")
     kept = map(quote, narrow.columns[:-1])
-    return narrow.selectExpr(*kept, "posexplode(_values) AS (column_no, value)")
+    # For a plain explode, Spark would infer a filter that holds a second copy of every expression.
+    return narrow.selectExpr(*kept, "posexplode_outer(_values) AS (column_no, value)")
 
 
 def melt_numbers(df: DataFrame, columns: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:

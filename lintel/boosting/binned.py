@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import operator
-import pickle
 from collections.abc import Sequence
 from functools import cached_property, partial
 from typing import Any
@@ -12,30 +11,28 @@ from typing import Any
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from lintel.boosting.blocks import checksum, pack_blocks
+from lintel.boosting.blocks import PARCEL_SCHEMA, checksum, pack_parcels, unpack_parcels
 from lintel.boosting.splits import Candidates, indicator_splits, numeric_splits
 from lintel.boosting.trees import Feature
-from lintel.functions.sql import quote, record
+from lintel.functions.sql import quote
 from lintel.operators.columns import TEXT, columns_of_kind, number, require_columns
 from lintel.operators.one_hot import OneHotEncoder
 from lintel.operators.quantiles import equal_weight_bins
-from lintel.runtime import concurrently, shared_folder, ship_package
+from lintel.runtime import concurrently, shared_folder, ship_package, spread
 from lintel.sources.files import remove_checkpoint
 
 NO_FOLD = -1
 
 # A task with fewer rows would spend more time sending histograms than filling them.
 _MIN_TASK_ROWS = 16_000
-_MAX_TASK_ROWS = 2_000_000
 # No step of a reduction receives more than about this many partial results.
 _FAN_IN = 8
 
 
-def feature_struct(features: Sequence[Feature]) -> str:
-    """The expression that hands feature columns to a task as doubles and strings."""
+def feature_values(features: Sequence[Feature]) -> list[str]:
+    """The expressions that hand feature columns to a task as doubles and strings."""
     kinds = ("DOUBLE" if feature.levels is None else "STRING" for feature in features)
-    casts = (f"CAST({quote(feature.name)} AS {kind})" for feature, kind in zip(features, kinds))
-    return record({f"f{no}": cast for no, cast in enumerate(casts)})
+    return [f"CAST({quote(feature.name)} AS {kind})" for feature, kind in zip(features, kinds)]
 
 
 def _learn_candidates(
@@ -88,16 +85,15 @@ class BinnedTable:
         self.candidates, rows = _learn_candidates(labelled.where(learn_where), features, max_bins)
 
         columns = labelled.selectExpr(
-            f"{feature_struct(self.features)} AS _features",
+            *(f"{value} AS _f{no}" for no, value in enumerate(feature_values(self.features))),
             f"{number(df, label)} AS _label",
             f"xxhash64({quote(key)}) AS _key_hash",
             *(f"smallint(coalesce({quote(name)}, {NO_FOLD})) AS {quote(name)}" for name in folds),
         )
-        cores = self.spark.sparkContext.defaultParallelism
-        if rows < cores * _MAX_TASK_ROWS:
-            columns = columns.repartition(max(2, min(cores, rows // _MIN_TASK_ROWS)), "_key_hash")
-        packed = columns.mapInArrow(partial(pack_blocks, self.features), "block binary")
-        self.blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+        parcels = columns.mapInArrow(partial(pack_parcels, self.features), PARCEL_SCHEMA)
+        self.blocks = spread(parcels, rows, _MIN_TASK_ROWS).rdd.mapPartitions(
+            partial(unpack_parcels, self.features, folds)
+        )
         self.blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         self._depth = max(1, math.ceil(math.log(max(self.blocks.getNumPartitions(), 1), _FAN_IN)))
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-import pickle
+import gc
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count
+from functools import cache
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from lintel.boosting.trees import Ensemble, Feature, Tree, encode, in_range
+from lintel.boosting.trees import Ensemble, Feature, Tree, code_type, encode, in_range
 
-BLOCK_ROWS = 50_000
+# Binned rows reach their tasks in parcels, which are small enough to be dealt out evenly.
+PARCEL_SCHEMA = "codes binary, labels binary, key_hashes binary, folds array<binary>"
+_PARCEL_ROWS, _PARCELS_PER_BLOCK = 1000, 50
 # Histograms are filled in pieces small enough for the temporary arrays to stay in the CPU's cache.
 _PIECE_ROWS = 1024
 
@@ -27,28 +30,45 @@ class Block(NamedTuple):
     folds: Mapping[str, np.ndarray]
 
 
-def pack_blocks(
+def pack_parcels(
     features: Sequence[Feature], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of features, label, key hash and fold columns into one binary row per block."""
-
-    def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.concat_batches(parts)
-        values, labels, hashes, *_ = rows.columns
-        folds = {name: rows[name].to_numpy() for name in rows.column_names[3:]}
-        block = Block(
-            encode(features, values), labels.to_numpy(), hashes.to_numpy().view(np.uint64), folds
-        )
-        return pa.record_batch({"block": [pickle.dumps(block)]})
+    """Bin batches of feature, label, key hash and fold columns into ``PARCEL_SCHEMA``."""
+
+    def cut(values: np.ndarray) -> list[bytes]:
+        firsts = range(0, len(values), _PARCEL_ROWS)
+        return [values[first : first + _PARCEL_ROWS].tobytes() for first in firsts]
 
-    pending: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        pending.append(batch)
-        if sum(map(len, pending)) >= BLOCK_ROWS:
-            yield packed(pending)
-            pending = []
-    if pending:
-        yield packed(pending)
+        values, others = batch.columns[: len(features)], batch.columns[len(features) :]
+        labels, key_hashes, *folds = (cut(column.to_numpy()) for column in others)
+        by_parcel = [[column[no] for column in folds] for no in range(len(labels))]
+        yield pa.record_batch(
+            {
+                "codes": cut(encode(features, values, len(batch))),
+                "labels": labels,
+                "key_hashes": key_hashes,
+                "folds": pa.array(by_parcel, pa.list_(pa.binary())),
+            }
+        )
+
+
+def unpack_parcels(
+    features: Sequence[Feature], fold_names: Sequence[str], parcels: Iterable[tuple]
+) -> Iterator[Block]:
+    """Join a partition's parcels into blocks."""
+
+    def joined(parts: Iterable[bytes], dtype: np.dtype | type) -> np.ndarray:
+        return np.frombuffer(b"".join(parts), dtype)
+
+    for group in batched(parcels, _PARCELS_PER_BLOCK):
+        codes, labels, key_hashes, folds = zip(*group)
+        yield Block(
+            joined(codes, code_type(features)).reshape(-1, len(features)),
+            joined(labels, np.float64),
+            joined(key_hashes, np.uint64),
+            {name: joined(parts, np.int16) for name, parts in zip(fold_names, zip(*folds))},
+        )
 
 
 def _scramble(hashes: np.ndarray) -> np.ndarray:
@@ -173,6 +193,12 @@ class SparseSums:
         return both if is_compact else SparseSums.of(*both.dense())
 
 
+@cache
+def _freeze_imports() -> None:
+    """Spare the garbage collection after each task a walk over all imported modules."""
+    gc.freeze()
+
+
 def sum_histograms(
     requests: Sequence[Request], starts: np.ndarray, partition: Iterable[Progress]
 ) -> Iterator[SparseSums]:
@@ -180,6 +206,7 @@ def sum_histograms(
 
     Within a probe, feature f's codes take the places from ``starts[f]`` up to ``starts[f + 1]``.
     """
+    _freeze_imports()
     counts, totals = np.zeros((2, sum(len(r.probes) for r in requests), starts[-1]), np.int64)
     for progress in partition:
         codes, positions = progress.block.codes, count()

@@ -8,11 +8,11 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.boosting.binned import BinnedTable, feature_struct
+from lintel.boosting.binned import BinnedTable, feature_values
 from lintel.boosting.settings import (
     DEPTHWISE_FAMILY,
     LEAFWISE_FAMILY,
@@ -25,6 +25,7 @@ from lintel.operators.columns import require_columns
 from lintel.operators.metrics import PREDICTION
 from lintel.runtime import ship_package
 from lintel.sources.files import read_json, write_json
+from lintel.stages import StoredModel
 
 
 def predict(df: DataFrame, ensembles: Sequence[Ensemble], choice: str = "0") -> DataFrame:
@@ -38,18 +39,18 @@ def predict(df: DataFrame, ensembles: Sequence[Ensemble], choice: str = "0") ->
     ship_package(df.sparkSession)
 
     @F.arrow_udf("double")
-    def boosted_trees(values: pa.Array, chosen: pa.Array) -> pa.Array:
-        predictions = np.full(len(values), np.nan)
+    def boosted_trees(chosen: pa.Array, *columns: pa.Array) -> pa.Array:
+        predictions = np.full(len(chosen), np.nan)
         for no, ensemble in enumerate(ensembles):
             own = chosen.to_numpy(zero_copy_only=False) == no
-            predictions[own] = ensemble.predict(values.filter(own))
+            predictions[own] = ensemble.predict([c.filter(own) for c in columns], own.sum())
         return pa.array(predictions, from_pandas=True)
 
-    arguments = map(F.expr, (feature_struct(features), choice))
+    arguments = map(F.expr, (choice, *feature_values(features)))
     return df.withColumn(PREDICTION, boosted_trees(*arguments))
 
 
-class BoosterModel(Model):
+class BoosterModel(StoredModel):
     """Adds a finite ``prediction`` to any batch or stream that has the model's features."""
 
     def __init__(self, ensemble: Ensemble, settings: BoosterSettings) -> None:
@@ -59,14 +60,13 @@ class BoosterModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return predict(dataset, [self.ensemble])
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def write_state(self, spark: SparkSession, folder: str) -> None:
         """Write the trees and the settings they were trained with, as JSON."""
         write_json(spark, f"{folder}/settings.json", asdict(self.settings))
         write_json(spark, f"{folder}/trees.json", self.ensemble._asdict())
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> BoosterModel:
-        """Read what ``save`` wrote."""
+    def read_state(cls, spark: SparkSession, folder: str) -> BoosterModel:
         ensemble = Ensemble.from_dict(read_json(spark, f"{folder}/trees.json"))
         return cls(ensemble, BoosterSettings(**read_json(spark, f"{folder}/settings.json")))
 

@@ -14,12 +14,13 @@ from lintel.functions.sql import literal, quote
 from lintel.functions.values import bounded_mean
 from lintel.operators.cells import Cells, CellScanner
 from lintel.operators.columns import number
-from lintel.runtime import cached, local_table
+from lintel.runtime import cached, local_table, spread
 
 # Gains within this share of the best one tie, and a best gain below it ends the boosting.
 TOLERANCE = 1e-9
 # The first scan is made as fine as this many cells allow, so that a second is seldom needed.
 _CELL_BUDGET = 500_000
+_MIN_TASK_ROWS = 10_000
 
 
 class _Search(NamedTuple):
@@ -117,12 +118,13 @@ def boosted_stumps(
     on the gain reaches the best gain known are looked into.
     """
     numbers = df.selectExpr(*(f"{number(df, c)} AS {quote(c)}" for c in [label, *features]))
+    labelled = numbers.where(f"{quote(label)} IS NOT NULL")
+    moments = ("count(*)", bounded_mean(quote(label)), f"var_pop({quote(label)})")
+    rows, mean, mse = labelled.selectExpr(*moments).first()
+    search = _Search(rows, min_side_rows)
     found: list[Stump] = []
     report = []
-    with cached(numbers.where(f"{quote(label)} IS NOT NULL")) as table:
-        moments = ("count(*)", bounded_mean(quote(label)), f"var_pop({quote(label)})")
-        rows, mean, mse = table.selectExpr(*moments).first()
-        search = _Search(rows, min_side_rows)
+    with cached(spread(labelled, rows, _MIN_TASK_ROWS)) as table:
         coarse = CellScanner(table, features)
         finer = _CELL_BUDGET // max(1, sum(map(len, coarse.scan().values())))
         scanner = partial(CellScanner, table, features, coarse.resolution * min(max(finer, 1), 128))

@@ -35,11 +35,15 @@ class Feature(NamedTuple):
         return np.where(np.isfinite(numbers), np.searchsorted(self.edges, numbers), self.gap_code)
 
 
-def encode(features: Sequence[Feature], values: pa.StructArray) -> np.ndarray:
-    """The rows-by-features matrix of codes, in the narrowest type that holds them."""
-    code_type = np.min_scalar_type(max((feature.gap_code for feature in features), default=0))
-    codes = np.empty((len(values), len(features)), code_type)
-    for no, (feature, column) in enumerate(zip(features, values.flatten(), strict=True)):
+def code_type(features: Sequence[Feature]) -> np.dtype:
+    """The narrowest type that holds the codes of all features."""
+    return np.min_scalar_type(max((feature.gap_code for feature in features), default=0))
+
+
+def encode(features: Sequence[Feature], columns: Sequence[pa.Array], rows: int) -> np.ndarray:
+    """The rows-by-features matrix of codes, from one column of values per feature."""
+    codes = np.empty((rows, len(features)), code_type(features))
+    for no, (feature, column) in enumerate(zip(features, columns, strict=True)):
         codes[:, no] = feature.encode(column)
     return codes
 
@@ -99,10 +103,10 @@ class Ensemble(NamedTuple):
     base: float
     trees: list[Tree]
 
-    def predict(self, values: pa.StructArray) -> np.ndarray:
-        """The prediction for each struct of feature values."""
-        codes = np.asfortranarray(encode(self.features, values))
-        predictions = np.full(len(codes), self.base)
+    def predict(self, columns: Sequence[pa.Array], rows: int) -> np.ndarray:
+        """The prediction for each row, from one column of values per feature."""
+        codes = np.asfortranarray(encode(self.features, columns, rows))
+        predictions = np.full(rows, self.base)
         for tree in self.trees:
             predictions += tree.predict(codes)
         return predictions

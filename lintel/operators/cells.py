@@ -28,6 +28,18 @@ Cells = dict[str, pd.DataFrame]
 
 # Adding this makes the natural logarithm of every positive double positive.
 _LOG_SHIFT = 746
+# The most cells that one splitting scan returns, however many cells are waiting to be split.
+MAX_PARTS = 1_000_000
+
+
+def _next_to_split(cells: Cells, wanted: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """As many of the wanted cells with several values as one scan can halve. The rest wait."""
+    marks, room = {}, MAX_PARTS // 2
+    for name, marked in wanted.items():
+        divisible = marked & (cells[name].low < cells[name].high).to_numpy()
+        marks[name] = divisible & (divisible.cumsum() <= room)
+        room -= marks[name].sum()
+    return marks
 
 
 @dataclass(frozen=True)
@@ -52,10 +64,7 @@ class CellScanner:
         """Scan, then split the cells that ``wanted`` marks until each holds a single value."""
         cells = self.scan()
         while True:
-            marks = {
-                name: marked & (cells[name].low < cells[name].high).to_numpy()
-                for name, marked in wanted(cells).items()
-            }
+            marks = _next_to_split(cells, wanted(cells))
             parents = {name: cells[name][marked] for name, marked in marks.items() if marked.any()}
             if not parents:
                 return cells
@@ -71,16 +80,17 @@ class CellScanner:
 
     def _split(self, parents: Cells) -> Cells:
         """Cut cells into parts of equal width, or into single values if they have few rows."""
+        parts = min(self.fan_out, MAX_PARTS // sum(map(len, parents.values())))
         ranges = local_table(
             self.df.sparkSession,
             [
-                (column_no, cell.band, cell.low, cell.high, cell.rows <= self.fan_out)
+                (column_no, cell.band, cell.low, cell.high, cell.rows <= parts)
                 for column_no, cells in enumerate(parents.values())
                 for cell in cells.itertuples()
             ],
             "column_no int, band bigint, start double, stop double, is_small boolean",
         )
-        position = f"floor((value - start) / (stop - start) * {self.fan_out - 1})"
+        position = f"least(floor((value - start) / (stop - start) * {parts}), {parts - 1})"
         inside = (
             self._values(list(parents))
             .join(F.broadcast(ranges), ["column_no", "band"])

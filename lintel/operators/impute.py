@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.functions.sql import Scalar, literal, quote
@@ -24,8 +24,9 @@ from lintel.operators.columns import (
 from lintel.operators.lookups import Lookup
 from lintel.operators.profile import group_modes
 from lintel.operators.rows import ORIGIN, TEST, TRAIN
-from lintel.runtime import concurrently, local_table
+from lintel.runtime import concurrently, local_table, write_table
 from lintel.sources.files import read_json, write_json
+from lintel.stages import StoredModel
 
 GIVEN, UNFILLED = "given", "unfilled"
 
@@ -112,7 +113,7 @@ class LearnedFill:
         return filled.drop(*helpers) if helpers else filled
 
 
-class ImputerModel(Model):
+class ImputerModel(StoredModel):
     """Frozen fill values, applied in order to any batch or streaming table."""
 
     def __init__(self, fills: Sequence[LearnedFill]) -> None:
@@ -134,22 +135,20 @@ class ImputerModel(Model):
             df = fill.apply(df, trace)
         return df
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def write_state(self, spark: SparkSession, folder: str) -> None:
         """Write the rules and single values as JSON, and each group lookup as a table."""
         steps, writes = [], []
         for no, fill in enumerate(self.fills):
             steps.append({"rule": asdict(fill.rule)})
             if isinstance(fill.values, Lookup):
-                writes.append(partial(fill.values.table.write.parquet, f"{folder}/groups-{no}"))
+                writes.append(partial(write_table, fill.values.table, f"{folder}/groups-{no}"))
             else:
                 steps[-1]["values"] = dict(fill.values)
         concurrently(spark, writes)
         write_json(spark, f"{folder}/fills.json", steps)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> ImputerModel:
-        """Read what ``save`` wrote."""
-
+    def read_state(cls, spark: SparkSession, folder: str) -> ImputerModel:
         def load_step(no: int, step: Mapping) -> LearnedFill:
             rule = Fill(**step["rule"])
             if rule.by is None:

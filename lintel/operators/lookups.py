@@ -1,4 +1,4 @@
-"""Left joins against a keyed table whose size is only known once it is computed."""
+"""Joins against a table with one row per key, in which any key may be hot on the other side."""
 
 from __future__ import annotations
 
@@ -9,35 +9,54 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lintel.functions.sql import Scalar, quote, translate
+from lintel.operators.columns import select_columns
 from lintel.runtime import local_table, materialized
 
+# Up to INLINE_ROWS a lookup can be part of a plan, and up to COLLECTED_ROWS short rows it needs no
+# scratch table. It is broadcast as long as it stays within both of the last two limits.
 INLINE_ROWS = 128
-BROADCAST_ROWS = 100_000
-BROADCAST_CHARACTERS = 16_000_000
-SALTS = 32
+COLLECTED_ROWS, COLLECTED_ROW_BYTES = 10_000, 1024
+BROADCAST_ROWS, BROADCAST_BYTES = 1_000_000, 64 * 2**20
+MIN_SALTS = 8
+
+# An estimate of a row's size that holds for columns of any type.
+_ROW_BYTES = "octet_length(to_json(struct(*)))"
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table with one row per key, and its ``rows`` if they are few enough to collect."""
+    """A computed table with one row per key, and its measured size, which decides how it is joined.
+
+    Attributes:
+        table: The rows, which can be read again without recomputing them.
+        key: The column that identifies a row.
+        row_count: The number of rows.
+        size: The estimated bytes of all rows.
+        rows: The rows themselves, if they are few and short.
+    """
 
     table: DataFrame
     key: str
-    rows: Sequence[Row] | None
+    row_count: int
+    size: int
+    rows: Sequence[Row] = ()
 
     @classmethod
     def of(cls, table: DataFrame, key: str) -> Lookup:
-        """Compute ``table`` and measure it. A large one is kept as a scratch table."""
-        rows = table.take(BROADCAST_ROWS + 1)
-        characters = sum(len(value) for row in rows for value in row if isinstance(value, str))
-        if len(rows) <= BROADCAST_ROWS and characters <= BROADCAST_CHARACTERS:
-            return cls(local_table(table.sparkSession, rows, table.schema), key, rows)
-        return cls(materialized(table, "lookup"), key, None)
+        """Compute and measure ``table``. Unless it is very small, it is kept as a scratch table."""
+        short_row = f"IF({_ROW_BYTES} <= {COLLECTED_ROW_BYTES}, struct(*), NULL)"
+        head = table.selectExpr(short_row, _ROW_BYTES).take(COLLECTED_ROWS + 1)
+        rows = [row for row, _ in head]
+        if len(rows) <= COLLECTED_ROWS and None not in rows:
+            local = local_table(table.sparkSession, rows, table.schema)
+            return cls(local, key, len(rows), sum(size for _, size in head), rows)
+        stored = materialized(table, "lookup")
+        return cls(stored, key, *stored.selectExpr("count(*)", f"sum({_ROW_BYTES})").first())
 
     @property
     def is_small(self) -> bool:
         """Whether the table was measured to be safe to broadcast."""
-        return self.rows is not None
+        return self.row_count <= BROADCAST_ROWS and self.size <= BROADCAST_BYTES
 
     @property
     def is_tiny(self) -> bool:
@@ -62,7 +81,25 @@ class Lookup:
         match = f"{on} = _lookup_key"
         if self.is_small:
             return df.join(F.broadcast(table), F.expr(match), "left").drop("_lookup_key")
-        copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _lookup_salt")
-        salted = df.selectExpr("*", f"pmod(spark_partition_id(), {SALTS}) AS _salt")
+        salts = self._salts()
+        copies = table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _lookup_salt")
+        salted = df.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS _salt")
         joined = salted.join(copies, F.expr(f"{match} AND _salt = _lookup_salt"), "left")
         return joined.drop("_lookup_key", "_lookup_salt", "_salt")
+
+    def _salts(self) -> int:
+        """As many copies of the lookup as cost each core no more than the largest broadcast."""
+        cores = self.table.sparkSession.sparkContext.defaultParallelism
+        return max(MIN_SALTS, cores * BROADCAST_BYTES // max(self.size, BROADCAST_BYTES))
+
+
+def salted_join(df: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The inner join of ``df`` with a ``table`` that has one row per key and is too large to copy.
+
+    A hash of the unique ``row_id`` spreads each key of ``df`` over all cores, and a row of
+    ``table`` is fetched once for each salt that its key really has. ``df`` is read twice.
+    """
+    salts = df.sparkSession.sparkContext.defaultParallelism
+    salted = df.selectExpr("*", f"pmod(xxhash64({quote(row_id)}), {salts}) AS _salt")
+    needed = select_columns(salted, [key, "_salt"]).distinct().join(table, key)
+    return salted.join(needed, [key, "_salt"]).drop("_salt")

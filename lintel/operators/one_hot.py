@@ -13,14 +13,16 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame, SparkSession
 
 from lintel.functions.sql import array_of, literal, quote
 from lintel.operators.columns import aggregate, melt, name_columns, require_columns, with_columns
 from lintel.operators.encode import category_text
 from lintel.operators.lookups import Lookup
 from lintel.operators.ranking import number_rows
+from lintel.sources.files import read_json, write_json
+from lintel.stages import StoredModel
 
 _UNSAFE_IN_NAME = "[^A-Za-z0-9_]+"
 MAX_WIDE_LEVELS = 10_000
@@ -91,13 +93,13 @@ def hot_slots(df: DataFrame, columns: Sequence[str], levels: DataFrame) -> DataF
         level = f"concat(hex({literal(name)}), ':', {category_text(df, name)})"
         df = slots.attach(df, level, {helper: "slot"})
     sparse = {
-        "slot_count": literal(slots.table.count()),
+        "slot_count": literal(slots.row_count),
         "hot_slots": f"sort_array(array_compact({array_of(helpers)}))",
     }
     return with_columns(df, sparse).drop(*columns, *helpers)
 
 
-class OneHotModel(Model):
+class OneHotModel(StoredModel):
     """The wide form: replaces each nominal column by one boolean column per level."""
 
     def __init__(self, levels: Mapping[str, Sequence[str]]) -> None:
@@ -128,6 +130,13 @@ class OneHotModel(Model):
         ]
         return dataset.selectExpr(*others, *flags)
 
+    def write_state(self, spark: SparkSession, folder: str) -> None:
+        write_json(spark, f"{folder}/levels.json", self.levels)
+
+    @classmethod
+    def read_state(cls, spark: SparkSession, folder: str) -> OneHotModel:
+        return cls(read_json(spark, f"{folder}/levels.json"))
+
     def list_indicators(self, wide: DataFrame) -> DataFrame:
         """Fold the boolean columns of the wide form into ``indicators``, the sorted true labels."""
         ordered = sorted(self.indicators, key=lambda one: one.label)

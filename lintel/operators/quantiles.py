@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from lintel.operators.cells import Cells, CellScanner
 from lintel.runtime import local_table
 
+QUARTILE_SHARES = (0.25, 0.5, 0.75)
+
 
 class Ranked(NamedTuple):
     """The value at some rank, and how many equal values come before that rank."""
@@ -69,7 +71,7 @@ def quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
     """Exact quartiles. Quantile p lies at position p(n - 1) and is interpolated linearly."""
 
     def positions(rows: int) -> list[float]:
-        return [share * (rows - 1) for share in (0.25, 0.5, 0.75)] if rows else []
+        return [share * (rows - 1) for share in QUARTILE_SHARES] if rows else []
 
     def neighbours(rows: int) -> list[int]:
         return [nearest(place) for place in positions(rows) for nearest in (math.floor, math.ceil)]
@@ -84,6 +86,34 @@ def quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
     }
 
 
+def approx_quantiles(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], error: float
+) -> dict[str, tuple[int, list[float | None]]]:
+    """Each column's number n of finite values, and values within ``error`` * n ranks of ``shares``.
+
+    Shares 0 and 1 give the exact extremes. One scan usually suffices, and unlike the sketches of
+    ``percentile_approx``, its counts are added up by many tasks instead of one.
+    """
+
+    def locate(cells: pd.DataFrame) -> np.ndarray:
+        return cells.rows.cumsum().searchsorted(np.multiply(shares, cells.rows.sum()))
+
+    def too_coarse(columns: Cells) -> dict[str, np.ndarray]:
+        return {
+            name: cells.index.isin(locate(cells)) & (cells.rows > error * cells.rows.sum()).values
+            for name, cells in columns.items()
+        }
+
+    def estimates(cells: pd.DataFrame) -> list[float | None]:
+        if cells.empty:
+            return [None] * len(shares)
+        located = cells.iloc[locate(cells)]
+        return np.where(np.equal(shares, 0), located.low, located.high).tolist()
+
+    found = CellScanner(df, columns, resolution=math.ceil(2.5 / error)).refine(too_coarse)
+    return {name: (int(cells.rows.sum()), estimates(cells)) for name, cells in found.items()}
+
+
 def equal_weight_bins(df: DataFrame, columns: Sequence[str], max_bins: int) -> Cells:
     """Cut each column's finite values into at most ``max_bins`` bins (``low``, ``high``, ``rows``).
 
@@ -106,7 +136,8 @@ def equal_weight_bins(df: DataFrame, columns: Sequence[str], max_bins: int) -> C
         bins = cells.groupby(bin_no.to_numpy()).agg({"low": "min", "high": "max", "rows": "sum"})
         return bins.reset_index(drop=True)
 
-    scanner = CellScanner(df, columns, fan_out=32)
+    # At this resolution, the first scan is usually the only one that centred features need.
+    scanner = CellScanner(df, columns, resolution=2 * max_bins, fan_out=32)
     return {name: merge(cells) for name, cells in scanner.refine(too_coarse).items()}
 
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.functions.sql import literal
 from lintel.operators.columns import number, require_columns, with_columns
-from lintel.operators.quantiles import Quartiles, quartiles
-from lintel.operators.sketches import approx_quartiles
+from lintel.operators.quantiles import QUARTILE_SHARES, Quartiles, approx_quantiles, quartiles
 from lintel.runtime import local_table
 from lintel.sources.files import read_json, write_json
+from lintel.stages import StoredModel
 
 
 def _divisor(box: Quartiles) -> float | None:
@@ -20,7 +20,7 @@ def _divisor(box: Quartiles) -> float | None:
     return (box.q3 - box.q1 or 1.0) if box.rows else None
 
 
-class RobustScalerModel(Model):
+class RobustScalerModel(StoredModel):
     """Maps each learned column to (x - median) / IQR. One learned without values is all null."""
 
     def __init__(self, boxes: Mapping[str, Quartiles]) -> None:
@@ -44,19 +44,17 @@ class RobustScalerModel(Model):
             "divisor double",
         )
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the learned numbers to ``folder``."""
+    def write_state(self, spark: SparkSession, folder: str) -> None:
         write_json(spark, f"{folder}/scaler.json", {c: b._asdict() for c, b in self.boxes.items()})
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> RobustScalerModel:
-        """Read what ``save`` wrote."""
+    def read_state(cls, spark: SparkSession, folder: str) -> RobustScalerModel:
         stored = read_json(spark, f"{folder}/scaler.json")
         return cls({name: Quartiles(**box) for name, box in stored.items()})
 
 
 class RobustScaler(Estimator):
-    """Learns quartiles: ``exact`` ones in two or three scans, or estimates in a single scan."""
+    """Learns quartiles: ``exact`` ones in two or three scans, or estimates, mostly in one."""
 
     def __init__(self, columns: Sequence[str], exact: bool = True) -> None:
         super().__init__()
@@ -66,12 +64,8 @@ class RobustScaler(Estimator):
         require_columns(dataset, self.columns)
         if self.exact:
             return RobustScalerModel(quartiles(dataset, self.columns))
-        return RobustScalerModel(
-            {
-                row.column_name: Quartiles(row.present_rows, row.q1, row.median_value, row.q3)
-                for row in approx_quartiles(dataset, self.columns).collect()
-            }
-        )
+        estimates = approx_quantiles(dataset, self.columns, QUARTILE_SHARES, error=0.001)
+        return RobustScalerModel({c: Quartiles(rows, *at) for c, (rows, at) in estimates.items()})
 
 
 def robust_scale(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame, SparkSession
 
 from lintel.functions.sql import is_in, literal
 from lintel.operators.columns import (
@@ -20,6 +20,8 @@ from lintel.operators.columns import (
 from lintel.operators.correlation import COMPARABLE_R, correlation_matrix
 from lintel.operators.profile import column_profile, dominant_share, missing_counts
 from lintel.runtime import checkpointed
+from lintel.sources.files import read_json, write_json
+from lintel.stages import StoredModel
 
 _BUCKETS = 16
 
@@ -51,7 +53,7 @@ def sparse_report(df: DataFrame, columns: Sequence[str], percent: float = 90) ->
     )
 
 
-class ColumnDropper(Model):
+class ColumnDropper(StoredModel):
     """Removes the columns that a pruner chose."""
 
     def __init__(self, dropped: Sequence[str]) -> None:
@@ -61,6 +63,13 @@ class ColumnDropper(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return drop_columns(dataset, self.dropped)
 
+    def write_state(self, spark: SparkSession, folder: str) -> None:
+        write_json(spark, f"{folder}/dropped.json", self.dropped)
+
+    @classmethod
+    def read_state(cls, spark: SparkSession, folder: str) -> ColumnDropper:
+        return cls(read_json(spark, f"{folder}/dropped.json"))
+
 
 class NearConstantPruner(Estimator):
     """Learns which of ``columns`` hold one value in more than ``percent`` of all rows."""

@@ -30,8 +30,8 @@ class _Cuts(NamedTuple):
     starts: Callable[[int], Sequence[int]]
 
 
-def _part_numbers(df: DataFrame, key: str, orders: Mapping[str, _Cuts]) -> dict[str, str]:
-    """For each order, the expression for the number (from 0) of the part that a row falls in."""
+def _boundaries(df: DataFrame, key: str, orders: Mapping[str, _Cuts]) -> dict[str, list[str]]:
+    """For each order, one condition per part after the first: that a row is in it or beyond it."""
     positions = df.selectExpr(
         f"{quote(key)} AS _key", *(f"double({c.position}) AS {name}" for name, c in orders.items())
     )
@@ -44,15 +44,26 @@ def _part_numbers(df: DataFrame, key: str, orders: Mapping[str, _Cuts]) -> dict[
     def reached(name: str, start: Ranked) -> str:
         position, value = f"double({orders[name].position})", literal(start.value)
         if not start.equal_before:
-            return f"int({position} >= {value})"
+            return f"({position} >= {value})"
         later_key = f"{quote(key)} >= {first_key(name, start)}"
-        return f"int({position} > {value} OR {position} = {value} AND {later_key})"
+        return f"({position} > {value} OR {position} = {value} AND {later_key})"
 
     found = order_statistics(positions, {name: cuts.starts for name, cuts in orders.items()})
-    return {
-        name: "(" + " + ".join(["0", *(reached(name, start) for start in at.values())]) + ")"
-        for name, (_, at) in found.items()
-    }
+    return {name: [reached(name, start) for start in found[name].at.values()] for name in orders}
+
+
+def _fold(boundaries: Sequence[str]) -> str:
+    """The number of boundaries that a row has reached."""
+    return " + ".join(["0", *(f"int({reached})" for reached in boundaries)])
+
+
+def _is_fit(shuffled: Sequence[str]) -> str:
+    """Whether a row lies beyond the holdout, the first part of the shuffled order."""
+    return shuffled[0] if shuffled else "false"
+
+
+def _subset(shuffled: Sequence[str]) -> str:
+    return f"IF({_is_fit(shuffled)}, '{FIT}', '{HOLDOUT}')"
 
 
 def fold_starts(rows: int, folds: int) -> list[int]:
@@ -97,23 +108,19 @@ class Split:
             "shuffled": _Cuts(shuffle_position(quote(key), self.seed), shuffled_starts),
             "by_key": _Cuts(quote(key), lambda rows: fold_starts(rows, self.folds)),
         }
-        parts = _part_numbers(df, key, orders)
+        shuffled, by_key = _boundaries(df, key, orders).values()
         return {
-            SUBSET: _subset(parts["shuffled"]),
-            FINAL_FOLD: parts["by_key"],
-            SEARCH_FOLD: f"IF({parts['shuffled']} = 0, NULL, {parts['shuffled']} - 1)",
+            SUBSET: _subset(shuffled),
+            FINAL_FOLD: _fold(by_key),
+            SEARCH_FOLD: f"IF({_is_fit(shuffled)}, {_fold(shuffled[1:])}, NULL)",
         }
 
 
-def _subset(part: str) -> str:
-    return f"IF({part} = 0, '{HOLDOUT}', '{FIT}')"
-
-
 def holdout_split(df: DataFrame, key: str, split: Split = Split()) -> DataFrame:
     """Add ``subset``: 'holdout' or 'fit'."""
     cuts = _Cuts(shuffle_position(quote(key), split.seed), lambda rows: [split.holdout_rows(rows)])
-    part = _part_numbers(df, key, {"shuffled": cuts})["shuffled"]
-    return with_columns(df, {SUBSET: _subset(part)})
+    shuffled = _boundaries(df, key, {"shuffled": cuts})["shuffled"]
+    return with_columns(df, {SUBSET: _subset(shuffled)})
 
 
 def assign_folds(df: DataFrame, key: str, split: Split = Split()) -> DataFrame:

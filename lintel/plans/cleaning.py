@@ -67,5 +67,5 @@ def impute_tables(stacked: DataFrame, recipe: Recipe, output: str) -> Cleaned:
     report = fill_report(stacked, model, recipe.features(stacked))
     result = Cleaned(clean_missing(model.transform(stacked)), report)
     with VersionedFolder(spark, output).new_version() as folder:
-        model.save(spark, f"{folder}/fills")
+        model.write_state(spark, f"{folder}/fills")
         return Cleaned(**write_tables(folder, result._asdict()))

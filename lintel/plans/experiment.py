@@ -26,7 +26,7 @@ from lintel.operators.split import FINAL_FOLD, FIT, HOLDOUT, SEARCH_FOLD, SUBSET
 from lintel.plans.preparation import Preparation, stack_for
 from lintel.plans.recipe import Recipe
 from lintel.plans.scoring import ScoringModel
-from lintel.runtime import concurrently, local_table, materialized
+from lintel.runtime import concurrently, local_table
 
 
 class Evaluation(NamedTuple):
@@ -74,7 +74,7 @@ class Experiment:
         parted = with_columns(trainable, parts)
         self.labelled = parted.drop(SEARCH_FOLD, FINAL_FOLD)
         self.unlabelled = with_columns(unlabelled.drop(recipe.label), {SUBSET: literal(TEST)})
-        self.rows = materialized(self.preparation.encode(parted), "training-rows")
+        self.rows = self.preparation.encode(parted)
         self._fit_rows = Rows(SEARCH_FOLD, list(range(split.folds)))
         self._binned = BinnedTable(
             self.rows,

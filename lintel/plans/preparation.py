@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.functions.sql import quote
@@ -30,6 +30,7 @@ from lintel.plans.recipe import Recipe
 from lintel.runtime import concurrently
 from lintel.sources.files import read_json, write_json
 from lintel.sources.versions import VersionedFolder, write_tables
+from lintel.stages import StoredModel
 
 STATE = "preparation"
 
@@ -40,7 +41,7 @@ def _derive(df: DataFrame, recipe: Recipe, imputer: ImputerModel) -> DataFrame:
     return add_presence_flags(add_sums(encoded, recipe.totals), recipe.flags)
 
 
-class PreparationModel(Model):
+class PreparationModel(StoredModel):
     """A recipe with its learned state. Each output row depends on one input row alone.
 
     ``transform`` gives one boolean column per level. ``encode`` leaves nominal features as text,
@@ -83,29 +84,26 @@ class PreparationModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.encoder.transform(self.encode(dataset))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the whole state to a new folder."""
-        self.imputer.save(spark, folder)
-        self.scaler.save(spark, folder)
+    def write_state(self, spark: SparkSession, folder: str) -> None:
+        for part in (self.imputer, self.scaler, self.encoder):
+            part.write_state(spark, folder)
         state = {
             "recipe": self.recipe.to_dict(),
             "kinds": self.kinds,
             "near_constant": self.near_constant,
-            "levels": self.encoder.levels,
         }
         write_json(spark, f"{folder}/preparation.json", state)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> PreparationModel:
-        """Read what ``save`` wrote."""
+    def read_state(cls, spark: SparkSession, folder: str) -> PreparationModel:
         state = read_json(spark, f"{folder}/preparation.json")
         return cls(
             Recipe.from_dict(state["recipe"]),
             state["kinds"],
             state["near_constant"],
-            ImputerModel.load(spark, folder),
-            RobustScalerModel.load(spark, folder),
-            OneHotModel(state["levels"]),
+            ImputerModel.read_state(spark, folder),
+            RobustScalerModel.read_state(spark, folder),
+            OneHotModel.read_state(spark, folder),
         )
 
 
@@ -168,7 +166,7 @@ def rows_to_prepare(stacked: DataFrame, recipe: Recipe) -> DataFrame:
 
 def load_preparation(spark: SparkSession, output: str) -> PreparationModel:
     """The state in the output folder of ``prepare_features`` or of a training job."""
-    return PreparationModel.load(spark, f"{VersionedFolder(spark, output).current()}/{STATE}")
+    return PreparationModel.read_state(spark, f"{VersionedFolder(spark, output).current()}/{STATE}")
 
 
 class Prepared(NamedTuple):
@@ -188,8 +186,8 @@ def prepare_features(train: DataFrame, test: DataFrame, recipe: Recipe, output:
     spark = train.sparkSession
     stacked = stack_for(recipe, train, test)
     with VersionedFolder(spark, output).new_version() as folder:
-        Preparation(recipe).fit(stacked).save(spark, f"{folder}/{STATE}")
-        model = PreparationModel.load(spark, f"{folder}/{STATE}")
+        Preparation(recipe).fit(stacked).write_state(spark, f"{folder}/{STATE}")
+        model = PreparationModel.read_state(spark, f"{folder}/{STATE}")
         rows = model.transform(rows_to_prepare(stacked, recipe))
         tables = write_tables(
             folder,

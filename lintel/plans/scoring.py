@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.boosting.model import BoosterModel
@@ -10,12 +9,13 @@ from lintel.operators.columns import require_columns, with_columns
 from lintel.operators.metrics import PREDICTION
 from lintel.plans.preparation import STATE, PreparationModel
 from lintel.sources.versions import VersionedFolder
+from lintel.stages import StoredModel
 
 PREDICTED_LABEL, PREDICTIONS = "predicted_label", "predictions"
 _BOOSTER = "booster"
 
 
-class ScoringModel(Model):
+class ScoringModel(StoredModel):
     """Replaces a raw row's features by ``prediction``, in log units, and ``predicted_label``."""
 
     def __init__(self, preparation: PreparationModel, booster: BoosterModel) -> None:
@@ -28,25 +28,27 @@ class ScoringModel(Model):
             predicted.drop(*self.preparation.features), {PREDICTED_LABEL: f"exp({PREDICTION})"}
         )
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write both parts into a version that the caller will commit."""
-        self.preparation.save(spark, f"{folder}/{STATE}")
-        self.booster.save(spark, f"{folder}/{_BOOSTER}")
+    def write_state(self, spark: SparkSession, folder: str) -> None:
+        self.preparation.write_state(spark, f"{folder}/{STATE}")
+        self.booster.write_state(spark, f"{folder}/{_BOOSTER}")
+
+    @classmethod
+    def read_state(cls, spark: SparkSession, folder: str) -> ScoringModel:
+        return cls(
+            PreparationModel.read_state(spark, f"{folder}/{STATE}"),
+            BoosterModel.read_state(spark, f"{folder}/{_BOOSTER}"),
+        )
 
 
 def save_model(spark: SparkSession, model: ScoringModel, output: str) -> None:
     """Export a model. It replaces an earlier export in ``output`` only once it is complete."""
     with VersionedFolder(spark, output).new_version() as folder:
-        model.save(spark, folder)
+        model.write_state(spark, folder)
 
 
 def load_model(spark: SparkSession, output: str) -> ScoringModel:
     """The model that ``save_model`` or a training job last exported to ``output``."""
-    folder = VersionedFolder(spark, output).current()
-    return ScoringModel(
-        PreparationModel.load(spark, f"{folder}/{STATE}"),
-        BoosterModel.load(spark, f"{folder}/{_BOOSTER}"),
-    )
+    return ScoringModel.read_state(spark, VersionedFolder(spark, output).current())
 
 
 def score_with_saved_model(model_folder: str, rows: DataFrame, output: str) -> DataFrame:

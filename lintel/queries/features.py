@@ -75,7 +75,7 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved exact quartiles of every numeric feature of the training rows."""
     scaler = scale.RobustScaler(NUMERIC).fit(RECIPE.training_rows(labelled_homes(spark, data_dir)))
     with VersionedFolder(spark, scratch_path(spark, "scaler")).new_version() as folder:
-        scaler.save(spark, folder)
+        scaler.write_state(spark, folder)
     return scaler.summary(spark)
 
 

@@ -61,7 +61,7 @@ def stream_prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     preparation = Preparation(RECIPE).fit(stack_for(RECIPE, *both_homes(spark, data_dir)))
     saved = scratch_path(spark, "preparation")
     with VersionedFolder(spark, saved).new_version() as folder:
-        preparation.save(spark, f"{folder}/{STATE}")
+        preparation.write_state(spark, f"{folder}/{STATE}")
     output = _run(partial(serving.prepare_stream, state_folder=saved), home_feed(spark, data_dir))
     return prepared_records(appended_rows(spark, output), preparation, [MESSAGE_ID, KEY])
 

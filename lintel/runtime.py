@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from lintel.sources.files import write_bytes
 
+LARGE_TASK_ROWS = 2_000_000
+
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -54,7 +56,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and return the stored table."""
-    df.write.parquet(path)
+    # A table of a few collected rows needs no file per core.
+    (df.coalesce(1) if df.isLocal() else df).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -63,6 +66,17 @@ def materialized(df: DataFrame, purpose: str) -> DataFrame:
     return write_table(df, scratch_path(df.sparkSession, purpose))
 
 
+def spread(df: DataFrame, rows: int, min_task_rows: int) -> DataFrame:
+    """Divide a table of ``rows`` rows among the cores before many passes read it from the cache.
+
+    A small table lies in too few files to keep all cores busy. A large one is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if rows >= cores * LARGE_TASK_ROWS:
+        return df
+    return df.repartition(max(2, min(cores, rows // min_task_rows)))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in the executors' cache for the length of a ``with`` block."""

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 QUERY_SETTINGS = {
-    # The JVM only interprets methods above 8,000 bytes, which makes a fused stage over sixty
-    # columns about ten times slower. With this limit Spark splits such a stage's code instead.
+    # Spark fuses a stage into one method, and the JVM only interprets methods above 8,000 bytes.
+    # Wide operators therefore generate their own code, and the narrow ones after them stay fused.
+    "spark.sql.codegen.maxFields": "24",
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 STARTUP_SETTINGS = {

@@ -12,11 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lintel.functions.sql import quote
 from lintel.operators.columns import aggregate, present_value, select_columns
-from lintel.operators.feeds import ENVELOPE, MESSAGE_ORDER, RECEIVED_AT, SENT_AT
-from lintel.operators.lookups import Lookup
+from lintel.operators.feeds import ENVELOPE, MESSAGE_ID, MESSAGE_ORDER, RECEIVED_AT, SENT_AT
+from lintel.operators.lookups import salted_join
 from lintel.operators.metrics import PREDICTION, pool_metrics, regression_metrics
 from lintel.operators.outliers import log_target, within_bounds
-from lintel.operators.rows import select_by_keys
 from lintel.plans.recipe import Recipe
 from lintel.runtime import checkpointed
 from lintel.streaming.messages import first_deliveries
@@ -65,14 +64,12 @@ def track_errors(
     key = recipe.key
     usable = log_target(labels.where(f"{quote(key)} IS NOT NULL"), recipe.label, recipe.target)
     stream = first_deliveries(select_columns(usable, [key, recipe.target, *MESSAGE_ORDER]), options)
+    predicted = select_columns(predictions, [key, PREDICTION]).where(f"{PREDICTION} IS NOT NULL")
 
     def summarize(batch: DataFrame) -> DataFrame:
-        arrived = checkpointed(batch)
-        needed = Lookup.of(select_by_keys(predictions.select(key, PREDICTION), arrived, key), key)
-        compared = needed.attach(arrived, quote(key), {PREDICTION: PREDICTION})
+        compared = salted_join(checkpointed(batch), predicted, key, row_id=MESSAGE_ID)
         weekly = compared.selectExpr("*", f"trunc(date({SENT_AT}), 'week') AS week_start")
-        scored = weekly.where(f"{PREDICTION} IS NOT NULL")
-        return regression_metrics(scored, recipe.target, by=["week_start"])
+        return regression_metrics(weekly, recipe.target, by=["week_start"])
 
     pool = partial(pool_metrics, by=["week_start"])
     return maintain_report(stream, output, summarize, pool, options)

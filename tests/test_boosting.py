@@ -5,7 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from lintel import housing
+from lintel import housing, runtime
 from lintel.boosting import binned, growth, training
 from lintel.boosting.binned import BinnedTable
 from lintel.boosting.blocks import Rows
@@ -151,7 +151,7 @@ def test_oversized_trees_and_empty_fits_are_refused(rows):
 
 
 def test_trees_do_not_depend_on_how_the_work_is_divided(df, rows, sampled_model, monkeypatch):
-    monkeypatch.setattr(binned, "_MAX_TASK_ROWS", 1)
+    monkeypatch.setattr(runtime, "LARGE_TASK_ROWS", 1)
     monkeypatch.setattr(binned, "_FAN_IN", 3)
     monkeypatch.setattr(training, "JOB_BYTES", 1)
     with bin_rows(df.orderBy("wide").repartition(8)) as scattered:
@@ -184,14 +184,14 @@ def test_a_folds_labels_never_reach_its_own_model(df, rows):
     assert [a == b for a, b in zip(honest, influenced)] == [True, False, False]
 
 
-def test_any_row_gets_a_finite_prediction_that_survives_saving(spark, table, df, output):
+def test_any_row_gets_a_finite_prediction_that_survives_saving(table, df, output):
     model = fit_depthwise(df, "id", "y", FEATURES, trees=2)
     schema = "wide double, gappy double, flag boolean, zone string, empty double"
     odd = table(schema, [[None] * 5, (INF, NAN, None, "new", 1e308), (-1e308, 4.5, True, "", 0.0)])
     scored = rows_of(model.transform(odd), "zone", "prediction")
     assert np.isfinite([value for _, value in scored]).all() and scored[0][1] == scored[2][1]
-    model.save(spark, output)
-    assert rows_of(BoosterModel.load(spark, output).transform(odd), "zone", "prediction") == scored
+    model.save(output)
+    assert rows_of(BoosterModel.load(output).transform(odd), "zone", "prediction") == scored
 
 
 def test_a_constant_label_is_predicted_exactly(spark):

@@ -59,7 +59,10 @@ def test_means_are_not_rounded_and_empty_columns_stay_empty(table):
     assert_rows(impute.fill_mean(df, df.columns), [(1.0, None), (2.0, None), (1.5, None)])
 
 
-@pytest.fixture(params=[None, "INLINE_ROWS", "BROADCAST_ROWS"], ids=["tiny", "small", "large"])
+@pytest.fixture(
+    params=[None, "INLINE_ROWS", "COLLECTED_ROWS", "BROADCAST_ROWS"],
+    ids=["inlined", "collected", "stored", "salted"],
+)
 def any_lookup_size(request, monkeypatch):
     if request.param:
         monkeypatch.setattr(lookups, request.param, 0)
@@ -83,13 +86,13 @@ class TestGroupFills:
         expected = [("b", "given"), ("b", "first"), ("b", "first"), ("a", "given"), ("b", "second")]
         assert_rows(filled.select("x", "filled_by"), [*expected, (None, "unfilled")])
 
-    def test_saved_fills_apply_to_new_rows(self, spark, table, output):
+    def test_saved_fills_apply_to_new_rows(self, table, output):
         schema = "g string, x double, t string"
         rules = [Fill("mean", ["x"], "g"), Fill("mode", ["t"]), Fill("constant", ["x"], value=-1.0)]
         learned = table(schema, [("it's", 1.0, "${x}"), ("it's", 2.0, None)])
-        Imputer(rules).fit(learned).save(spark, output)
+        Imputer(rules).fit(learned).save(output)
         new = table(schema, [("it's", None, None), ("unseen", None, "kept")])
-        filled = ImputerModel.load(spark, output).transform(new)
+        filled = ImputerModel.load(output).transform(new)
         assert_rows(filled, [("it's", 1.5, "${x}"), ("unseen", -1.0, "kept")])
 
 
@@ -125,7 +128,7 @@ def test_cleaning_jobs_publish_their_tables(spark, stacked, output):
     assert_rows(store.read("rows"), stacked.drop("rare"))
     cleaning.impute_tables(stacked, recipe, output)
     assert rows_of(store.read("rows"), "x") == [(1.0,), (2.0,), (3.0,)]
-    assert ImputerModel.load(spark, f"{store.current()}/fills").fills[0].values == {"x": 2.0}
+    assert ImputerModel.load(f"{store.current()}/fills").fills[0].values == {"x": 2.0}
 
 
 def test_pruning_a_column_that_does_not_exist_is_an_error(stacked):

@@ -4,9 +4,11 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 
 from lintel import housing
+from lintel.boosting.model import Booster
+from lintel.boosting.settings import BoosterSettings
 from lintel.operators import encode, lookups, one_hot, scale
 from lintel.operators.columns import SchemaError
 from lintel.operators.impute import Fill, Imputer
@@ -57,13 +59,13 @@ def test_the_sparse_form_takes_more_levels_than_the_wide_one(spark, monkeypatch)
     assert_rows(slots, [(i, 13, [in_text_order.index(i), *[12] * (i == 0)]) for i in range(12)])
 
 
-def test_scaling_centres_and_keeps_rare_values(spark, table, output):
+def test_scaling_centres_and_keeps_rare_values(table, output):
     rows = [(1, 0, None), (2, 0, None), (3, 0, None), (10, 0, None), (None, 9, NAN)]
     df = table("x int, rare int, none double", rows)
     expected = [(x, 0.0, None) for x in (-0.5, -1 / 6, 1 / 6, 2.5)] + [(None, 9.0, None)]
     assert_rows(scale.robust_scale(df, df.columns), expected)
-    scale.RobustScaler(df.columns).fit(df).save(spark, output)
-    reloaded = scale.RobustScalerModel.load(spark, output)
+    scale.RobustScaler(df.columns).fit(df).save(output)
+    reloaded = scale.RobustScalerModel.load(output)
     assert_rows(reloaded.transform(table(df.schema, [(100, 1, 5.0)])), [(32.5, 1.0, None)])
 
 
@@ -72,7 +74,7 @@ def test_estimated_quartiles_are_values_of_the_column(spark):
     assert model.boxes == {"id": (101, 25.0, 50.0, 75.0)}
 
 
-def test_stages_compose_in_an_ml_pipeline(table):
+def test_stages_compose_in_an_ml_pipeline_that_can_be_saved(table, output):
     df = table("same int, x int, t string", [(1, 0, "a"), (1, None, "b"), (1, 4, "a")])
     stages = [
         NearConstantPruner(["same", "x"]),
@@ -81,7 +83,10 @@ def test_stages_compose_in_an_ml_pipeline(table):
         one_hot.OneHotEncoder(["t"]),
     ]
     expected = [(-1.0, True, False), (0.0, False, True), (1.0, True, False)]
-    assert_rows(Pipeline(stages=stages).fit(df).transform(df), expected)
+    fitted = Pipeline(stages=stages).fit(df)
+    assert_rows(fitted.transform(df), expected)
+    fitted.save(output)
+    assert_rows(PipelineModel.load(output).transform(df), expected)
 
 
 BOAT = "no bigint, `hull.length` double, cabins int, state string, port string, built date"
@@ -136,6 +141,14 @@ def test_a_callers_recipe_prepares_another_table(spark, table, boats, output):
         model.transform(test.withColumn("cabins", test.cabins.cast("string")))
 
 
+def test_a_saved_pipeline_scores_raw_rows(boats, output):
+    settings = BoosterSettings(trees=2, learning_rate=1, max_leaves=5)
+    booster = Booster("no", "price", ["hull.length", "cabins", "port_Cos_2"], settings)
+    Pipeline(stages=[Preparation(BOAT_RECIPE), booster]).fit(boats).save(output)
+    scored = PipelineModel.load(output).transform(boats.drop("price"))
+    assert_rows(scored.select("no", "prediction"), boats.select("no", "price"))
+
+
 def test_a_recipe_is_checked_against_both_tables(boats, output):
     with pytest.raises(SchemaError, match="cabins"):
         prepare_features(boats.drop("cabins"), boats, BOAT_RECIPE, output)

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from lintel.housing import RECIPE
+from lintel.housing import NUMERIC, RECIPE
+from lintel.operators import cells
+from lintel.operators.columns import as_numbers, melt
 from lintel.plans.preparation import Preparation
 from lintel.queries import cleaning, features, loading, modelling, profiling
 from lintel.queries.tables import all_homes, unlabelled_homes
@@ -52,13 +54,31 @@ def test_preparation_is_applied_in_the_jvm_without_a_shuffle(spark, small_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [profiling.null_counts, profiling.group_modes, profiling.approx_quartiles],
+    [profiling.null_counts, profiling.group_modes, profiling.approx_distinct_values],
     ids=named,
 )
 def test_all_columns_share_one_scan_of_each_table(spark, small_dir, query):
     assert plan_of(query(spark, small_dir)).count("FileScan") == 2
 
 
+def test_estimated_quartiles_take_one_scan_of_each_table(spark, data_dir, monkeypatch):
+    plans, aggregate = [], cells.aggregate
+
+    def recorded(*arguments):
+        counted = aggregate(*arguments)
+        plans.append(plan_of(counted))
+        return counted
+
+    monkeypatch.setattr(cells, "aggregate", recorded)
+    profiling.approx_quartiles(spark, data_dir)
+    assert [plan.count("FileScan") for plan in plans] == [2]
+
+
+def test_melting_derived_columns_adds_no_filter_on_them(spark, small_dir):
+    homes = unlabelled_homes(spark, small_dir)
+    assert "Filter " not in plan_of(melt(homes, as_numbers(homes, NUMERIC)))
+
+
 def test_a_hot_key_is_reduced_before_the_shuffle(spark, small_dir):
     plan = plan_of(loading.attach_label(spark, small_dir))
     assert "partial_max_by" in plan and "Window" not in plan

@@ -62,7 +62,7 @@ def test_rows_are_numbered_across_many_slices(spark, table):
     assert_rows(numbered, [(no, *row) for group in groups for no, row in enumerate(group, 1)])
 
 
-@pytest.mark.parametrize("limit", ["BROADCAST_ROWS", "BROADCAST_CHARACTERS"])
+@pytest.mark.parametrize("limit", ["BROADCAST_ROWS", "BROADCAST_BYTES"])
 def test_a_large_lookup_is_salted_instead_of_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(lookups, limit, 3)
     lookup = lookups.Lookup.of(spark.range(10).selectExpr("id AS k", "string(id) AS v"), "k")
@@ -80,6 +80,29 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark, monkeypatch, limit
     assert len({partition for g, _, partition in placed if g == 7}) > 3
 
 
+def test_a_lookup_with_long_rows_stays_on_the_executors(spark):
+    notes = spark.range(3).selectExpr("id AS k", "repeat('x', int(id) * 5000) AS v")
+    lookup = lookups.Lookup.of(notes, "k")
+    assert not lookup.rows and lookup.row_count == 3 and lookup.size > 15_000
+    joined = lookup.attach(spark.range(4), "id", {"length": "length(v)"})
+    assert_rows(joined, [(0, 0), (1, 5000), (2, 10_000), (3, None)])
+
+
+def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_one(spark):
+    hot = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
+    keyed = spark.range(100).selectExpr("id AS k", "string(id) AS v")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        joined = lookups.salted_join(hot, keyed, "k", row_id="id")
+        assert_rows(joined, hot.join(keyed, "k"))
+        placed = rows_of(joined.selectExpr("k", "spark_partition_id()"))
+    cores = spark.sparkContext.defaultParallelism
+    assert len({partition for k, partition in placed if k == 7}) >= min(cores // 2, 4)
+
+
 def test_merging_labels_is_repeatable_and_explains_what_it_sets_aside(spark, table, output):
     def feed(content, messages):
         schema = feeds.feed_schema(table(content, []).schema)

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from lintel import housing
-from lintel.operators import correlation, distributions, profile, sketches
+from lintel.operators import cells, correlation, distributions, profile, sketches
 from lintel.operators.quantiles import equal_weight_bins, quartiles
 from lintel.queries import profiling, tables_sql
 from lintel.runtime import session_settings
@@ -39,6 +39,15 @@ def test_quartiles_are_exact_on_hard_distributions(hard_table, hard_columns):
         assert found[1:] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]), rel=1e-15, abs=0)
 
 
+def test_cells_that_exceed_a_scans_bound_are_split_by_later_scans(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_PARTS", 4)
+    df = spark.range(8).selectExpr(*(f"id + {no}e6 AS c{no}" for no in (1, 2, 3)))
+    found = quartiles(df, df.columns)
+    assert found == {
+        f"c{no}": (8, no * 1e6 + 1.75, no * 1e6 + 3.5, no * 1e6 + 5.25) for no in (1, 2, 3)
+    }
+
+
 def test_quartiles_interpolate_and_allow_empty_columns(table):
     df = table("x int, none double", [(1, None), (2, NAN), (3, None), (10, None)])
     assert quartiles(df, df.columns) == {"x": (4, 1.75, 2.5, 4.75), "none": (0, None, None, None)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 from typing import Any
 
@@ -36,7 +36,7 @@ def feature_values(features: Sequence[Feature]) -> list[str]:
 
 
 def _learn_candidates(
-    df: DataFrame, features: Sequence[str], max_bins: int
+    df: DataFrame, features: Sequence[str], max_bins: int, known: Mapping[str, Sequence[str]]
 ) -> tuple[Candidates, int]:
     """The possible splits of a table's features, and its number of rows."""
     texts = columns_of_kind(df, TEXT, features)
@@ -45,21 +45,23 @@ def _learn_candidates(
         df.sparkSession,
         [
             partial(equal_weight_bins, df, numbers, max_bins),
-            partial(OneHotEncoder(texts).fit, df),
+            partial(OneHotEncoder([name for name in texts if name not in known]).fit, df),
             df.count,
         ],
     )
+    levels = {**known, **encoder.levels}
     splittables = [numeric_splits(name, bins[name], rows) for name in numbers]
-    splittables += [indicator_splits(name, encoder.levels[name]) for name in texts]
+    splittables += [indicator_splits(name, levels[name]) for name in texts]
     return Candidates(splittables), rows
 
 
 class BinnedTable:
     """Rows as blocks of one or two bytes per feature. Use it in a ``with`` block to release them.
 
-    Numbers and booleans are cut into bins, and text stands for one indicator per level. Bins and
-    levels are learned from the rows that meet the SQL condition ``learn_where``. ``folds`` names
-    integer columns by which fits can choose rows. Rows without a finite label are left out.
+    Numbers and booleans are cut into bins, and text stands for one indicator per level. Bins, and
+    the ``levels`` that are not given, are learned from the rows that meet the SQL condition
+    ``learn_where``. ``folds`` names integer columns by which fits can choose rows. Rows without a
+    finite label are left out.
 
     The blocks are an RDD because training runs hundreds of short dependent jobs over them, and
     planning each as a query would take longer than running it.
@@ -74,6 +76,7 @@ class BinnedTable:
         max_bins: int = 200,
         folds: Sequence[str] = (),
         learn_where: str = "true",
+        levels: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
         require_columns(df, [key, label, *features, *folds])
         if not features:
@@ -82,7 +85,8 @@ class BinnedTable:
         shared_folder(self.spark)
         ship_package(self.spark)
         labelled = df.where(f"{number(df, label)} IS NOT NULL")
-        self.candidates, rows = _learn_candidates(labelled.where(learn_where), features, max_bins)
+        teaching = labelled.where(learn_where)
+        self.candidates, rows = _learn_candidates(teaching, features, max_bins, levels or {})
 
         columns = labelled.selectExpr(
             *(f"{value} AS _f{no}" for no, value in enumerate(feature_values(self.features))),

@@ -87,20 +87,6 @@ def select_by_type(
     )
 
 
-def column_roles(
-    df: DataFrame, columns: Sequence[str], discrete: Collection[str], codes: Collection[str]
-) -> dict[str, str]:
-    """Each column's role: 'categorical' (text and ``codes``), 'discrete' or 'continuous'."""
-    quantities = set(columns_of_kind(df, NUMBER, columns)) - set(codes)
-
-    def role(name: str) -> str:
-        if name not in quantities:
-            return "categorical"
-        return "discrete" if name in discrete else "continuous"
-
-    return {name: role(name) for name in columns}
-
-
 def is_floating(df: DataFrame, name: str) -> bool:
     """Whether a column's type can hold NaN and infinities."""
     return isinstance(df.schema[name].dataType, (FloatType, DoubleType))

@@ -14,7 +14,6 @@ from lintel.operators.columns import (
     SchemaError,
     aggregate,
     as_numbers,
-    column_roles,
     columns_of_kind,
     melt,
     name_columns,
@@ -37,24 +36,42 @@ def table_shape(df: DataFrame, name: str, keys: Collection[str] = ()) -> DataFra
     )
 
 
+def column_roles(
+    df: DataFrame,
+    columns: Sequence[str],
+    discrete: Collection[str] = (),
+    codes: Collection[str] = (),
+) -> DataFrame:
+    """Each column's position (from 1), type and role, from the schema alone.
+
+    Text and ``codes`` are 'categorical'. Other numbers are 'discrete' if listed, else 'continuous'.
+    """
+    quantities = set(columns_of_kind(df, NUMBER, columns)) - set(codes)
+    types = dict(df.dtypes)
+
+    def role(name: str) -> str:
+        if name not in quantities:
+            return "categorical"
+        return "discrete" if name in discrete else "continuous"
+
+    return local_table(
+        df.sparkSession,
+        [(name, no, types[name], role(name)) for no, name in enumerate(columns, start=1)],
+        "column_name string, column_no int, data_type string, column_role string",
+    )
+
+
 def column_info(
     df: DataFrame,
     columns: Sequence[str],
     discrete: Collection[str] = (),
     codes: Collection[str] = (),
 ) -> DataFrame:
-    """Each column's position (from 1), type, role and number of present values."""
-    roles = column_roles(df, columns, discrete, codes)
-    return summarize_columns(
-        df,
-        columns,
-        lambda name: {
-            "column_no": literal(columns.index(name) + 1),
-            "data_type": literal(df.schema[name].dataType.simpleString()),
-            "column_role": literal(roles[name]),
-            "present_rows": f"count({present_value(df, name)})",
-        },
+    """``column_roles`` with each column's number of present values."""
+    counts = summarize_columns(
+        df, columns, lambda name: {"present_rows": f"count({present_value(df, name)})"}
     )
+    return column_roles(df, columns, discrete, codes).join(counts, "column_name")
 
 
 def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -69,12 +86,17 @@ def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def null_counts(df: DataFrame, columns: Sequence[str], top: int = 15) -> DataFrame:
-    """The ``top`` columns with the most missing values; ties go by name."""
-    ranked = top_rows(missing_counts(df, columns), [F.desc("missing_rows"), "column_name"], top)
+def rank_missing(counts: DataFrame, top: int = 15) -> DataFrame:
+    """The ``top`` rows of a report on columns by their ``missing_rows``; ties go by name."""
+    ranked = top_rows(counts, [F.desc("missing_rows"), "column_name"], top)
     return ranked.select("column_name", "place", "missing_rows")
 
 
+def null_counts(df: DataFrame, columns: Sequence[str], top: int = 15) -> DataFrame:
+    """The ``top`` columns with the most missing values."""
+    return rank_missing(missing_counts(df, columns), top)
+
+
 def _tallies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per column and value, gaps included, and a zero tally so that no column is absent."""
     numbers = columns_of_kind(df, NUMBER, columns)

@@ -84,6 +84,7 @@ class Experiment:
             max_bins,
             folds=[SEARCH_FOLD, FINAL_FOLD],
             learn_where=f"{SUBSET} = '{FIT}'",
+            levels=self.preparation.encoder.levels,
         )
 
     def __enter__(self) -> Experiment:

@@ -10,12 +10,12 @@ from lintel.operators.correlation import correlation_matrix
 from lintel.operators.distributions import box_stats
 from lintel.operators.encode import as_category
 from lintel.operators.one_hot import distinct_levels, unknown_levels
-from lintel.operators.profile import column_info, column_profile, null_counts, table_shape
+from lintel.operators.profile import column_profile, column_roles, rank_missing, table_shape
 from lintel.operators.rows import TEST, TRAIN
 from lintel.plans.preparation import stack_for
 from lintel.plans.recipe import Recipe
-from lintel.runtime import local_table
-from lintel.sources.versions import VersionedFolder
+from lintel.runtime import local_table, write_table
+from lintel.sources.versions import VersionedFolder, write_tables
 
 
 def input_shapes(train: DataFrame, test: DataFrame, key: str) -> DataFrame:
@@ -35,13 +35,14 @@ def explore_tables(train: DataFrame, test: DataFrame, recipe: Recipe, output: st
     reports = {
         "profile": column_profile(as_category(stacked, recipe.codes), features),
         "shapes": input_shapes(train, test, recipe.key),
-        "columns": column_info(stacked, features, recipe.discrete, recipe.codes),
+        "columns": column_roles(stacked, features, recipe.discrete, recipe.codes),
         "correlations": correlation_matrix(train, numeric),
-        "missing_ranking": null_counts(stacked, features),
     }
     if recipe.upper_bounds:
         reports["box_stats"] = box_stats(stacked, list(recipe.upper_bounds))
-    stored = VersionedFolder(train.sparkSession, output).publish(reports)
+    with VersionedFolder(train.sparkSession, output).new_version() as folder:
+        stored = write_tables(folder, reports)
+        write_table(rank_missing(stored["profile"]), f"{folder}/missing_ranking")
     with_label = stored["correlations"].where(f"col_b = {literal(recipe.label)}")
     return stored["profile"].join(
         with_label.selectExpr("col_a AS column_name", "r AS label_r"), "column_name", "left"

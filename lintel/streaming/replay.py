@@ -68,10 +68,11 @@ def replay(
     messages = sum(history.messages for history in histories)
     busy_cores = min(spark.sparkContext.defaultParallelism, messages // _MESSAGES_PER_CORE)
     partitions = max(2, busy_cores, messages // _MESSAGES_PER_PARTITION)
+    options = StreamOptions(state_partitions=partitions, count_state_rows=False)
     waiting = [[name for name in list_names(spark, h.staging) if "=" in name] for h in histories]
     for delivery in range(DELIVERIES):
         for history, names in zip(histories, waiting):
             for no, name in enumerate(names):
                 if no * DELIVERIES // len(names) == delivery:
                     move(spark, f"{history.staging}/{name}", f"{history.landing}/{name}")
-        start(StreamOptions(state_partitions=partitions)).awaitTermination()
+        start(options).awaitTermination()

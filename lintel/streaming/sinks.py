@@ -20,6 +20,7 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 @dataclass(frozen=True)
@@ -34,18 +35,21 @@ class StreamOptions:
         max_lateness: A promise, such as '15 days', that no message arrives further behind the
             newest one. It lets Spark forget old state, and any later message is dropped. Without
             it nothing is ever dropped, and state grows with the number of messages.
+        count_state_rows: Whether progress reports give the number of state rows, which costs a
+            read before every write to the state.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
     max_lateness: str | None = None
+    count_state_rows: bool = True
 
 
 def _start(
     spark: SparkSession, writer: DataStreamWriter, output: str, options: StreamOptions
 ) -> StreamingQuery:
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    settings = dict(_STATE_STORE)
+    settings = {**_STATE_STORE, _COUNT_STATE_ROWS: str(options.count_state_rows).lower()}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     # A stream copies the session's settings as it starts, so they can be restored right away.

@@ -71,7 +71,13 @@ def test_warehouse_rows_are_conformed_before_they_are_compared(table, schema):
     assert loaded.rows.dtypes == [("id", "bigint"), ("area", "double"), ("zone", "string")]
     assert_rows(loaded.rows, [(1, 5.0, None), (3, None, " NA")])
     reasons = [(None, "no_key"), (2, "conflicting_key"), (2, "conflicting_key")]
-    assert rows_of(loaded.rejected, "id", "reason") == reasons
+    rejected = loaded.rejected.selectExpr("bigint(id) AS id", "reason")
+    assert rows_of(rejected) == reasons
+
+
+def test_rejected_warehouse_rows_keep_their_raw_values(table, schema):
+    raw = table("id string, area string, zone string", [("7a", "80 ft", "NA"), ("7", "1", "x")])
+    assert_rows(load_table(raw, schema, "id").rejected, [("7a", "80 ft", "NA", "no_key")])
 
 
 def test_a_warehouse_table_must_have_the_expected_columns(table, schema):

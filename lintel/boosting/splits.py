@@ -111,29 +111,30 @@ class Objective:
 
     def leaf_value(self, totals: Totals) -> float:
         """What a leaf with these totals adds to the prediction."""
-        shrunk = math.copysign(max(abs(totals.residual) - self._l1, 0.0), totals.residual)
-        return self._step * shrunk / (max(totals.rows, 1) + self._l2)
+        return self._step * self._shrunk(totals) / (max(totals.rows, 1) + self._l2)
 
     def gains(
         self, histogram: np.ndarray, totals: Totals, bounds: tuple[np.ndarray, np.ndarray]
     ) -> np.ndarray:
         """What a node gains from each split: nothing if that leaves a child too small."""
-        running = np.zeros((2, histogram.shape[1] + 1), np.int64)
-        np.cumsum(histogram, axis=1, out=running[:, 1:])
-        (rows, residual), (start, stop), least = totals, bounds, self._least_rows
-        right_rows = running[0][stop] - running[0][start]
-        allowed = np.flatnonzero((right_rows >= least) & (right_rows <= rows - least))
-        right_rows = right_rows[allowed]
-        right = running[1][stop[allowed]] - running[1][start[allowed]]
-        children = self._score(right_rows, right) + self._score(rows - right_rows, residual - right)
-        parent = (1 + _NOISE) * self._score(np.array([rows]), np.array([residual]))
-        gains = np.zeros(len(start))
-        gains[allowed] = (children - parent) * (children > parent)
+        starts, stops = bounds
+        running = np.cumulative_sum(histogram, axis=1, include_initial=True)
+        right_rows = running[0].take(stops) - running[0].take(starts)
+        smaller_side = np.minimum(right_rows, totals.rows - right_rows)
+        allowed = np.flatnonzero(smaller_side >= self._least_rows)
+
+        right_rows = right_rows.take(allowed).astype(float)
+        right = running[1].take(stops.take(allowed)) - running[1].take(starts.take(allowed))
+        children = self._score(right_rows, right)
+        children += self._score(totals.rows - right_rows, totals.residual - right)
+        parent = self._shrunk(totals) ** 2 / (totals.rows + self._l2)
+        gains = np.zeros(len(starts))
+        gains[allowed] = np.maximum(children - (1 + _NOISE) * parent, 0)
         return gains
 
+    def _shrunk(self, totals: Totals) -> float:
+        return math.copysign(max(abs(totals.residual) - self._l1, 0.0), totals.residual)
+
     def _score(self, rows: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        shrunk = np.abs(residuals.astype(float))
-        shrunk -= self._l1
-        shrunk[shrunk < 0] = 0
-        shrunk *= shrunk
-        return shrunk / (rows.astype(float) + self._l2)
+        shrunk = np.maximum(np.abs(residuals.astype(float)) - self._l1, 0.0)
+        return shrunk * shrunk / (rows + self._l2)

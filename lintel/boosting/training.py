@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -33,6 +34,10 @@ CHECKPOINT_EVERY = 10
 JOB_BYTES = 48 * 2**20
 MEMORY_BYTES = 2 * 2**30
 
+# NumPy hands over the interpreter lock at every small operation, so concurrent fits choose their
+# splits faster in turns than side by side.
+_choosing_splits = threading.Lock()
+
 
 class Fit(NamedTuple):
     """One model to train: its settings and the rows that it learns from."""
@@ -151,8 +156,9 @@ def _grow_together(
         if not grower.is_finished
     ]:
         histograms = iter(residuals.histograms(requests))
-        for request in requests:
-            growers[request.model].receive([next(histograms) for _ in request.probes])
+        with _choosing_splits:
+            for request in requests:
+                growers[request.model].receive([next(histograms) for _ in request.probes])
 
 
 def _check(table: BinnedTable, fits: Sequence[Fit]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import operator
 from collections.abc import Mapping, Sequence
@@ -28,6 +29,8 @@ _MIN_TASK_ROWS = 16_000
 # No step of a reduction receives more than about this many partial results.
 _FAN_IN = 8
 
+log = logging.getLogger(__name__)
+
 
 def feature_values(features: Sequence[Feature]) -> list[str]:
     """The expressions that hand feature columns to a task as doubles and strings."""
@@ -87,6 +90,7 @@ class BinnedTable:
         labelled = df.where(f"{number(df, label)} IS NOT NULL")
         teaching = labelled.where(learn_where)
         self.candidates, rows = _learn_candidates(teaching, features, max_bins, levels or {})
+        log.info("%d rows allow %d splits", rows, len(self.candidates.splits))
 
         columns = labelled.selectExpr(
             *(f"{value} AS _f{no}" for no, value in enumerate(feature_values(self.features))),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -21,6 +22,8 @@ from lintel.boosting.training import Fit, staged_errors, train
 from lintel.boosting.validation import fold_fits
 from lintel.runtime import concurrently, local_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -92,6 +95,7 @@ class RandomSearch:
         finished = self._finished()
         run_no = 1 + max((entry["run_no"] for entry in finished.values()), default=0)
         missing = [no for no in self.candidates if no not in finished][:stop_after]
+        log.info("%s: %d candidates done, %d to go", self._family.name, len(finished), len(missing))
         scorings = [partial(self._score, no, run_no) for no in missing]
         concurrently(self._table.spark, scorings, self._budget.parallelism)
         return len(missing)
@@ -154,6 +158,8 @@ class RandomSearch:
             "fold_rmse": [fold.rmse[-1] for fold in errors],
         }
         self._journal.add(candidate, fit, scores)
+        mean_rmse = fmean(scores["fold_rmse"])
+        log.info("%s: candidate %d has mean RMSE %.4f", self._family.name, candidate, mean_rmse)
 
 
 def best_trial(

@@ -7,6 +7,7 @@ published. Jobs use the home-sales recipe and schema unless they are given other
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,10 +18,12 @@ from pyspark.sql.types import StructType
 
 from lintel import housing
 from lintel.boosting.search import Budget
-from lintel.boosting.settings import FAMILIES, LEAFWISE, Family
+from lintel.boosting.settings import FAMILIES, LEAFWISE, BoosterSettings, Family
+from lintel.operators.baselines import baseline_leaderboard
 from lintel.operators.columns import SchemaError
 from lintel.operators.feeds import CHANGE_KIND, feed_schema
-from lintel.plans import exploration, loading, preparation, scoring, training
+from lintel.operators.selection import suggest_drop_list
+from lintel.plans import cleaning, exploration, loading, preparation, scoring, training
 from lintel.plans.experiment import Experiment
 from lintel.plans.recipe import Recipe
 from lintel.session import build_session
@@ -41,10 +44,10 @@ _BUDGET = {
     "--seed": {"type": int, "default": Budget.seed, "help": "decides which points are tried"},
     **_TREE_LIMIT,
 }
-_CSV = {
+_INFER = {
     "--infer-schema": {
         "action": "store_true",
-        "help": "take names from the header, turning CamelCase into snake_case, and infer types",
+        "help": "take names and types from the input, turning CamelCase into snake_case",
     }
 }
 _STREAM = {
@@ -74,6 +77,10 @@ class _Run:
     def family(self) -> Family:
         return FAMILIES[self.args.family]
 
+    @property
+    def settings(self) -> BoosterSettings:
+        return self.family.settings.limited_to(self.args.tree_limit)
+
     @property
     def budget(self) -> Budget:
         return Budget(self.args.candidates, self.args.tree_limit, self.args.seed)
@@ -85,18 +92,17 @@ class _Run:
     def table(self, argument: str) -> DataFrame:
         return read_table(self.spark, getattr(self.args, argument))
 
+    def stacked(self) -> DataFrame:
+        return preparation.stack_for(self.recipe, self.table("train"), self.table("test"))
+
     def experiment(self) -> Experiment:
         return Experiment(self.table("train"), self.table("test"), self.recipe)
 
     def csv_inputs(self) -> loading.Inputs:
-        places = (self.spark, self.args.train, self.args.test, self.recipe)
-        if self.args.infer_schema:
-            return loading.load_csv_files(*places).renamed(housing.standard_name)
-        return loading.load_csv_files(*places, self.schema)
+        return self._inputs(loading.load_csv_files)
 
     def warehouse_inputs(self) -> loading.Inputs:
-        places = (self.spark, self.args.train, self.args.test, self.recipe)
-        return loading.load_warehouse_tables(*places, self.schema)
+        return self._inputs(loading.load_warehouse_tables)
 
     def record_stream(self) -> DataFrame:
         return self._stream("records", [c for c in self.schema.names if c != self.recipe.label])
@@ -104,6 +110,12 @@ class _Run:
     def label_stream(self) -> DataFrame:
         return self._stream("labels", [self.recipe.key, self.recipe.label])
 
+    def _inputs(self, load: Callable[..., loading.Inputs]) -> loading.Inputs:
+        places = (self.spark, self.args.train, self.args.test, self.recipe)
+        if self.args.infer_schema:
+            return load(*places, rename=housing.standard_name)
+        return load(*places, self.schema)
+
     def _stream(self, argument: str, columns: Sequence[str]) -> DataFrame:
         landing = getattr(self.args, argument)
         schema = feed_schema(StructType([self.schema[name] for name in columns]))
@@ -124,13 +136,13 @@ def _command(usage: str, options: Mapping[str, dict] | None = None) -> Callable[
     return register
 
 
-@_command("load-csv train test output", _CSV)
+@_command("load-csv train test output", _INFER)
 def _load_csv(run: _Run) -> DataFrame:
     """Load two sets of CSV files into typed tables, setting bad lines aside."""
     return run.csv_inputs().publish(run.args.output).rejected.groupBy("origin", "reason").count()
 
 
-@_command("load-warehouse train test output")
+@_command("load-warehouse train test output", _INFER)
 def _load_warehouse(run: _Run) -> DataFrame:
     """Load two raw tables into typed tables, setting bad rows aside."""
     stored = run.warehouse_inputs().publish(run.args.output)
@@ -144,6 +156,35 @@ def _explore(run: _Run) -> DataFrame:
     return exploration.explore_tables(train, test, run.recipe, run.args.output)
 
 
+@_command("suggest-drops train test")
+def _suggest_drops(run: _Run) -> DataFrame:
+    """List the features that are sparse, near-constant, weak or collinear."""
+    stacked, recipe = run.stacked(), run.recipe
+    features = recipe.features(stacked)
+    flags = suggest_drop_list(stacked, run.table("train"), features, recipe.label, recipe.codes)
+    return flags.where("suggested").drop("suggested")
+
+
+@_command("prune train test output")
+def _prune(run: _Run) -> DataFrame:
+    """Write both tables, stacked, without the dropped and the near-constant features."""
+    return cleaning.prune_columns(run.stacked(), run.recipe, run.args.output).report
+
+
+@_command("impute train test output")
+def _impute(run: _Run) -> DataFrame:
+    """Write both tables, stacked, with their gaps filled, and show which gaps remain."""
+    report = cleaning.impute_tables(run.stacked(), run.recipe, run.args.output).report
+    return report.where("missing_before > 0")
+
+
+@_command("audit-levels train test records")
+def _audit_levels(run: _Run) -> DataFrame:
+    """List the values in a stored feed that the encoders cannot represent, commonest first."""
+    unknown = exploration.audit_levels(run.stacked(), run.table("records"), run.recipe)
+    return unknown.orderBy("messages", ascending=False)
+
+
 @_command("prepare train test output", {"--learn-from": {"choices": ["train", "all"]}})
 def _prepare(run: _Run) -> DataFrame:
     """Write model-ready features and the state that made them."""
@@ -153,14 +194,14 @@ def _prepare(run: _Run) -> DataFrame:
     return exploration.input_shapes(prepared.train, prepared.test, recipe.key)
 
 
-@_command("train-from-files train test output", _CSV | _BUDGET)
+@_command("train-from-files train test output", _INFER | _BUDGET)
 def _train_from_files(run: _Run) -> DataFrame:
     """Tune, evaluate and export a model from raw CSV files."""
     tables = training.train_model(run.csv_inputs(), run.recipe, run.args.output, run.budget)
     return tables[training.METRICS]
 
 
-@_command("train-and-export train test output", _BUDGET)
+@_command("train-and-export train test output", _INFER | _BUDGET)
 def _train_and_export(run: _Run) -> DataFrame:
     """Tune, evaluate and export a model from raw warehouse tables."""
     tables = training.train_model(run.warehouse_inputs(), run.recipe, run.args.output, run.budget)
@@ -195,9 +236,46 @@ def _refit(run: _Run) -> DataFrame:
 @_command("retrain train test output", _FAMILY | _TREE_LIMIT)
 def _retrain(run: _Run) -> DataFrame:
     """Train with a family's usual settings and replace the exported model."""
-    settings = run.family.settings.limited_to(run.args.tree_limit)
     with run.experiment() as experiment:
-        return training.retrain(experiment, settings, run.args.output)[training.METRICS]
+        return training.retrain(experiment, run.settings, run.args.output)[training.METRICS]
+
+
+@_command("baselines train", {"--by": {"nargs": "*", "default": [], "help": "grouping columns"}})
+def _baselines(run: _Run) -> DataFrame:
+    """Score overall and group means as predictors: the bar that a model has to clear."""
+    rows = run.recipe.training_rows(run.table("train"))
+    return baseline_leaderboard(rows, run.recipe.key, run.recipe.target, run.args.by)
+
+
+@_command("cross-validate train test", _FAMILY | _TREE_LIMIT)
+def _cross_validate(run: _Run) -> DataFrame:
+    """Score a family's usual settings on each of five folds of the labelled rows."""
+    with run.experiment() as experiment:
+        return experiment.cross_validate(run.settings).orderBy("fold")
+
+
+@_command("loss-curve train test output", _FAMILY | _TREE_LIMIT)
+def _loss_curve(run: _Run) -> DataFrame:
+    """Show the error after each tree. Trees are saved as they finish; a rerun continues."""
+    with run.experiment() as experiment:
+        return experiment.loss_curve(experiment.fit_resumably(run.settings, run.args.output))
+
+
+@_command("errors-by column train test", _FAMILY | _TREE_LIMIT)
+def _errors_by(run: _Run) -> DataFrame:
+    """Show for which values of a column a model misses the held-out labels most."""
+    with run.experiment() as experiment:
+        errors = experiment.errors_by(experiment.fit(run.settings), run.args.column)
+    return errors.orderBy("rmse", ascending=False)
+
+
+@_command("export-trees train test output", _TREE_LIMIT)
+def _export_trees(run: _Run) -> DataFrame:
+    """Train all three families and write their trees as a table that any SQL engine can read."""
+    settings = [family.settings.limited_to(run.args.tree_limit) for family in FAMILIES.values()]
+    with run.experiment() as experiment:
+        nodes = training.export_model_trees(experiment, settings, run.args.output)
+    return nodes.groupBy("model").count()
 
 
 @_command("score model rows output")
@@ -289,6 +367,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run a subcommand: print a batch job's summary, or wait for a stream to end."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = args.job(_Run(spark or build_session(), args))
     except (SchemaError, FileNotFoundError) as error:

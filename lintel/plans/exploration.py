@@ -9,6 +9,7 @@ from lintel.operators.columns import NUMBER, columns_of_kind
 from lintel.operators.correlation import correlation_matrix
 from lintel.operators.distributions import box_stats
 from lintel.operators.encode import as_category
+from lintel.operators.feeds import MESSAGE_ID
 from lintel.operators.one_hot import distinct_levels, unknown_levels
 from lintel.operators.profile import column_profile, column_roles, rank_missing, table_shape
 from lintel.operators.rows import TEST, TRAIN
@@ -49,9 +50,7 @@ def explore_tables(train: DataFrame, test: DataFrame, recipe: Recipe, output: st
     )
 
 
-def audit_levels(
-    stacked: DataFrame, messages: DataFrame, recipe: Recipe, nominal: list[str], message_key: str
-) -> DataFrame:
+def audit_levels(stacked: DataFrame, messages: DataFrame, recipe: Recipe) -> DataFrame:
     """The values in incoming messages that encoders fitted on ``stacked`` cannot represent.
 
     The ``problem`` is a 'new_level' of a nominal column, or a grade that is 'off_scale'. A constant
@@ -64,8 +63,9 @@ def audit_levels(
         if rule.method == "constant"
         for name in rule.columns
     ]
+    nominal = recipe.nominal(stacked)
     seen = distinct_levels(stacked, nominal)
     known = seen.union(local_table(stacked.sparkSession, declared, seen.schema))
-    unknown = unknown_levels(messages, [*nominal, *recipe.scales], known, message_key, recipe.key)
+    unknown = unknown_levels(messages, [*nominal, *recipe.scales], known, MESSAGE_ID, recipe.key)
     problem = f"IF({is_in('column_name', recipe.scales)}, 'off_scale', 'new_level') AS problem"
     return unknown.selectExpr("column_name", "level_text", problem, "messages", "keys")

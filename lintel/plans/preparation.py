@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -34,6 +35,8 @@ from lintel.stages import StoredModel
 
 STATE = "preparation"
 
+log = logging.getLogger(__name__)
+
 
 def _derive(df: DataFrame, recipe: Recipe, imputer: ImputerModel) -> DataFrame:
     """Fill, encode and derive: every step that comes before scaling."""
@@ -129,6 +132,7 @@ class Preparation(Estimator):
             spark,
             [partial(find_near_constant, scope, recipe), partial(Imputer(recipe.fills).fit, scope)],
         )
+        log.info("Near-constant features: %s", ", ".join(near_constant) or "none")
         pruned = {*recipe.drop_reasons, *near_constant}
         kept = [name for name in [*raw, *recipe.derived] if name not in pruned]
         training = _derive(labelled.where(recipe.is_trainable(labelled)), recipe, imputer)
@@ -137,7 +141,7 @@ class Preparation(Estimator):
             spark,
             [
                 partial(RobustScaler(numeric).fit, training),
-                lambda: OneHotEncoder(nominal).fit(imputer.transform(scope)),
+                lambda: OneHotEncoder(nominal, recipe.max_levels).fit(imputer.transform(scope)),
             ],
         )
         kinds = {name: kind_of(dataset.schema[name].dataType) for name in raw}

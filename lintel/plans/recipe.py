@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame
 
 from lintel.functions.sql import quote
 from lintel.functions.values import is_positive
-from lintel.operators.columns import OTHER, SchemaError, kind_of, require_columns
+from lintel.operators.columns import (
+    OTHER,
+    TEXT,
+    SchemaError,
+    columns_of_kind,
+    kind_of,
+    require_columns,
+)
 from lintel.operators.encode import flag_name
 from lintel.operators.impute import Fill
+from lintel.operators.one_hot import MAX_WIDE_LEVELS
 from lintel.operators.outliers import log_target, within_bounds
 from lintel.operators.rows import ORIGIN
 
@@ -38,6 +46,8 @@ class Recipe:
         scales: Each graded column's grades, from rank 0 upwards.
         totals: New features that add up other columns.
         flags: Columns, totals included, that get a presence flag.
+        max_levels: Preparation stops with an error if the nominal features have more levels in
+            all, since that usually means that free text was mistaken for a category.
         learn_from: Whether pruning, fills and levels are learned from the labelled table alone
             ('train') or from 'all' rows, which lets unlabelled rows leak into the features.
     """
@@ -55,6 +65,7 @@ class Recipe:
     scales: Mapping[str, Sequence[str]] = field(default_factory=dict)
     totals: Mapping[str, Sequence[str]] = field(default_factory=dict)
     flags: Sequence[str] = ()
+    max_levels: int = MAX_WIDE_LEVELS
     learn_from: str = "train"
 
     def __post_init__(self) -> None:
@@ -91,11 +102,23 @@ class Recipe:
         terms = {name for names in self.totals.values() for name in names}
         return filled | terms | {*self.codes, *self.scales} | (set(self.flags) - set(self.totals))
 
+    @property
+    def quantities(self) -> set[str]:
+        """The raw columns that must be numbers, because the recipe computes with them."""
+        averaged = {name for rule in self.fills if rule.method == "mean" for name in rule.columns}
+        terms = {name for names in self.totals.values() for name in names}
+        return {self.label, *self.upper_bounds, *self.flags, *averaged, *terms} - set(self.totals)
+
     def features(self, df: DataFrame) -> list[str]:
         """The raw features of a table, before any is dropped."""
         others = (self.key, self.label, ORIGIN, *self.carried)
         return [f.name for f in df.schema if f.name not in others and kind_of(f.dataType) != OTHER]
 
+    def nominal(self, df: DataFrame) -> list[str]:
+        """The features of a table that name categories: codes and ungraded text, unless dropped."""
+        named = {*self.codes, *columns_of_kind(df, TEXT)} - {*self.scales, *self.drop_reasons}
+        return [name for name in self.features(df) if name in named]
+
     def check(self, df: DataFrame) -> None:
         """Raise ``SchemaError`` unless a labelled table has all that the recipe names."""
         named = [self.key, self.label, *self.drop_reasons, *self.upper_bounds, *self.step_inputs]

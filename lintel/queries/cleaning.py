@@ -39,71 +39,107 @@ def drop_near_constant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each feature is kept, or why not. Also writes the pruned table."""
+    """Whether each feature is kept, or why not. Also writes the pruned table.
+
+    The recipe's own lists come first. Of the rest, those with one value in over 96 percent of the
+    rows go as well.
+    """
     output = scratch_path(spark, "pruned")
     return cleaning.prune_columns(_homes_with(spark, data_dir, FEATURES), RECIPE, output).report
 
 
 def drop_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which features are over 90 percent missing. Also writes the table without them."""
+    """Which features are over 90 percent missing. Also writes the table without them.
+
+    Filling such a feature would invent most of its values.
+    """
     homes = _homes_with(spark, data_dir, FEATURES)
     return cleaning.drop_sparse_columns(homes, RECIPE, scratch_path(spark, "dense")).report
 
 
 def drop_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled homes without extreme lot, basement or living areas."""
+    """The labelled homes without extreme lot, basement or living areas.
+
+    Such sales follow other rules than the rest and would distort a model. A gap is no outlier.
+    """
     kept = outliers.drop_outliers(labelled_homes(spark, data_dir), RECIPE.upper_bounds)
     return home_records(columns.clean_missing(kept), [KEY], [LABEL])
 
 
 def suggest_drop_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that the data shows to be sparse, near-constant, weak or collinear."""
+    """The features that the data shows to be sparse, near-constant, weak or collinear.
+
+    Compare it with the recipe's hand-made lists to see whether they still fit the data.
+    """
     train, test = both_homes(spark, data_dir)
     stacked = stack_tables(train, test)
     return selection.suggest_drop_list(stacked, train, FEATURES, LABEL, RECIPE.codes)
 
 
 def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graded and garage columns with absence as a category."""
+    """The graded and garage columns with absence as a category.
+
+    A gap in these columns usually means that the home has no basement, garage or fence.
+    """
     names = housing.FILLED_AS_ABSENT
     return impute.fill_constant(_homes_with(spark, data_dir, names), names, housing.ABSENT)
 
 
 def fill_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven text columns filled with the neighborhood's commonest value."""
+    """Seven text columns filled with the neighborhood's commonest value.
+
+    Homes near each other tend to be zoned and built alike. A gap stays if its neighborhood is
+    unknown or has no value either.
+    """
     names = housing.FILLED_BY_LOCAL_MODE
     homes = _homes_with(spark, data_dir, [NEIGHBORHOOD, *names])
     return impute.fill_group_mode(homes, NEIGHBORHOOD, names)
 
 
 def fill_mode_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zoning filled by neighborhood and then by dwelling class, and which of them filled it."""
+    """Zoning filled by neighborhood and then by dwelling class, and which of them filled it.
+
+    The second pass reaches the homes in neighborhoods that never record their zoning.
+    """
     groupings = [NEIGHBORHOOD, DWELLING_CLASS]
     homes = _homes_with(spark, data_dir, ["ms_zoning", *groupings])
     return impute.fill_mode_fallback(homes, "ms_zoning", groupings).drop(*groupings)
 
 
 def fill_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lot frontage and garage area filled with the neighborhood's mean."""
+    """Lot frontage and garage area filled with the neighborhood's mean.
+
+    Lots and garages vary so much by neighborhood that a gap without a local mean is left open.
+    """
     names = housing.FILLED_BY_LOCAL_MEAN
     homes = _homes_with(spark, data_dir, [NEIGHBORHOOD, *names])
     return impute.fill_group_mean(homes, NEIGHBORHOOD, names)
 
 
 def fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The basement and veneer numbers filled with their overall means."""
+    """The basement and veneer numbers filled with their overall means.
+
+    Means are not rounded, so every column keeps the mean that it had.
+    """
     names = housing.FILLED_BY_MEAN
     return impute.fill_mean(_homes_with(spark, data_dir, names), names)
 
 
 def impute_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps that each kind of fill closes. Also writes the filled homes and the fill values."""
+    """The gaps that each kind of fill closes. Also writes the filled homes and the fill values.
+
+    The gaps that remain are those that a model has to handle itself.
+    """
     homes = _homes_with(spark, data_dir, FEATURES)
     report = cleaning.impute_tables(homes, RECIPE, scratch_path(spark, "filled")).report
     return report.withColumnRenamed(f"by_{DWELLING_CLASS}", "by_class")
 
 
 def fill_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the unlabelled homes move the neighborhood means that serve as fills."""
+    """How far the unlabelled homes move the neighborhood means that serve as fills.
+
+    Where means move, validation scores benefit from data that a deployed model would not have had.
+    ``prepare_features_train_only`` avoids that.
+    """
     homes = all_homes(spark, data_dir)
     return impute.leakage_audit(homes, NEIGHBORHOOD, housing.FILLED_BY_LOCAL_MEAN)

@@ -8,7 +8,6 @@ from lintel import housing
 from lintel.housing import KEY, LABEL, NOMINAL, NUMERIC, RECIPE, TARGET
 from lintel.operators import encode, impute, outliers, scale
 from lintel.operators.columns import select_columns
-from lintel.operators.feeds import MESSAGE_ID
 from lintel.operators.one_hot import OneHotModel, hot_slots, vocabulary
 from lintel.operators.rows import ORIGIN, TEST, TRAIN, stack_tables
 from lintel.plans import exploration, preparation
@@ -24,33 +23,49 @@ def _publish(name: str, df: DataFrame) -> DataFrame:
 
 
 def as_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every home's dwelling class as text."""
+    """Every home's dwelling class as text.
+
+    The class is a code. As a number, it would suggest an order and distances that do not exist.
+    """
     homes = all_homes(spark, data_dir).select(ORIGIN, KEY, *RECIPE.codes)
     return encode.as_category(homes, RECIPE.codes)
 
 
 def encode_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grades as ranks: 0 for a home that has none, null for a grade off its scale."""
+    """Grades as ranks: 0 for a home that has none, null for a grade off its scale.
+
+    Unlike indicators, ranks let one split separate all better grades from all worse ones.
+    """
     grades = select_columns(all_homes(spark, data_dir), [ORIGIN, KEY, *housing.GRADED])
     filled = impute.fill_constant(grades, housing.GRADED, housing.ABSENT)
     return encode.encode_ordinal(filled, RECIPE.scales)
 
 
 def add_totals_and_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five totals and six presence flags for every home, from unfilled values."""
+    """Five totals and six presence flags for every home, from unfilled values.
+
+    Trees look at one feature at a time, so they would need many splits to imitate a sum.
+    """
     totals = encode.add_sums(all_homes(spark, data_dir), RECIPE.totals)
     derived = encode.add_presence_flags(totals, RECIPE.flags)
     return select_columns(derived, [ORIGIN, KEY, *RECIPE.derived])
 
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved levels of the nominal columns, with their slots, names and support."""
+    """The saved levels of the nominal columns, with their slots, names and support.
+
+    Tables encoded later by this vocabulary get the same columns. A model can learn nothing about a
+    level without labelled rows.
+    """
     support = {f"{origin}_rows": f"{ORIGIN} = '{origin}'" for origin in (TRAIN, TEST)}
     return _publish("vocabulary", vocabulary(all_homes(spark, data_dir), NOMINAL, support))
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every home's true indicators as a list of slots. Also writes the wide form."""
+    """Every home's true indicators as a list of slots. Also writes the wide form.
+
+    Both tables share one vocabulary, so a slot means the same level in either.
+    """
     homes = select_columns(all_homes(spark, data_dir), [ORIGIN, KEY, *NOMINAL])
     levels = vocabulary(homes, NOMINAL)
     _publish("one_hot", OneHotModel.from_table(levels, NOMINAL).transform(homes))
@@ -58,21 +73,31 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values in the feed that the encoders cannot represent, and how many homes have them."""
+    """The values in the feed that the encoders cannot represent, and how many homes have them.
+
+    Scoring treats them as gaps without complaint. Many of them call for retraining or for a repair
+    at the source.
+    """
     homes, feed = all_homes(spark, data_dir), home_feed(spark, data_dir)
-    unknown = exploration.audit_levels(homes, feed, RECIPE, NOMINAL, MESSAGE_ID)
-    return unknown.withColumnRenamed("keys", "homes")
+    return exploration.audit_levels(homes, feed, RECIPE).withColumnRenamed("keys", "homes")
 
 
 def log_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logarithm of every usable price. The other prices are set aside with a reason."""
+    """The logarithm of every usable price. The other prices are set aside with a reason.
+
+    On this scale, missing a cheap home by a tenth weighs as much as missing an expensive one by a
+    tenth.
+    """
     prices = labelled_homes(spark, data_dir).select(KEY, LABEL)
     _publish("rejected_labels", outliers.rejected_labels(prices, KEY, LABEL))
     return outliers.log_target(prices, LABEL, TARGET)
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved exact quartiles of every numeric feature of the training rows."""
+    """The saved exact quartiles of every numeric feature of the training rows.
+
+    Later tables are scaled with these numbers instead of their own, so that values stay comparable.
+    """
     scaler = scale.RobustScaler(NUMERIC).fit(RECIPE.training_rows(labelled_homes(spark, data_dir)))
     with VersionedFolder(spark, scratch_path(spark, "scaler")).new_version() as folder:
         scaler.write_state(spark, folder)
@@ -80,7 +105,11 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unfilled numeric features, scaled by the training rows' median and IQR."""
+    """The unfilled numeric features, scaled by the training rows' median and IQR.
+
+    Unlike mean and standard deviation, these hardly move with a few huge lots. Unlabelled homes are
+    scaled but have no say in the scale.
+    """
     train, test = both_homes(spark, data_dir)
     training = RECIPE.training_rows(train)
     homes = select_columns(stack_tables(training, test), [ORIGIN, KEY, *NUMERIC])
@@ -94,10 +123,18 @@ def _prepared(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-ready features, with pruning, fills and levels learned from both tables."""
+    """Model-ready features, with pruning, fills and levels learned from both tables.
+
+    This is the whole recipe, and what every model is trained on. The job writes one boolean column
+    per level; the result lists the true ones instead, so that its columns do not depend on the
+    data.
+    """
     return _prepared(spark, data_dir, RECIPE)
 
 
 def prepare_features_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-ready features without leakage: everything is learned from the labelled homes."""
+    """Model-ready features without leakage: everything is learned from the labelled homes.
+
+    Unlabelled homes are then treated exactly as homes that arrive after deployment will be.
+    """
     return _prepared(spark, data_dir, RECIPE.learning_from("train"))

@@ -37,7 +37,12 @@ def _published_homes(inputs: loading.Inputs) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed homes in the CSV files, one per id. Bad lines go to quarantine."""
+    """The typed homes in the CSV files, one per id. Bad lines go to quarantine.
+
+    A damaged export should cost its damaged lines, not the whole load. Copies of a record count
+    once, while an id with differing records is rejected altogether, since nothing says which of
+    them is right.
+    """
     folders = csv_folders(spark, data_dir)
     return _published_homes(loading.load_csv_files(spark, *folders, RECIPE, LABELLED_SCHEMA))
 
@@ -50,7 +55,11 @@ def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each CSV column's inferred type, with the counts of fields behind the choice."""
+    """Each CSV column's inferred type, with the counts of fields behind the choice.
+
+    One stray word turns a column into text, so the counts show whether a surprising type comes from
+    a few fields or from most of them.
+    """
     return rows.stack_tables(
         csv.count_field_types(read(spark, data_dir, "csv_train"), LABELLED_SCHEMA.names),
         csv.count_field_types(read(spark, data_dir, "csv_test"), housing.UNLABELLED_SCHEMA.names),
@@ -58,14 +67,22 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed homes in the raw warehouse tables, one per id. Bad rows go to quarantine."""
+    """The typed homes in the raw warehouse tables, one per id. Bad rows go to quarantine.
+
+    The warehouse spells gaps as tokens, stores some numbers as text and enforces no key. Rows are
+    cleaned before they are compared, so a reloaded row is a copy and not a conflict.
+    """
     sources = warehouse_paths(data_dir)
     inputs = loading.load_warehouse_tables(tuned(spark), *sources, RECIPE, LABELLED_SCHEMA)
     return _published_homes(inputs)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse ids that are null, repeated or shared between the two tables."""
+    """The warehouse ids that are null, repeated or shared between the two tables.
+
+    This explains what a load will do: an id with one version loses only its copies, and one with
+    several is rejected.
+    """
     return keys.key_violations(*warehouse_tables(spark, data_dir), KEY)
 
 
@@ -76,14 +93,22 @@ def with_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers that the warehouse stores as text, as doubles, and each row's count of junk."""
+    """The numbers that the warehouse stores as text, as doubles, and each row's count of junk.
+
+    Junk is text that is neither a number nor a known spelling of a gap. It becomes null like a gap,
+    and the count keeps that loss visible.
+    """
     raw = rows.stack_tables(*warehouse_tables(spark, data_dir))
     texts = raw.select(ORIGIN, KEY, *TEXT_NUMBERS)
     return encode.coerce_numeric(texts, TEXT_NUMBERS, junk_count="junk_values")
 
 
 def stack_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of labelled and unlabelled homes in one table. The labels are stored apart."""
+    """The features of labelled and unlabelled homes in one table. The labels are stored apart.
+
+    Cleaning both together gives them the same columns afterwards. An id may name different homes in
+    the two tables, so ``origin`` is part of a row's identity.
+    """
     train, test = map(clean_missing, both_homes(spark, data_dir))
     features, labels = rows.split_label(train, KEY, LABEL)
     VersionedFolder(spark, scratch_path(spark, "labels")).publish({"labels": labels})
@@ -96,13 +121,19 @@ def split_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unlabelled homes that the feed has sent a message about."""
+    """The unlabelled homes that the feed has sent a message about.
+
+    These are the stored records that may be out of date. They are returned as stored.
+    """
     homes, feed = unlabelled_homes(spark, data_dir), home_feed(spark, data_dir)
     return home_records(clean_missing(rows.select_by_keys(homes, feed, KEY)), [KEY])
 
 
 def attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New labelled homes: each id's latest record with its latest usable price."""
+    """New labelled homes: each id's latest record with its latest usable price.
+
+    Latest means last sent, not last received, so late and repeated deliveries change nothing.
+    """
     homes, prices = home_feed(spark, data_dir), price_feed(spark, data_dir)
     return home_records(feeds.labelled_records(homes, prices, KEY, LABEL), [KEY], [LABEL])
 
@@ -120,5 +151,9 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_new_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled homes after price corrections and new sales, with what happened to each."""
+    """The labelled homes after price corrections and new sales, with what happened to each.
+
+    This is the table to retrain on. The merge works on a stored copy and commits a new version of
+    it; prices that cannot be used are set aside with a reason.
+    """
     return home_records(merged_homes(spark, data_dir), [KEY, feeds.CHANGE_KIND], [LABEL])

@@ -56,24 +56,36 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training rows divided 80/20 into 'fit' and 'holdout', the same on every run."""
+    """The training rows divided 80/20 into 'fit' and 'holdout', the same on every run.
+
+    A hash of the id decides, so any job can find the same holdout again without storing it.
+    """
     return split.holdout_split(_training_rows(spark, data_dir), KEY).select(KEY, SUBSET, TARGET)
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training row's fold for the final score and, if it is a fit row, for searches."""
+    """Each training row's fold for the final score and, if it is a fit row, for searches.
+
+    Searches only cut the fit rows, which keeps the holdout out of the choice of settings.
+    """
     folds = split.assign_folds(_training_rows(spark, data_dir), KEY)
     return folds.select(KEY, FINAL_FOLD, SEARCH_FOLD)
 
 
 def baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the overall, the neighborhood's and the quality rating's mean predict the price."""
+    """How well the overall, the neighborhood's and the quality rating's mean predict the price.
+
+    They are scored on the same holdout and folds as the boosters, and show what a booster adds.
+    """
     rows = _training_rows(spark, data_dir)
     return baselines.baseline_leaderboard(rows, KEY, TARGET, [NEIGHBORHOOD, "overall_qual"])
 
 
 def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty additive price rules, each one exact threshold on one raw numeric feature."""
+    """Twenty additive price rules, each one exact threshold on one raw numeric feature.
+
+    They predict worse than a full model, but a person can read them.
+    """
     return stumps.boosted_stumps(_training_rows(spark, data_dir), NUMERIC, TARGET)
 
 
@@ -84,7 +96,10 @@ def _fitted(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
 
 
 def fit_leafwise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the main model: 100 trees grown best leaf first, on sampled rows."""
+    """Predictions of the main model: 100 trees grown best leaf first, on sampled rows.
+
+    Spending each tree's 31 leaves where they gain most gives the best accuracy per leaf.
+    """
     return _fitted(spark, data_dir, LEAFWISE_FAMILY)
 
 
@@ -94,12 +109,18 @@ def fit_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of 100 trees whose nodes share one split per level."""
+    """Predictions of 100 trees whose nodes share one split per level.
+
+    Sharing splits restricts a tree, which guards against overfitting and makes it quick to apply.
+    """
     return _fitted(spark, data_dir, SYMMETRIC_FAMILY)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main model's errors on each of five folds of all training rows, and their mean R²."""
+    """The main model's errors on each of five folds of all training rows, and their mean R².
+
+    Every row is predicted once by a model that has not seen it, which says more than one holdout.
+    """
     with _experiment(spark, data_dir) as experiment:
         folds = experiment.cross_validate(LEAFWISE_FAMILY.settings)
     sizes = ["fit_rows", "row_count AS fold_rows", "label_variance AS fold_variance"]
@@ -107,7 +128,10 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error after each tree of the unsampled main model, stopped halfway and then continued."""
+    """The error after each tree of the unsampled main model, stopped halfway and then continued.
+
+    The point at which the holdout error stops falling is the number of trees worth growing.
+    """
     settings = replace(LEAFWISE_FAMILY.settings, row_share=1.0, feature_share=1.0)
     folder = scratch_path(spark, "trees")
     with _experiment(spark, data_dir) as experiment:
@@ -116,7 +140,10 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def errors_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In which neighborhoods a booster misprices the held-out homes."""
+    """In which neighborhoods a booster misprices the held-out homes.
+
+    A good overall score can hide a district that is always priced too high or too low.
+    """
     with _experiment(spark, data_dir) as experiment:
         errors = experiment.errors_by(experiment.fit(QUICK_SETTINGS), NEIGHBORHOOD)
     prices = ["label_mean AS mean_log_price", "label_variance AS log_variance"]
@@ -126,7 +153,10 @@ def errors_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_model_trees(spark: SparkSession, data_dir: str, trees: int = 5) -> DataFrame:
-    """The nodes of all three families' trees, as a table that other tools can score from."""
+    """The nodes of all three families' trees, as a table that other tools can score from.
+
+    Thresholds refer to prepared features. ``fit_rows`` shows how much evidence is behind each leaf.
+    """
     settings = [family.settings.limited_to(trees) for family in FAMILIES.values()]
     with _experiment(spark, data_dir) as experiment:
         nodes = training.export_model_trees(experiment, settings, scratch_path(spark, "nodes"))
@@ -158,7 +188,11 @@ def random_search_symmetric(
 
 
 def resume_search(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
-    """The fold scores of a search that is stopped halfway and restarted from its folder."""
+    """The fold scores of a search that is stopped halfway and restarted from its folder.
+
+    A full search runs for hours and has to survive an interruption. ``run_no`` tells which start
+    finished each fit.
+    """
     folder = scratch_path(spark, "search")
     with _experiment(spark, data_dir) as experiment:
         experiment.search(LEAFWISE_FAMILY, budget, folder).run(stop_after=budget.candidates // 2)
@@ -168,7 +202,10 @@ def resume_search(spark: SparkSession, data_dir: str, budget: Budget = QUICK) ->
 
 
 def refit_best(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
-    """Predictions of a new model with the winning settings of a stored search."""
+    """Predictions of a new model with the winning settings of a stored search.
+
+    Each model of the search saw four folds. This one learns from all fit rows.
+    """
     search_output = scratch_path(spark, "search")
     with _experiment(spark, data_dir) as experiment:
         training.random_search(experiment, search_output, budget=budget)
@@ -177,21 +214,32 @@ def refit_best(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> Da
 
 
 def compare_models(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
-    """The three families, each tuned on the same split, ranked by holdout R²."""
+    """The three families, each tuned on the same split, ranked by holdout R².
+
+    Rows, folds and budget are equal, so differences come from how the trees grow.
+    """
     with _experiment(spark, data_dir) as experiment:
         tables = training.compare_models(experiment, scratch_path(spark, "models"), budget=budget)
     return tables[METRICS].select("model", "place", *_METRIC_COLUMNS)
 
 
 def train_from_files(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
-    """The metrics of a model tuned on the raw CSV files."""
+    """The metrics of a model tuned on the raw CSV files.
+
+    One call loads, prepares, searches, refits and predicts. It also writes the model, the
+    predictions and everything that it set aside.
+    """
     folders = [*csv_folders(spark, data_dir), scratch_path(spark, "model")]
     tables = training.train_from_files(spark, *folders, RECIPE, LABELLED_SCHEMA, budget)
     return tables[METRICS].select("model", *_METRIC_COLUMNS)
 
 
 def train_and_export(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
-    """The predictions of a model tuned on the raw warehouse tables and exported."""
+    """The predictions of a model tuned on the raw warehouse tables and exported.
+
+    The export includes the preparation state, so it can price raw rows. It only replaces an earlier
+    export once it is complete.
+    """
     places = [*warehouse_paths(data_dir), scratch_path(spark, "model")]
     tables = training.train_and_export(tuned(spark), *places, RECIPE, LABELLED_SCHEMA, budget)
     return tables[PREDICTIONS].select(SUBSET, KEY, TARGET, PREDICTION)
@@ -206,7 +254,10 @@ def export_quick_model(spark: SparkSession, data_dir: str) -> tuple[str, Experim
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices of the raw holdout and unlabelled homes, from a saved and reloaded model."""
+    """Prices of the raw holdout and unlabelled homes, from a saved and reloaded model.
+
+    Scoring reads nothing but the export folder, as a separate application would.
+    """
     folder, experiment = export_quick_model(spark, data_dir)
     unseen = experiment.all_rows.where(f"{SUBSET} != '{FIT}'")
     scored = scoring.score_with_saved_model(folder, unseen, scratch_path(spark, "scored"))
@@ -214,7 +265,10 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_on_new_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of a model trained afresh once new sales and corrections are merged in."""
+    """Predictions of a model trained afresh once new sales and corrections are merged in.
+
+    Fills, levels and scales are learned again too, and are exported together with the trees.
+    """
     merged = merged_homes(spark, data_dir)
     with Experiment(merged, unlabelled_homes(spark, data_dir), RECIPE) as experiment:
         tables = training.retrain(experiment, QUICK_SETTINGS, scratch_path(spark, "model"))

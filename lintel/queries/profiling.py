@@ -17,7 +17,11 @@ MEAN_FILLED = [*housing.FILLED_BY_LOCAL_MEAN, *housing.FILLED_BY_MEAN]
 
 
 def explore_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's gaps, values and correlation with the price. Also writes all other reports."""
+    """Each feature's gaps, values and correlation with the price. Also writes all other reports.
+
+    Run this first on new data. Its reports are the evidence for a recipe's drop lists and outlier
+    bounds.
+    """
     output = scratch_path(spark, "exploration")
     return exploration.explore_tables(*both_homes(spark, data_dir), RECIPE, output).selectExpr(
         "column_name",
@@ -41,22 +45,35 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's position, type, role and number of present values."""
+    """Each feature's position, type, role and number of present values.
+
+    The role says how a column is treated later: categories are encoded and quantities scaled.
+    """
     return profile.column_info(all_homes(spark, data_dir), FEATURES, RECIPE.discrete, RECIPE.codes)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen features with the most gaps."""
+    """The fifteen features with the most gaps.
+
+    Each of them needs a decision: drop it, fill it, or read its gaps as "has none".
+    """
     return profile.null_counts(all_homes(spark, data_dir), FEATURES)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often every value of every feature occurs."""
+    """How often every value of every feature occurs.
+
+    Rare values at the end of a feature's ranking are where misspellings show up.
+    """
     return profile.value_counts(all_homes(spark, data_dir), FEATURES)
 
 
 def dominant_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each feature is one value, and whether that makes it near-constant."""
+    """How much of each feature is one value, and whether that makes it near-constant.
+
+    A feature that hardly varies lets trees learn from a handful of rows. Gaps count among the rows
+    but never as that one value.
+    """
     homes = all_homes(spark, data_dir)
     return profile.dominant_share(homes, FEATURES, RECIPE.near_constant_percent)
 
@@ -72,18 +89,28 @@ def group_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each neighborhood's commonest value of the mode-filled columns."""
+    """Each neighborhood's commonest value of the mode-filled columns.
+
+    These are the values that fill its gaps. The counts show how clear each majority is.
+    """
     homes = all_homes(spark, data_dir)
     return profile.group_modes(homes, NEIGHBORHOOD, housing.FILLED_BY_LOCAL_MODE)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact box-plot numbers of the columns that have outlier bounds."""
+    """Exact box-plot numbers of the columns that have outlier bounds.
+
+    The distance between a whisker and the recipe's bound shows how lenient that bound is.
+    """
     return distributions.box_stats(all_homes(spark, data_dir), list(RECIPE.upper_bounds))
 
 
 def target_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How skewed the price is before and after taking its logarithm."""
+    """How skewed the price is before and after taking its logarithm.
+
+    Squared error on skewed prices is ruled by a few expensive homes, which is why models learn the
+    logarithm.
+    """
     skew = distributions.target_skew(labelled_homes(spark, data_dir), LABEL)
     return skew.withColumnRenamed("form", "price_form")
 
@@ -94,13 +121,21 @@ def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every numeric feature against the price, as a grid of counts."""
+    """Every numeric feature against the price, as a grid of counts.
+
+    A correlation misses curves and steps that a scatter plot shows. The grid can be drawn like one,
+    however many homes there are.
+    """
     grid = distributions.scatter_grid(labelled_homes(spark, data_dir), NUMERIC, LABEL)
     return grid.withColumnsRenamed({"label_bin": "price_bin", "mean_label": "mean_price"})
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every pair of number columns of the labelled homes."""
+    """The correlation of every pair of number columns of the labelled homes.
+
+    Each pair uses the rows in which both are present, so gaps in one column cost other pairs
+    nothing.
+    """
     return correlation.correlation_matrix(labelled_homes(spark, data_dir), CORRELATED)
 
 
@@ -110,7 +145,11 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lowest_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten columns at the bottom of the price correlation ranking."""
+    """The ten columns at the bottom of the price correlation ranking.
+
+    The ranking is by signed value. It holds the candidates for dropping, but also any column that
+    is useful because it lowers the price.
+    """
     return correlation.lowest_correlations(labelled_homes(spark, data_dir), CORRELATED, LABEL)
 
 
@@ -120,12 +159,19 @@ def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles of every numeric feature, from one scan."""
+    """Estimated quartiles of every numeric feature, usually from one scan.
+
+    For a first look at a very large table, a rank error of 0.1 percent is worth the scans that it
+    saves.
+    """
     return sketches.approx_quartiles(all_homes(spark, data_dir), NUMERIC)
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 200 bins of similar weight per numeric feature of the training rows."""
+    """Up to 200 bins of similar weight per numeric feature of the training rows.
+
+    Boosters only split between bins, so this is the detail that they can see of a feature.
+    """
     return quantiles.feature_bins(RECIPE.training_rows(labelled_homes(spark, data_dir)), NUMERIC)
 
 
@@ -135,6 +181,9 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_dominant_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-scan screening for near-constant features."""
+    """A one-scan screening for near-constant features.
+
+    Only the features marked 'unsure' still need an exact count.
+    """
     homes = all_homes(spark, data_dir)
     return sketches.approx_dominant_share(homes, FEATURES, RECIPE.near_constant_percent)

@@ -31,6 +31,7 @@ from lintel.streaming.fill_statistics import FillStatistics, track_fill_statisti
 from lintel.streaming.labels import LABEL_MESSAGE_ID, attach_label_stream
 from lintel.streaming.messages import read_feed
 from lintel.streaming.replay import replay, stage_feed, stage_files
+from lintel.streaming.salts import Salts
 from lintel.streaming.sinks import StreamOptions, appended_rows, current_report
 
 
@@ -49,7 +50,11 @@ def _run(job: Callable[..., StreamingQuery], *feeds: DataFrame) -> str:
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger of the labelled CSV files after they have all landed and been ingested."""
+    """The ledger of the labelled CSV files after they have all landed and been ingested.
+
+    Every line is counted in exactly one class, so a file with many broken lines stands out. Good
+    lines are appended as typed rows and bad ones quarantined.
+    """
     history, output = stage_files(read(spark, data_dir, "csv_train")), scratch_path(spark, "stream")
     start = partial(ingest.ingest_csv, spark, history.landing, housing.LABELLED_SCHEMA, output)
     replay(spark, [history], start)
@@ -57,7 +62,10 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model-ready features of every home message, from a saved preparation state."""
+    """The model-ready features of every home message, from a saved preparation state.
+
+    Nothing is learned from the stream, so a home gets the same features here as in a batch.
+    """
     preparation = Preparation(RECIPE).fit(stack_for(RECIPE, *both_homes(spark, data_dir)))
     saved = scratch_path(spark, "preparation")
     with VersionedFolder(spark, saved).new_version() as folder:
@@ -67,21 +75,31 @@ def stream_prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A saved model's price for every home message."""
+    """A saved model's price for every home message.
+
+    A revision is priced again, but a repeated delivery is not.
+    """
     saved, _ = export_quick_model(spark, data_dir)
     output = _run(partial(serving.score_stream, model_folder=saved), home_feed(spark, data_dir))
     return appended_rows(spark, output).selectExpr(MESSAGE_ID, KEY, PREDICTION, PREDICTED_PRICE)
 
 
 def stream_upsert_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unlabelled homes after each one's latest message has been merged in."""
+    """The unlabelled homes after each one's latest message has been merged in.
+
+    The time of sending decides, so a late message never overwrites a newer record.
+    """
     job = partial(upsert.upsert_stream, initial=unlabelled_homes(spark, data_dir), key=KEY)
     homes = upsert.upserted_rows(spark, _run(job, home_feed(spark, data_dir)), KEY)
     return home_records(homes, [KEY, CHANGE_KIND, f"{MESSAGE_ID} AS last_message_id"])
 
 
 def stream_fill_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each neighborhood's fill values, by the latest message of every home in the feed."""
+    """Each neighborhood's fill values, by the latest message of every home in the feed.
+
+    A revised home counts once, with its new values. Comparing these with a model's frozen fill
+    values shows when they have drifted.
+    """
     statistics = FillStatistics.of(RECIPE.fills, NEIGHBORHOOD)
     job = partial(track_fill_statistics, key=KEY, statistics=statistics)
     report = current_report(spark, _run(job, home_feed(spark, data_dir)))
@@ -89,17 +107,24 @@ def stream_fill_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the home messages that lack an id, came late or are outliers, and their gaps."""
+    """Per day, the home messages that lack an id, came late or are outliers, and their gaps.
+
+    A jump in any of these points to trouble at the source before it shows in the predictions.
+    """
     job = partial(monitoring.track_daily_quality, recipe=RECIPE)
     report = current_report(spark, _run(job, home_feed(spark, data_dir)))
     return report.withColumnRenamed("without_key", "without_id")
 
 
 def stream_attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every home message paired with each of its prices sent within the next thirty days."""
-    job = partial(attach_label_stream, recipe=RECIPE)
-    output = _run(job, home_feed(spark, data_dir), price_feed(spark, data_dir))
-    return appended_rows(spark, output).selectExpr(
+    """Every home message paired with each of its prices sent within the next thirty days.
+
+    The pairs are new labelled rows: what was known about a home, and what it then sold for.
+    """
+    feeds = home_feed(spark, data_dir), price_feed(spark, data_dir)
+    of_homes, of_prices = concurrently(spark, [partial(Salts.measure, feed, KEY) for feed in feeds])
+    job = partial(attach_label_stream, recipe=RECIPE, record_salts=of_homes, label_salts=of_prices)
+    return appended_rows(spark, _run(job, *feeds)).selectExpr(
         f"{MESSAGE_ID} AS home_message_id",
         f"{LABEL_MESSAGE_ID} AS price_message_id",
         KEY,
@@ -109,7 +134,10 @@ def stream_attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A saved model's error per week, as the real prices of the feed's homes come in."""
+    """A saved model's error per week, as the real prices of the feed's homes come in.
+
+    Rising errors are the sign to retrain. A late price updates the week in which it was sent.
+    """
     saved, _ = export_quick_model(spark, data_dir)
     homes = latest_records(home_feed(spark, data_dir), KEY)
     predictions = score_with_saved_model(saved, homes, scratch_path(spark, "scored"))

@@ -23,6 +23,7 @@ from lintel.sources.files import write_bytes
 
 LARGE_TASK_ROWS = 2_000_000
 
+_changing_settings = threading.RLock()
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -89,18 +90,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Change session settings for the length of a ``with`` block, one thread at a time."""
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def local_table(

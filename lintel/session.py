@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 QUERY_SETTINGS = {
     # Spark fuses a stage into one method, and the JVM only interprets methods above 8,000 bytes.
     # Wide operators therefore generate their own code, and the narrow ones after them stay fused.
-    "spark.sql.codegen.maxFields": "24",
+    "spark.sql.codegen.maxFields": "30",
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 STARTUP_SETTINGS = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -18,6 +19,8 @@ from lintel.sources.files import exists, list_names, write_bytes
 _MARKERS = "_committed"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
+log = logging.getLogger(__name__)
+
 
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write each table to its own new subfolder, side by side, and return the stored tables."""
@@ -67,6 +70,7 @@ class VersionedFolder:
         name = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.root}/{name}"
         write_bytes(self.spark, f"{self.root}/{_MARKERS}/{name}", b"")
+        log.info("Committed %s/%s", self.root, name)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Commit a version that consists of ``tables`` and return them as stored."""

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from lintel.functions.sql import is_in
 from lintel.operators.columns import aggregate
-from lintel.runtime import cached
+from lintel.runtime import cached, local_table
 from lintel.sources import csv
 from lintel.sources.versions import VersionedFolder, write_tables
 from lintel.sources.warehouse import NO_KEY
@@ -59,6 +59,8 @@ def ingest_csv(
 
 def ingest_ledger(spark: SparkSession, output: str) -> DataFrame:
     """Per ingested file, its lines by class. A file in parts may have spanned several batches."""
-    entries = VersionedFolder(spark, output).read_all(LEDGER)
-    totals = {name: f"sum({name})" for name in ["total_lines", *_LEDGER_STATUSES]}
-    return aggregate(entries, ["file_name"], totals)
+    store, counts = VersionedFolder(spark, output), ["total_lines", *_LEDGER_STATUSES]
+    if not store.versions():
+        columns = ["file_name string", *(f"{name} bigint" for name in counts)]
+        return local_table(spark, [], ", ".join(columns))
+    return aggregate(store.read_all(LEDGER), ["file_name"], {c: f"sum({c})" for c in counts})

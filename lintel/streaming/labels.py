@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,12 +11,24 @@ from lintel.operators.columns import clean_missing, select_columns
 from lintel.operators.feeds import MESSAGE_ID, MESSAGE_ORDER, SENT_AT
 from lintel.operators.outliers import log_target
 from lintel.plans.recipe import Recipe
+from lintel.sources.files import read_json, write_json
+from lintel.sources.versions import VersionedFolder
 from lintel.streaming.messages import EVENT_TIME, first_deliveries
+from lintel.streaming.salts import Salts
 from lintel.streaming.sinks import StreamOptions, append_rows
 
 LABEL_MESSAGE_ID = "label_message_id"
 
 
+def _as_first_started(spark: SparkSession, output: str, salts: list[Salts]) -> list[Salts]:
+    """The salts of the stream's first start. With others, messages would miss stored partners."""
+    store = VersionedFolder(spark, f"{output}/salts")
+    if not store.versions():
+        with store.new_version() as folder:
+            write_json(spark, f"{folder}/salts.json", salts)
+    return [Salts(*stored) for stored in read_json(spark, f"{store.current()}/salts.json")]
+
+
 def attach_label_stream(
     records: DataFrame,
     labels: DataFrame,
@@ -24,38 +36,50 @@ def attach_label_stream(
     output: str,
     options: StreamOptions = StreamOptions(),
     within_days: int = 30,
-    salts: int = 4,
+    record_salts: Salts = Salts(usual=4),
+    label_salts: Salts = Salts(),
 ) -> StreamingQuery:
     """Append a row for each record and usable label of its key sent up to ``within_days`` later.
 
     The row is the record's message with the label, the target, ``label_message_id`` and
-    ``wait_seconds``. The revisions of one key are spread over ``salts`` parts of the join's state,
-    and each narrow label goes to all of them; raise it where single keys are revised very often.
+    ``wait_seconds``. Each side divides a key's messages into parts by its own salts and copies them
+    to all parts of the other side, so every pair meets exactly once. Salts are fixed at the first
+    start; ``Salts.measure`` fits them to past messages.
     """
-    key = quote(recipe.key)
-    usable = log_target(labels.where(f"{key} IS NOT NULL"), recipe.label, recipe.target)
-    narrow = select_columns(usable, [recipe.key, recipe.label, recipe.target, *MESSAGE_ORDER])
-    own_names = {
-        recipe.key: "_label_key",
-        SENT_AT: "_label_sent_at",
-        EVENT_TIME: "_label_time",
-        MESSAGE_ID: LABEL_MESSAGE_ID,
-    }
-    right = first_deliveries(narrow, options).withColumnsRenamed(own_names)
-    right = right.selectExpr("*", f"explode(sequence(0, {salts - 1:d})) AS _label_salt")
-    left = first_deliveries(clean_missing(records.where(f"{key} IS NOT NULL")), options)
-    left = left.selectExpr("*", f"int(pmod(xxhash64({MESSAGE_ID}), {salts:d})) AS _salt")
+    key, keyed = recipe.key, f"{quote(recipe.key)} IS NOT NULL"
+    record_salts, label_salts = _as_first_started(
+        records.sparkSession, output, [record_salts, label_salts]
+    )
+    left = first_deliveries(clean_missing(records.where(keyed)), options).selectExpr(
+        "*",
+        f"{record_salts.one_part(key, MESSAGE_ID)} AS _record_part",
+        f"{label_salts.every_part(key)} AS _meets_label_part",
+    )
+    usable = log_target(labels.where(keyed), recipe.label, recipe.target)
+    narrow = select_columns(usable, [key, recipe.label, recipe.target, *MESSAGE_ORDER])
+    own_names = {key: "_label_key", SENT_AT: "_label_sent_at", EVENT_TIME: "_label_time"}
+    right = (
+        first_deliveries(narrow, options)
+        .selectExpr(
+            "*",
+            f"{label_salts.one_part(key, MESSAGE_ID)} AS _label_part",
+            f"{record_salts.every_part(key)} AS _meets_record_part",
+        )
+        .withColumnsRenamed({**own_names, MESSAGE_ID: LABEL_MESSAGE_ID})
+    )
 
     wait = f"(_label_sent_at - {SENT_AT})"
     match = [
-        f"{key} = _label_key AND _salt = _label_salt",
+        f"{quote(key)} = _label_key",
+        "_record_part = _meets_record_part AND _meets_label_part = _label_part",
         f"{wait} >= INTERVAL 0 DAYS AND {wait} <= INTERVAL {within_days:d} DAYS",
     ]
     if options.max_lateness:
         # Spark expires join state by these bounds. A day's slack covers changes of the clock.
         match.append(f"_label_time >= {EVENT_TIME} - INTERVAL 1 DAY")
         match.append(f"_label_time <= {EVENT_TIME} + INTERVAL {within_days + 1:d} DAYS")
-    pairs = left.join(right, F.expr(" AND ".join(match)))
-    helpers = ("_salt", "_label_salt", "_label_key", "_label_sent_at", "_label_time", EVENT_TIME)
-    rows = pairs.selectExpr("*", f"bigint({wait}) AS wait_seconds").drop(*helpers)
-    return append_rows(rows, output, options)
+    pairs = left.join(right, F.expr(" AND ".join(match))).selectExpr(
+        *map(quote, [*records.columns, recipe.label, recipe.target, LABEL_MESSAGE_ID]),
+        f"bigint({wait}) AS wait_seconds",
+    )
+    return append_rows(pairs, output, options)

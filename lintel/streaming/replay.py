@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lintel.operators.feeds import RECEIVED_AT
+from lintel.operators.feeds import MESSAGE_ID, RECEIVED_AT
 from lintel.runtime import scratch_path
 from lintel.sources.csv import write_lines
 from lintel.sources.files import list_names, make_folder, move
@@ -20,16 +21,20 @@ _MESSAGES_PER_PARTITION = 5_000_000
 
 
 class History(NamedTuple):
-    """Folders that wait in ``staging`` to move to ``landing``, and their number of messages."""
+    """Folders that wait in ``staging`` to move to ``landing``, and what is known of their content.
+
+    ``messages`` counts all deliveries and ``most_copies`` those of the most repeated message.
+    """
 
     staging: str
     landing: str
     messages: int = 0
+    most_copies: int = 0
 
 
-def _new_history(spark: SparkSession, messages: int = 0) -> History:
+def _new_history(spark: SparkSession) -> History:
     folder = scratch_path(spark, "replay")
-    history = History(f"{folder}/staging", f"{folder}/landing", messages)
+    history = History(f"{folder}/staging", f"{folder}/landing")
     make_folder(spark, history.landing)
     return history
 
@@ -37,9 +42,10 @@ def _new_history(spark: SparkSession, messages: int = 0) -> History:
 def stage_feed(feed: DataFrame) -> History:
     """Cut a stored feed into deliveries that span equal times of arrival."""
     arrival = f"bigint({RECEIVED_AT} - TIMESTAMP_NTZ '1970-01-01')"
-    extent = feed.selectExpr("count(*)", f"min({arrival})", f"max({arrival})")
-    messages, first, last = extent.first()
-    history = _new_history(feed.sparkSession, messages)
+    copies = f"coalesce(get(approx_top_k({MESSAGE_ID}, 1), 0).count, 0)"
+    extent = feed.selectExpr("count(*)", copies, f"min({arrival})", f"max({arrival})")
+    messages, most_copies, first, last = extent.first()
+    history = _new_history(feed.sparkSession)._replace(messages=messages, most_copies=most_copies)
     if messages:
         delivery = f"({arrival} - ({first})) * {DELIVERIES} div {last - first + 1} AS delivery"
         feed.selectExpr("*", delivery).write.partitionBy("delivery").parquet(history.staging)
@@ -55,6 +61,19 @@ def stage_files(lines: DataFrame) -> History:
     return history
 
 
+def _options_for(spark: SparkSession, histories: Sequence[History]) -> StreamOptions:
+    """Options that fit the job's state to the number of messages and of their copies."""
+    messages = sum(history.messages for history in histories)
+    busy_cores = min(spark.sparkContext.defaultParallelism, messages // _MESSAGES_PER_CORE)
+    partitions = max(2, busy_cores, messages // _MESSAGES_PER_PARTITION)
+    copied_share = max(history.most_copies for history in histories) / max(messages, 1)
+    return StreamOptions(
+        state_partitions=partitions,
+        copy_salts=max(1, math.ceil(2 * partitions * copied_share)),
+        count_state_rows=False,
+    )
+
+
 def replay(
     spark: SparkSession,
     histories: Sequence[History],
@@ -63,12 +82,8 @@ def replay(
     """Land the histories in a few deliveries, and run the job after each until it has caught up.
 
     The job stops between deliveries and continues from its checkpoint, as a scheduled one would.
-    Since the number of messages is known, the job's state is partitioned to fit it.
     """
-    messages = sum(history.messages for history in histories)
-    busy_cores = min(spark.sparkContext.defaultParallelism, messages // _MESSAGES_PER_CORE)
-    partitions = max(2, busy_cores, messages // _MESSAGES_PER_PARTITION)
-    options = StreamOptions(state_partitions=partitions, count_state_rows=False)
+    options = _options_for(spark, histories)
     waiting = [[name for name in list_names(spark, h.staging) if "=" in name] for h in histories]
     for delivery in range(DELIVERIES):
         for history, names in zip(histories, waiting):

@@ -35,6 +35,9 @@ class StreamOptions:
         max_lateness: A promise, such as '15 days', that no message arrives further behind the
             newest one. It lets Spark forget old state, and any later message is dropped. Without
             it nothing is ever dropped, and state grows with the number of messages.
+        copy_salts: Above 1, repeated deliveries are first thinned out in this many places, so that
+            a storm of copies of one message does not reach a single task. This doubles the state
+            that finds repeats, and cannot be switched on or off after the first start.
         count_state_rows: Whether progress reports give the number of state rows, which costs a
             read before every write to the state.
     """
@@ -42,6 +45,7 @@ class StreamOptions:
     interval: str | None = None
     state_partitions: int | None = None
     max_lateness: str | None = None
+    copy_salts: int = 1
     count_state_rows: bool = True
 
 

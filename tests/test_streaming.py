@@ -17,6 +17,7 @@ from lintel.streaming.labels import attach_label_stream
 from lintel.streaming.messages import read_feed
 from lintel.streaming.monitoring import track_daily_quality, track_errors
 from lintel.streaming.replay import replay, stage_feed
+from lintel.streaming.salts import Salts
 from lintel.streaming.sinks import StreamOptions, appended_rows, current_report
 from tests.support import NAN, assert_rows, rows_of
 
@@ -168,6 +169,41 @@ def test_late_messages_are_dropped_only_under_a_promise(spark, homes, prices, ou
     assert state_rows == (14 if max_lateness else 28)
 
 
+def test_hot_keys_are_spread_and_each_pair_meets_once(spark, homes, prices, output):
+    def run(**salts):
+        streams = homes.stream(), prices.stream()
+        attach_label_stream(*streams, RECIPE, output, OPTIONS, **salts).awaitTermination()
+
+    keys = [7 if no % 3 else no for no in range(60)]
+    records = [(no, 0, key, "a", 1.0, None) for no, key in enumerate(keys)]
+    measured = Salts.measure(homes.table(*records), "id")
+    assert dict(measured.hot)[7] > spark.sparkContext.defaultParallelism
+    homes.deliver(*records)
+    run(record_salts=measured, label_salts=Salts(hot=[(7, 3)]))
+    prices.deliver(*((no, 1, key, 1.0) for no, key in enumerate(keys)))
+    run(record_salts=Salts(usual=5))
+    expected = [(a, b) for a, key in enumerate(keys) for b in range(60) if keys[b] == key]
+    assert rows_of(appended_rows(spark, output), "message_id", "label_message_id") == expected
+
+
+def test_a_storm_of_copies_is_thinned_out_first_and_counts_once(spark, homes, output):
+    messages = [(max(no, 50), 0, 1, "a", 1.0, "flat") for no in range(100)]
+    history, used = stage_feed(homes.table(*messages)), []
+    stream = read_feed(spark, history.landing, homes.schema)
+
+    def start(options):
+        used.append(options.copy_salts)
+        return track_daily_quality(stream, RECIPE, output, options)
+
+    replay(spark, [history], start)
+    assert min(used) > 1
+    assert rows_of(current_report(spark, output), "messages") == [(50,)]
+
+
+def test_the_ledger_is_empty_until_a_file_lands(spark, output):
+    assert ingest.ingest_ledger(spark, output).isEmpty()
+
+
 def test_late_labels_update_their_own_week(spark, table, prices, output):
     predictions = table("id bigint, prediction double", [(1, 1.0)])
     first = [(1, 6, 1, 1.0), (2, 7, 1, math.e), (3, 0, 9, 1.0), (4, 0, 1, -1.0)]

@@ -68,6 +68,8 @@ def node_table(table: BinnedTable, ensemble: Ensemble, rows: Rows = Rows()) -> D
 def ensemble_from_nodes(nodes: DataFrame) -> Ensemble:
     """The model that one ``node_table`` describes. It needs only the columns that its trees use."""
     rows = sorted(nodes.collect(), key=lambda row: (row.tree_no, row.node_no))
+    if not rows:
+        raise ValueError("The node table holds no tree")
     inner = [row for row in rows if row.feature is not None]
     features = {}
     for name in sorted({row.source_column for row in inner}):

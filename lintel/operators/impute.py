@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -116,7 +116,7 @@ class LearnedFill:
 class ImputerModel(StoredModel):
     """Frozen fill values, applied in order to any batch or streaming table."""
 
-    def __init__(self, fills: Sequence[LearnedFill]) -> None:
+    def __init__(self, fills: Iterable[LearnedFill]) -> None:
         super().__init__()
         self.fills = list(fills)
 
@@ -175,6 +175,15 @@ class Imputer(Estimator):
             learned += concurrently(dataset.sparkSession, [partial(r.learn, filled) for r in rules])
         return ImputerModel(learned)
 
+    def learn_for(self, df: DataFrame, columns: Iterable[str]) -> dict[int, LearnedFill]:
+        """By position and in order, only those fills on which the values of ``columns`` depend."""
+        positions, needed = [], set(columns)
+        for position, rule in reversed(list(enumerate(self.rules))):
+            if needed.intersection(rule.columns):
+                positions.insert(0, position)
+                needed.update(rule.inputs)
+        return dict(zip(positions, Imputer([self.rules[no] for no in positions]).fit(df).fills))
+
 
 def _independent_runs(rules: Sequence[Fill]) -> Iterator[list[Fill]]:
     """Consecutive rules none of which reads what another fills, so they can learn side by side."""

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lintel.functions.sql import quote
 from lintel.operators.columns import (
     NUMBER,
-    TEXT,
     SchemaError,
     columns_of_kind,
     kind_of,
@@ -21,11 +20,12 @@ from lintel.operators.columns import (
     with_columns,
 )
 from lintel.operators.encode import add_presence_flags, add_sums, as_category, encode_ordinal
-from lintel.operators.impute import Imputer, ImputerModel
+from lintel.operators.impute import Imputer, ImputerModel, LearnedFill
 from lintel.operators.one_hot import OneHotEncoder, OneHotModel
 from lintel.operators.outliers import rejected_labels
+from lintel.operators.quantiles import Quartiles, quartiles
 from lintel.operators.rows import ORIGIN, TEST, TRAIN, stack_tables
-from lintel.operators.scale import RobustScaler, RobustScalerModel
+from lintel.operators.scale import RobustScalerModel
 from lintel.operators.selection import near_constant_columns
 from lintel.plans.recipe import Recipe
 from lintel.runtime import concurrently
@@ -122,30 +122,51 @@ class Preparation(Estimator):
         self.recipe = recipe
 
     def _fit(self, dataset: DataFrame) -> PreparationModel:
-        recipe, spark = self.recipe, dataset.sparkSession
+        recipe = self.recipe
         recipe.check(dataset)
         labelled = dataset.where(f"{ORIGIN} = '{TRAIN}'") if ORIGIN in dataset.columns else dataset
         scope = dataset if recipe.learn_from == "all" else labelled
-        raw = recipe.features(dataset)
-
-        near_constant, imputer = concurrently(
-            spark,
-            [partial(find_near_constant, scope, recipe), partial(Imputer(recipe.fills).fit, scope)],
+        (number_fills, boxes), (category_fills, near_constant, encoder) = concurrently(
+            dataset.sparkSession,
+            [partial(self._learn_numbers, scope, labelled), partial(self._learn_categories, scope)],
         )
         log.info("Near-constant features: %s", ", ".join(near_constant) or "none")
-        pruned = {*recipe.drop_reasons, *near_constant}
-        kept = [name for name in [*raw, *recipe.derived] if name not in pruned]
-        training = _derive(labelled.where(recipe.is_trainable(labelled)), recipe, imputer)
-        numeric, nominal = (columns_of_kind(training, kind, kept) for kind in (NUMBER, TEXT))
-        scaler, encoder = concurrently(
-            spark,
+        fills = number_fills | category_fills
+        return PreparationModel(
+            recipe,
+            {name: kind_of(dataset.schema[name].dataType) for name in recipe.features(dataset)},
+            near_constant,
+            ImputerModel(fills[position] for position in sorted(fills)),
+            RobustScalerModel({c: box for c, box in boxes.items() if c not in near_constant}),
+            encoder,
+        )
+
+    def _learn_numbers(
+        self, scope: DataFrame, labelled: DataFrame
+    ) -> tuple[dict[int, LearnedFill], dict[str, Quartiles]]:
+        """The fills of all but the nominal columns, and the quartiles of the numeric features."""
+        recipe = self.recipe
+        others = set(scope.columns) - set(recipe.nominal(scope))
+        fills = Imputer(recipe.fills).learn_for(scope, others)
+        trainable = labelled.where(recipe.is_trainable(labelled))
+        training = _derive(trainable, recipe, ImputerModel(fills.values()))
+        kept = [name for name in recipe.features(training) if name not in recipe.drop_reasons]
+        return fills, quartiles(training, columns_of_kind(training, NUMBER, kept))
+
+    def _learn_categories(
+        self, scope: DataFrame
+    ) -> tuple[dict[int, LearnedFill], list[str], OneHotModel]:
+        """The fills of the nominal columns, the near-constant features, and the others' levels."""
+        recipe, nominal = self.recipe, self.recipe.nominal(scope)
+        fills, near_constant = concurrently(
+            scope.sparkSession,
             [
-                partial(RobustScaler(numeric).fit, training),
-                lambda: OneHotEncoder(nominal, recipe.max_levels).fit(imputer.transform(scope)),
+                partial(Imputer(recipe.fills).learn_for, scope, nominal),
+                partial(find_near_constant, scope, recipe),
             ],
         )
-        kinds = {name: kind_of(dataset.schema[name].dataType) for name in raw}
-        return PreparationModel(recipe, kinds, near_constant, imputer, scaler, encoder)
+        encoder = OneHotEncoder([c for c in nominal if c not in near_constant], recipe.max_levels)
+        return fills, near_constant, encoder.fit(ImputerModel(fills.values()).transform(scope))
 
 
 def find_near_constant(df: DataFrame, recipe: Recipe) -> list[str]:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lintel.boosting.model import BoosterModel
+from lintel.boosting.model import BoosterModel, predict
+from lintel.boosting.node_table import ensemble_from_nodes
+from lintel.functions.sql import literal
 from lintel.operators.columns import require_columns, with_columns
 from lintel.operators.metrics import PREDICTION
-from lintel.plans.preparation import STATE, PreparationModel
+from lintel.plans.preparation import STATE, PreparationModel, load_preparation
 from lintel.sources.versions import VersionedFolder
 from lintel.stages import StoredModel
 
-PREDICTED_LABEL, PREDICTIONS = "predicted_label", "predictions"
+PREDICTED_LABEL, PREDICTIONS, NODES = "predicted_label", "predictions", "nodes"
 _BOOSTER = "booster"
 
 
@@ -60,3 +62,14 @@ def score_with_saved_model(model_folder: str, rows: DataFrame, output: str) -> D
     require_columns(rows, [model.preparation.recipe.key], "The input")
     store = VersionedFolder(rows.sparkSession, output)
     return store.publish({PREDICTIONS: model.transform(rows)})[PREDICTIONS]
+
+
+def score_from_nodes(nodes_folder: str, model: str, rows: DataFrame) -> DataFrame:
+    """Raw rows with a ``prediction`` in place of their features, from an exported node table.
+
+    ``model`` names one of the families that ``export_model_trees`` wrote to ``nodes_folder``.
+    """
+    nodes = VersionedFolder(rows.sparkSession, nodes_folder).read(NODES)
+    ensemble = ensemble_from_nodes(nodes.where(f"model = {literal(model)}"))
+    preparation = load_preparation(rows.sparkSession, nodes_folder)
+    return predict(preparation.encode(rows), [ensemble]).drop(*preparation.features)

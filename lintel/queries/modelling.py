@@ -91,8 +91,9 @@ def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
     with _experiment(spark, data_dir) as experiment:
-        booster = experiment.fit(family.settings).booster
-    return booster.transform(experiment.rows).select(KEY, SUBSET, TARGET, PREDICTION)
+        model = experiment.fit(family.settings)
+    scoring.save_model(spark, model, scratch_path(spark, "model"))
+    return model.booster.transform(experiment.rows).select(KEY, SUBSET, TARGET, PREDICTION)
 
 
 def fit_leafwise(spark: SparkSession, data_dir: str) -> DataFrame:

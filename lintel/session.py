@@ -11,6 +11,8 @@ QUERY_SETTINGS = {
     # Wide operators therefore generate their own code, and the narrow ones after them stay fused.
     "spark.sql.codegen.maxFields": "30",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A megabyte of Parquet holds about 30,000 wide rows, which is enough work for a task.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 STARTUP_SETTINGS = {
     # Boosting runs many short Python tasks; TCP's delayed acknowledgements would stall each one.

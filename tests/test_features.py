@@ -158,5 +158,18 @@ def test_a_recipe_is_checked_against_both_tables(boats, output):
         prepare_features(boats.selectExpr("*", "1 AS size"), boats, BOAT_RECIPE, output)
 
 
+def test_fills_of_numbers_and_of_categories_may_depend_on_each_other(table):
+    rows = [(1, "a", 1, 10.0), (2, "b", 2, 20.0), (3, None, 2, 40.0), (4, "b", None, None)]
+    df = table("id int, zone string, rooms int, area double", rows).selectExpr("*", "1D AS price")
+    fills = [
+        Fill("mode", ["rooms"]),
+        Fill("mode", ["zone"], by="rooms"),
+        Fill("mean", ["area"], by="zone"),
+    ]
+    model = Preparation(Recipe("id", "price", fills=fills)).fit(df)
+    assert_rows(model.imputer.transform(df), Imputer(fills).fit(df).transform(df))
+    assert model.scaler.boxes["area"] == (4, 17.5, 25.0, 32.5)
+
+
 def test_a_recipe_survives_json():
     assert Recipe.from_dict(json.loads(json.dumps(housing.RECIPE.to_dict()))) == housing.RECIPE

@@ -55,17 +55,19 @@ def test_a_caller_can_declare_numbers_missing(table):
 
 
 def split_by_hand(line):
-    fields, rest = [], line + ","
-    while rest:
-        if not rest.startswith('"'):
-            field, rest = rest.split(",", 1)
+    fields, text, at = [], line + ",", 0
+    while at < len(text):
+        if text[at] != '"':
+            end = text.index(",", at)
+            field, at = text[at:end], end + 1
         else:
-            field, rest = "", rest[1:]
-            while rest and (rest[0] != '"' or rest.startswith('""')):
-                field, rest = field + rest[0], rest[2 if rest[0] == '"' else 1 :]
-            if not rest.startswith('",'):
+            field, at = "", at + 1
+            while at < len(text) and (text[at] != '"' or text.startswith('""', at)):
+                field += text[at]
+                at += 2 if text[at] == '"' else 1
+            if not text.startswith('",', at):
                 return None
-            rest = rest[2:]
+            at += 2
         fields.append(field)
     return fields
 

@@ -4,7 +4,7 @@ from pyspark.sql.types import StructType
 from lintel import runtime
 from lintel.operators.columns import SchemaError
 from lintel.queries import loading
-from lintel.sources import csv
+from lintel.sources import csv, files
 from lintel.sources.versions import VersionedFolder, write_tables
 from lintel.sources.warehouse import load_table, read_table
 from tests.support import NAN, assert_rows, rows_of
@@ -111,6 +111,14 @@ def test_a_rerun_replaces_the_output_and_a_stopped_run_does_not(spark, output):
     assert store.read_all("rows").count() == 7
 
 
+def test_a_folder_is_listed_whatever_its_names(spark, tmp_path):
+    names = [" a, b ", "c=%2F", "é\n"]
+    assert files.list_names(spark, str(tmp_path)) == files.list_names(spark, f"{tmp_path}/no") == []
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert files.list_names(spark, str(tmp_path)) == names
+
+
 def test_scratch_data_goes_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in runtime.materialized(spark.range(3), "test").inputFiles())

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
@@ -21,6 +22,7 @@ from lintel.operators.columns import aggregate, melt, name_columns, require_colu
 from lintel.operators.encode import category_text
 from lintel.operators.lookups import Lookup
 from lintel.operators.ranking import number_rows
+from lintel.runtime import checkpointed, concurrently
 from lintel.sources.files import read_json, write_json
 from lintel.stages import StoredModel
 
@@ -84,17 +86,25 @@ def vocabulary(
 def hot_slots(df: DataFrame, columns: Sequence[str], levels: DataFrame) -> DataFrame:
     """The sparse form: ``slot_count`` and the ascending ``hot_slots`` in place of ``columns``.
 
-    ``levels`` is the ``vocabulary`` of the same columns.
+    ``levels`` is the ``vocabulary`` of the same columns. Each column's levels are measured on their
+    own, so only a column with too many to broadcast costs a shuffle.
     """
-    keyed = levels.selectExpr("concat(hex(column_name), ':', level_text) AS level", "slot")
-    slots = Lookup.of(keyed, "level")
-    helpers = [f"_slot_{no}" for no in range(len(columns))]
-    for name, helper in zip(columns, helpers):
-        level = f"concat(hex({literal(name)}), ':', {category_text(df, name)})"
-        df = slots.attach(df, level, {helper: "slot"})
+    stored = checkpointed(levels.select("column_name", "level_text", "slot"))
+
+    def slots_of(name: str) -> Lookup:
+        return Lookup.of(stored.where(f"column_name = {literal(name)}"), "level_text")
+
+    lookups = concurrently(df.sparkSession, [partial(slots_of, name) for name in columns])
+    slots, helpers = [], []
+    for name, lookup in zip(columns, lookups):
+        if lookup.is_tiny:
+            slots.append(lookup.expression(category_text(df, name), "slot"))
+        else:
+            helpers.append(f"_slot_{len(helpers)}")
+            df = lookup.attach(df, category_text(df, name), {helpers[-1]: "slot"})
     sparse = {
-        "slot_count": literal(slots.row_count),
-        "hot_slots": f"sort_array(array_compact({array_of(helpers)}))",
+        "slot_count": literal(sum(lookup.row_count for lookup in lookups)),
+        "hot_slots": f"sort_array(array_compact({array_of(slots + helpers)}))",
     }
     return with_columns(df, sparse).drop(*columns, *helpers)
 

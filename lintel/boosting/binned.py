@@ -10,6 +10,7 @@ from functools import cached_property, partial
 from typing import Any
 
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame
 
 from lintel.boosting.blocks import PARCEL_SCHEMA, checksum, pack_parcels, unpack_parcels
@@ -17,7 +18,7 @@ from lintel.boosting.splits import Candidates, indicator_splits, numeric_splits
 from lintel.boosting.trees import Feature
 from lintel.functions.sql import quote
 from lintel.operators.columns import TEXT, columns_of_kind, number, require_columns
-from lintel.operators.one_hot import OneHotEncoder
+from lintel.operators.one_hot import MAX_LEARNED_LEVELS, OneHotEncoder
 from lintel.operators.quantiles import equal_weight_bins
 from lintel.runtime import concurrently, shared_folder, ship_package, spread
 from lintel.sources.files import remove_checkpoint
@@ -38,17 +39,24 @@ def feature_values(features: Sequence[Feature]) -> list[str]:
     return [f"CAST({quote(feature.name)} AS {kind})" for feature, kind in zip(features, kinds)]
 
 
+def cached_singly(rdd: RDD) -> RDD:
+    """Cache an RDD with each element pickled alone, so that two such RDDs zip without copying."""
+    single = rdd._reserialize(BatchedSerializer(CPickleSerializer(), 1))
+    return single.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _learn_candidates(
     df: DataFrame, features: Sequence[str], max_bins: int, known: Mapping[str, Sequence[str]]
 ) -> tuple[Candidates, int]:
     """The possible splits of a table's features, and its number of rows."""
     texts = columns_of_kind(df, TEXT, features)
     numbers = [name for name in features if name not in texts]
+    unknown = [name for name in texts if name not in known]
     bins, encoder, rows = concurrently(
         df.sparkSession,
         [
             partial(equal_weight_bins, df, numbers, max_bins),
-            partial(OneHotEncoder([name for name in texts if name not in known]).fit, df),
+            partial(OneHotEncoder(unknown, MAX_LEARNED_LEVELS).fit, df),
             df.count,
         ],
     )
@@ -99,10 +107,9 @@ class BinnedTable:
             *(f"smallint(coalesce({quote(name)}, {NO_FOLD})) AS {quote(name)}" for name in folds),
         )
         parcels = columns.mapInArrow(partial(pack_parcels, self.features), PARCEL_SCHEMA)
-        self.blocks = spread(parcels, rows, _MIN_TASK_ROWS).rdd.mapPartitions(
-            partial(unpack_parcels, self.features, folds)
-        )
-        self.blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        dealt = spread(parcels, rows, _MIN_TASK_ROWS).rdd
+        self.blocks = cached_singly(dealt.mapPartitions(partial(unpack_parcels, self.features, folds)))
+        self.blocks.checkpoint()
         self._depth = max(1, math.ceil(math.log(max(self.blocks.getNumPartitions(), 1), _FAN_IN)))
 
     def __enter__(self) -> BinnedTable:

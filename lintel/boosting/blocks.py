@@ -113,28 +113,27 @@ def in_units(values: np.ndarray, unit: float, limit: float) -> np.ndarray:
 
 
 class Progress(NamedTuple):
-    """A block and, for each model in training, its rows' residuals and who takes part next."""
+    """For each model in training, the residuals of a block's rows and who takes part next."""
 
-    block: Block
     residuals: Sequence[np.ndarray]
     taking_part: Sequence[np.ndarray]
 
 
 def begin(ensembles: Sequence[Ensemble], samples: Sequence[Rows], block: Block) -> Progress:
     """The progress of a block under the models as they stand."""
-    untrained = Progress(block, [block.labels - ensemble.base for ensemble in ensembles], [])
-    return advance([ensemble.trees for ensemble in ensembles], samples, untrained)
+    untrained = Progress([block.labels - ensemble.base for ensemble in ensembles], [])
+    return advance([ensemble.trees for ensemble in ensembles], samples, (block, untrained))
 
 
 def advance(
-    new_trees: Sequence[Sequence[Tree]], samples: Sequence[Rows], progress: Progress
+    new_trees: Sequence[Sequence[Tree]], samples: Sequence[Rows], state: tuple[Block, Progress]
 ) -> Progress:
-    """The progress after each model has gained its new trees."""
-    block, residuals = progress.block, list(progress.residuals)
+    """A block's progress after each model has gained its new trees."""
+    block, residuals = state[0], list(state[1].residuals)
     for model, trees in enumerate(new_trees):
         for tree in trees:
             residuals[model] = residuals[model] - tree.predict(block.codes)
-    return Progress(block, residuals, [rows.mask(block) for rows in samples])
+    return Progress(residuals, [rows.mask(block) for rows in samples])
 
 
 class Probe(NamedTuple):
@@ -200,7 +199,7 @@ def _freeze_imports() -> None:
 
 
 def sum_histograms(
-    requests: Sequence[Request], starts: np.ndarray, partition: Iterable[Progress]
+    requests: Sequence[Request], starts: np.ndarray, partition: Iterable[tuple[Block, Progress]]
 ) -> Iterator[SparseSums]:
     """A partition's row counts and residual totals by probe, feature and code.
 
@@ -208,8 +207,8 @@ def sum_histograms(
     """
     _freeze_imports()
     counts, totals = np.zeros((2, sum(len(r.probes) for r in requests), starts[-1]), np.int64)
-    for progress in partition:
-        codes, positions = progress.block.codes, count()
+    for block, progress in partition:
+        codes, positions = block.codes, count()
         for model, unit, limit, tree, probes in requests:
             reached = dict(tree.sort_rows(codes, np.flatnonzero(progress.taking_part[model])))
             for probe, no in zip(probes, positions):
@@ -234,6 +233,16 @@ def staged_squared_errors(ensemble: Ensemble, sets: Sequence[Rows], block: Block
     return np.array(sums).T
 
 
+def squared_errors(checks: Sequence[tuple[Ensemble, Rows]], block: Block) -> np.ndarray:
+    """For each model and set of rows: the number of rows and the model's squared error on them."""
+    sums = []
+    for ensemble, rows in checks:
+        chosen = rows.mask(block)
+        misses = block.labels[chosen] - ensemble.predict_codes(block.codes[chosen])
+        sums.append((len(misses), misses @ misses))
+    return np.array(sums)
+
+
 def leaf_counts(trees: Sequence[Tree], rows: Rows, block: Block) -> np.ndarray:
     """How many of the rows end in each node of each tree."""
     counts = np.zeros((len(trees), max(len(tree.branches) for tree in trees)), np.int64)

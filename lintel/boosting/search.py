@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
-from functools import partial
 from hashlib import sha256
-from itertools import count
+from itertools import batched, count
 from statistics import fmean
 from typing import Any
 
@@ -18,9 +18,10 @@ from lintel.boosting.binned import BinnedTable
 from lintel.boosting.blocks import Rows
 from lintel.boosting.journal import Journal
 from lintel.boosting.settings import BoosterSettings, Family
-from lintel.boosting.training import Fit, staged_errors, train
+from lintel.boosting.training import Fit, boost, final_errors, fits_at_once, train
+from lintel.boosting.trees import Ensemble
 from lintel.boosting.validation import fold_fits
-from lintel.runtime import concurrently, local_table
+from lintel.runtime import local_table
 
 log = logging.getLogger(__name__)
 
@@ -33,22 +34,24 @@ class Budget:
         candidates: The number of grid points drawn.
         tree_limit: A ceiling on the trees grown per model, whatever a candidate asks for.
         seed: Decides which points are drawn.
-        parallelism: How many candidates train at once. Each caches its own residuals.
+        parallelism: How many candidates share their passes. Each caches its own residuals.
+        stratified: Whether to spread each setting's values evenly over the candidates.
     """
 
     candidates: int = 100
     tree_limit: int | None = None
     seed: int = 0
-    parallelism: int = 4
+    parallelism: int = 8
+    stratified: bool = False
 
 
 def sample_settings(
-    space: Mapping[str, Sequence[float]], points: int, seed: int = 0
+    space: Mapping[str, Sequence[float]], points: int, seed: int = 0, stratified: bool = False
 ) -> list[dict[str, float]]:
-    """Distinct grid points, each drawn uniformly. A shorter draw is the start of a longer one.
+    """A uniform draw of distinct grid points. A shorter draw is the start of a longer one.
 
-    Every setting deals its values from a deck that is reshuffled when it runs out. Even a short
-    search thus tries each learning rate before it tries any twice.
+    If ``stratified``, every setting instead deals its values from a deck that is reshuffled when
+    it runs out. Even a short search then tries each learning rate before it tries any twice.
     """
     size = math.prod(len(set(values)) for values in space.values())
     if not 1 <= points <= size:
@@ -60,8 +63,13 @@ def sample_settings(
                 space[name], key=lambda v: sha256(f"{seed}:{name}:{deck}:{v}".encode()).digest()
             )
 
+    def roll(name: str) -> Iterator[float]:
+        values = sorted(set(space[name]))
+        for turn in count():
+            yield values[int.from_bytes(sha256(f"{seed}:{name}:{turn}".encode()).digest()) % len(values)]
+
     drawn: dict[tuple[float, ...], None] = {}
-    offers = zip(*map(deal, space))
+    offers = zip(*map(deal if stratified else roll, space))
     while len(drawn) < points:
         drawn.setdefault(next(offers))
     return [dict(zip(space, point)) for point in drawn]
@@ -70,9 +78,9 @@ def sample_settings(
 class RandomSearch:
     """Scores candidates by their RMSE on each fold of a column, after training on the others.
 
-    Candidates are numbered from 1. The folds of one are trained together, and their scores are
-    committed to ``folder`` as soon as they exist. Any later search on that folder skips them, and
-    refuses them if its settings or data differ.
+    Candidates are numbered from 1. Those of similar length train in the same passes, with all
+    their folds, and each one's scores are committed to ``folder`` as soon as its last tree stands.
+    Any later search on that folder skips them, and refuses them if its settings or data differ.
     """
 
     def __init__(
@@ -96,8 +104,13 @@ class RandomSearch:
         run_no = 1 + max((entry["run_no"] for entry in finished.values()), default=0)
         missing = [no for no in self.candidates if no not in finished][:stop_after]
         log.info("%s: %d candidates done, %d to go", self._family.name, len(finished), len(missing))
-        scorings = [partial(self._score, no, run_no) for no in missing]
-        concurrently(self._table.spark, scorings, self._budget.parallelism)
+        if missing:
+            room = fits_at_once(self._table, list(map(self._fit, missing))) // len(self._rows.folds)
+            by_length = sorted(missing, key=lambda no: self._fit(no).settings.trees)
+            for group in batched(by_length, max(1, min(room, self._budget.parallelism))):
+                with closing(self._train_together(group)) as arrivals:
+                    for models in arrivals:
+                        self._score(models, run_no)
         return len(missing)
 
     def fold_scores(self) -> DataFrame:
@@ -143,23 +156,31 @@ class RandomSearch:
             self._journal.verify(entry, self._fit(no))
         return entries
 
-    def _score(self, candidate: int, run_no: int) -> None:
-        fit, column = self._fit(candidate), self._rows.column
-        models = train(self._table, fold_fits(fit.settings, column, len(self._rows.folds)))
-        errors = [
-            staged_errors(self._table, model, [Rows(column, [fold])])[0]
-            for fold, model in enumerate(models)
-        ]
-        if not all(fold.rows for fold in errors):
-            raise ValueError("A search needs at least one row in every fold")
-        scores = {
-            "run_no": run_no,
-            "fold_rows": [fold.rows for fold in errors],
-            "fold_rmse": [fold.rmse[-1] for fold in errors],
-        }
-        self._journal.add(candidate, fit, scores)
-        mean_rmse = fmean(scores["fold_rmse"])
-        log.info("%s: candidate %d has mean RMSE %.4f", self._family.name, candidate, mean_rmse)
+    def _train_together(self, group: Sequence[int]) -> Iterator[dict[int, Sequence[Ensemble]]]:
+        """Whenever candidates of a group are finished, their models by fold."""
+        folds, settings = len(self._rows.folds), {no: self._fit(no).settings for no in group}
+        fits = [fit for no in group for fit in fold_fits(settings[no], self._rows.column, folds)]
+        if len(group) == 1:
+            # Not even the folds of one candidate are sure to fit into memory together.
+            yield {group[0]: train(self._table, fits)}
+            return
+        with closing(boost(self._table, fits)) as steps:
+            for trees, models in enumerate(steps, start=1):
+                by_candidate = zip(group, batched(models, folds))
+                if finished := {no: own for no, own in by_candidate if settings[no].trees == trees}:
+                    yield finished
+
+    def _score(self, models: Mapping[int, Sequence[Ensemble]], run_no: int) -> None:
+        """Measure all folds of some candidates in one pass, and commit each candidate's scores."""
+        held_out = [Rows(self._rows.column, [fold]) for fold in self._rows.folds]
+        checks = [check for own in models.values() for check in zip(own, held_out)]
+        for no, errors in zip(models, batched(final_errors(self._table, checks), len(held_out))):
+            fold_rows, fold_rmse = zip(*errors)
+            if not all(fold_rows):
+                raise ValueError("A search needs at least one row in every fold")
+            scores = {"run_no": run_no, "fold_rows": fold_rows, "fold_rmse": fold_rmse}
+            self._journal.add(no, self._fit(no), scores)
+            log.info("%s: candidate %d has mean RMSE %.4f", self._family.name, no, fmean(fold_rmse))
 
 
 def best_trial(

@@ -7,12 +7,13 @@ import threading
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 
-from lintel.boosting.binned import BinnedTable
+from lintel.boosting.binned import BinnedTable, cached_singly
 from lintel.boosting.blocks import (
     Block,
     Progress,
@@ -21,18 +22,19 @@ from lintel.boosting.blocks import (
     advance,
     begin,
     in_units,
+    squared_errors,
     staged_squared_errors,
     sum_histograms,
 )
 from lintel.boosting.growth import GROWERS, Grower
+from lintel.boosting.memory import memory_budget, reserved
 from lintel.boosting.settings import BoosterSettings
-from lintel.boosting.trees import Ensemble
+from lintel.boosting.trees import Ensemble, Tree
 from lintel.sources.files import remove_checkpoint
 
 CHECKPOINT_EVERY = 10
-# The most histogram bytes that one job returns, and that the trees being grown may hold.
+# The most histogram bytes that one job returns.
 JOB_BYTES = 48 * 2**20
-MEMORY_BYTES = 2 * 2**30
 
 # NumPy hands over the interpreter lock at every small operation, so concurrent fits choose their
 # splits faster in turns than side by side.
@@ -90,13 +92,15 @@ def _label_scales(table: BinnedTable, fits: Sequence[Fit]) -> list[_LabelScale]:
 class _Residuals:
     """The cached progress of all blocks, replaced after every tree.
 
-    Each version derives from the one before, so lost partitions are recomputed. A checkpoint after
-    every few trees keeps that lineage short, and frees the checkpoint before it.
+    It holds nine bytes per row and model, and meets the unchanging blocks by position. Each version
+    derives from the one before, so lost partitions are recomputed. A checkpoint after every few
+    trees keeps that lineage short, and frees the checkpoint before it.
     """
 
     def __init__(self, table: BinnedTable, first: RDD) -> None:
         self._table = table
-        self._current = first.persist(StorageLevel.MEMORY_AND_DISK)
+        self._current = cached_singly(first)
+        self._with_blocks = table.blocks.zip(self._current)
         self._previous: RDD | None = None
         self._checkpoints: list[RDD] = []
         self._steps = 0
@@ -105,16 +109,17 @@ class _Residuals:
         """The histograms of all probes, in order."""
         candidates, found = self._table.candidates, []
         for job in _within_budget(requests, max(1, JOB_BYTES // candidates.histogram_bytes)):
-            sums = self._current.mapPartitions(partial(sum_histograms, job, candidates.starts))
+            sums = self._with_blocks.mapPartitions(partial(sum_histograms, job, candidates.starts))
             counts_and_totals = self._table.total(sums).dense()
             found.extend(counts_and_totals.reshape(2, -1, candidates.starts[-1]).swapaxes(0, 1))
         self._release(keep_checkpoints=1)
         return found
 
-    def step(self, change: Callable[[Progress], Progress]) -> None:
+    def step(self, change: Callable[[tuple[Block, Progress]], Progress]) -> None:
         """Apply ``change`` to every block; the next histogram job carries it out."""
         self._previous = self._current
-        self._current = self._current.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._current = cached_singly(self._with_blocks.map(change))
+        self._with_blocks = self._table.blocks.zip(self._current)
         self._steps += 1
         if self._steps % CHECKPOINT_EVERY == 0:
             self._current.checkpoint()
@@ -148,7 +153,7 @@ def _within_budget(requests: Sequence[Request], probes_per_job: int) -> Iterator
 
 def _grow_together(
     residuals: _Residuals, growers: dict[int, Grower], scales: Sequence[_LabelScale]
-) -> None:
+) -> dict[int, Tree]:
     """Finish one tree per model, with one pass over the rows for each level."""
     while requests := [
         Request(model, scales[model].unit, scales[model].limit, *grower.request())
@@ -159,14 +164,18 @@ def _grow_together(
         with _choosing_splits:
             for request in requests:
                 growers[request.model].receive([next(histograms) for _ in request.probes])
+    return {model: grower.tree() for model, grower in growers.items()}
 
 
-def _check(table: BinnedTable, fits: Sequence[Fit]) -> None:
-    if any(fit.settings.max_bins != table.max_bins for fit in fits):
-        raise ValueError(f"The table was binned for max_bins={table.max_bins}")
-    needed = sum(fit.settings.leaf_limit for fit in fits) * table.candidates.histogram_bytes
-    if needed > MEMORY_BYTES:
-        raise ValueError("The histograms would not fit in memory; allow fewer leaves or bins")
+def _histogram_bytes(table: BinnedTable, fits: Sequence[Fit]) -> int:
+    """The most memory that the trees being grown for ``fits`` hold."""
+    return sum(fit.settings.leaf_limit for fit in fits) * table.candidates.histogram_bytes
+
+
+def fits_at_once(table: BinnedTable, fits: Sequence[Fit]) -> int:
+    """How many of the largest of ``fits`` the memory budget lets train in step; at least one."""
+    largest = max(_histogram_bytes(table, [fit]) for fit in fits)
+    return max(1, memory_budget(table.spark) // largest)
 
 
 def boost(
@@ -177,10 +186,11 @@ def boost(
     The trees depend only on the rows and settings, not on partitioning or task order. Models given
     as ``resume`` therefore continue exactly as if they had never stopped.
     """
-    _check(table, fits)
+    if any(fit.settings.max_bins != table.max_bins for fit in fits):
+        raise ValueError(f"The table was binned for max_bins={table.max_bins}")
     scales = _label_scales(table, fits)
-    grown = [ensemble.trees for ensemble in resume] if resume else [()] * len(fits)
-    models = [Ensemble(table.features, s.mean, list(trees)) for s, trees in zip(scales, grown)]
+    earlier = [ensemble.trees for ensemble in resume] if resume else [()] * len(fits)
+    models = [Ensemble(table.features, s.mean, list(trees)) for s, trees in zip(scales, earlier)]
 
     def samples() -> list[Rows]:
         return [fit.sample(len(model.trees)) for fit, model in zip(fits, models)]
@@ -194,9 +204,10 @@ def boost(
 
     residuals = _Residuals(table, table.blocks.map(partial(begin, models, samples())))
     try:
-        while growers := next_trees():
-            _grow_together(residuals, growers, scales)
-            new = [[growers[no].tree()] if no in growers else [] for no in range(len(fits))]
+        while unfinished := [f for f, m in zip(fits, models) if len(m.trees) < f.settings.trees]:
+            with reserved(table.spark, _histogram_bytes(table, unfinished)):
+                grown = _grow_together(residuals, next_trees(), scales)
+            new = [[grown[no]] if no in grown else [] for no in range(len(fits))]
             models = [old._replace(trees=old.trees + trees) for old, trees in zip(models, new)]
             residuals.step(partial(advance, new, samples()))
             yield models
@@ -205,8 +216,17 @@ def boost(
 
 
 def train(table: BinnedTable, fits: Sequence[Fit]) -> list[Ensemble]:
-    """The finished models of ``fits``."""
-    return deque(boost(table, fits), maxlen=1).pop()
+    """The finished models of ``fits``, of which as many share their passes as memory allows."""
+    groups = batched(fits, fits_at_once(table, fits))
+    return [model for group in groups for model in deque(boost(table, group), maxlen=1).pop()]
+
+
+def final_errors(
+    table: BinnedTable, checks: Sequence[tuple[Ensemble, Rows]]
+) -> list[tuple[int, float | None]]:
+    """For each model and set of rows, the size of the set and the RMSE on it, in one pass."""
+    sums = table.total(table.blocks.map(partial(squared_errors, checks)))
+    return [(int(rows), math.sqrt(total / rows) if rows else None) for rows, total in sums]
 
 
 class StagedErrors(NamedTuple):

@@ -105,8 +105,11 @@ class Ensemble(NamedTuple):
 
     def predict(self, columns: Sequence[pa.Array], rows: int) -> np.ndarray:
         """The prediction for each row, from one column of values per feature."""
-        codes = np.asfortranarray(encode(self.features, columns, rows))
-        predictions = np.full(rows, self.base)
+        return self.predict_codes(encode(self.features, columns, rows))
+
+    def predict_codes(self, codes: np.ndarray) -> np.ndarray:
+        """The prediction for each row of a matrix of codes."""
+        codes, predictions = np.asfortranarray(codes), np.full(len(codes), self.base)
         for tree in self.trees:
             predictions += tree.predict(codes)
         return predictions

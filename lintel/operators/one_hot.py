@@ -27,7 +27,9 @@ from lintel.sources.files import read_json, write_json
 from lintel.stages import StoredModel
 
 _UNSAFE_IN_NAME = "[^A-Za-z0-9_]+"
+# The default limits on the columns of the wide form, and on the levels that a model collects.
 MAX_WIDE_LEVELS = 10_000
+MAX_LEARNED_LEVELS = 1_000_000
 
 
 class Indicator(NamedTuple):
@@ -126,7 +128,7 @@ class OneHotModel(StoredModel):
         rows = levels.select("column_name", "level_text").take(max_levels + 1)
         if len(rows) > max_levels:
             raise ValueError(
-                f"{list(columns)} have more than {max_levels} levels, too many for a column each. "
+                f"{list(columns)} have more than {max_levels} levels. "
                 "Drop free-text columns, raise max_levels or use hot_slots."
             )
         return cls({name: [level for owner, level in rows if owner == name] for name in columns})
@@ -172,9 +174,9 @@ class OneHotEncoder(Estimator):
         return OneHotModel.from_table(levels, self.columns, self.max_levels)
 
 
-def one_hot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The wide form of a table, by its own levels."""
-    return OneHotEncoder(columns).fit(df).transform(df)
+def one_hot(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_WIDE_LEVELS) -> DataFrame:
+    """The wide form of a table, by its own levels. More than ``max_levels`` are an error."""
+    return OneHotEncoder(columns, max_levels).fit(df).transform(df)
 
 
 def unknown_levels(

@@ -66,15 +66,15 @@ class PreparationModel(StoredModel):
         self.imputer, self.scaler, self.encoder = imputer, scaler, encoder
         self.pruned = [*recipe.drop_reasons, *near_constant]
         self.features = [name for name in [*kinds, *recipe.derived] if name not in self.pruned]
+        self.inputs = recipe.step_inputs | (set(kinds) - set(self.pruned))
 
     def check(self, df: DataFrame) -> None:
         """Raise ``SchemaError`` unless ``df`` has every needed column, of the kind once learned."""
-        needed = self.recipe.step_inputs | (set(self.kinds) - set(self.pruned))
-        require_columns(df, needed, "The input")
+        require_columns(df, self.inputs, "The input")
         changed = [
             f"{name} must be of kind {kind}"
             for name, kind in self.kinds.items()
-            if name in needed and kind_of(df.schema[name].dataType) != kind
+            if name in self.inputs and kind_of(df.schema[name].dataType) != kind
         ]
         if changed:
             raise SchemaError("; ".join(changed))
@@ -85,6 +85,8 @@ class PreparationModel(StoredModel):
         return self.scaler.transform(_derive(df, self.recipe, self.imputer).drop(*self.pruned))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if len(self.encoder.indicators) > self.recipe.max_wide_levels:
+            raise ValueError("Too many levels for a column each; raise max_wide_levels or use encode")
         return self.encoder.transform(self.encode(dataset))
 
     def write_state(self, spark: SparkSession, folder: str) -> None:

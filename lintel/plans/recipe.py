@@ -20,7 +20,7 @@ from lintel.operators.columns import (
 )
 from lintel.operators.encode import flag_name
 from lintel.operators.impute import Fill
-from lintel.operators.one_hot import MAX_WIDE_LEVELS
+from lintel.operators.one_hot import MAX_LEARNED_LEVELS, MAX_WIDE_LEVELS
 from lintel.operators.outliers import log_target, within_bounds
 from lintel.operators.rows import ORIGIN
 
@@ -48,6 +48,8 @@ class Recipe:
         flags: Columns, totals included, that get a presence flag.
         max_levels: Preparation stops with an error if the nominal features have more levels in
             all, since that usually means that free text was mistaken for a category.
+        max_wide_levels: The most levels for which a table with a column per level is made.
+            Training and scoring never make one.
         learn_from: Whether pruning, fills and levels are learned from the labelled table alone
             ('train') or from 'all' rows, which lets unlabelled rows leak into the features.
     """
@@ -65,7 +67,8 @@ class Recipe:
     scales: Mapping[str, Sequence[str]] = field(default_factory=dict)
     totals: Mapping[str, Sequence[str]] = field(default_factory=dict)
     flags: Sequence[str] = ()
-    max_levels: int = MAX_WIDE_LEVELS
+    max_levels: int = MAX_LEARNED_LEVELS
+    max_wide_levels: int = MAX_WIDE_LEVELS
     learn_from: str = "train"
 
     def __post_init__(self) -> None:

@@ -8,7 +8,7 @@ from lintel import housing
 from lintel.housing import KEY, LABEL, NOMINAL, NUMERIC, RECIPE, TARGET
 from lintel.operators import encode, impute, outliers, scale
 from lintel.operators.columns import select_columns
-from lintel.operators.one_hot import OneHotModel, hot_slots, vocabulary
+from lintel.operators.one_hot import MAX_WIDE_LEVELS, OneHotModel, hot_slots, vocabulary
 from lintel.operators.rows import ORIGIN, TEST, TRAIN, stack_tables
 from lintel.plans import exploration, preparation
 from lintel.plans.recipe import Recipe
@@ -61,14 +61,14 @@ def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish("vocabulary", vocabulary(all_homes(spark, data_dir), NOMINAL, support))
 
 
-def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot(spark: SparkSession, data_dir: str, max_levels: int = MAX_WIDE_LEVELS) -> DataFrame:
     """Every home's true indicators as a list of slots. Also writes the wide form.
 
     Both tables share one vocabulary, so a slot means the same level in either.
     """
     homes = select_columns(all_homes(spark, data_dir), [ORIGIN, KEY, *NOMINAL])
     levels = vocabulary(homes, NOMINAL)
-    _publish("one_hot", OneHotModel.from_table(levels, NOMINAL).transform(homes))
+    _publish("one_hot", OneHotModel.from_table(levels, NOMINAL, max_levels).transform(homes))
     return hot_slots(homes, NOMINAL, levels)
 
 

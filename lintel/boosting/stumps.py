@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame
 from lintel.functions.sql import literal, quote
 from lintel.functions.values import bounded_mean
 from lintel.operators.cells import Cells, CellScanner
-from lintel.operators.columns import number
-from lintel.runtime import cached, local_table, spread
+from lintel.operators.columns import name_columns, number
+from lintel.operators.ranking import running_totals
+from lintel.runtime import cached, checkpointed, local_table, spread
 
 # Gains within this share of the best one tie, and a best gain below it ends the boosting.
 TOLERANCE = 1e-9
 # The first scan is made as fine as this many cells allow, so that a second is seldom needed.
 _CELL_BUDGET = 500_000
+# Doubtful cells are only divided and collected if they hold at most this many rows in all.
+_COLLECTED_ROWS = 200_000
 _MIN_TASK_ROWS = 10_000
 
 
@@ -82,8 +85,14 @@ class Stump(NamedTuple):
         return f"IF({goes_left}, {literal(self.left_value)}, {literal(self.right_value)})"
 
 
-def _best_stump(columns: Cells, search: _Search, learning_rate: float) -> Stump | None:
-    """The split with the greatest gain; ties go to the smallest feature name, then threshold."""
+class _Cut(NamedTuple):
+    feature: str
+    threshold: float
+    left_sum: float
+    left_rows: int
+
+
+def _best_collected_cut(columns: Cells, search: _Search) -> _Cut | None:
     best, edges = search.best_gain(columns), search.edges(columns)
     if best <= TOLERANCE:
         return None
@@ -92,14 +101,44 @@ def _best_stump(columns: Cells, search: _Search, learning_rate: float) -> Stump
         for name, edge in edges.items()
         for cell in np.flatnonzero(search.gain(*edge) >= best * (1 - TOLERANCE))
     )
-    left_sum, left_rows = (running[cell].item() for running in edges[name])
+    return _Cut(name, float(columns[name].high[cell]), *(left[cell].item() for left in edges[name]))
+
+
+def _best_distributed_cut(cells: DataFrame, names: Sequence[str], search: _Search) -> _Cut | None:
+    sums = {"left_sum": "`over` + under", "left_rows": "`rows`"}
+    right_rows = f"({search.rows} - left_rows)"
+    cuts = name_columns(running_totals(cells, "high", "column_no", sums), names)
+    allowed = cuts.where(f"least(left_rows, {right_rows}) >= {max(search.min_side_rows, 1)}")
+    gain = f"left_sum * left_sum * (1 / left_rows + 1 / {right_rows}) AS gain"
+    gains = checkpointed(allowed.selectExpr("column_name", "high", *sums, gain))
+    best = gains.selectExpr("coalesce(max(gain), 0D)").first()[0]
+    if best <= TOLERANCE:
+        return None
+    tied = gains.where(f"gain >= {literal(best * (1 - TOLERANCE))}")
+    return _Cut(*tied.drop("gain").orderBy("column_name", "high").first())
+
+
+def _best_stump(scanner: CellScanner, search: _Search, learning_rate: float) -> Stump | None:
+    """The split with the greatest gain; ties go to the smallest feature name, then threshold.
+
+    With little signal, the bounds rule out few cells. Their values then stay on the executors.
+    """
+    cells = scanner.scan()
+    marks = search.may_hide_the_best(cells)
+    doubtful = sum(own.rows[marks[name] & (own.low < own.high)].sum() for name, own in cells.items())
+    if doubtful <= _COLLECTED_ROWS:
+        cut = _best_collected_cut(scanner.refine(search.may_hide_the_best, cells), search)
+    else:
+        cut = _best_distributed_cut(scanner.dissolved(cells, marks), scanner.columns, search)
+    if cut is None:
+        return None
     return Stump(
-        feature=name,
-        threshold=float(columns[name].high[cell]),
-        left_rows=left_rows,
-        gain=float(search.gain(left_sum, left_rows)),
-        left_value=learning_rate * left_sum / left_rows,
-        right_value=-learning_rate * left_sum / (search.rows - left_rows),
+        feature=cut.feature,
+        threshold=cut.threshold,
+        left_rows=cut.left_rows,
+        gain=float(search.gain(cut.left_sum, cut.left_rows)),
+        left_value=learning_rate * cut.left_sum / cut.left_rows,
+        right_value=-learning_rate * cut.left_sum / (search.rows - cut.left_rows),
     )
 
 
@@ -132,8 +171,7 @@ def boosted_stumps(
         while len(found) < stumps:
             residual = f"({' - '.join([quote(label), literal(mean), *(s.value for s in found)])})"
             sums = {"over": f"greatest({residual}, 0D)", "under": f"least({residual}, 0D)"}
-            cells = scanner(sums=sums).refine(search.may_hide_the_best)
-            stump = _best_stump(cells, search, learning_rate)
+            stump = _best_stump(scanner(sums=sums), search, learning_rate)
             if stump is None:
                 break
             found.append(stump)

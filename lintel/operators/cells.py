@@ -60,9 +60,11 @@ class CellScanner:
         """The cells of the first scan."""
         return self._collect(self._values(self.columns), self.columns, []) if self.columns else {}
 
-    def refine(self, wanted: Callable[[Cells], Mapping[str, np.ndarray]]) -> Cells:
-        """Scan, then split the cells that ``wanted`` marks until each holds a single value."""
-        cells = self.scan()
+    def refine(
+        self, wanted: Callable[[Cells], Mapping[str, np.ndarray]], scanned: Cells | None = None
+    ) -> Cells:
+        """Split those cells of the first scan that ``wanted`` marks, until each holds one value."""
+        cells = self.scan() if scanned is None else dict(scanned)
         while True:
             marks = _next_to_split(cells, wanted(cells))
             parents = {name: cells[name][marked] for name, marked in marks.items() if marked.any()}
@@ -72,6 +74,17 @@ class CellScanner:
                 merged = pd.concat([cells[name][~marks[name]], parts])
                 cells[name] = merged.sort_values("low", ignore_index=True)
 
+    def dissolved(self, scanned: Cells, marks: Mapping[str, np.ndarray]) -> DataFrame:
+        """The first scan with a cell for every value of the marked cells, as a table of any size."""
+        chosen = [
+            (column_no, band, True)
+            for column_no, name in enumerate(self.columns)
+            for band in scanned[name].band[marks[name]]
+        ]
+        bands = local_table(self.df.sparkSession, chosen, "column_no int, band bigint, marked boolean")
+        values = self._values(self.columns).join(F.broadcast(bands), ["column_no", "band"], "left")
+        return self._counted(values.selectExpr("*", "IF(marked, value, NULL) AS part"), ["part"])
+
     def _values(self, columns: Sequence[str]) -> DataFrame:
         carried = [f"{sql} AS {quote(name)}" for name, sql in self.sums.items()]
         magnitude = f"floor((ln(abs(value)) + {_LOG_SHIFT}) * {self.resolution})"
@@ -99,13 +112,16 @@ class CellScanner:
         )
         return self._collect(inside, list(parents), ["start", "part"])
 
-    def _collect(self, values: DataFrame, columns: Sequence[str], within_band: list[str]) -> Cells:
+    def _counted(self, values: DataFrame, within_band: list[str]) -> DataFrame:
         measures = {"low": "min(value)", "high": "max(value)", "rows": "count(*)"}
         measures.update({name: f"sum({quote(name)})" for name in self.sums})
-        counted = aggregate(values, ["column_no", "band", *within_band], measures)
+        return aggregate(values, ["column_no", "band", *within_band], measures).drop(*within_band)
+
+    def _collect(self, values: DataFrame, columns: Sequence[str], within_band: list[str]) -> Cells:
+        counted = self._counted(values, within_band)
         cells = counted.toArrow().to_pandas().sort_values(["column_no", "low"])
         starts = cells.column_no.searchsorted(range(len(columns) + 1))
-        cells = cells[["band", *measures]]
+        cells = cells.drop(columns="column_no")
         return {
             name: cells.iloc[start:stop].reset_index(drop=True)
             for name, start, stop in zip(columns, starts, starts[1:])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,3 +44,24 @@ def number_rows(
     return numbered.selectExpr("_position + _shift AS place", "*").drop(
         "_slice", "_position", "_shift"
     )
+
+
+def running_totals(df: DataFrame, order: str, within: str, sums: Mapping[str, str]) -> DataFrame:
+    """Add, by name, the sum of each expression over its group up to and including the row.
+
+    As in ``number_rows``, a group is spread over many slices. ``order`` is unique in a group.
+    """
+    ordered = df.repartitionByRange(within, order)
+    sliced = checkpointed(ordered.selectExpr("*", "spark_partition_id() AS _slice"))
+    of_slices = sliced.groupBy("_slice", within).agg(
+        *(F.expr(f"sum({sql})").alias(f"_{name}") for name, sql in sums.items())
+    )
+    earlier = Window.partitionBy(within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = of_slices.withColumns({f"_{name}": F.sum(f"_{name}").over(earlier) for name in sums})
+    in_slice = Window.partitionBy("_slice", within).orderBy(order)
+    totals = {
+        name: F.zeroifnull(f"_{name}") + F.expr(f"sum({sql})").over(in_slice)
+        for name, sql in sums.items()
+    }
+    joined = sliced.join(shifts, ["_slice", within]).withColumns(totals)
+    return joined.drop("_slice", *(f"_{name}" for name in sums))

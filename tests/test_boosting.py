@@ -1,3 +1,5 @@
+import pickle
+import threading
 from dataclasses import fields, replace
 
 import numpy as np
@@ -6,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from lintel import housing, runtime
-from lintel.boosting import binned, growth, training
+from lintel.boosting import binned, growth, memory, stumps, training
 from lintel.boosting.binned import BinnedTable
 from lintel.boosting.blocks import Rows
 from lintel.boosting.journal import StaleProgress, train_resumably
@@ -17,6 +19,9 @@ from lintel.boosting.settings import FAMILIES, GROWTHS, BoosterSettings, Family
 from lintel.boosting.stumps import boosted_stumps
 from lintel.boosting.training import Fit, boost, staged_errors, train
 from lintel.boosting.validation import fold_fits, fold_metrics
+from lintel.operators.cells import CellScanner
+from lintel.plans.experiment import Experiment
+from lintel.plans.recipe import Recipe
 from lintel.queries import modelling, tables_sql
 from lintel.runtime import write_table
 from lintel.sources.files import write_bytes
@@ -73,13 +78,13 @@ def predictions(df, ensemble):
 def test_a_stump_by_hand(table):
     df = table("id int, x int, y int", [(x, x, y) for x, y in enumerate([10, 12, 20, 26, None])])
     cases = {(0, 0): [11, 23], (0, 2): [14, 20], (2, 0): [12, 22]}
-    stumps = [
+    variants = [
         BoosterSettings(growth, trees=1, learning_rate=1, max_depth=1, l1=l1, l2=l2)
         for growth in GROWTHS
         for l1, l2 in cases
     ]
     with BinnedTable(df, "id", "y", ["x"]) as binned_rows:
-        for stump, model in zip(stumps, train(binned_rows, list(map(Fit, stumps)))):
+        for stump, model in zip(variants, train(binned_rows, list(map(Fit, variants)))):
             assert predictions(df, model)[1:3].tolist() == cases[stump.l1, stump.l2]
 
 
@@ -171,6 +176,45 @@ def test_training_survives_the_loss_of_every_cached_block(spark, df, sampled_mod
     assert model == sampled_model
 
 
+def test_what_is_cached_after_each_tree_holds_no_features(frame, rows, monkeypatch):
+    sizes, cache = [], training.cached_singly
+
+    def measured(rdd):
+        sizes.append(rdd.map(lambda progress: len(pickle.dumps(progress))).sum())
+        return cache(rdd)
+
+    monkeypatch.setattr(training, "cached_singly", measured)
+    train(rows, [Fit(SMALL.limited_to(1))])
+    assert len(sizes) == 2 and max(sizes) < 9 * len(frame) + 400 * rows.blocks.count()
+
+
+def test_concurrent_fits_share_one_memory_budget(spark, rows):
+    def second():
+        with memory.reserved(spark, 2**20):
+            events.append("second")
+
+    events, waiting = [], threading.Thread(target=second)
+    with runtime.session_settings(spark, {memory.MEMORY_SETTING: "1"}):
+        with memory.reserved(spark, 1):
+            waiting.start()
+            waiting.join(0.5)
+            events.append("first")
+        waiting.join()
+        assert training.fits_at_once(rows, [Fit(SMALL)]) == 2**20 // (6 * rows.candidates.histogram_bytes)
+    assert events == ["first", "second"]
+
+
+def test_a_model_trains_and_scores_with_very_many_levels(spark):
+    street = "IF(id < 2000, 'dear', string(id)) AS street"
+    sold = spark.range(14_000).selectExpr("id", street, "IF(id < 2000, 9D, 1D) AS price")
+    with Experiment(sold, sold.limit(0), Recipe("id", "price")) as experiment:
+        model = experiment.fit(BoosterSettings(trees=1, learning_rate=1, max_leaves=2))
+    assert len(model.preparation.encoder.indicators) == 12_001
+    assert_rows(model.transform(sold.where("id IN (0, 5000)")).select("predicted_label"), [(1,), (9,)])
+    with pytest.raises(ValueError, match="max_wide_levels"):
+        model.preparation.transform(sold)
+
+
 def test_training_leaves_nothing_cached(spark, df):
     before = set(spark.sparkContext._jsc.getPersistentRDDs())
     fit_symmetric(df, "id", "y", FEATURES, trees=2, max_depth=2)
@@ -240,15 +284,37 @@ def test_a_continued_fit_equals_an_unbroken_one(rows, sampled_model, output):
 
 
 @pytest.mark.parametrize("family", FAMILIES.values(), ids=FAMILIES)
-def test_candidates_are_distinct_even_and_repeatable(family):
-    drawn = sample_settings(family.space, 100)
+@pytest.mark.parametrize("stratified", [False, True])
+def test_candidates_are_distinct_and_repeatable(family, stratified):
+    def draw(points, seed=0):
+        return sample_settings(family.space, points, seed, stratified)
+
+    drawn = draw(100)
     assert len({tuple(point.values()) for point in drawn}) == 100
-    assert sample_settings(family.space, 4) == drawn[:4] != sample_settings(family.space, 4, seed=1)
-    for name, values in family.space.items():
+    assert draw(4) == drawn[:4] != draw(4, seed=1)
+    for name, values in family.space.items() if stratified else ():
         counts = [[point[name] for point in drawn].count(value) for value in values]
         assert max(counts) - min(counts) <= 3
 
 
+def test_the_set_of_candidates_is_uniform():
+    draws = (sample_settings(FAMILIES["leafwise"].space, 4, seed) for seed in range(2000))
+    all_four_rates = [len({point["learning_rate"] for point in draw}) == 4 for draw in draws]
+    assert np.mean(all_four_rates) == pytest.approx(4 * 3 * 2 / 4**4, abs=0.02)
+
+
+def test_candidates_share_passes_and_their_trees_count(rows, tmp_path, monkeypatch):
+    passes, total = [], rows.total
+    monkeypatch.setattr(rows, "total", lambda results: passes.append(1) or total(results))
+    stump = BoosterSettings("depthwise", learning_rate=0.5, max_depth=1)
+    family = Family(stump, stump, {"trees": [1, 3], "l2": [0.0, 1.0]})
+    search = RandomSearch(rows, family, Budget(4), str(tmp_path), "fold", 3)
+    search.run()
+    # One pass for each tree of the longest candidate, and one to score those of each length.
+    assert len(passes) == 3 + 2
+    assert [trees for _, trees in rows_of(search.trials(), "place", "trees")] == [3, 3, 1, 1]
+
+
 def test_a_small_grid_can_be_drawn_whole_but_no_further():
     grid = {"a": [1, 2], "b": [1, 2]}
     assert len(sample_settings(grid, 4)) == 4
@@ -295,6 +361,26 @@ def test_stumps_find_exact_thresholds_inside_crowded_cells(spark):
     assert_rows(boosted_stumps(df, list(data), "y", stumps=4), stump_rules(data, labels, 4, 20))
 
 
+def test_stumps_on_noise_stay_exact_and_collect_no_more_as_the_table_grows(spark, monkeypatch):
+    def counted(*arguments):
+        cells = collect(*arguments)
+        collected[-1] += sum(map(len, cells.values()))
+        return cells
+
+    collected, collect = [], CellScanner._collect
+    monkeypatch.setattr(CellScanner, "_collect", counted)
+    monkeypatch.setattr(stumps, "_CELL_BUDGET", 100)
+    monkeypatch.setattr(stumps, "_COLLECTED_ROWS", 1000)
+    for count in (10_000, 40_000):
+        collected.append(0)
+        random = np.random.default_rng(count)
+        data, labels = pd.DataFrame({"x": 1 + random.random(count)}), random.normal(size=count)
+        df = spark.createDataFrame(pa.Table.from_pandas(data.assign(y=labels)))
+        with runtime.session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            assert_rows(boosted_stumps(df, ["x"], "y", stumps=1), stump_rules(data, labels, 1, 20))
+    assert collected[0] == collected[1] < 200
+
+
 def test_stumps_end_early_without_gain(spark):
     flat = spark.range(100).selectExpr("id", "0.1D AS y")
     assert boosted_stumps(flat, ["id"], "y").isEmpty()

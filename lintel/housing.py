@@ -141,6 +141,19 @@ LABELLED_SCHEMA = StructType([*UNLABELLED_SCHEMA, _LABEL_FIELD])
 HOME_FEED_SCHEMA = feed_schema(UNLABELLED_SCHEMA)
 PRICE_FEED_SCHEMA = feed_schema(StructType([_KEY_FIELD, _LABEL_FIELD]))
 
+# The headings under which the source exports the labelled columns, in their stored order.
+_SOURCE_HEADINGS = """
+    Id MSSubClass MSZoning LotFrontage LotArea RoadSurface Alley Neighborhood OverallQual
+    OverallCond YearBuilt Exterior1st Exterior2nd MasVnrType MasVnrArea ExterQual ExterCond BsmtQual
+    BsmtCond BsmtExposure BsmtFinType1 BsmtFinSF1 BsmtFinType2 BsmtFinSF2 BsmtUnfSF TotalBsmtSF
+    HeatingQC CentralAir Electrical 1stFlrSF 2ndFlrSF GrLivArea BsmtFullBath BsmtHalfBath FullBath
+    HalfBath BedroomAbvGr KitchenAbvGr KitchenQual TotRmsAbvGrd Functional Fireplaces FireplaceQu
+    GarageType GarageYrBlt GarageFinish GarageCars GarageArea GarageQual GarageCond WoodDeckSF
+    OpenPorchSF EnclosedPorch ScreenPorch PoolArea PoolQC Fence MiscFeature MoSold YrSold SaleType
+    SalePrice
+"""
+HEADINGS = dict(zip(_SOURCE_HEADINGS.split(), LABELLED_SCHEMA.names, strict=True))
+
 
 def standard_name(name: str) -> str:
     """The recipe's spelling of a CamelCase heading: '1stFlrSF' is 'first_flr_sf'."""

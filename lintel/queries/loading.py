@@ -16,6 +16,7 @@ from lintel.queries.tables import (
     home_feed,
     home_records,
     labelled_homes,
+    laid_out,
     merged_homes,
     price_feed,
     read,
@@ -24,7 +25,6 @@ from lintel.queries.tables import (
     warehouse_tables,
 )
 from lintel.runtime import scratch_path
-from lintel.session import tuned
 from lintel.sources import csv
 from lintel.sources.versions import VersionedFolder
 
@@ -49,9 +49,15 @@ def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled CSV files read without a declared schema: names and types are inferred."""
-    folder = scratch_path(spark, "csv_train")
-    csv.write_lines(read(spark, data_dir, "csv_train"), folder)
-    return csv.read_csv(spark, folder, KEY).rows
+    return csv.read_csv(spark, *laid_out(spark, data_dir, "csv_train"), KEY).rows
+
+
+def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A source's own CSV exports under its own headings, with inferred types and one row per id.
+
+    The files order their columns differently, some lack a column, and quoted fields span lines.
+    """
+    return csv.read_csv(spark, *laid_out(spark, data_dir, "export_train"), KEY, multiline=True).rows
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +79,7 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned before they are compared, so a reloaded row is a copy and not a conflict.
     """
     sources = warehouse_paths(data_dir)
-    inputs = loading.load_warehouse_tables(tuned(spark), *sources, RECIPE, LABELLED_SCHEMA)
+    inputs = loading.load_warehouse_tables(spark, *sources, RECIPE, LABELLED_SCHEMA)
     return _published_homes(inputs)
 
 

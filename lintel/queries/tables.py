@@ -14,7 +14,6 @@ from lintel.operators.rows import TRAIN, stack_tables
 from lintel.plans.loading import merge_new_labels
 from lintel.plans.preparation import PreparationModel
 from lintel.runtime import concurrently, scratch_path
-from lintel.session import tuned
 from lintel.sources.csv import write_lines
 from lintel.sources.versions import VersionedFolder
 
@@ -36,9 +35,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read(
     spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
-    """A table of a data folder, in a session that is tuned for wide tables."""
-    reader = tuned(spark).read
-    return (reader.schema(schema) if schema else reader).parquet(table_path(data_dir, name))
+    """A table of a data folder."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def labelled_homes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +70,17 @@ def price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "price_feed", housing.PRICE_FEED_SCHEMA)
 
 
+def laid_out(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """Lay tables of stored lines out as files, and return the folder of each."""
+    folders = [scratch_path(spark, name) for name in names]
+    tables = (read(spark, data_dir, name) for name in names)
+    concurrently(spark, [partial(write_lines, t, f, "line_id") for t, f in zip(tables, folders)])
+    return folders
+
+
 def csv_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    """Lay the stored lines out as files, and return the labelled and the unlabelled folder."""
-    folders = {name: scratch_path(spark, name) for name in ("csv_train", "csv_test")}
-    writes = [partial(write_lines, read(spark, data_dir, n), f) for n, f in folders.items()]
-    concurrently(spark, writes)
-    return list(folders.values())
+    """The folders of the labelled and the unlabelled CSV files."""
+    return laid_out(spark, data_dir, "csv_train", "csv_test")
 
 
 def warehouse_paths(data_dir: str) -> list[str]:

@@ -87,3 +87,10 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark, small_dir):
 def test_a_preview_sorts_no_whole_table(spark, small_dir):
     plan = plan_of(loading.preview_rows(spark, small_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+def test_a_query_leaves_the_sessions_settings_alone(spark, small_dir):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    profiling.null_counts(plain, small_dir)
+    assert plain.conf.getAll == before

@@ -1,3 +1,6 @@
+import random
+from csv import reader
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -7,7 +10,7 @@ from lintel.queries import loading
 from lintel.sources import csv, files
 from lintel.sources.versions import VersionedFolder, write_tables
 from lintel.sources.warehouse import load_table, read_table
-from tests.support import NAN, assert_rows, rows_of
+from tests.support import NAN, assert_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -35,10 +38,69 @@ def test_csv_lines_are_loaded_or_rejected_with_a_reason(spark, schema, tmp_path)
     assert set(rows_of(loaded.rejected, "file_name")) == {("a+b 1%.csv",)}
 
 
+def test_columns_follow_each_files_own_header(spark, schema, tmp_path):
+    (tmp_path / "later").mkdir()
+    (tmp_path / "a.csv").write_text("id,area,zone\n1,70,x\n")
+    (tmp_path / "later/a.csv").write_text('"Zone",Id,extra,area\ny,2,5,80\nZone,Id\nZone,Id,extra,area\n')
+    (tmp_path / "short.csv").write_text("zone,id\nz,3\n")
+    inferred = csv.read_csv(spark, str(tmp_path), "id").rows
+    assert_rows(inferred, [(1, 70, "x", None), (2, 80, "y", 5), (3, None, "z", None)])
+
+    (tmp_path / "other.csv").write_text("id,zone,price\n4,z,9\n")
+    (tmp_path / "mixed.csv").write_text("id,area,zone\n5,1,2\nid,zone,area\n6,1,2\n")
+    declared = csv.load_csv(spark, str(tmp_path), schema)
+    assert_rows(declared.rows, [(1, 70.0, "x"), (2, 80.0, "y")])
+    refused = declared.rejected.where("reason = 'unusable_header'").groupBy("file_name").count()
+    assert_rows(refused, [("mixed.csv", 4), ("other.csv", 2), ("short.csv", 2)])
+
+
+def records_by_character(lines):
+    """Each record's text and whether its file ended first, from one walk over the characters."""
+    state, held = "start", []
+    after = {"start": "quoted", "plain": "plain", "quoted": "closed", "closed": "quoted"}
+    for line in lines:
+        for char in line:
+            if char == '"' or state in ("quoted", "broken"):
+                state = after.get(state, state) if char == '"' else state
+            else:
+                state = "start" if char == "," else "broken" if state == "closed" else "plain"
+        held.append(line)
+        if state != "quoted":
+            yield "\n".join(held), False
+            state, held = "start", []
+    yield from ((line, True) for line in held)
+
+
+def test_records_that_span_lines_are_found_wherever_a_file_is_split(spark, tmp_path):
+    # Random and mostly broken lines, made up for the test.
+    dice, expected = random.Random(0), []
+    for name, end in [("a.csv", ['"x"x', '"x"x']), ("b.csv", ['"x"x', '"open', *["inner line"] * 30])]:
+        lines = ["".join(dice.choices('",x', [1, 2, 3], k=dice.randrange(6))) for _ in range(200)] + end
+        (tmp_path / name).write_text("\n".join(lines))
+        expected += [(name, *record) for record in records_by_character(lines)]
+    with runtime.session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        records = csv.read_records(spark, str(tmp_path), multiline=True)
+    assert_rows(records.select("file_name", "line_text", "unclosed"), expected)
+
+
+def test_exports_equal_those_of_a_sequential_parser(spark, data_dir):
+    statement = "SELECT list(line_text ORDER BY line_id) FROM export_train GROUP BY file_name"
+    expected = set()
+    for (lines,) in rows_of(run_sql(statement, data_dir)):
+        texts = (text for text, unclosed in records_by_character(lines) if not unclosed)
+        header, *records = reader(texts)
+        homes = (dict(zip(header, fields)) for fields in records if len(fields) == len(header))
+        expected |= {(int(h["Id"]), h["MiscFeature"]) for h in homes if h["Id"].isdigit() and "\n" in h["MiscFeature"]}
+    rows = loading.read_csv_exports(spark, data_dir).where("contains(MiscFeature, chr(10))")
+    found = set(rows_of(rows.selectExpr("bigint(Id)", "MiscFeature")))
+    # A few homes are rejected for their conflicting ids.
+    assert found <= expected and len(found) > 0.9 * len(expected)
+
+
 def test_laid_out_lines_are_read_back_exactly(spark, table, output):
     rows = [("a.csv", "x"), ("a.csv", ""), ("_b/é +%.csv", "ends with\r"), ("", " in\rside ")]
     csv.write_lines(table("file_name string, line_text string", rows), output)
-    assert_rows(csv.read_lines(spark.read, output), rows)
+    assert_rows(csv.read_lines(spark.read, output).drop("file_path"), rows)
 
 
 def test_types_are_inferred_from_all_inputs_together(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import batched
 from statistics import fmean
 from typing import NamedTuple
 
@@ -17,16 +18,18 @@ from lintel.boosting.node_table import node_table
 from lintel.boosting.search import Budget, RandomSearch
 from lintel.boosting.settings import BoosterSettings, Family
 from lintel.boosting.training import Fit, staged_errors, train
+from lintel.boosting.trees import Ensemble
 from lintel.boosting.validation import fold_fits, fold_metrics
 from lintel.functions.sql import literal, quote
 from lintel.operators.columns import with_columns
 from lintel.operators.metrics import regression_metrics
 from lintel.operators.rows import TEST
 from lintel.operators.split import FINAL_FOLD, FIT, HOLDOUT, SEARCH_FOLD, SUBSET, Split
+from lintel.plans.importance import permutation_importance
 from lintel.plans.preparation import Preparation, stack_for
 from lintel.plans.recipe import Recipe
 from lintel.plans.scoring import ScoringModel
-from lintel.runtime import concurrently, local_table
+from lintel.runtime import concurrently, local_table, materialized
 
 
 class Evaluation(NamedTuple):
@@ -50,7 +53,7 @@ class Experiment:
         preparation: The learned preparation state.
         labelled: The raw trainable rows with the target and ``subset``, but without the label.
         unlabelled: The raw unlabelled rows, with ``subset`` 'test'.
-        rows: ``labelled`` as encoded features, with both fold columns.
+        rows: ``labelled`` as encoded features, with both fold columns, stored once for all uses.
     """
 
     def __init__(
@@ -74,7 +77,7 @@ class Experiment:
         parted = with_columns(trainable, parts)
         self.labelled = parted.drop(SEARCH_FOLD, FINAL_FOLD)
         self.unlabelled = with_columns(unlabelled.drop(recipe.label), {SUBSET: literal(TEST)})
-        self.rows = self.preparation.encode(parted)
+        self.rows = materialized(self.preparation.encode(parted), "encoded")
         self._fit_rows = Rows(SEARCH_FOLD, list(range(split.folds)))
         self._binned = BinnedTable(
             self.rows,
@@ -112,6 +115,12 @@ class Experiment:
         ensembles = train(self._binned, [Fit(each, self._fit_rows) for each in settings])
         return [ScoringModel(self.preparation, b) for b in map(BoosterModel, ensembles, settings)]
 
+    def fit_with_folds(self, settings: Sequence[BoosterSettings]) -> list[Sequence[Ensemble]]:
+        """For each of ``settings``, a model without each search fold, then one of all fit rows."""
+        folds = self.split.folds
+        groups = ([*fold_fits(s, SEARCH_FOLD, folds), Fit(s, self._fit_rows)] for s in settings)
+        return list(batched(train(self._binned, [fit for fits in groups for fit in fits]), folds + 1))
+
     def fit_resumably(self, settings: BoosterSettings, folder: str) -> ScoringModel:
         """``fit`` that saves finished trees in ``folder`` and continues from those it finds."""
         ensemble = train_resumably(self._binned, Fit(settings, self._fit_rows), folder)
@@ -162,6 +171,11 @@ class Experiment:
         metrics = regression_metrics(scored, self.recipe.target, by=["_group"])
         return metrics.withColumnRenamed("_group", column)
 
+    def feature_importance(self, model: ScoringModel) -> DataFrame:
+        """``permutation_importance`` of all raw features on the holdout, in its shuffled order."""
+        holdout = self.labelled.where(f"{SUBSET} = '{HOLDOUT}'")
+        return permutation_importance(model, holdout, list(self.preparation.kinds), self.split.seed)
+
     def loss_curve(self, model: ScoringModel) -> DataFrame:
         """The RMSE on the fit and the holdout rows after each number of trees, from none."""
         ensemble = model.booster.ensemble

@@ -53,17 +53,21 @@ def load_model(spark: SparkSession, output: str) -> ScoringModel:
     return ScoringModel.read_state(spark, VersionedFolder(spark, output).current())
 
 
-def score_with_saved_model(model_folder: str, rows: DataFrame, output: str) -> DataFrame:
+def publish_predictions(model: StoredModel, rows: DataFrame, output: str) -> DataFrame:
     """Publish and return ``predictions`` for raw rows, with their key and non-feature columns.
 
-    Nothing is learned from the rows. Input that lacks a needed column is refused.
+    ``model`` is any model with a ``preparation``. Input that lacks a needed column is refused.
     """
-    model = load_model(rows.sparkSession, model_folder)
     require_columns(rows, [model.preparation.recipe.key], "The input")
     store = VersionedFolder(rows.sparkSession, output)
     return store.publish({PREDICTIONS: model.transform(rows)})[PREDICTIONS]
 
 
+def score_with_saved_model(model_folder: str, rows: DataFrame, output: str) -> DataFrame:
+    """``publish_predictions`` with an exported model. Nothing is learned from the rows."""
+    return publish_predictions(load_model(rows.sparkSession, model_folder), rows, output)
+
+
 def score_from_nodes(nodes_folder: str, model: str, rows: DataFrame) -> DataFrame:
     """Raw rows with a ``prediction`` in place of their features, from an exported node table.
 

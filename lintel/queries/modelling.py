@@ -15,30 +15,33 @@ from lintel.boosting.settings import (
     SYMMETRIC_FAMILY,
     Family,
 )
-from lintel.housing import KEY, LABELLED_SCHEMA, NEIGHBORHOOD, NUMERIC, RECIPE, TARGET
+from lintel.functions.sql import array_of, literal, quote
+from lintel.housing import HEADINGS, KEY, LABELLED_SCHEMA, NEIGHBORHOOD, NUMERIC, RECIPE, TARGET
 from lintel.operators import baselines, split
 from lintel.operators.feeds import CHANGE_KIND
 from lintel.operators.metrics import PREDICTION
+from lintel.operators.rows import ORIGIN, TEST, TRAIN
 from lintel.operators.split import FINAL_FOLD, FIT, SEARCH_FOLD, SUBSET
-from lintel.plans import scoring, training
+from lintel.plans import scoring, stacking, training
 from lintel.plans.experiment import Experiment
+from lintel.plans.preparation import load_preparation, stack_for
 from lintel.plans.scoring import PREDICTIONS
 from lintel.plans.training import METRICS
 from lintel.queries.tables import (
     both_homes,
     csv_folders,
     labelled_homes,
+    laid_out,
     merged_homes,
     unlabelled_homes,
     warehouse_paths,
 )
 from lintel.runtime import scratch_path
-from lintel.session import tuned
+from lintel.sources.exports import Source
 
 # The jobs search 100 candidates of up to 3,000 trees by default, which takes hours. Queries are
 # meant to answer while one waits, so they lower that budget, and report it, unless given another.
 QUICK = Budget(candidates=4, tree_limit=10)
-QUICK_SETTINGS = replace(LEAFWISE_FAMILY.plain, trees=12, learning_rate=0.3, max_depth=5)
 
 PREDICTED_PRICE = f"{scoring.PREDICTED_LABEL} AS predicted_price"
 _METRIC_COLUMNS = [
@@ -146,19 +149,19 @@ def errors_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     A good overall score can hide a district that is always priced too high or too low.
     """
     with _experiment(spark, data_dir) as experiment:
-        errors = experiment.errors_by(experiment.fit(QUICK_SETTINGS), NEIGHBORHOOD)
+        errors = experiment.errors_by(experiment.fit(LEAFWISE_FAMILY.settings), NEIGHBORHOOD)
     prices = ["label_mean AS mean_log_price", "label_variance AS log_variance"]
     return errors.selectExpr(
         NEIGHBORHOOD, "row_count AS holdout_rows", *prices, "bias", "mae", "rmse"
     )
 
 
-def export_model_trees(spark: SparkSession, data_dir: str, trees: int = 5) -> DataFrame:
+def export_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of all three families' trees, as a table that other tools can score from.
 
     Thresholds refer to prepared features. ``fit_rows`` shows how much evidence is behind each leaf.
     """
-    settings = [family.settings.limited_to(trees) for family in FAMILIES.values()]
+    settings = [family.settings for family in FAMILIES.values()]
     with _experiment(spark, data_dir) as experiment:
         nodes = training.export_model_trees(experiment, settings, scratch_path(spark, "nodes"))
     return nodes.drop("source_column", "level")
@@ -242,15 +245,15 @@ def train_and_export(spark: SparkSession, data_dir: str, budget: Budget = QUICK)
     export once it is complete.
     """
     places = [*warehouse_paths(data_dir), scratch_path(spark, "model")]
-    tables = training.train_and_export(tuned(spark), *places, RECIPE, LABELLED_SCHEMA, budget)
+    tables = training.train_and_export(spark, *places, RECIPE, LABELLED_SCHEMA, budget)
     return tables[PREDICTIONS].select(SUBSET, KEY, TARGET, PREDICTION)
 
 
-def export_quick_model(spark: SparkSession, data_dir: str) -> tuple[str, Experiment]:
-    """Train a small leaf-wise model on the homes; return its export folder and its experiment."""
+def export_main_model(spark: SparkSession, data_dir: str) -> tuple[str, Experiment]:
+    """Train the main model on the homes; return its export folder and its experiment."""
     folder = scratch_path(spark, "model")
     with _experiment(spark, data_dir) as experiment:
-        scoring.save_model(spark, experiment.fit(QUICK_SETTINGS), folder)
+        scoring.save_model(spark, experiment.fit(LEAFWISE_FAMILY.settings), folder)
     return folder, experiment
 
 
@@ -259,7 +262,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Scoring reads nothing but the export folder, as a separate application would.
     """
-    folder, experiment = export_quick_model(spark, data_dir)
+    folder, experiment = export_main_model(spark, data_dir)
     unseen = experiment.all_rows.where(f"{SUBSET} != '{FIT}'")
     scored = scoring.score_with_saved_model(folder, unseen, scratch_path(spark, "scored"))
     return scored.selectExpr(SUBSET, KEY, TARGET, PREDICTION, PREDICTED_PRICE)
@@ -270,7 +273,59 @@ def retrain_on_new_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fills, levels and scales are learned again too, and are exported together with the trees.
     """
-    merged = merged_homes(spark, data_dir)
+    merged, folder = merged_homes(spark, data_dir), scratch_path(spark, "model")
     with Experiment(merged, unlabelled_homes(spark, data_dir), RECIPE) as experiment:
-        tables = training.retrain(experiment, QUICK_SETTINGS, scratch_path(spark, "model"))
+        tables = training.retrain(experiment, LEAFWISE_FAMILY.settings, folder)
     return tables[PREDICTIONS].select(KEY, CHANGE_KIND, SUBSET, TARGET, PREDICTION)
+
+
+def train_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the main model, trained straight from a source's CSV and JSON exports.
+
+    Columns that no recipe names become features too. Each home's ``present_numbers`` and
+    ``indicators`` show what the exported preparation makes of it.
+    """
+    labelled, unlabelled = laid_out(spark, data_dir, "export_train", "export_test")
+    sources = Source(labelled, "csv", {"multiLine": "true"}), Source(unlabelled, "json")
+    output = scratch_path(spark, "model")
+    tables = training.train_from_sources(spark, *sources, output, RECIPE, LABELLED_SCHEMA, HEADINGS)
+
+    state = load_preparation(spark, output)
+    nominal = state.encoder.levels
+    numbers = array_of(quote(name) for name in state.features if name not in nominal)
+    labels = array_of(f"concat({literal(f'{name}_')}, {quote(name)})" for name in nominal)
+    prepared = state.encode(stack_for(RECIPE, tables[TRAIN], tables[TEST])).selectExpr(
+        KEY,
+        f"{ORIGIN} = '{TEST}' AS is_test",
+        f"size(array_compact({numbers})) AS present_numbers",
+        f"sort_array(CAST(array_compact({labels}) AS ARRAY<STRING>)) AS indicators",
+    )
+    predictions = tables[PREDICTIONS].selectExpr("*", f"{SUBSET} = '{TEST}' AS is_test")
+    homes = predictions.join(prepared, [KEY, "is_test"])
+    return homes.select(SUBSET, KEY, TARGET, "present_numbers", "indicators", PREDICTION)
+
+
+def stack_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every home's estimates by the three families, and their best weighted sum.
+
+    The families err on different homes, so a blend usually beats each of them.
+    """
+    with _experiment(spark, data_dir) as experiment:
+        tables = stacking.stack_models(experiment, scratch_path(spark, "stack"))
+    weights = dict(tables[stacking.WEIGHTS].collect())
+    members = [
+        *map(stacking.estimate_of, FAMILIES),
+        *(f"{literal(weights[name])} AS {name}_weight" for name in FAMILIES),
+    ]
+    columns = [SUBSET, KEY, SEARCH_FOLD, TARGET, *members, PREDICTION, PREDICTED_PRICE]
+    return tables[PREDICTIONS].selectExpr(*columns)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw features, ranked by how much the main model's holdout error grows without each.
+
+    A feature near 0 need not be collected, unless it only stands in for a correlated one.
+    """
+    with _experiment(spark, data_dir) as experiment:
+        model = experiment.fit(LEAFWISE_FAMILY.settings)
+    return experiment.feature_importance(model).withColumnRenamed("row_count", "holdout_rows")

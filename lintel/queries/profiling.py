@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lintel import housing
 from lintel.housing import FEATURES, KEY, LABEL, NEIGHBORHOOD, NUMERIC, RECIPE
-from lintel.operators import correlation, distributions, profile, quantiles, sketches
+from lintel.operators import correlation, distributions, inflation, profile, quantiles, sketches
 from lintel.operators.rows import ORIGIN, stack_tables
 from lintel.plans import cleaning, exploration
 from lintel.queries.tables import all_homes, both_homes, labelled_homes
@@ -158,6 +158,14 @@ def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.collinear_pairs(labelled_homes(spark, data_dir), housing.NUMBER_COLUMNS)
 
 
+def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric feature is explained by all the others together.
+
+    A total and its parts are redundant although no two of them need to be strongly correlated.
+    """
+    return inflation.variance_inflation(labelled_homes(spark, data_dir), NUMERIC)
+
+
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of every numeric feature, usually from one scan.
 

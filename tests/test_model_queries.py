@@ -3,7 +3,11 @@
 import numpy as np
 import pytest
 
+from lintel import housing
+from lintel.boosting.settings import FAMILIES
+from lintel.plans.experiment import Experiment
 from lintel.queries import loading_sql, modelling, modelling_sql, streams, tables_sql
+from lintel.queries.tables import both_homes
 from tests.support import run_sql
 
 # What a full model and a quick one should explain of the held-out variance on the smallest tables.
@@ -50,6 +54,12 @@ def test_full_fits(result, parts, family):
     assert_predicts(result(getattr(modelling, f"fit_{family}")), keys(parts), FULL_R2)
 
 
+def test_every_family_explains_most_of_the_variance_on_larger_tables(spark, data_dir):
+    with Experiment(*both_homes(spark, data_dir), housing.RECIPE) as experiment:
+        models = experiment.fit_all([family.settings for family in FAMILIES.values()])
+    assert all(experiment.holdout_metrics(model).first().r2 > 0.8 for model in models)
+
+
 def test_cross_validation(result, parts):
     folds = result(modelling.cross_validate).sort_values("fold")
     prices = parts.groupby("final_fold").log_price
@@ -78,13 +88,13 @@ def test_errors_by_neighborhood(result, sql, holdout):
     assert np.allclose(errors.log_variance, prices.var(ddof=0))
     assert errors.mae.between(errors.bias.abs() - 1e-12, errors.rmse + 1e-12).all()
     pooled = np.average(errors.rmse**2, weights=errors.holdout_rows)
-    assert 1 - pooled / holdout.log_price.var(ddof=0) > QUICK_R2
+    assert 1 - pooled / holdout.log_price.var(ddof=0) > FULL_R2
 
 
 def test_exported_trees(result, parts):
     nodes, fit = result(modelling.export_model_trees), parts[parts.subset == "fit"]
     leaves = nodes[nodes.feature.isna()].groupby(["model", "tree_no"])
-    assert (leaves.fit_rows.sum() == len(fit)).all() and len(leaves) == 15
+    assert (leaves.fit_rows.sum() == len(fit)).all() and len(leaves) == 300
     assert leaves.size()["leafwise"].max() <= 31
     assert nodes[nodes.model != "leafwise"].node_depth.max() == 6
     assert np.allclose(nodes.base_value, fit.log_price.mean(), rtol=1e-12)
@@ -149,6 +159,37 @@ def test_training_from_the_warehouse(result, sql):
     assert r2_of(rows[rows.subset == "holdout"]) > QUICK_R2
 
 
+def test_training_from_sources(result):
+    rows = result(modelling.train_from_sources)
+    assert_predicts(rows, set(keys(rows)), QUICK_R2)
+    assert any(label.startswith("Roof Cover_") for labels in rows.indicators for label in labels)
+    assert all(list(labels) == sorted(labels) for labels in rows.indicators)
+    assert rows.present_numbers.between(40, 60).all()
+
+
+def test_the_stack(result, sql, parts):
+    rows = result(modelling.stack_models)
+    assert_predicts(rows, keys(parts) + keys(sql("SELECT 'test' AS subset, id FROM homes_test")), FULL_R2)
+    estimates, [weights] = rows.filter(like="_estimate"), rows.filter(like="_weight").drop_duplicates().values
+    assert np.allclose(estimates @ weights, rows.prediction)
+    assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
+
+    fit = rows[rows.subset == "fit"]
+    assert len(fit.merge(parts, on=["id", "search_fold"])) == len(fit) == rows.search_fold.count()
+    errors = estimates.loc[fit.index].sub(fit.log_price, axis=0).to_numpy()
+    # At the optimum, moving weight towards any one member does not lower the error.
+    slopes = errors.T @ errors @ weights
+    assert slopes.min() >= weights @ slopes * (1 - 1e-9)
+
+
+def test_feature_importance(result, holdout):
+    ranking = result(modelling.feature_importance).sort_values("place").set_index("column_name")
+    assert sorted(ranking.index) == sorted(housing.FEATURES)
+    assert (ranking.holdout_rows == len(holdout)).all() and ranking.importance.is_monotonic_decreasing
+    assert {"overall_qual", "gr_liv_area"} <= set(ranking.index[:5])
+    assert (ranking.importance[list(housing.RECIPE.drop_reasons)] == 0).all()
+
+
 def test_scoring_awkward_homes_with_a_saved_model(spark, awkward_dir):
     rows = modelling.score_with_saved_model(spark, awkward_dir).toArrow().to_pandas()
     unseen = f"""SELECT subset, id FROM ({modelling_sql.HOLDOUT_SUBSETS}) WHERE subset = 'holdout'

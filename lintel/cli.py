@@ -10,7 +10,7 @@ import argparse
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,17 +20,20 @@ from lintel import housing
 from lintel.boosting.search import Budget
 from lintel.boosting.settings import FAMILIES, LEAFWISE, BoosterSettings, Family
 from lintel.operators.baselines import baseline_leaderboard
-from lintel.operators.columns import SchemaError
+from lintel.operators.columns import NUMBER, SchemaError, columns_of_kind
 from lintel.operators.feeds import CHANGE_KIND, feed_schema
+from lintel.operators.inflation import variance_inflation
 from lintel.operators.selection import suggest_drop_list
-from lintel.plans import cleaning, exploration, loading, preparation, scoring, training
+from lintel.plans import cleaning, exploration, loading, preparation, scoring, stacking, training
 from lintel.plans.experiment import Experiment
 from lintel.plans.recipe import Recipe
 from lintel.session import build_session
+from lintel.sources.exports import Source
 from lintel.sources.files import read_json
 from lintel.sources.warehouse import read_table
 from lintel.streaming import fill_statistics, ingest, labels, monitoring, serving, upsert
 from lintel.streaming.messages import read_feed
+from lintel.streaming.salts import Salts
 from lintel.streaming.sinks import StreamOptions
 
 _TABLE_OPTIONS = {
@@ -42,6 +45,7 @@ _TREE_LIMIT = {"--tree-limit": {"type": int, "help": "a ceiling on the trees of
 _BUDGET = {
     "--candidates": {"type": int, "default": Budget.candidates, "help": "grid points to try"},
     "--seed": {"type": int, "default": Budget.seed, "help": "decides which points are tried"},
+    "--stratified": {"action": "store_true", "help": "try each setting's values equally often"},
     **_TREE_LIMIT,
 }
 _INFER = {
@@ -50,11 +54,30 @@ _INFER = {
         "help": "take names and types from the input, turning CamelCase into snake_case",
     }
 }
+_CSV = _INFER | {"--multiline": {"action": "store_true", "help": "quoted fields may span lines"}}
+
+
+def _reader_options(prefix: str) -> dict[str, dict]:
+    return {
+        f"--{prefix}format": {"help": "a file format or connector, such as csv, json, orc or jdbc"},
+        f"--{prefix}option": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
+    }
+
+
+_WAREHOUSE = _INFER | _reader_options("")
+_SOURCES = {
+    **_reader_options("train-"),
+    **_reader_options("test-"),
+    "--headings": {"help": "a JSON file that maps the sources' headings to the schema's names"},
+}
 _STREAM = {
     "--interval": {"help": "keep running, with this time between batches, such as '1 minute'"},
     "--max-lateness": {"help": "drop later messages and bound the state, such as '15 days'"},
     "--files-per-batch": {"type": int, "help": "the most files to read in one batch"},
+    "--copy-salts": {"type": int, "default": 1, "help": "thin out copies in this many places"},
 }
+_LABEL_HISTORY = {"--label-history": {"help": "past label messages, to find and spread hot keys"}}
+_RECORD_HISTORY = {"--record-history": {"help": "past record messages, to find and spread hot keys"}}
 
 
 @dataclass
@@ -83,11 +106,25 @@ class _Run:
 
     @property
     def budget(self) -> Budget:
-        return Budget(self.args.candidates, self.args.tree_limit, self.args.seed)
+        args = self.args
+        return Budget(args.candidates, args.tree_limit, args.seed, stratified=args.stratified)
 
     @property
     def options(self) -> StreamOptions:
-        return StreamOptions(interval=self.args.interval, max_lateness=self.args.max_lateness)
+        args = self.args
+        return StreamOptions(args.interval, max_lateness=args.max_lateness, copy_salts=args.copy_salts)
+
+    def salts(self, history: str, usual: int = 1) -> Salts:
+        if getattr(self.args, history) is None:
+            return Salts(usual)
+        return Salts.measure(self.table(history), self.recipe.key)
+
+    def reader_options(self, argument: str) -> dict[str, str]:
+        return dict(option.partition("=")[::2] for option in getattr(self.args, argument))
+
+    def source(self, side: str) -> Source:
+        location, kind = getattr(self.args, side), getattr(self.args, f"{side}_format")
+        return Source(location, kind, self.reader_options(f"{side}_option"))
 
     def table(self, argument: str) -> DataFrame:
         return read_table(self.spark, getattr(self.args, argument))
@@ -99,10 +136,11 @@ class _Run:
         return Experiment(self.table("train"), self.table("test"), self.recipe)
 
     def csv_inputs(self) -> loading.Inputs:
-        return self._inputs(loading.load_csv_files)
+        return self._inputs(partial(loading.load_csv_files, multiline=self.args.multiline))
 
     def warehouse_inputs(self) -> loading.Inputs:
-        return self._inputs(loading.load_warehouse_tables)
+        reading = {"format": self.args.format, "options": self.reader_options("option")}
+        return self._inputs(partial(loading.load_warehouse_tables, **reading))
 
     def record_stream(self) -> DataFrame:
         return self._stream("records", [c for c in self.schema.names if c != self.recipe.label])
@@ -136,13 +174,13 @@ def _command(usage: str, options: Mapping[str, dict] | None = None) -> Callable[
     return register
 
 
-@_command("load-csv train test output", _INFER)
+@_command("load-csv train test output", _CSV)
 def _load_csv(run: _Run) -> DataFrame:
     """Load two sets of CSV files into typed tables, setting bad lines aside."""
     return run.csv_inputs().publish(run.args.output).rejected.groupBy("origin", "reason").count()
 
 
-@_command("load-warehouse train test output", _INFER)
+@_command("load-warehouse train test output", _WAREHOUSE)
 def _load_warehouse(run: _Run) -> DataFrame:
     """Load two raw tables into typed tables, setting bad rows aside."""
     stored = run.warehouse_inputs().publish(run.args.output)
@@ -194,20 +232,62 @@ def _prepare(run: _Run) -> DataFrame:
     return exploration.input_shapes(prepared.train, prepared.test, recipe.key)
 
 
-@_command("train-from-files train test output", _INFER | _BUDGET)
+@_command("train-from-files train test output", _CSV | _BUDGET)
 def _train_from_files(run: _Run) -> DataFrame:
     """Tune, evaluate and export a model from raw CSV files."""
     tables = training.train_model(run.csv_inputs(), run.recipe, run.args.output, run.budget)
     return tables[training.METRICS]
 
 
-@_command("train-and-export train test output", _INFER | _BUDGET)
+@_command("train-and-export train test output", _WAREHOUSE | _BUDGET)
 def _train_and_export(run: _Run) -> DataFrame:
     """Tune, evaluate and export a model from raw warehouse tables."""
     tables = training.train_model(run.warehouse_inputs(), run.recipe, run.args.output, run.budget)
     return tables[training.METRICS]
 
 
+@_command("train-from-sources train test output", _SOURCES | _FAMILY | _TREE_LIMIT)
+def _train_from_sources(run: _Run) -> DataFrame:
+    """Train and export a model from exports in any format, with all their further columns."""
+    args, sources = run.args, (run.source("train"), run.source("test"))
+    headings = read_json(run.spark, args.headings) if args.headings else housing.HEADINGS
+    tables = training.train_from_sources(
+        run.spark, *sources, args.output, run.recipe, run.schema, headings, run.settings
+    )
+    return tables[training.METRICS]
+
+
+@_command("stack train test output", _TREE_LIMIT)
+def _stack(run: _Run) -> DataFrame:
+    """Train all three families, and export their best weighted sum as one model."""
+    members = {n: s.limited_to(run.args.tree_limit) for n, s in stacking.USUAL_MEMBERS.items()}
+    with run.experiment() as experiment:
+        return stacking.stack_models(experiment, run.args.output, members)[training.METRICS]
+
+
+@_command("score-stack model rows output")
+def _score_stack(run: _Run) -> DataFrame:
+    """Predict raw rows with an exported stack."""
+    model = stacking.load_stack(run.spark, run.args.model)
+    scored = scoring.publish_predictions(model, run.table("rows"), run.args.output)
+    return scored.describe(scoring.PREDICTED_LABEL)
+
+
+@_command("importance train test", _FAMILY | _TREE_LIMIT)
+def _importance(run: _Run) -> DataFrame:
+    """Rank the raw features by how much a model's holdout error grows when each is shuffled."""
+    with run.experiment() as experiment:
+        return experiment.feature_importance(experiment.fit(run.settings)).orderBy("place")
+
+
+@_command("inflation train")
+def _inflation(run: _Run) -> DataFrame:
+    """Show how far each numeric feature is explained by all the others together."""
+    rows, recipe = run.table("train"), run.recipe
+    features = [name for name in recipe.features(rows) if name not in recipe.codes]
+    return variance_inflation(rows, columns_of_kind(rows, NUMBER, features))
+
+
 @_command("compare-models train test output", _BUDGET)
 def _compare_models(run: _Run) -> DataFrame:
     """Tune all three model families on one split and rank them."""
@@ -337,18 +417,20 @@ def _stream_quality(run: _Run) -> StreamingQuery:
     return monitoring.track_daily_quality(records, run.recipe, run.args.output, run.options)
 
 
-@_command("stream-labels records labels output", _STREAM)
+@_command("stream-labels records labels output", _STREAM | _RECORD_HISTORY | _LABEL_HISTORY)
 def _stream_labels(run: _Run) -> StreamingQuery:
     """Pair arriving records with the labels sent within thirty days."""
     streams = run.record_stream(), run.label_stream()
-    return labels.attach_label_stream(*streams, run.recipe, run.args.output, run.options)
+    salts = {"record_salts": run.salts("record_history", 4), "label_salts": run.salts("label_history")}
+    return labels.attach_label_stream(*streams, run.recipe, run.args.output, run.options, **salts)
 
 
-@_command("stream-errors predictions labels output", _STREAM)
+@_command("stream-errors predictions labels output", _STREAM | _LABEL_HISTORY)
 def _stream_errors(run: _Run) -> StreamingQuery:
     """Report the error of stored predictions per week, as true labels arrive."""
     inputs = run.label_stream(), run.table("predictions")
-    return monitoring.track_errors(*inputs, run.recipe, run.args.output, run.options)
+    salts = run.salts("label_history")
+    return monitoring.track_errors(*inputs, run.recipe, run.args.output, run.options, salts)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -15,7 +15,7 @@ from lintel.functions.sql import quote
 from lintel.functions.values import is_positive
 from lintel.operators.columns import clean_missing, select_columns, with_columns
 from lintel.operators.outliers import label_problem
-from lintel.operators.rows import attach_label, latest_by_key
+from lintel.operators.rows import attach_label, latest_by_key, select_by_keys
 from lintel.runtime import checkpointed
 
 MESSAGE_ID, SENT_AT, RECEIVED_AT = ENVELOPE = ("message_id", "sent_at", "received_at")
@@ -84,5 +84,7 @@ def merge_labels(
 
     problem = f"IF({quote(key)} IS NULL, 'no_key', {label_problem(label)}) AS reason"
     unusable = labels.selectExpr("*", problem).where("reason IS NOT NULL").distinct()
-    unmatched = of_new_keys.join(select_columns(records, [key]).distinct(), key, "left_anti")
+    usable = labels.where(f"{quote(key)} IS NOT NULL AND {is_positive(quote(label))}")
+    unknown = of_new_keys.join(select_columns(records, [key]).distinct(), key, "left_anti")
+    unmatched = select_by_keys(usable, unknown, key).distinct()
     return Merged(rows, unusable.unionByName(unmatched.selectExpr("*", "'unknown_key' AS reason")))

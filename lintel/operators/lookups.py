@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lintel.functions.sql import Scalar, quote, translate
-from lintel.operators.columns import select_columns
 from lintel.runtime import local_table, materialized
 
 # Up to INLINE_ROWS a lookup can be part of a plan, and up to COLLECTED_ROWS short rows it needs no
@@ -91,15 +90,3 @@ class Lookup:
         """As many copies of the lookup as cost each core no more than the largest broadcast."""
         cores = self.table.sparkSession.sparkContext.defaultParallelism
         return max(MIN_SALTS, cores * BROADCAST_BYTES // max(self.size, BROADCAST_BYTES))
-
-
-def salted_join(df: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
-    """The inner join of ``df`` with a ``table`` that has one row per key and is too large to copy.
-
-    A hash of the unique ``row_id`` spreads each key of ``df`` over all cores, and a row of
-    ``table`` is fetched once for each salt that its key really has. ``df`` is read twice.
-    """
-    salts = df.sparkSession.sparkContext.defaultParallelism
-    salted = df.selectExpr("*", f"pmod(xxhash64({quote(row_id)}), {salts}) AS _salt")
-    needed = select_columns(salted, [key, "_salt"]).distinct().join(table, key)
-    return salted.join(needed, [key, "_salt"]).drop("_salt")

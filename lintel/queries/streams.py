@@ -14,7 +14,7 @@ from lintel.operators.feeds import CHANGE_KIND, MESSAGE_ID, latest_records
 from lintel.operators.metrics import PREDICTION
 from lintel.plans.preparation import STATE, Preparation, stack_for
 from lintel.plans.scoring import score_with_saved_model
-from lintel.queries.modelling import PREDICTED_PRICE, export_quick_model
+from lintel.queries.modelling import PREDICTED_PRICE, export_main_model
 from lintel.queries.tables import (
     both_homes,
     home_feed,
@@ -79,7 +79,7 @@ def stream_score_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A revision is priced again, but a repeated delivery is not.
     """
-    saved, _ = export_quick_model(spark, data_dir)
+    saved, _ = export_main_model(spark, data_dir)
     output = _run(partial(serving.score_stream, model_folder=saved), home_feed(spark, data_dir))
     return appended_rows(spark, output).selectExpr(MESSAGE_ID, KEY, PREDICTION, PREDICTED_PRICE)
 
@@ -138,11 +138,13 @@ def stream_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rising errors are the sign to retrain. A late price updates the week in which it was sent.
     """
-    saved, _ = export_quick_model(spark, data_dir)
+    saved, _ = export_main_model(spark, data_dir)
     homes = latest_records(home_feed(spark, data_dir), KEY)
     predictions = score_with_saved_model(saved, homes, scratch_path(spark, "scored"))
-    job = partial(monitoring.track_errors, predictions=predictions, recipe=RECIPE)
-    return current_report(spark, _run(job, price_feed(spark, data_dir))).selectExpr(
+    prices = price_feed(spark, data_dir)
+    salts = Salts.measure(prices, KEY)
+    job = partial(monitoring.track_errors, predictions=predictions, recipe=RECIPE, salts=salts)
+    return current_report(spark, _run(job, prices)).selectExpr(
         "week_start",
         "row_count AS prices",
         "label_mean AS mean_log_price",

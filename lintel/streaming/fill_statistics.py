@@ -1,7 +1,8 @@
 """Keeping group means and modes current while records arrive and are revised.
 
-The statistics are derived from counts of values. A revision counts its key's earlier values down
-and the new ones up, which is exact; subtracting from a running sum of doubles would not be.
+A revision counts its key's earlier values down and the new ones up. Subtracting from a running sum
+of doubles would not be exact, so numbers are summed as whole multiples of a power of two, with one
+tally for each power. The tallies grow with the groups and levels, but not with the keys.
 """
 
 from __future__ import annotations
@@ -13,14 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lintel.functions.sql import quote, record
-from lintel.operators.columns import SchemaError, aggregate, melt, number, select_columns
+from lintel.operators.columns import SchemaError, aggregate, melt, number
 from lintel.operators.encode import category_text
-from lintel.operators.feeds import MESSAGE_ORDER
 from lintel.operators.impute import Fill
 from lintel.runtime import write_table
-from lintel.sources.versions import VersionedFolder
+from lintel.streaming.revisions import WEIGHT, revisions
 from lintel.streaming.sinks import REPORT, StreamOptions, commit_batches
-from lintel.streaming.upsert import LatestTable
 
 _TALLIES = "tallies"
 
@@ -46,20 +45,30 @@ class FillStatistics:
         """The columns that the statistics read."""
         return [self.by, *self.means, *self.modes]
 
-    def tallies(self, rows: DataFrame, weight: int) -> DataFrame:
-        """One row per value of ``rows``, gaps included, that counts as ``weight`` rows."""
+    def tallies(self, rows: DataFrame) -> DataFrame:
+        """One row per value of weighted ``rows``, gaps included."""
         values = [record({"number": number(rows, c), "text": "string(NULL)"}) for c in self.means]
         texts = [category_text(rows, name) for name in self.modes]
         values += [record({"number": "double(NULL)", "text": text}) for text in texts]
         grouped = rows.where(f"{quote(self.by)} IS NOT NULL")
-        return melt(grouped, values, [quote(self.by)]).selectExpr(
-            quote(self.by), "column_no", "value.*", f"bigint({weight}) AS row_count"
+        # A double has 53 significant bits, and the logarithm may be rounded up by one.
+        power = "greatest(floor(log2(abs(value.number))) - 54, -1022 - 52)"
+        values = melt(grouped, values, [quote(self.by), WEIGHT]).selectExpr(
+            "*", f"IF(value.number IS NULL, NULL, pow(2, {power})) AS unit"
+        )
+        return values.selectExpr(
+            quote(self.by),
+            "column_no",
+            "unit",
+            "value.text",
+            f"{WEIGHT} AS row_count",
+            f"CAST({WEIGHT} * bigint(value.number / unit) AS DECIMAL(38, 0)) AS units",
         )
 
     def combine(self, tallies: DataFrame) -> DataFrame:
-        """Add up tallies, and forget the values that no row has any more."""
-        by = [self.by, "column_no", "number", "text"]
-        return aggregate(tallies, by, {"row_count": "sum(row_count)"}).where("row_count > 0")
+        """Add up tallies, and forget those that no row has any more."""
+        sums = {"row_count": "sum(row_count)", "units": "sum(units)"}
+        return aggregate(tallies, [self.by, "column_no", "unit", "text"], sums).where("row_count > 0")
 
     def report(self, tallies: DataFrame) -> DataFrame:
         """Per group: ``row_count``, each ``<column>_mean`` and each ``<column>_mode``."""
@@ -68,7 +77,7 @@ class FillStatistics:
             [self.by, "column_no"],
             {
                 "row_count": "sum(row_count)",
-                "mean": "sum(number * row_count) / sum(IF(number IS NULL, NULL, row_count))",
+                "mean": "sum(units * unit) / sum(IF(unit IS NULL, NULL, row_count))",
                 "mode": "min_by(text, struct(text IS NULL, -row_count, text))",
             },
         )
@@ -89,14 +98,12 @@ def track_fill_statistics(
 ) -> StreamingQuery:
     """Keep a ``report`` of fill values in which each key counts once, by its latest message."""
 
-    def write(batch: DataFrame, folder: str) -> None:
-        store = VersionedFolder(batch.sparkSession, output)
-        added, replaced = LatestTable(store, key).merge(batch, folder, recall=statistics.columns)
-        tallies = statistics.tallies(added, 1).union(statistics.tallies(replaced, -1))
-        if store.versions():
-            tallies = tallies.unionByName(store.read(_TALLIES))
+    def write(batch: DataFrame, folder: str, previous: str | None) -> None:
+        tallies = statistics.tallies(batch)
+        if previous is not None:
+            reader = batch.sparkSession.read.schema(tallies.schema)
+            tallies = tallies.union(reader.parquet(f"{previous}/{_TALLIES}"))
         stored = write_table(statistics.combine(tallies), f"{folder}/{_TALLIES}")
         write_table(statistics.report(stored), f"{folder}/{REPORT}")
 
-    narrow = select_columns(records, [key, *MESSAGE_ORDER, *statistics.columns])
-    return commit_batches(narrow, output, write, options)
+    return commit_batches(revisions(records, key, statistics.columns), output, write, options)

@@ -17,7 +17,7 @@ from lintel.streaming.sinks import ROWS, StreamOptions, commit_batches
 
 REJECTED, LEDGER = "rejected", "ledger"
 
-_BROKEN = [csv.BAD_QUOTING, csv.WRONG_WIDTH]
+_BROKEN = [csv.BAD_QUOTING, csv.WRONG_WIDTH, csv.BAD_HEADER]
 _LEDGER_STATUSES = {
     "blank_lines": [csv.BLANK],
     "broken_lines": _BROKEN,
@@ -43,7 +43,7 @@ def ingest_csv(
         name: f"count_if({is_in('status', among)})" for name, among in _LEDGER_STATUSES.items()
     }
 
-    def write(batch: DataFrame, folder: str) -> None:
+    def write(batch: DataFrame, folder: str, previous: str | None) -> None:
         with cached(csv.classify_lines(batch, schema)) as lines:
             rejected = lines.where(is_in("status", [*_BROKEN, NO_KEY]))
             tables = {

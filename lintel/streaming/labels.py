@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,24 +11,13 @@ from lintel.operators.columns import clean_missing, select_columns
 from lintel.operators.feeds import MESSAGE_ID, MESSAGE_ORDER, SENT_AT
 from lintel.operators.outliers import log_target
 from lintel.plans.recipe import Recipe
-from lintel.sources.files import read_json, write_json
-from lintel.sources.versions import VersionedFolder
 from lintel.streaming.messages import EVENT_TIME, first_deliveries
-from lintel.streaming.salts import Salts
+from lintel.streaming.salts import Salts, as_first_started
 from lintel.streaming.sinks import StreamOptions, append_rows
 
 LABEL_MESSAGE_ID = "label_message_id"
 
 
-def _as_first_started(spark: SparkSession, output: str, salts: list[Salts]) -> list[Salts]:
-    """The salts of the stream's first start. With others, messages would miss stored partners."""
-    store = VersionedFolder(spark, f"{output}/salts")
-    if not store.versions():
-        with store.new_version() as folder:
-            write_json(spark, f"{folder}/salts.json", salts)
-    return [Salts(*stored) for stored in read_json(spark, f"{store.current()}/salts.json")]
-
-
 def attach_label_stream(
     records: DataFrame,
     labels: DataFrame,
@@ -47,7 +36,7 @@ def attach_label_stream(
     start; ``Salts.measure`` fits them to past messages.
     """
     key, keyed = recipe.key, f"{quote(recipe.key)} IS NOT NULL"
-    record_salts, label_salts = _as_first_started(
+    record_salts, label_salts = as_first_started(
         records.sparkSession, output, [record_salts, label_salts]
     )
     left = first_deliveries(clean_missing(records.where(keyed)), options).selectExpr(

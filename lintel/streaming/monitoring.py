@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lintel.functions.sql import quote
 from lintel.operators.columns import aggregate, present_value, select_columns
 from lintel.operators.feeds import ENVELOPE, MESSAGE_ID, MESSAGE_ORDER, RECEIVED_AT, SENT_AT
-from lintel.operators.lookups import salted_join
 from lintel.operators.metrics import PREDICTION, pool_metrics, regression_metrics
 from lintel.operators.outliers import log_target, within_bounds
 from lintel.plans.recipe import Recipe
-from lintel.runtime import checkpointed
-from lintel.streaming.messages import first_deliveries
-from lintel.streaming.sinks import StreamOptions, maintain_report
+from lintel.sources.versions import VersionedFolder
+from lintel.streaming.messages import first_deliveries, read_feed
+from lintel.streaming.salts import Salts, as_first_started
+from lintel.streaming.sinks import ROWS, StreamOptions, maintain_report
 
 
 def track_daily_quality(
@@ -49,27 +49,43 @@ def track_daily_quality(
     return maintain_report(first_deliveries(measured, options), output, add_up, add_up, options)
 
 
+def _as_stream(table: DataFrame, folder: str) -> DataFrame:
+    """A stream that delivers a table once, as it was when this was first called for ``folder``."""
+    store = VersionedFolder(table.sparkSession, folder)
+    if not store.versions():
+        store.publish({ROWS: table})
+    return read_feed(table.sparkSession, f"{store.current()}/{ROWS}", table.schema)
+
+
 def track_errors(
     labels: DataFrame,
     predictions: DataFrame,
     recipe: Recipe,
     output: str,
     options: StreamOptions = StreamOptions(),
+    salts: Salts = Salts(),
 ) -> StreamingQuery:
     """Keep a ``report`` of ``regression_metrics`` per ``week_start``, a Monday.
 
-    ``predictions`` is a stored table with one ``prediction`` per key. Every usable label message
-    of such a key counts, corrections included.
+    ``predictions`` has one ``prediction`` per key. It is a stream, or a table that is read at the
+    first start. Predictions are kept in keyed state, so a batch only looks up its own keys. Every
+    usable label message of such a key counts, corrections included. ``salts`` spread the labels
+    of hot keys, and are fixed at the first start.
     """
     key = recipe.key
+    [salts] = as_first_started(labels.sparkSession, output, [salts])
     usable = log_target(labels.where(f"{quote(key)} IS NOT NULL"), recipe.label, recipe.target)
     stream = first_deliveries(select_columns(usable, [key, recipe.target, *MESSAGE_ORDER]), options)
     predicted = select_columns(predictions, [key, PREDICTION]).where(f"{PREDICTION} IS NOT NULL")
+    if not predicted.isStreaming:
+        predicted = _as_stream(predicted, f"{output}/predictions")
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        compared = salted_join(checkpointed(batch), predicted, key, row_id=MESSAGE_ID)
-        weekly = compared.selectExpr("*", f"trunc(date({SENT_AT}), 'week') AS week_start")
-        return regression_metrics(weekly, recipe.target, by=["week_start"])
-
+    weekly = stream.selectExpr(
+        *map(quote, [key, recipe.target]),
+        f"trunc(date({SENT_AT}), 'week') AS week_start",
+        f"{salts.one_part(key, MESSAGE_ID)} AS _part",
+    )
+    copies = predicted.selectExpr("*", f"{salts.every_part(key)} AS _part")
+    summarize = partial(regression_metrics, label=recipe.target, by=["week_start"])
     pool = partial(pool_metrics, by=["week_start"])
-    return maintain_report(stream, output, summarize, pool, options)
+    return maintain_report(weekly.join(copies, [key, "_part"]), output, summarize, pool, options)

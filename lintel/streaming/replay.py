@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lintel.operators.feeds import MESSAGE_ID, RECEIVED_AT
-from lintel.runtime import scratch_path
+from lintel.operators.sketches import frequent_values
+from lintel.runtime import concurrently, scratch_path
 from lintel.sources.csv import write_lines
 from lintel.sources.files import list_names, make_folder, move
 from lintel.streaming.sinks import StreamOptions
@@ -42,9 +44,10 @@ def _new_history(spark: SparkSession) -> History:
 def stage_feed(feed: DataFrame) -> History:
     """Cut a stored feed into deliveries that span equal times of arrival."""
     arrival = f"bigint({RECEIVED_AT} - TIMESTAMP_NTZ '1970-01-01')"
-    copies = f"coalesce(get(approx_top_k({MESSAGE_ID}, 1), 0).count, 0)"
-    extent = feed.selectExpr("count(*)", copies, f"min({arrival})", f"max({arrival})")
-    messages, most_copies, first, last = extent.first()
+    extent = feed.selectExpr("count(*)", f"min({arrival})", f"max({arrival})")
+    measures = [extent.first, partial(frequent_values, feed, MESSAGE_ID, 1)]
+    (messages, first, last), leaders = concurrently(feed.sparkSession, measures)
+    most_copies = sum(copies for _, copies in leaders)
     history = _new_history(feed.sparkSession)._replace(messages=messages, most_copies=most_copies)
     if messages:
         delivery = f"({arrival} - ({first})) * {DELIVERIES} div {last - first + 1} AS delivery"

@@ -13,6 +13,8 @@ from lintel.sources.versions import VersionedFolder
 
 ROWS, REPORT = "rows", "report"
 
+WriteBatch = Callable[[DataFrame, str, str | None], object]
+
 # State lives on the executors' disks rather than their heaps, and each batch uploads only changes.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,36 +74,34 @@ def appended_rows(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/{ROWS}")
 
 
-@dataclass(frozen=True)
 class BatchCommitter:
-    """A ``foreachBatch`` function under which batch n becomes version n + 1 of ``output``.
+    """A ``foreachBatch`` function under which batch n becomes version n + 1 of ``store``.
 
-    ``write`` gets the batch and the new version's path, and may write several tables there. They
-    appear together, and a batch that Spark replays after a failure is not applied twice.
+    ``write`` gets the batch, the new version's path and that of the version before, if any. The
+    tables that it writes appear together, and a batch that Spark replays after a failure is not
+    applied twice. Versions are listed once per start, not once per batch.
     """
 
-    output: str
-    write: Callable[[DataFrame, str], object]
+    def __init__(self, store: VersionedFolder, write: WriteBatch) -> None:
+        self._store, self._write = store, write
+        self._number, self._newest = max(store.versions().items(), default=(0, None))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = VersionedFolder(batch.sparkSession, self.output)
-        if batch_id + 1 in store.versions():
+        if batch_id < self._number:
             # Stateful operators upstream only commit their state if the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.new_version(batch_id + 1) as folder:
-            self.write(batch, folder)
+        with self._store.new_version(batch_id + 1) as folder:
+            self._write(batch, folder, self._newest)
+        self._number, self._newest = batch_id + 1, folder
 
 
 def commit_batches(
-    stream: DataFrame,
-    output: str,
-    write: Callable[[DataFrame, str], object],
-    options: StreamOptions,
+    stream: DataFrame, output: str, write: WriteBatch, options: StreamOptions
 ) -> StreamingQuery:
     """Run ``write`` once for every batch of a stream, through a ``BatchCommitter``."""
-    writer = stream.writeStream.foreachBatch(BatchCommitter(output, write))
-    return _start(stream.sparkSession, writer, output, options)
+    committer = BatchCommitter(VersionedFolder(stream.sparkSession, output), write)
+    return _start(stream.sparkSession, stream.writeStream.foreachBatch(committer), output, options)
 
 
 def maintain_report(
@@ -113,10 +113,11 @@ def maintain_report(
 ) -> StreamingQuery:
     """Keep a small ``report`` current: ``combine`` its rows with each batch's summary."""
 
-    def write(batch: DataFrame, folder: str) -> None:
-        store, report = VersionedFolder(batch.sparkSession, output), summarize(batch)
-        if store.versions():
-            report = combine(report.unionByName(store.read(REPORT)))
+    def write(batch: DataFrame, folder: str, previous: str | None) -> None:
+        report = summarize(batch)
+        if previous is not None:
+            earlier = batch.sparkSession.read.schema(report.schema).parquet(f"{previous}/{REPORT}")
+            report = combine(report.union(earlier))
         write_table(report, f"{folder}/{REPORT}")
 
     return commit_batches(stream, output, write, options)

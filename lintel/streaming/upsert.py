@@ -2,50 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lintel.functions.sql import quote, struct_of
+from lintel.functions.sql import quote
 from lintel.operators.columns import clean_missing, select_columns, with_columns
 from lintel.operators.feeds import (
     CHANGE_KIND,
     INSERTED,
     MESSAGE_ID,
-    MESSAGE_ORDER,
     RECEIVED_AT,
     SENT_AT,
     UNCHANGED,
     UPDATED,
     latest_messages,
 )
-from lintel.operators.rows import select_by_keys
-from lintel.runtime import checkpointed, concurrently, write_table
-from lintel.sources.files import exists
+from lintel.runtime import concurrently, write_table
+from lintel.sources.files import read_json, write_json
 from lintel.sources.versions import VersionedFolder
 from lintel.sources.warehouse import NO_KEY
 from lintel.streaming.sinks import StreamOptions, commit_batches
 
 SNAPSHOT, CHANGES, REJECTED = "snapshot", "changes", "rejected"
+_MANIFEST = "manifest.json"
 
 
-class Changes(NamedTuple):
-    """The rows that a batch brought into a table, and the stored rows that they displaced."""
+class _Run(NamedTuple):
+    """A table of changes: its path in the store, and how often its rows have been merged."""
 
-    added: DataFrame
-    replaced: DataFrame
+    path: str
+    level: int
 
 
 @dataclass(frozen=True)
 class LatestTable:
     """One row per key, with the ``sent_at`` and ``message_id`` it came from and a ``change_kind``.
 
-    Rewriting a large table for every batch would cost far more than the batch. A version therefore
-    holds only the batch's winning rows, and after ``compact_after`` of those a new full snapshot.
+    A batch neither reads nor rewrites the table. It adds a run with its own latest messages, and
+    readers pick each key's latest. Whenever ``compact_after`` runs of one level have gathered, they
+    become one of the next. The number of runs, and of times that a message is copied, thus grows
+    with the logarithm of the number of batches. Each version has a manifest of its live runs.
     """
 
     store: VersionedFolder
@@ -56,69 +57,52 @@ class LatestTable:
         """Start from existing rows, which any message outranks. Does nothing once started."""
         if self.store.versions():
             return
-        unsent = {
-            SENT_AT: "CAST(NULL AS TIMESTAMP_NTZ)",
-            MESSAGE_ID: "bigint(NULL)",
-            CHANGE_KIND: f"'{UNCHANGED}'",
-        }
+        unsent = {SENT_AT: "CAST(NULL AS TIMESTAMP_NTZ)", MESSAGE_ID: "bigint(NULL)"}
         with self.store.new_version(0) as folder:
-            write_table(with_columns(clean_missing(rows), unsent), f"{folder}/{SNAPSHOT}")
+            snapshot = self._write(with_columns(clean_missing(rows), unsent), f"{folder}/{SNAPSHOT}")
+            self._record(folder, snapshot, [])
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
-        return self._resolve(*self._layers())
-
-    def merge(self, messages: DataFrame, folder: str, recall: Sequence[str] = ()) -> Changes:
-        """Write to the uncommitted version ``folder`` the messages that outrank their key's row.
-
-        The replaced rows come with their key and the columns in ``recall``; only those are read.
-        """
-        key, order = self.key, struct_of(MESSAGE_ORDER)
-        snapshot, changes = self._layers()
-        incoming = clean_missing(latest_messages(messages.drop(RECEIVED_AT), key))
-        incoming = with_columns(incoming, {CHANGE_KIND: f"'{INSERTED}'"})
-        if not snapshot and not changes:
-            added = write_table(incoming, f"{folder}/{CHANGES}")
-            return Changes(added, select_columns(added.where("false"), [key, *recall]))
-
-        stored = self._resolve(snapshot, changes, [key, CHANGE_KIND, *MESSAGE_ORDER, *recall])
-        met = select_by_keys(stored, messages, key)
-        if recall:
-            met = checkpointed(met)
-        before = met.selectExpr(quote(key), f"{order} AS _order", f"{CHANGE_KIND} AS _kind")
-        winners = incoming.join(before, key, "left").where(f"_order IS NULL OR {order} > _order")
-        kind = f"IF(_kind != '{INSERTED}', '{UPDATED}', '{INSERTED}')"
-        rows = with_columns(winners, {CHANGE_KIND: kind}).drop("_order", "_kind")
-        added = write_table(rows, f"{folder}/{CHANGES}")
-        if len(changes) + 1 >= self.compact_after:
-            whole = self._resolve(snapshot, [*changes, f"{folder}/{CHANGES}"])
-            write_table(whole, f"{folder}/{SNAPSHOT}")
-        return Changes(added, select_columns(select_by_keys(met, added, key), [key, *recall]))
-
-    def _layers(self) -> tuple[str | None, list[str]]:
-        """The path of the newest committed snapshot, and those of the changes since."""
-        changes = []
-        for version in reversed(self.store.versions().values()):
-            if exists(self.store.spark, f"{version}/{SNAPSHOT}"):
-                return f"{version}/{SNAPSHOT}", changes
-            changes.append(f"{version}/{CHANGES}")
-        return None, changes
-
-    def _resolve(
-        self, snapshot: str | None, changes: Sequence[str], columns: Sequence[str] | None = None
-    ) -> DataFrame:
-        def read(*paths: str) -> DataFrame:
-            rows = self.store.spark.read.parquet(*paths)
-            return select_columns(rows, columns) if columns else rows
-
-        if not changes:
-            return read(snapshot)
-        changed = read(*changes)
-        latest = latest_messages(changed, self.key) if len(changes) > 1 else changed
-        if snapshot is None:
-            return latest
-        untouched = read(snapshot).join(select_columns(changed, [self.key]), self.key, "left_anti")
-        return untouched.unionByName(latest)
+        snapshot, runs = self._manifest(self.store.current())
+        initial = self._read(snapshot)
+        unchanged = with_columns(initial, {CHANGE_KIND: f"'{UNCHANGED}'"})
+        if not runs:
+            return unchanged
+        messages = self._read(*(run.path for run in runs))
+        known = with_columns(select_columns(initial, [self.key]).distinct(), {"_known": "true"})
+        latest = latest_messages(messages, self.key).join(known, self.key, "left")
+        changed = with_columns(latest, {CHANGE_KIND: f"IF(_known, '{UPDATED}', '{INSERTED}')"})
+        untouched = unchanged.join(select_columns(messages, [self.key]), self.key, "left_anti")
+        return untouched.unionByName(changed.drop("_known"))
+
+    def merge(self, messages: DataFrame, folder: str, previous: str | None = None) -> None:
+        """Make the uncommitted version ``folder`` the ``previous`` one, or the newest, plus a batch."""
+        snapshot, runs = self._manifest(previous or self.store.current())
+        incoming = clean_missing(latest_messages(messages.drop(RECEIVED_AT), self.key))
+        runs.append(_Run(self._write(incoming, f"{folder}/{CHANGES}"), 0))
+        for level in count():
+            peers = [run.path for run in runs if run.level == level]
+            if len(peers) < max(self.compact_after, 2):
+                break
+            merged = latest_messages(self._read(*peers), self.key)
+            runs = [run for run in runs if run.level != level]
+            runs.append(_Run(self._write(merged, f"{folder}/merged-{level + 1}"), level + 1))
+        self._record(folder, snapshot, runs)
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self.store.spark.read.parquet(*(f"{self.store.root}/{path}" for path in paths))
+
+    def _write(self, rows: DataFrame, path: str) -> str:
+        write_table(rows, path)
+        return path.removeprefix(f"{self.store.root}/")
+
+    def _manifest(self, version: str) -> tuple[str, list[_Run]]:
+        stored = read_json(self.store.spark, f"{version}/{_MANIFEST}")
+        return stored[SNAPSHOT], [_Run(*run) for run in stored["runs"]]
+
+    def _record(self, folder: str, snapshot: str, runs: list[_Run]) -> None:
+        write_json(self.store.spark, f"{folder}/{_MANIFEST}", {SNAPSHOT: snapshot, "runs": runs})
 
 
 def upsert_stream(
@@ -135,11 +119,11 @@ def upsert_stream(
     """
     LatestTable(VersionedFolder(initial.sparkSession, output), key).initialize(initial)
 
-    def write(batch: DataFrame, folder: str) -> None:
+    def write(batch: DataFrame, folder: str, previous: str | None) -> None:
         table = LatestTable(VersionedFolder(batch.sparkSession, output), key)
         keyless = batch.where(f"{quote(key)} IS NULL").selectExpr("*", f"'{NO_KEY}' AS reason")
         set_aside = partial(write_table, keyless, f"{folder}/{REJECTED}")
-        concurrently(batch.sparkSession, [partial(table.merge, batch, folder), set_aside])
+        concurrently(batch.sparkSession, [partial(table.merge, batch, folder, previous), set_aside])
 
     return commit_batches(records, output, write, options)
 

@@ -88,21 +88,6 @@ def test_a_lookup_with_long_rows_stays_on_the_executors(spark):
     assert_rows(joined, [(0, 0), (1, 5000), (2, 10_000), (3, None)])
 
 
-def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_one(spark):
-    hot = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
-    keyed = spark.range(100).selectExpr("id AS k", "string(id) AS v")
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
-        joined = lookups.salted_join(hot, keyed, "k", row_id="id")
-        assert_rows(joined, hot.join(keyed, "k"))
-        placed = rows_of(joined.selectExpr("k", "spark_partition_id()"))
-    cores = spark.sparkContext.defaultParallelism
-    assert len({partition for k, partition in placed if k == 7}) >= min(cores // 2, 4)
-
-
 def test_merging_labels_is_repeatable_and_explains_what_it_sets_aside(spark, table, output):
     def feed(content, messages):
         schema = feeds.feed_schema(table(content, []).schema)
@@ -113,7 +98,7 @@ def test_merging_labels_is_repeatable_and_explains_what_it_sets_aside(spark, tab
     labels = feed(
         "id int, price double",
         [(1, 1, 1, 11.0), (2, 1, 1, 12.0), (3, 2, 1, NAN), (4, 1, 3, 33.0), (5, 1, 4, 44.0)]
-        + [(6, 1, None, 1.0), (7, 1, 5, 0.0)],
+        + [(6, 1, None, 1.0), (7, 1, 5, 0.0), (8, 2, 4, 45.0)],
     )
     known = table("id int, area int, price double", [(1, 10, 1.0), (2, 20, 2.0)])
     VersionedFolder(spark, output).publish({"train": known})
@@ -122,7 +107,8 @@ def test_merging_labels_is_repeatable_and_explains_what_it_sets_aside(spark, tab
     expected = [(1, "updated", 10, 12.0), (2, "unchanged", 20, 2.0), (3, "inserted", 30, 33.0)]
     assert_rows(merged.rows, expected)
     assert rows_of(merged.rejected, "message_id", "reason") == [
-        (3, "missing_label"), (5, "unknown_key"), (6, "no_key"), (7, "non_positive_label")
+        (3, "missing_label"), (5, "unknown_key"), (6, "no_key"), (7, "non_positive_label"),
+        (8, "unknown_key"),
     ]
     again = merge_new_labels(records, labels, Recipe("id", "price"), output)
     assert_rows(again.rows.drop("change_kind"), merged.rows.drop("change_kind"))

@@ -2,6 +2,7 @@ import math
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
@@ -138,7 +139,29 @@ def test_compaction_keeps_the_table_and_shortens_reading(spark, table, homes, ou
             latest.merge(homes.table((no, day, home, "b", 1.0, None)), folder)
     expected = [(0, None, "unchanged"), (1, 1, "updated"), (2, 4, "inserted"), (3, 5, "inserted")]
     assert rows_of(latest.read(), "id", "message_id", "change_kind") == expected
-    assert len({Path(file).parent for file in latest.read().inputFiles()}) == 2
+    layers = {Path(file).parent.name for file in latest.read().inputFiles()}
+    assert layers == {"snapshot", "merged-2", "changes"}
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_stored_table(spark, table, homes, output, monkeypatch):
+    initial = table(HOME, [(no, "a", 1.0, None) for no in range(1000)])
+    monkeypatch.setattr(upsert.LatestTable, "_read", None)
+    for no in range(2):
+        homes.deliver((no, no, 1, "b", 2.0, None))
+        upsert.upsert_stream(homes.stream(), initial, "id", output).awaitTermination()
+    written = Path(VersionedFolder(spark, output).current()).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 1
+
+
+def test_a_small_batch_touches_little_state_and_few_tallies(spark, homes, output):
+    statistics = FillStatistics("zone", ["area"], [])
+    for delivery in ([(no, 0, no, "a", no / 7, None) for no in range(5000)], [(-1, 1, 7, "a", 5e-324, None)]):
+        homes.deliver(*delivery)
+        query = track_fill_statistics(homes.stream(), "id", statistics, output, OPTIONS)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert VersionedFolder(spark, output).read("tallies").count() < 20
+    assert_rows(current_report(spark, output), [("a", 5000, (sum(range(5000)) - 7) / 7 / 5000)])
 
 
 def test_a_revision_withdraws_earlier_values_exactly(spark, homes, output):
@@ -146,7 +169,7 @@ def test_a_revision_withdraws_earlier_values_exactly(spark, homes, output):
     first = [(1, 0, 1, "a", 1e300, "x"), (2, 0, 2, "a", 0.1, "y"), (3, 0, 3, "gone", 1.0, "x")]
     for delivery in (first, [(4, 1, 1, "b", NAN, None), (5, 1, 3, None, 1.0, "x")], first):
         homes.deliver(*delivery)
-        track_fill_statistics(homes.stream(), "id", statistics, output).awaitTermination()
+        track_fill_statistics(homes.stream(), "id", statistics, output, OPTIONS).awaitTermination()
     assert rows_of(current_report(spark, output)) == [("a", 1, 0.1, "y"), ("b", 1, None, None)]
 
 
@@ -162,6 +185,9 @@ def test_late_messages_are_dropped_only_under_a_promise(spark, homes, prices, ou
     prices.deliver((1, 30, 1, 1.0), (2, 31, 1, 1.0), (3, 299, 2, 1.0), (4, 301, 3, math.e))
     run()
     homes.deliver((3, 295, 3, "c", NAN, None), (4, 1, 1, "late", 1.0, None))
+    # Copies of messages from the batch before.
+    homes.deliver((1, 0, 1, "a", 1.0, None))
+    prices.deliver((4, 301, 3, math.e))
     state_rows = run()
     pairs = appended_rows(spark, output).select("zone", "area", "label_message_id", "log_label")
     late = [] if max_lateness else [("late", 1.0, 1, 0.0), ("late", 1.0, 2, 0.0)]

@@ -15,7 +15,7 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.llm.batches import pieces, text_function, text_sizes
@@ -32,10 +32,6 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _TRAINING_TASKS = 16
 
 
-def _has_letter(text: str) -> bool:
-    return any(map(str.isalpha, text))
-
-
 @dataclass(frozen=True)
 class Spectrum:
     """The n-grams of 1 to ``longest`` characters, hashed into ``2 ** slot_bits`` slots.
@@ -98,25 +94,45 @@ class Landmarks:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The fitted regressions. Their sum over the landmarks is multiplied out into ``weights``."""
+    """The fitted regressions. Their sum over the landmarks is multiplied out into ``weights``.
+
+    Presence does not tell how much of a text is in a language, so one foreign passage can outweigh
+    all the rest. If no language has ``clear_share`` of the responses to a whole text, its segments
+    of ``segment_chars`` are therefore scored one by one and weighed by their letters.
+    """
 
     languages: Sequence[str]
     spectrum: Spectrum
     slots: np.ndarray
     weights: np.ndarray
+    clear_share: float = 0.75
+    segment_chars: int = 256
 
     def predict(self, texts: Sequence[str]) -> list[tuple[str, float]]:
         """Each text's best language, and that language's share of all positive responses."""
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        present = self.spectrum.presence(texts)
-        responses = present.take(self.slots, axis=1).astype(float) @ self.weights / _norms(present)
-        positive = np.maximum(responses, 1e-12)
-        shares = np.round(positive.max(axis=1) / positive.sum(axis=1), 9)
-        return [
-            (self.languages[best], share) if _has_letter(text) else (UNDETERMINED, 0.0)
-            for text, best, share in zip(texts, responses.argmax(axis=1), shares)
-        ]
+        return [self._decide(text, shares) for text, shares in zip(texts, self._shares(texts))]
+
+    def _shares(self, texts: Sequence[str]) -> np.ndarray:
+        responses = []
+        for piece in pieces(np.array([len(text) for text in texts])):
+            present = self.spectrum.presence(texts[piece])
+            known = present.take(self.slots, axis=1).astype(float)
+            responses.append(known @ self.weights / _norms(present))
+        positive = np.maximum(np.vstack(responses), 1e-12)
+        return positive / positive.sum(axis=1, keepdims=True)
+
+    def _decide(self, text: str, shares: np.ndarray) -> tuple[str, float]:
+        if not any(map(str.isalpha, text)):
+            return UNDETERMINED, 0.0
+        if shares.max() < self.clear_share and len(text) > self.segment_chars:
+            starts = range(0, len(text), self.segment_chars)
+            segments = [text[start : start + self.segment_chars] for start in starts]
+            letters = [sum(map(str.isalpha, segment)) for segment in segments]
+            shares = np.average(self._shares(segments), axis=0, weights=letters)
+        shares = shares.round(9)
+        return self.languages[shares.argmax()], float(shares.max())
 
 
 def _moments(
@@ -196,7 +212,7 @@ def fit_language_model(
     return LanguageModel(languages, spectrum, basis.slots, weights)
 
 
-def _predictions(docs: DataFrame, model: LanguageModel, text: str):
+def _predictions(docs: DataFrame, model: LanguageModel, text: str) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     predict = text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), _PREDICTION)
     return predict(text_of(text))

@@ -56,6 +56,11 @@ def test_odd_rows_get_defined_predictions(table, model):
     assert_rows(keep_identified(docs, model, languages=["zz"]).select("lang"), [("zz",)] * 2)
 
 
+def test_a_mixed_text_gets_the_language_of_most_of_it(model):
+    texts = [f"{prose(1, 600)} {prose(2, 80, 'yy')}", f"{prose(3, 80)} {prose(4, 600, 'zz')}"]
+    assert model.predict(texts) == [("xx", pytest.approx(0.85, abs=0.1)), ("zz", pytest.approx(0.85, abs=0.1))]
+
+
 def test_a_prediction_ignores_the_other_rows(model):
     texts = [prose(seed, 3, lang) for seed in range(5) for lang in model.languages]
     assert model.predict(texts) == [model.predict([text])[0] for text in texts]

@@ -83,4 +83,5 @@ def bucket_components(
         return roots
     if loners is not None:
         crowded = crowded.join(loners(crowded.select("node").distinct()), "node", "left_anti")
-    return connected_components(roots.union(links_in(_open_comparisons(crowded, roots, block_size))))
+    further = links_in(_open_comparisons(crowded, roots, block_size))
+    return connected_components(roots.union(further))

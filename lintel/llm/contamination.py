@@ -98,7 +98,9 @@ class ItemIndex:
             for window in np.unique(windows).tolist()
         ]
 
-    def _candidates(self, shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _candidates(
+        self, shingles: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text and an item that collide, sorted by text."""
         # The windows of a partition are unions of those of the one before, and so are their minima.
         layouts, finer = [], np.arange(len(shingles))

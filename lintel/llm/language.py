@@ -214,7 +214,9 @@ def fit_language_model(
 
 def _predictions(docs: DataFrame, model: LanguageModel, text: str) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    predict = text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), _PREDICTION)
+    predict = text_function(
+        docs.sparkSession, lambda texts: shared.value.predict(texts), _PREDICTION
+    )
     return predict(text_of(text))
 
 

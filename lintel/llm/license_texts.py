@@ -23,18 +23,19 @@ merchantability and fitness for a particular purpose are disclaimed. In no event
 holder or contributors be liable for any direct, indirect, incidental, special, exemplary, or
 consequential damages (including, but not limited to, procurement of substitute goods or services;
 loss of use, data, or profits; or business interruption) however caused and on any theory of
-liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising
-in any way out of the use of this software, even if advised of the possibility of such damage."""
+liability, whether in contract, strict liability, or tort (including negligence or otherwise)
+arising in any way out of the use of this software, even if advised of the possibility of such
+damage."""
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
 with or without fee is hereby granted"""
 _ISC_CONDITION = """provided that the above copyright notice and this permission notice appear in
 all copies."""
 _ISC_DISCLAIMER = """The software is provided "as is" and the author disclaims all warranties with
 regard to this software including all implied warranties of merchantability and fitness. In no event
-shall the author be liable for any special, direct, indirect, or consequential damages or any damages
-whatsoever resulting from loss of use, data or profits, whether in an action of contract, negligence
-or other tortious action, arising out of or in connection with the use or performance of this
-software."""
+shall the author be liable for any special, direct, indirect, or consequential damages or any
+damages whatsoever resulting from loss of use, data or profits, whether in an action of contract,
+negligence or other tortious action, arising out of or in connection with the use or performance of
+this software."""
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -42,11 +43,11 @@ distribute, sublicense, and/or sell copies of the Software, and to permit person
 Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial
 portions of the Software.
-The software is provided "as is", without warranty of any kind, express or implied, including but not
-limited to the warranties of merchantability, fitness for a particular purpose and noninfringement.
-In no event shall the authors or copyright holders be liable for any claim, damages or other
-liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection
-with the software or the use or other dealings in the software."""
+The software is provided "as is", without warranty of any kind, express or implied, including but
+not limited to the warranties of merchantability, fitness for a particular purpose and
+noninfringement. In no event shall the authors or copyright holders be liable for any claim, damages
+or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in
+connection with the software or the use or other dealings in the software."""
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0

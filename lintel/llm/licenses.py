@@ -101,7 +101,9 @@ def scan_licenses(
     texts = docs.select(column(key).alias("key"), canonical)
     texts = texts.withColumn("digest", once(_digest(F.col("lines"))))
     inner = F.transform(F.array_union(divided("\n\n"), divided("\n")), _digest)
-    parts = texts.select("key", "digest", F.explode(F.concat(F.array("digest"), inner)).alias("part"))
+    parts = texts.select(
+        "key", "digest", F.explode(F.concat(F.array("digest"), inner)).alias("part")
+    )
 
     if known.count() <= BROADCAST_DIGESTS:
         found = parts.join(F.broadcast(known), "part", "left")

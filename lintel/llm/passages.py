@@ -129,11 +129,12 @@ class Passages:
 
     def wording(self, units: Units) -> list[str]:
         """The units as they stand in their texts."""
-        starts, ends = self.words.starts[units.first], self.words.ends[units.first + units.length - 1]
+        starts = self.words.starts[units.first]
+        ends = self.words.ends[units.first + units.length - 1]
         return [self.texts[no][start:end] for no, start, end in zip(units.text_no, starts, ends)]
 
     def without(self, text_no: np.ndarray, digests: np.ndarray) -> Iterator[tuple]:
-        """Cut units out of texts. Each gives what is left, its lost words' number and their spans."""
+        """Cut units out of texts. Each gives its rest, the number of lost words and their spans."""
         unwanted = pair_hash(text_no, digests)
         depth = np.zeros(len(self.words.hashes) + 1, np.int64)
         for units in (self.wholes, self.paragraphs, self.windows):

@@ -109,7 +109,8 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language by a model that has not seen a quarter of the documents."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(2, 4)
-    identified = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
+    model = language.fit_language_model(docs.where(~held_out))
+    identified = language.identify_languages(docs, model)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

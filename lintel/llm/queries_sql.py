@@ -33,7 +33,8 @@ WITH texts AS (
     QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT place) AS words_covered
-    FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS place FROM repeated) GROUP BY doc_id
+    FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS place FROM repeated)
+    GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

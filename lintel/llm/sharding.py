@@ -96,10 +96,10 @@ def assign_shards(
     """Add each row's ``shard`` and its ``slot`` there, replacing columns of these names.
 
     The key and the topology alone decide the shard; null is a key like any other. Slots run from 0
-    without gaps, in an order that the key and the ``order_by`` columns shuffle. Name a unique column
-    there if the key is shared by many rows, which then spread over many tasks. Rows that are equal
-    in all of these get neighbouring slots. Texts and other columns are only carried along, and no
-    rows give no rows.
+    without gaps, in an order that the key and the ``order_by`` columns shuffle. Name a unique
+    column there if the key is shared by many rows, which then spread over many tasks. Rows that are
+    equal in all of these get neighbouring slots. Texts and other columns are only carried along,
+    and no rows give no rows.
 
     No shard passes through one task: rows are ranked within small cells, and a first pass over
     the deciding columns counts the rows before each cell. ``df`` must give the same rows twice.

@@ -5,7 +5,7 @@ lists fingerprints under their (position, byte) entries. Pairs that meet in a li
 positional bytes tallied, and those that reach the guaranteed minimum are verified bit by bit.
 
 The list of a single entry would hold a 256th of the corpus. Lists are therefore intersected before
-anything meets, by indexing ``list_bytes`` entries together. No pair at the minimum can miss them all.
+anything meets, by indexing ``list_bytes`` entries together. That loses no pair at the minimum.
 """
 
 from __future__ import annotations
@@ -107,7 +107,9 @@ def _with_components(docs: DataFrame, tag: Column, text: str, simhash: SimHash)
     rows = stored(rows, "fingerprints")
     index = rows.select("node").distinct()
     index = index.withColumn("bucket", F.explode(simhash.postings(F.col("node"))))
-    roots = bucket_components(index, lambda lists: lists.mapInArrow(links, LINKS), simhash.block_size)
+    roots = bucket_components(
+        index, lambda lists: lists.mapInArrow(links, LINKS), simhash.block_size
+    )
     return lookup(rows, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 

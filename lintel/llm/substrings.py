@@ -117,7 +117,9 @@ def _paragraph_components(paragraphs: DataFrame, repeats: Repeats) -> DataFrame:
     def loners(among: DataFrame) -> DataFrame:
         # A common passage fills a bucket with paragraphs that have too many words of their own.
         texts = wording.join(among, "node", "left_semi")
-        rows = map_texts(texts, partial(_shingle_rows, repeats), "node long, size long, shingle long")
+        rows = map_texts(
+            texts, partial(_shingle_rows, repeats), "node long, size long, shingle long"
+        )
         holders = rows.groupBy("shingle").agg(
             F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
         )

@@ -112,8 +112,8 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Words are separated by ASCII white space. ``word_chars`` counts their code points and
     ``n_symbols`` those of ``SYMBOLS``. ``n_dup_lines`` counts the lines with a word that equal an
-    earlier line. ``n_repeat_words`` counts the words in three-word windows that occur twice or more.
-    A null or empty text has 0 in all of them.
+    earlier line. ``n_repeat_words`` counts the words in three-word windows that occur twice or
+    more. A null or empty text has 0 in all of them.
     """
     shares = {
         name: F.col(above) / F.greatest(below, F.lit(1)) for name, (above, below) in SHARES.items()

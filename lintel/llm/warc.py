@@ -50,7 +50,9 @@ def payload_digest(payload: Column) -> Column:
 def _record_id(*identity: str) -> Column:
     """A name-based UUID."""
     digits = F.md5(F.to_json(F.struct(*identity)))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _head(first_line: str, fields: dict[str, Column]) -> Column:

@@ -48,7 +48,9 @@ def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     }
-    rows = spark.range(0, 40_000, 1, 4).selectExpr("IF(id % 4 > 0, 0, id) AS key", "xxhash64(id) AS x")
+    rows = spark.range(0, 40_000, 1, 4).selectExpr(
+        "IF(id % 4 > 0, 0, id) AS key", "xxhash64(id) AS x"
+    )
     with session_settings(spark, small_partitions):
         joined = lookup(rows, rows.groupBy("key").count(), "key")
         assert len(joined.collect()) == 40_000

@@ -16,7 +16,9 @@ def all_matches(docs, items):
         return [(key, set(shingles(own, 5))) for key, own in parts]
 
     wanted = [(item, own) for item, own in sets(set(items)) if own]
-    shares = ((doc, item, len(own & held) / len(own)) for doc, held in sets(docs) for item, own in wanted)
+    shares = (
+        (doc, item, len(own & held) / len(own)) for doc, held in sets(docs) for item, own in wanted
+    )
     return [match for match in shares if match[2] >= 0.8]
 
 
@@ -49,9 +51,13 @@ def test_matches_equal_those_from_all_pairs(table, containment):
 
 def test_items_right_at_the_threshold_are_found_in_long_documents():
     sizes = [5 * (1 + no % 20) for no in range(300)]
-    index = ItemIndex(range(300), [prose(no, size + 4) for no, size in enumerate(sizes)], Containment())
+    index = ItemIndex(
+        range(300), [prose(no, size + 4) for no, size in enumerate(sizes)], Containment()
+    )
     filler = prose("filler", 1500)
-    docs = [f"{filler} {prose(no, size * 4 // 5 + 4)} stop {filler}" for no, size in enumerate(sizes)]
+    docs = [
+        f"{filler} {prose(no, size * 4 // 5 + 4)} stop {filler}" for no, size in enumerate(sizes)
+    ]
     assert index.search(docs) == [[(no, 0.8)] for no in range(300)]
 
 

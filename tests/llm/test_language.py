@@ -58,7 +58,9 @@ def test_odd_rows_get_defined_predictions(table, model):
 
 def test_a_mixed_text_gets_the_language_of_most_of_it(model):
     texts = [f"{prose(1, 600)} {prose(2, 80, 'yy')}", f"{prose(3, 80)} {prose(4, 600, 'zz')}"]
-    assert model.predict(texts) == [("xx", pytest.approx(0.85, abs=0.1)), ("zz", pytest.approx(0.85, abs=0.1))]
+    assert model.predict(texts) == [
+        ("xx", pytest.approx(0.85, abs=0.1)), ("zz", pytest.approx(0.85, abs=0.1))
+    ]
 
 
 def test_a_prediction_ignores_the_other_rows(model):
@@ -83,5 +85,7 @@ def test_held_out_accuracy(spark, data_dir):
     truth = dict(rows_of(run_sql("SELECT doc_id, lang FROM documents", data_dir)))
     results = language_id(spark, data_dir).collect()
     held_out = {key for key in truth if zlib.crc32(str(key).encode()) % 4 == 2}
-    assert len(results) == len(truth) and {row.doc_id for row in results if row.held_out} == held_out
+    assert len(results) == len(truth) and {
+        row.doc_id for row in results if row.held_out
+    } == held_out
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in results if row.held_out]) > 0.98

@@ -14,39 +14,62 @@ CATALOGUE = "license string, text string"
 def test_only_insignificant_changes_keep_a_match(table):
     # The holders in these copyright lines are made up.
     mit, bsd, isc = TEXTS["MIT"], TEXTS["BSD-3-Clause"], TEXTS["ISC"]
-    rewrapped = mit.replace("above copyright", "above\ncopyright").replace("sublicense", "sub-licence")
+    rewrapped = mit.replace(
+        "above copyright", "above\ncopyright"
+    ).replace("sublicense", "sub-licence")
     commented = textwrap.indent(f"© 2001 Example Ltd\n{textwrap.fill(isc, 40)}", " * ")
     reworded = bsd.replace("copyright holder", "copyright owner").replace("1. ", "a) ")
     reserved = "LicenseRef-All-Rights-Reserved"
     cases = [
-        (f"The MIT License (MIT)\n\nCopyright (c) 2020 A. Nobody\n\n{rewrapped.upper()}", "MIT", []),
+        (
+            f"The MIT License (MIT)\n\nCopyright (c) 2020 A. Nobody\n\n{rewrapped.upper()}",
+            "MIT",
+            [],
+        ),
         (f"/*\n{commented}\n */".replace("\n", "\r\n").replace(" and ", " & "), "ISC", []),
         (f"Copyright Example Inc.\nAll rights reserved.\n{reworded}", "BSD-3-Clause", [reserved]),
         (mit.replace("free of charge", "for a charge"), None, []),
         (f"{mit} Do no evil.", None, []),
-        (f"{prose(1, 100_000)}\n\n{TEXTS['MPL-2.0']}\n \nLicenced under CC BY 4.0", None, ["CC-BY-4.0", "MPL-2.0"]),
+        (
+            f"{prose(1, 100_000)}\n\n{TEXTS['MPL-2.0']}\n \nLicenced under CC BY 4.0",
+            None,
+            ["CC-BY-4.0", "MPL-2.0"],
+        ),
         ("It is not released under the MIT License.", None, []),
         *((text, None, []) for text in (None, "", "?!\n\n", "Copyright 2020 A. Nobody")),
     ]
     rows = [(no or None, text) for no, (text, _, _) in enumerate(cases)]
     docs = table(DOCS, rows + rows[:2]).selectExpr("*", "1 AS license", "2 AS digest", "3 AS part")
     scanned = licenses.scan_licenses(docs)
-    expected = [(no or None, own, sorted(filter(None, [own, *more]))) for no, (_, own, more) in enumerate(cases)]
+    expected = [
+        (no or None, own, sorted(filter(None, [own, *more])))
+        for no, (_, own, more) in enumerate(cases)
+    ]
     assert_rows(scanned.drop("digest"), expected)
     assert not re.search("Python|Arrow|RDD", plan_of(scanned))
 
 
 def test_a_large_catalogue_of_ones_own_is_joined_alike(table, monkeypatch):
     monkeypatch.setattr(licenses, "BROADCAST_DIGESTS", 0)
-    catalogue = table(CATALOGUE, [("b", "Do as you like."), ("a", "do as you LIKE"), ("c", None), (None, "x")])
-    scanned = licenses.scan_licenses(table(DOCS, [(1, "Do as\nyou like!"), (2, None), (3, "x")]), catalogue)
+    catalogue = table(
+        CATALOGUE, [("b", "Do as you like."), ("a", "do as you LIKE"), ("c", None), (None, "x")]
+    )
+    scanned = licenses.scan_licenses(
+        table(DOCS, [(1, "Do as\nyou like!"), (2, None), (3, "x")]), catalogue
+    )
     digests = [sha256(text).hexdigest() for text in (b"doasyoulike", b"", b"x")]
-    assert_rows(scanned, [(1, digests[0], "a", ["a"]), (2, digests[1], None, []), (3, digests[2], None, [])])
+    assert_rows(
+        scanned, [(1, digests[0], "a", ["a"]), (2, digests[1], None, []), (3, digests[2], None, [])]
+    )
     assert licenses.scan_licenses(table(DOCS, []), table(CATALOGUE, [])).collect() == []
 
 
 def test_the_query_finds_every_notice_line(spark, data_dir):
     texts = rows_of(run_sql("SELECT doc_id, text FROM documents", data_dir))
-    notice = re.compile(r"^((This work is l|L)icensed under|Released under|All rights) .{,50}\.$", re.M)
+    notice = re.compile(
+        r"^((This work is l|L)icensed under|Released under|All rights) .{,50}\.$", re.M
+    )
     found = rows_of(license_scan(spark, data_dir), "doc_id", "licenses")
-    assert [(key, bool(own)) for key, own in found] == [(k, bool(notice.search(t))) for k, t in texts]
+    assert [(key, bool(own)) for key, own in found] == [
+        (k, bool(notice.search(t))) for k, t in texts
+    ]

@@ -42,10 +42,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, table, folder)
         before, left = docs.dtypes, left - lost
         docs = write_table(stage(spark, docs, folder), f"{folder}/{name}")
         assert docs.dtypes == before
-        assert set(rows_of(docs, "source", *CLASHING)) == {(n, *["mine"] * len(CLASHING)) for n in left}
-
-    texts = {cases[name][0]: cases[name][1] for name in left} | {8: f"{prose(9, 100)} {prose(10, 200)}"}
-    assert_rows(docs.select("doc_id", "text", "n_chars"), [(k, t, len(t)) for k, t in texts.items()])
+        assert set(rows_of(docs, "source", *CLASHING)) == {
+            (n, *["mine"] * len(CLASHING)) for n in left
+        }
+
+    texts = {
+        cases[name][0]: cases[name][1] for name in left
+    } | {8: f"{prose(9, 100)} {prose(10, 200)}"}
+    assert_rows(
+        docs.select("doc_id", "text", "n_chars"), [(k, t, len(t)) for k, t in texts.items()]
+    )
     codec = PieceCodec(piece_model())
     ids = {key: codec.encode(text).tolist() for key, text in texts.items()}
     encoded = corpus_pipeline.tokenize(spark, docs, folder)

@@ -44,9 +44,9 @@ def measured(table):
 
 def test_counts_and_verdicts_of_odd_rows(table):
     texts = [
-        *ODD_TEXTS, "a a a", "a a a a", "x y z q x y z", "a b\na b\r\na b\n \n \n", "<#*$%&|> " * 60,
-        prose(1, 49), prose(1, 50), f"{prose(2, 25)} {prose(3, 50)} {prose(2, 25)}", prose(4, 150_000),
-        " $$$ ".join(prose(5, 60).split()),
+        *ODD_TEXTS, "a a a", "a a a a", "x y z q x y z", "a b\na b\r\na b\n \n \n",
+        prose(1, 49), prose(1, 50), f"{prose(2, 25)} {prose(3, 50)} {prose(2, 25)}",
+        prose(4, 150_000), "<#*$%&|> " * 60, " $$$ ".join(prose(5, 60).split()),
     ]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
     docs = table(DOCS, rows).selectExpr("*", "'stale' AS n_words", "0 AS kept", "'old' AS score")
@@ -90,8 +90,12 @@ def test_the_lasso_reaches_its_optimum():
 
 
 def test_the_sample_is_bounded_and_skips_odd_labels(table):
-    statistics = table("doc_id long, a double", [(None, 0.0), (9, None), *((n, n / 1) for n in range(6))])
-    labels = table(LABELS, [(None, 1), (9, 1), (0, None), (1, 7), (2, 0), (2, 1), (3, 1), (3, 1), (4, 1)])
+    statistics = table(
+        "doc_id long, a double", [(None, 0.0), (9, None), *((n, n / 1) for n in range(6))]
+    )
+    labels = table(
+        LABELS, [(None, 1), (9, 1), (0, None), (1, 7), (2, 0), (2, 1), (3, 1), (3, 1), (4, 1)]
+    )
     sample = labelled_sample(statistics, labels, ["a"], 10, "doc_id", "quality")
     assert sorted(zip(sample.values["a"], sample.good)) == [(2, False), (3, True), (4, True)]
     assert len(labelled_sample(statistics, labels, ["a"], 2, "doc_id", "quality").good) == 2
@@ -110,7 +114,11 @@ def test_held_out_accuracy_of_the_scores(spark, data_dir):
     for row in results:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
-    hits = [row.predicted == truth[row.doc_id] for row in results if row.held_out and row.doc_id in truth]
+    hits = [
+        row.predicted == truth[row.doc_id]
+        for row in results
+        if row.held_out and row.doc_id in truth
+    ]
     assert np.mean(hits) > 0.93
 
 

@@ -30,7 +30,9 @@ def assert_gapless(rows):
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    tree = Topology([Shard("a", "r", 0, 1), Shard("b", "r", 5, 4), Shard("a", "s", 2, 3), Shard("c", "r", 3, 0)])
+    tree = Topology(
+        [Shard("a", "r", 0, 1), Shard("b", "r", 5, 4), Shard("a", "s", 2, 3), Shard("c", "r", 3, 0)]
+    )
     shares = {shard: n / KEYS for (shard,), n in Counter(placements(spark, tree)).items()}
     assert shares == pytest.approx({0: 1 / 8, 5: 4 / 8, 2: 3 / 8}, abs=0.01)
 
@@ -61,12 +63,16 @@ def test_odd_rows_are_all_placed_and_written(spark, table, output):
     write_shards(placed, output, rows_per_file=4)
     stored = spark.read.parquet(output)
     assert_rows(stored.select("doc_id", "text", "cell"), [(*row, "mine") for row in rows])
-    assert_rows(stored.select(*placed.columns), assign_shards(docs.repartition(3), Topology.regular(3)))
+    assert_rows(
+        stored.select(*placed.columns), assign_shards(docs.repartition(3), Topology.regular(3))
+    )
     assert_gapless(stored.collect())
     assert assign_shards(table(DOCS, []), SIXTEEN).collect() == []
 
 
-@pytest.mark.parametrize("shards", [[], [Shard("a", "r", 0, -1)], [Shard("a", "r", 0), Shard("b", "r", 0)]])
+@pytest.mark.parametrize(
+    "shards", [[], [Shard("a", "r", 0, -1)], [Shard("a", "r", 0), Shard("b", "r", 0)]]
+)
 def test_impossible_trees_are_refused(shards):
     with pytest.raises(ValueError):
         Topology(shards)

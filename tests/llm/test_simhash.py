@@ -32,7 +32,9 @@ def test_groups_equal_those_from_all_pairs(table, simhash):
     near_copies = [edited(prose(seed % 3, 250), seed, 1 + seed % 2) for seed in range(90)]
     rows = list(enumerate([*near_copies, *ODD_TEXTS, prose(7, 30_000), near_copies[5]], start=-4))
     rows += [rows[0], (None, near_copies[1]), (None, prose(8, 40))]
-    docs = table(DOCS, rows).selectExpr("*", "1 AS node", "2 AS fingerprint", "3 AS root", "4 AS tag")
+    docs = table(DOCS, rows).selectExpr(
+        "*", "1 AS node", "2 AS fingerprint", "3 AS root", "4 AS tag"
+    )
     expected = expected_groups(rows)
     assert 10 < len({row[2] for row in expected}) < len({row[1] for row in expected}) - 10
     assert_rows(near_duplicate_groups(docs, simhash), expected)

@@ -21,7 +21,7 @@ def alike(left, right):
 
 
 def lost_words(rows):
-    """The positions of the words that each row should lose, from all windows and paragraph pairs."""
+    """The numbers of the words that each row should lose, by all windows and paragraph pairs."""
     windows, paragraphs = [], []
     for no, (key, text) in enumerate(rows):
         if key is not None:
@@ -51,14 +51,17 @@ def check(table, rows, repeats):
         found = list(re.finditer(r"[^\x20\x09-\x0D]+", text or ""))
         spans = result.removed_spans
         cut = {no for no, w in enumerate(found) if any(a <= w.start() < b for a, b in spans)}
-        assert (result.doc_id, result.doc, result.removed_words, cut) == (key, "mine", len(lost), lost)
+        assert (
+            result.doc_id, result.doc, result.removed_words, cut
+        ) == (key, "mine", len(lost), lost)
         left = [word for no, word in enumerate(plain_words(text)) if no not in lost]
         assert plain_words(result.text) == left if lost else result.text == text
     return results
 
 
 def test_repeats_leave_all_but_the_first_document(table):
-    paragraph, passage, short = prose("a", 90), f"{prose('b', 30)}\n{prose('c', 21)}", prose("d", 49)
+    paragraph, short = prose("a", 90), prose("d", 49)
+    passage = f"{prose('b', 30)}\n{prose('c', 21)}"
     near = paragraph.split(" ")
     near[45] = "changed"
     long = prose("long", 20_000)

@@ -47,20 +47,27 @@ def test_every_piece_and_pair_of_pieces_encodes_as_in_the_library(codec, library
     assert [codec.encode(text).tolist() for text in texts] == library.encode(texts)
 
 
-@given(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.sampled_from([1, 35, 259, 28705])))
+@given(
+    st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.sampled_from([1, 35, 259, 28705]))
+)
 @settings(deadline=None, max_examples=500)
 def test_any_ids_decode_as_in_the_library(codec, library, ids):
     assert codec.decode(np.array(ids, np.int32)) == library.decode(ids)
 
 
-@given(st.dictionaries(st.text("abc", min_size=1, max_size=4), st.integers(0, 3), min_size=1), st.text("abc"))
+@given(
+    st.dictionaries(st.text("abc", min_size=1, max_size=4), st.integers(0, 3), min_size=1),
+    st.text("abc"),
+)
 @settings(deadline=None, max_examples=300)
 def test_the_table_equals_greedy_merging_for_any_vocabulary(scores, text):
     pieces = (*scores, *(f"<0x{byte:02X}>" for byte in b"abc"))
     kinds = (NORMAL,) * len(scores) + (BYTE,) * 3
     codec = PieceCodec(PieceModel(pieces, (*scores.values(), 0, 0, 0), kinds, False, "?"))
     parts = list(text)
-    while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
+    while merges := [
+        (-scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores
+    ]:
         at = min(merges)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     expected = [part if part in scores else f"<0x{ord(part):02X}>" for part in parts]
@@ -84,7 +91,9 @@ def test_broken_utf8_is_replaced(spark, library):
 
 def test_unknown_ids_decode_to_null(table):
     lists = table("token_ids array<int>", [(None,), ([],), ([32_000],), ([-1],), ([None, 300],)])
-    assert [row.decoded for row in decode(lists, piece_model()).collect()] == ["", "", None, None, None]
+    assert [
+        row.decoded for row in decode(lists, piece_model()).collect()
+    ] == ["", "", None, None, None]
 
 
 def test_a_model_that_changes_text_is_refused(model_file, tmp_path):
@@ -98,6 +107,8 @@ def test_the_query_equals_the_library(spark, small_dir, library):
     expected = []
     for key, text in rows_of(run_sql("SELECT doc_id, text FROM documents", small_dir)):
         ids = library.encode(text)
-        digests = (sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), library.decode(ids)))
+        digests = (
+            sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), library.decode(ids))
+        )
         expected.append((key, len(ids), *digests))
     assert_rows(sentencepiece_round_trip(spark, small_dir), expected)

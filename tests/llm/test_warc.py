@@ -15,8 +15,8 @@ PAGES = "page_id long, url string, html string"
 
 
 def record(kind, block):
-    header = f"WARC/1.0\r\nwarc-type: {kind}\r\nNote: a\r\n b\r\nContent-Length: {len(block)}\r\n\r\n"
-    return header.encode() + block + b"\r\n\r\n"
+    lines = ["WARC/1.0", f"warc-type: {kind}", "Note: a", " b", f"Content-Length: {len(block)}"]
+    return "\r\n".join([*lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
 def inventory(pages, folder, **options):
@@ -61,7 +61,9 @@ def test_no_pages(table, tmp_path):
 
 
 def test_every_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
-    records = [record("warcinfo", b""), record("resource", bytes(range(256)) * 9000), record("x", b"\r\n")]
+    records = [
+        record("warcinfo", b""), record("resource", bytes(range(256)) * 9000), record("x", b"\r\n")
+    ]
     source, target = tmp_path / "in put", tmp_path / "out%20put"
     # The last two files are deliberately damaged for this test.
     files = {
@@ -75,7 +77,9 @@ def test_every_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
         (source / name).write_bytes(content)
 
     report = rows_of(warc.normalise_archives(spark, str(source), str(target)))
-    assert [(row[2], row[4] is None) for row in report] == [(1, False), (0, False), (3, True), (0, True)]
+    assert [(row[2], row[4] is None) for row in report] == [
+        (1, False), (0, False), (3, True), (0, True)
+    ]
     archive = (target / report[2][1]).read_bytes()
     entries = map(json.loads, Path(f"{target / report[2][1]}.index.jsonl").read_text().splitlines())
     assert [gzip.decompress(archive[e["offset"] :][: e["length"]]) for e in entries] == records

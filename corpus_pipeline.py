@@ -45,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that contain an item of the ``benchmark`` table.
 
-    A row is judged by its text alone: null and empty texts stay, and repeated rows share their fate.
+    A row is judged by its text alone: null and empty texts stay, and repeated rows fare alike.
     """
     return contamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 

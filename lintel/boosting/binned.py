@@ -107,8 +107,8 @@ class BinnedTable:
             *(f"smallint(coalesce({quote(name)}, {NO_FOLD})) AS {quote(name)}" for name in folds),
         )
         parcels = columns.mapInArrow(partial(pack_parcels, self.features), PARCEL_SCHEMA)
-        dealt = spread(parcels, rows, _MIN_TASK_ROWS).rdd
-        self.blocks = cached_singly(dealt.mapPartitions(partial(unpack_parcels, self.features, folds)))
+        unpack = partial(unpack_parcels, self.features, folds)
+        self.blocks = cached_singly(spread(parcels, rows, _MIN_TASK_ROWS).rdd.mapPartitions(unpack))
         self.blocks.checkpoint()
         self._depth = max(1, math.ceil(math.log(max(self.blocks.getNumPartitions(), 1), _FAN_IN)))
 

@@ -66,7 +66,8 @@ def sample_settings(
     def roll(name: str) -> Iterator[float]:
         values = sorted(set(space[name]))
         for turn in count():
-            yield values[int.from_bytes(sha256(f"{seed}:{name}:{turn}".encode()).digest()) % len(values)]
+            digest = sha256(f"{seed}:{name}:{turn}".encode()).digest()
+            yield values[int.from_bytes(digest) % len(values)]
 
     drawn: dict[tuple[float, ...], None] = {}
     offers = zip(*map(deal if stratified else roll, space))
@@ -95,7 +96,7 @@ class RandomSearch:
         self._table, self._family, self._budget = table, family, budget
         self._rows = Rows(fold_column, list(range(folds)))
         self._journal = Journal(table, folder)
-        drawn = sample_settings(family.space, budget.candidates, budget.seed)
+        drawn = sample_settings(family.space, budget.candidates, budget.seed, budget.stratified)
         self.candidates = dict(enumerate(drawn, start=1))
 
     def run(self, stop_after: int | None = None) -> int:

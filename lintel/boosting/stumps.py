@@ -125,7 +125,9 @@ def _best_stump(scanner: CellScanner, search: _Search, learning_rate: float) ->
     """
     cells = scanner.scan()
     marks = search.may_hide_the_best(cells)
-    doubtful = sum(own.rows[marks[name] & (own.low < own.high)].sum() for name, own in cells.items())
+    doubtful = sum(
+        own.rows[marks[name] & (own.low < own.high)].sum() for name, own in cells.items()
+    )
     if doubtful <= _COLLECTED_ROWS:
         cut = _best_collected_cut(scanner.refine(search.may_hide_the_best, cells), search)
     else:

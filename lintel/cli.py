@@ -77,7 +77,9 @@ _STREAM = {
     "--copy-salts": {"type": int, "default": 1, "help": "thin out copies in this many places"},
 }
 _LABEL_HISTORY = {"--label-history": {"help": "past label messages, to find and spread hot keys"}}
-_RECORD_HISTORY = {"--record-history": {"help": "past record messages, to find and spread hot keys"}}
+_RECORD_HISTORY = {
+    "--record-history": {"help": "past record messages, to find and spread hot keys"}
+}
 
 
 @dataclass
@@ -112,7 +114,9 @@ class _Run:
     @property
     def options(self) -> StreamOptions:
         args = self.args
-        return StreamOptions(args.interval, max_lateness=args.max_lateness, copy_salts=args.copy_salts)
+        return StreamOptions(
+            args.interval, max_lateness=args.max_lateness, copy_salts=args.copy_salts
+        )
 
     def salts(self, history: str, usual: int = 1) -> Salts:
         if getattr(self.args, history) is None:
@@ -421,7 +425,9 @@ def _stream_quality(run: _Run) -> StreamingQuery:
 def _stream_labels(run: _Run) -> StreamingQuery:
     """Pair arriving records with the labels sent within thirty days."""
     streams = run.record_stream(), run.label_stream()
-    salts = {"record_salts": run.salts("record_history", 4), "label_salts": run.salts("label_history")}
+    salts = {
+        "record_salts": run.salts("record_history", 4), "label_salts": run.salts("label_history")
+    }
     return labels.attach_label_stream(*streams, run.recipe, run.args.output, run.options, **salts)
 
 

@@ -75,13 +75,15 @@ class CellScanner:
                 cells[name] = merged.sort_values("low", ignore_index=True)
 
     def dissolved(self, scanned: Cells, marks: Mapping[str, np.ndarray]) -> DataFrame:
-        """The first scan with a cell for every value of the marked cells, as a table of any size."""
+        """The first scan with the marked cells cut into single values, as a table of any size."""
         chosen = [
             (column_no, band, True)
             for column_no, name in enumerate(self.columns)
             for band in scanned[name].band[marks[name]]
         ]
-        bands = local_table(self.df.sparkSession, chosen, "column_no int, band bigint, marked boolean")
+        bands = local_table(
+            self.df.sparkSession, chosen, "column_no int, band bigint, marked boolean"
+        )
         values = self._values(self.columns).join(F.broadcast(bands), ["column_no", "band"], "left")
         return self._counted(values.selectExpr("*", "IF(marked, value, NULL) AS part"), ["part"])
 

@@ -56,7 +56,8 @@ def running_totals(df: DataFrame, order: str, within: str, sums: Mapping[str, st
     of_slices = sliced.groupBy("_slice", within).agg(
         *(F.expr(f"sum({sql})").alias(f"_{name}") for name, sql in sums.items())
     )
-    earlier = Window.partitionBy(within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy(within).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     shifts = of_slices.withColumns({f"_{name}": F.sum(f"_{name}").over(earlier) for name in sums})
     in_slice = Window.partitionBy("_slice", within).orderBy(order)
     totals = {

@@ -119,7 +119,8 @@ class Experiment:
         """For each of ``settings``, a model without each search fold, then one of all fit rows."""
         folds = self.split.folds
         groups = ([*fold_fits(s, SEARCH_FOLD, folds), Fit(s, self._fit_rows)] for s in settings)
-        return list(batched(train(self._binned, [fit for fits in groups for fit in fits]), folds + 1))
+        models = train(self._binned, [fit for fits in groups for fit in fits])
+        return list(batched(models, folds + 1))
 
     def fit_resumably(self, settings: BoosterSettings, folder: str) -> ScoringModel:
         """``fit`` that saves finished trees in ``folder`` and continues from those it finds."""

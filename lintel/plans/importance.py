@@ -21,12 +21,15 @@ _UNSHUFFLED = -1
 def _with_successors(rows: DataFrame, key: str, features: Sequence[str], seed: int) -> DataFrame:
     """Each row with the next one's features as ``_next``, in a seeded order that forms a ring."""
     shuffled = rows.selectExpr("*", f"{shuffle_position(quote(key), seed)} AS _order")
-    packed = shuffled.selectExpr("_order", f"{quote(key)} AS _key", f"{struct_of(rows.columns)} AS _row")
+    packed = shuffled.selectExpr(
+        "_order", f"{quote(key)} AS _key", f"{struct_of(rows.columns)} AS _row"
+    )
     numbered = number_rows(packed, ["_order", "_key"]).select("place", "_row")
     before = f"IF(place = 1, {numbered.count()}, place - 1) AS place"
     ring = numbered.join(numbered.selectExpr(before, "_row AS _next"), "place")
     differing = array_of(
-        f"IF(_row.{quote(name)} <=> _next.{quote(name)}, NULL, {no})" for no, name in enumerate(features)
+        f"IF(_row.{quote(name)} <=> _next.{quote(name)}, NULL, {no})"
+        for no, name in enumerate(features)
     )
     changed = f"array_compact({differing}) AS _changed"
     return materialized(ring.selectExpr("_row.*", "_next", changed), "successors")
@@ -43,8 +46,8 @@ def permutation_importance(
     """
     preparation, recipe = model.preparation, model.preparation.recipe
     key, target = quote(recipe.key), quote(recipe.target)
-    own = clean_missing(select_columns(rows, dict.fromkeys([recipe.key, recipe.target, *preparation.kinds])))
-    ring = _with_successors(own, recipe.key, features, seed)
+    own = select_columns(rows, [recipe.key, recipe.target, *preparation.kinds])
+    ring = _with_successors(clean_missing(own), recipe.key, features, seed)
 
     read = {name: no for no, name in enumerate(features) if name in preparation.inputs}
     relevant = f"array_intersect(_changed, {array_of(map(str, [_UNSHUFFLED, *read.values()]))})"
@@ -63,13 +66,16 @@ def permutation_importance(
     if not total:
         raise ValueError("Importance needs at least one labelled row")
 
-    growth = aggregate(errors.join(plain, recipe.key), ["_feature"], {"added": "sum(_error - _plain)"})
+    growth = aggregate(
+        errors.join(plain, recipe.key), ["_feature"], {"added": "sum(_error - _plain)"}
+    )
     added = dict(growth.collect())
     changed = dict(ring.selectExpr("explode(_changed) AS no").groupBy("no").count().collect())
     base_rmse, report = math.sqrt(base / total), []
     for no, name in enumerate(features):
         rmse = math.sqrt(max(base + added.get(no, 0.0), 0.0) / total)
-        report.append((name, total, changed.get(no, 0), base_rmse, rmse, round(rmse - base_rmse, 9)))
+        importance = round(rmse - base_rmse, 9)
+        report.append((name, total, changed.get(no, 0), base_rmse, rmse, importance))
     ranked = sorted(report, key=lambda row: (-row[-1], row[0]))
     return local_table(
         rows.sparkSession,

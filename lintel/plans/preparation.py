@@ -86,7 +86,9 @@ class PreparationModel(StoredModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if len(self.encoder.indicators) > self.recipe.max_wide_levels:
-            raise ValueError("Too many levels for a column each; raise max_wide_levels or use encode")
+            raise ValueError(
+                "Too many levels for a column each; raise max_wide_levels or use encode"
+            )
         return self.encoder.transform(self.encode(dataset))
 
     def write_state(self, spark: SparkSession, folder: str) -> None:

@@ -68,7 +68,8 @@ class FillStatistics:
     def combine(self, tallies: DataFrame) -> DataFrame:
         """Add up tallies, and forget those that no row has any more."""
         sums = {"row_count": "sum(row_count)", "units": "sum(units)"}
-        return aggregate(tallies, [self.by, "column_no", "unit", "text"], sums).where("row_count > 0")
+        totals = aggregate(tallies, [self.by, "column_no", "unit", "text"], sums)
+        return totals.where("row_count > 0")
 
     def report(self, tallies: DataFrame) -> DataFrame:
         """Per group: ``row_count``, each ``<column>_mean`` and each ``<column>_mode``."""

@@ -18,10 +18,11 @@ from lintel.runtime import ship_package
 WEIGHT = "_weight"
 # Neighbouring integer keys share an entry of the state, since each entry costs a call into Python.
 _KEYS_PER_ENTRY = 256
+_KEEP_FOREVER = GroupStateTimeout.NoTimeout
 
 
 def _thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep a key's latest message in each Arrow batch, so that a hot key shrinks before a shuffle."""
+    """Keep each key's latest message per Arrow batch, so a hot key shrinks before the shuffle."""
     for frame in frames:
         yield frame.sort_values(["sent", "message"]).drop_duplicates("key", keep="last")
 
@@ -30,7 +31,8 @@ def _revise(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iter
     before = json.loads(state.get[0]) if state.exists else {}
     newer = {}
     for frame in frames:
-        for key, *message in zip(*(frame[c].tolist() for c in ("key", "sent", "message", "content"))):
+        columns = (frame[name].tolist() for name in ("key", "sent", "message", "content"))
+        for key, *message in zip(*columns):
             held = newer.get(key) or before.get(key)
             if held is None or message[:2] > held[:2]:
                 newer[key] = message
@@ -57,12 +59,8 @@ def revisions(messages: DataFrame, key: str, columns: Sequence[str]) -> DataFram
         f"{MESSAGE_ID} AS message",
         f"to_json({struct_of(columns)}) AS content",
     )
-    changes = (
-        packed.mapInPandas(_thin_out, packed.schema)
-        .groupBy("entry")
-        .applyInPandasWithState(
-            _revise, f"content string, {WEIGHT} bigint", "latest string", "append", GroupStateTimeout.NoTimeout
-        )
-    )
+    entries = packed.mapInPandas(_thin_out, packed.schema).groupBy("entry")
+    schemas = f"content string, {WEIGHT} bigint", "latest string"
+    changes = entries.applyInPandasWithState(_revise, *schemas, "append", _KEEP_FOREVER)
     content = F.from_json("content", StructType([messages.schema[name] for name in columns]))
     return changes.select(content.alias("content"), WEIGHT).select("content.*", WEIGHT)

@@ -59,8 +59,8 @@ class LatestTable:
             return
         unsent = {SENT_AT: "CAST(NULL AS TIMESTAMP_NTZ)", MESSAGE_ID: "bigint(NULL)"}
         with self.store.new_version(0) as folder:
-            snapshot = self._write(with_columns(clean_missing(rows), unsent), f"{folder}/{SNAPSHOT}")
-            self._record(folder, snapshot, [])
+            snapshot = with_columns(clean_missing(rows), unsent)
+            self._record(folder, self._write(snapshot, f"{folder}/{SNAPSHOT}"), [])
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
@@ -77,7 +77,7 @@ class LatestTable:
         return untouched.unionByName(changed.drop("_known"))
 
     def merge(self, messages: DataFrame, folder: str, previous: str | None = None) -> None:
-        """Make the uncommitted version ``folder`` the ``previous`` one, or the newest, plus a batch."""
+        """Write the uncommitted version ``folder``: a batch on top of the version before it."""
         snapshot, runs = self._manifest(previous or self.store.current())
         incoming = clean_missing(latest_messages(messages.drop(RECEIVED_AT), self.key))
         runs.append(_Run(self._write(incoming, f"{folder}/{CHANGES}"), 0))

@@ -200,7 +200,9 @@ def test_concurrent_fits_share_one_memory_budget(spark, rows):
             waiting.join(0.5)
             events.append("first")
         waiting.join()
-        assert training.fits_at_once(rows, [Fit(SMALL)]) == 2**20 // (6 * rows.candidates.histogram_bytes)
+        assert training.fits_at_once(rows, [Fit(SMALL)]) == 2**20 // (
+            6 * rows.candidates.histogram_bytes
+        )
     assert events == ["first", "second"]
 
 
@@ -210,7 +212,9 @@ def test_a_model_trains_and_scores_with_very_many_levels(spark):
     with Experiment(sold, sold.limit(0), Recipe("id", "price")) as experiment:
         model = experiment.fit(BoosterSettings(trees=1, learning_rate=1, max_leaves=2))
     assert len(model.preparation.encoder.indicators) == 12_001
-    assert_rows(model.transform(sold.where("id IN (0, 5000)")).select("predicted_label"), [(1,), (9,)])
+    assert_rows(
+        model.transform(sold.where("id IN (0, 5000)")).select("predicted_label"), [(1,), (9,)]
+    )
     with pytest.raises(ValueError, match="max_wide_levels"):
         model.preparation.transform(sold)
 
@@ -376,7 +380,9 @@ def test_stumps_on_noise_stay_exact_and_collect_no_more_as_the_table_grows(spark
         random = np.random.default_rng(count)
         data, labels = pd.DataFrame({"x": 1 + random.random(count)}), random.normal(size=count)
         df = spark.createDataFrame(pa.Table.from_pandas(data.assign(y=labels)))
-        with runtime.session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with runtime.session_settings(
+            spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        ):
             assert_rows(boosted_stumps(df, ["x"], "y", stumps=1), stump_rules(data, labels, 1, 20))
     assert collected[0] == collected[1] < 200
 

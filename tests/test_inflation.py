@@ -19,14 +19,18 @@ def regressions(frame):
             yield name, len(frame), "constant", None
             continue
         others = standard.drop(columns=name).to_numpy()
-        share = np.mean((standard[name] - others @ np.linalg.lstsq(others, standard[name], 1e-9)[0]) ** 2)
+        share = np.mean(
+            (standard[name] - others @ np.linalg.lstsq(others, standard[name], 1e-9)[0]) ** 2
+        )
         yield name, len(frame), *(("dependent", None) if share < 1e-6 else ("measured", 1 / share))
 
 
 def test_dependent_constant_shifted_and_scaled_columns(spark):
     random = np.random.default_rng(0)
     data = pd.DataFrame(random.integers(0, 100, (500, 3)).astype(float), columns=["a", "b", "c"])
-    data = data.assign(total=data.a + data.b, near=data.a * 9 + data.c + random.integers(0, 9, 500), flat=0.1)
+    data = data.assign(
+        total=data.a + data.b, near=data.a * 9 + data.c + random.integers(0, 9, 500), flat=0.1
+    )
     data.loc[:3, "c"] = [NAN, INF, -INF, NAN]
     moved = data.assign(near=data.near + 1e12, c=data.c * -1e300)
     df = spark.createDataFrame(pa.Table.from_pandas(moved)).repartition(5)
@@ -35,7 +39,9 @@ def test_dependent_constant_shifted_and_scaled_columns(spark):
 
 def test_too_few_rows(table):
     def statuses(*rows):
-        return rows_of(variance_inflation(table("a int, b int, c int", rows), ["a", "b", "c"]), "status")
+        return rows_of(
+            variance_inflation(table("a int, b int, c int", rows), ["a", "b", "c"]), "status"
+        )
 
     assert statuses() == statuses((1, 2, 3), (None, 5, 6)) == [("constant",)] * 3
     assert statuses((1, 2, 3), (2, 9, 5)) == [("dependent",)] * 3

@@ -169,8 +169,12 @@ def test_training_from_sources(result):
 
 def test_the_stack(result, sql, parts):
     rows = result(modelling.stack_models)
-    assert_predicts(rows, keys(parts) + keys(sql("SELECT 'test' AS subset, id FROM homes_test")), FULL_R2)
-    estimates, [weights] = rows.filter(like="_estimate"), rows.filter(like="_weight").drop_duplicates().values
+    assert_predicts(
+        rows, keys(parts) + keys(sql("SELECT 'test' AS subset, id FROM homes_test")), FULL_R2
+    )
+    estimates, [weights] = rows.filter(
+        like="_estimate"
+    ), rows.filter(like="_weight").drop_duplicates().values
     assert np.allclose(estimates @ weights, rows.prediction)
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
 
@@ -185,7 +189,9 @@ def test_the_stack(result, sql, parts):
 def test_feature_importance(result, holdout):
     ranking = result(modelling.feature_importance).sort_values("place").set_index("column_name")
     assert sorted(ranking.index) == sorted(housing.FEATURES)
-    assert (ranking.holdout_rows == len(holdout)).all() and ranking.importance.is_monotonic_decreasing
+    assert (
+        ranking.holdout_rows == len(holdout)
+    ).all() and ranking.importance.is_monotonic_decreasing
     assert {"overall_qual", "gr_liv_area"} <= set(ranking.index[:5])
     assert (ranking.importance[list(housing.RECIPE.drop_reasons)] == 0).all()
 

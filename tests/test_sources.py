@@ -41,7 +41,9 @@ def test_csv_lines_are_loaded_or_rejected_with_a_reason(spark, schema, tmp_path)
 def test_columns_follow_each_files_own_header(spark, schema, tmp_path):
     (tmp_path / "later").mkdir()
     (tmp_path / "a.csv").write_text("id,area,zone\n1,70,x\n")
-    (tmp_path / "later/a.csv").write_text('"Zone",Id,extra,area\ny,2,5,80\nZone,Id\nZone,Id,extra,area\n')
+    (tmp_path / "later/a.csv").write_text(
+        '"Zone",Id,extra,area\ny,2,5,80\nZone,Id\nZone,Id,extra,area\n'
+    )
     (tmp_path / "short.csv").write_text("zone,id\nz,3\n")
     inferred = csv.read_csv(spark, str(tmp_path), "id").rows
     assert_rows(inferred, [(1, 70, "x", None), (2, 80, "y", 5), (3, None, "z", None)])
@@ -74,8 +76,12 @@ def records_by_character(lines):
 def test_records_that_span_lines_are_found_wherever_a_file_is_split(spark, tmp_path):
     # Random and mostly broken lines, made up for the test.
     dice, expected = random.Random(0), []
-    for name, end in [("a.csv", ['"x"x', '"x"x']), ("b.csv", ['"x"x', '"open', *["inner line"] * 30])]:
-        lines = ["".join(dice.choices('",x', [1, 2, 3], k=dice.randrange(6))) for _ in range(200)] + end
+    for name, end in [
+        ("a.csv", ['"x"x', '"x"x']), ("b.csv", ['"x"x', '"open', *["inner line"] * 30])
+    ]:
+        lines = [
+            "".join(dice.choices('",x', [1, 2, 3], k=dice.randrange(6))) for _ in range(200)
+        ] + end
         (tmp_path / name).write_text("\n".join(lines))
         expected += [(name, *record) for record in records_by_character(lines)]
     with runtime.session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
@@ -90,7 +96,11 @@ def test_exports_equal_those_of_a_sequential_parser(spark, data_dir):
         texts = (text for text, unclosed in records_by_character(lines) if not unclosed)
         header, *records = reader(texts)
         homes = (dict(zip(header, fields)) for fields in records if len(fields) == len(header))
-        expected |= {(int(h["Id"]), h["MiscFeature"]) for h in homes if h["Id"].isdigit() and "\n" in h["MiscFeature"]}
+        expected |= {
+            (int(h["Id"]), h["MiscFeature"])
+            for h in homes
+            if h["Id"].isdigit() and "\n" in h["MiscFeature"]
+        }
     rows = loading.read_csv_exports(spark, data_dir).where("contains(MiscFeature, chr(10))")
     found = set(rows_of(rows.selectExpr("bigint(Id)", "MiscFeature")))
     # A few homes are rejected for their conflicting ids.

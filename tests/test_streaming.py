@@ -143,7 +143,9 @@ def test_compaction_keeps_the_table_and_shortens_reading(spark, table, homes, ou
     assert layers == {"snapshot", "merged-2", "changes"}
 
 
-def test_a_batch_neither_reads_nor_rewrites_the_stored_table(spark, table, homes, output, monkeypatch):
+def test_a_batch_neither_reads_nor_rewrites_the_stored_table(
+    spark, table, homes, output, monkeypatch
+):
     initial = table(HOME, [(no, "a", 1.0, None) for no in range(1000)])
     monkeypatch.setattr(upsert.LatestTable, "_read", None)
     for no in range(2):
@@ -155,7 +157,9 @@ def test_a_batch_neither_reads_nor_rewrites_the_stored_table(spark, table, homes
 
 def test_a_small_batch_touches_little_state_and_few_tallies(spark, homes, output):
     statistics = FillStatistics("zone", ["area"], [])
-    for delivery in ([(no, 0, no, "a", no / 7, None) for no in range(5000)], [(-1, 1, 7, "a", 5e-324, None)]):
+    for delivery in (
+        [(no, 0, no, "a", no / 7, None) for no in range(5000)], [(-1, 1, 7, "a", 5e-324, None)]
+    ):
         homes.deliver(*delivery)
         query = track_fill_statistics(homes.stream(), "id", statistics, output, OPTIONS)
         query.awaitTermination()

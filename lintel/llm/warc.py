@@ -24,7 +24,7 @@ from lintel.llm import warc_files
 from lintel.llm.batches import pieces
 from lintel.llm.frames import FREE_SHUFFLES, column, lookup, stored
 from lintel.runtime import session_settings, ship_package
-from lintel.sources.files import make_folder
+from lintel.sources.files import list_names, make_folder
 
 INDEX = "archive string, offset long, length long, record_type string, record_id string, url string"
 # One task reads about this much of an archive.
@@ -130,16 +130,18 @@ def _rewrite(
 
 
 def normalise_archives(spark: SparkSession, source: str, folder: str, level: int = 6) -> DataFrame:
-    """Rewrite the gzip files under ``source`` into ``folder``, with one member for each record.
+    """Rewrite the gzip files under ``source`` into a new ``folder``, with a member per record.
 
     Each file is streamed by one task, and its records keep their bytes and order. Beside every new
     archive lies an index with a JSON line of ``INDEX`` for each record. Both folders must be on a
-    file system that PyArrow can open on the executors. A failed run can simply be repeated.
+    file system that PyArrow can open on the executors. A retried task writes the same files again.
 
     The result has each file's ``source``, its new ``archive``, and that archive's ``records`` and
     ``bytes``. A broken file keeps the records before the ``damage`` that its row describes. An
     empty file gives an empty archive.
     """
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
     ship_package(spark)
     make_folder(spark, folder)
     listing = spark.read.load(source, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.gz")

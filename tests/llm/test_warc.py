@@ -5,7 +5,7 @@ import json
 import zlib
 from pathlib import Path
 
-from lintel.llm import warc
+from lintel.llm import warc, warc_files
 from lintel.llm.queries import warc_round_trip
 from lintel.llm.queries_sql import ARCHIVED_PAGES
 from tests.llm.corpus import prose
@@ -85,7 +85,11 @@ def test_every_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
     assert [gzip.decompress(archive[e["offset"] :][: e["length"]]) for e in entries] == records
     assert gzip.decompress(archive) == b"".join(records)
 
-    assert rows_of(warc.normalise_archives(spark, str(source), str(target))) == report
+    second_attempt = warc_files.rewrite(report[2][0], str(target / report[2][1]), level=6)
+    assert second_attempt == report[2][2:] and (target / report[2][1]).read_bytes() == archive
+    with pytest.raises(FileExistsError):
+        warc.normalise_archives(spark, str(source), str(target))
+
     [found] = warc.read_archives(spark, str(target), "record_type = 'resource'").collect()
     assert found.payload == bytes(range(256)) * 9000 and found.headers["note"] == "a b"
 

@@ -28,7 +28,7 @@ MAX_LANGUAGES = 1000
 _PREDICTION = "struct<lang_pred: string, score: double>"
 # The 32-bit golden ratio, which spreads n-grams evenly over the slots.
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# The sample is bounded, and so is the number of tasks that send their sums.
+# The sample is bounded, so a fixed number of tasks is enough for it.
 _TRAINING_TASKS = 16
 
 
@@ -70,7 +70,7 @@ class Landmarks:
 
     def __init__(self, spectrum: Spectrum, packed: Sequence[bytes]) -> None:
         bits = np.unpackbits(np.frombuffer(b"".join(packed), np.uint8))
-        present = bits.reshape(len(packed), 1 << spectrum.slot_bits).astype(bool)
+        present = bits.reshape(len(packed), 1 << spectrum.slot_bits).view(bool)
         self.spectrum = spectrum
         self.slots = np.flatnonzero(present.any(axis=0))
         self.present, self.norms = present[:, self.slots], _norms(present)
@@ -146,7 +146,25 @@ def _moments(
             targets = batch["language"][piece].to_numpy()[:, None] == np.arange(languages)
             sums = sums + kernel.T @ np.hstack([kernel, targets])
     if np.ndim(sums):
-        yield pa.record_batch([[sums.tobytes()]], ["sums"])
+        yield pa.record_batch({"landmark": np.arange(len(sums)), "sums": list(sums)})
+
+
+def _summed_moments(sample: DataFrame, basis: Landmarks, languages: list[str]) -> np.ndarray:
+    """The sum of all tasks' ``_moments``. They are added on the executors, in a fixed order."""
+    shared = sample.sparkSession.sparkContext.broadcast(basis)
+    number = F.array_position(F.lit(languages), F.col("lang")) - 1
+    dealt = sample.repartition(_TRAINING_TASKS, "rank").sortWithinPartitions("rank", "lang")
+    parts = dealt.select("text", number.alias("language")).mapInArrow(
+        partial(_moments, shared, len(languages)), "landmark long, sums array<double>"
+    )
+    total = F.aggregate(
+        F.sort_array(F.collect_list("sums")),
+        F.array_repeat(F.lit(0.0), len(basis.present) + len(languages)),
+        lambda so_far, part: F.zip_with(so_far, part, lambda a, b: a + b),
+    )
+    rows = sorted(parts.groupBy("landmark").agg(total).collect())
+    shared.destroy()
+    return np.array([sums for _, sums in rows])
 
 
 def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
@@ -195,20 +213,11 @@ def fit_language_model(
     chosen = sample.where(F.col("rank") <= max(1, landmarks // len(languages)))
     basis = Landmarks(spectrum, sorted(row[0] for row in chosen.select(pack("text")).collect()))
 
-    shared = docs.sparkSession.sparkContext.broadcast(basis)
-    number = F.array_position(F.lit(languages), F.col("lang")) - 1
-    dealt = sample.repartition(_TRAINING_TASKS, "rank").sortWithinPartitions("rank", "lang")
-    parts = dealt.select("text", number.alias("language")).mapInArrow(
-        partial(_moments, shared, len(languages)), "sums binary"
-    )
-    size = len(basis.present)
-    sums = sum(np.frombuffer(row["sums"]) for row in parts.collect()).reshape(size, -1)
-    shared.destroy()
-
+    sums, size = _summed_moments(sample, basis, languages), len(basis.present)
     whitening = basis.whitening()
     gram = whitening.T @ sums[:, :size] @ whitening
     solution = np.linalg.solve(gram + ridge * np.eye(len(gram)), whitening.T @ sums[:, size:])
-    weights = basis.present.T @ (whitening @ solution / basis.norms)
+    weights = np.einsum("ls,lc->sc", basis.present, whitening @ solution / basis.norms, order="C")
     return LanguageModel(languages, spectrum, basis.slots, weights)
 
 

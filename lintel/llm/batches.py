@@ -18,7 +18,7 @@ from lintel.runtime import ship_package
 
 # The arrays made from a piece of this size still fit into a processor's cache.
 PIECE_SIZE = 2**18
-PIECE_ROWS = 128
+PIECE_ROWS = 64
 
 
 def pieces(sizes: np.ndarray, rows: int = PIECE_ROWS) -> Iterator[slice]:

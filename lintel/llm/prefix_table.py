@@ -20,7 +20,7 @@ import numpy as np
 from lintel.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
 
 # The most words and pairs that a worker remembers, and the longest word that is worth it.
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 170_000
 MEMO_LENGTH = 64
 
 _NEVER = -math.inf

@@ -5,6 +5,8 @@ import json
 import zlib
 from pathlib import Path
 
+import pytest
+
 from lintel.llm import warc, warc_files
 from lintel.llm.queries import warc_round_trip
 from lintel.llm.queries_sql import ARCHIVED_PAGES

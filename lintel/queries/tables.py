@@ -70,17 +70,19 @@ def price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "price_feed", housing.PRICE_FEED_SCHEMA)
 
 
-def laid_out(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+def laid_out(
+    spark: SparkSession, data_dir: str, *names: str, order: str | None = "line_id"
+) -> list[str]:
     """Lay tables of stored lines out as files, and return the folder of each."""
     folders = [scratch_path(spark, name) for name in names]
     tables = (read(spark, data_dir, name) for name in names)
-    concurrently(spark, [partial(write_lines, t, f, "line_id") for t, f in zip(tables, folders)])
+    concurrently(spark, [partial(write_lines, t, f, order) for t, f in zip(tables, folders)])
     return folders
 
 
 def csv_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    """The folders of the labelled and the unlabelled CSV files."""
-    return laid_out(spark, data_dir, "csv_train", "csv_test")
+    """The folders of the labelled and the unlabelled CSV files, whose lines need no order."""
+    return laid_out(spark, data_dir, "csv_train", "csv_test", order=None)
 
 
 def warehouse_paths(data_dir: str) -> list[str]:

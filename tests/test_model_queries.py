@@ -5,6 +5,7 @@ import pytest
 
 from lintel import housing
 from lintel.boosting.settings import FAMILIES
+from lintel.boosting.training import train
 from lintel.plans.experiment import Experiment
 from lintel.queries import loading_sql, modelling, modelling_sql, streams, tables_sql
 from lintel.queries.tables import both_homes
@@ -14,6 +15,22 @@ from tests.support import run_sql
 FULL_R2, QUICK_R2 = 0.6, 0.3
 
 
+@pytest.fixture(scope="module", autouse=True)
+def train_each_model_once():
+    """Many queries train the same model on the same rows, which gives the same trees."""
+    models = {}
+
+    def remembered(table, fits):
+        keys = [repr((table.fingerprint, table.features, fit)) for fit in fits]
+        if new := {key: fit for key, fit in zip(keys, fits) if key not in models}:
+            models.update(zip(new, train(table, list(new.values()))))
+        return [models[key] for key in keys]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("lintel.plans.experiment.train", remembered)
+        yield
+
+
 @pytest.fixture(scope="module")
 def result(spark, small_dir):
     return lambda query: query(spark, small_dir).toArrow().to_pandas()

@@ -60,8 +60,10 @@ class PieceCodec:
             if kind == NORMAL:
                 piece = piece.replace(SPACE, " ")
                 self._scores[piece], self._ids[piece] = score, np.int32(no).tobytes()
-                self._automaton.add_word(piece, piece)
                 self._surfaces[no] = piece.encode()
+                if len(piece) > 1:
+                    # Each piece carries what is known about the tokens that it may follow.
+                    self._automaton.add_word(piece, (piece, len(piece) - 1, {}))
             elif kind == BYTE:
                 self._byte_ids[int(piece[1:-1], 16)] = np.int32(no).tobytes()
                 self._surfaces[no] = bytes([int(piece[1:-1], 16)])
@@ -69,7 +71,7 @@ class PieceCodec:
                 self._surfaces[no] = model.unknown_surface.encode()
         self._automaton.make_automaton()
         self._histories = _Memo(self._history)
-        self._compatible = _Memo(self._is_compatible)
+        self._known_pairs = 0
         self._words = _Memo(self._encode_word)
 
     def _history(self, piece: str) -> list[tuple[str, str, float]] | None:
@@ -88,13 +90,13 @@ class PieceCodec:
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return [*history, (piece, piece, _NEVER)]
 
-    def _is_compatible(self, pair: tuple[str, str]) -> bool:
+    def _is_compatible(self, before: str, piece: str) -> bool:
         """Replay the merges of two neighbours, and see that none across them ever comes first.
 
         Among equal scores, the merge furthest to the left comes first.
         """
-        left, right = self._histories[pair[0]], self._histories[pair[1]]
-        if right is None or not pair[0]:
+        left, right = self._histories[before], self._histories[piece]
+        if right is None or not before:
             return right is not None
         done_left = done_right = 0
         while True:
@@ -109,13 +111,24 @@ class PieceCodec:
             else:
                 done_left += 1
 
+    def _make_room_for_a_pair(self) -> None:
+        self._known_pairs = (self._known_pairs + 1) % MEMO_ENTRIES
+        if not self._known_pairs:
+            for _, _, follows in self._automaton.values():
+                follows.clear()
+
     def _encode_word(self, word: str) -> bytes:
         """The ids of a word and the spaces before it, as 32-bit integers."""
         # A prefix for which no longer piece fits ends in its last character, known or not.
-        last, settled, compatible = ["", *word], -1, self._compatible
-        for end, piece in self._automaton.iter(word):
-            if end > settled and len(piece) > 1 and compatible[last[end + 1 - len(piece)], piece]:
-                last[end + 1], settled = piece, end
+        last, settled = ["", *word], -1
+        for end, (piece, reach, follows) in self._automaton.iter(word) if self._automaton else ():
+            if end > settled:
+                before = last[end - reach]
+                if (fits := follows.get(before)) is None:
+                    self._make_room_for_a_pair()
+                    fits = follows[before] = self._is_compatible(before, piece)
+                if fits:
+                    last[end + 1], settled = piece, end
         ids, length = [], len(word)
         while length:
             piece = last[length]

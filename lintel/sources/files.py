@@ -9,7 +9,7 @@ from pyspark import RDD
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -17,13 +17,13 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -31,20 +31,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new, unused path on the same file system."""
-    system, location = _locate(spark, source)
-    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+    system, location = locate(spark, source)
+    if exists(spark, target) or not system.rename(location, locate(spark, target)[1]):
         raise OSError(f"Cannot move {source} to {target}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. It is an error if the file exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(content)
@@ -59,7 +59,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -71,5 +71,5 @@ def remove_checkpoint(spark: SparkSession, rdd: RDD) -> None:
     """Remove the checkpoint that this application wrote for ``rdd``, if it wrote one."""
     path = rdd.getCheckpointFile()
     if path is not None:
-        system, location = _locate(spark, path)
+        system, location = locate(spark, path)
         system.delete(location, True)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.sql import quote
-from lintel.runtime import materialized, session_settings
+from lintel.runtime import scratch_path, session_settings, write_table
+from lintel.sources.files import locate
 
 # Nothing reads a step's shuffle files once its result is stored, so they need not wait for the
 # next garbage collection.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The folders that ``stored`` has created for the innermost running ``stored_result``.
+_working_tables: ContextVar[list[str]] = ContextVar("working_tables")
+
 
 def column(name: str) -> Column:
     """The column called ``name``, even if the name holds dots."""
@@ -50,8 +57,29 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of executors."""
+    path = scratch_path(df.sparkSession, purpose)
     with session_settings(df.sparkSession, FREE_SHUFFLES):
-        return materialized(df, purpose)
+        table = write_table(df, path)
+    _working_tables.get([]).append(path)
+    return table
+
+
+def stored_result(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``compute`` returns, then remove the tables that it has stored on the way.
+
+    Tables from before the call are never touched. After a failure, nothing is removed.
+    """
+    created: list[str] = []
+    outer = _working_tables.set(created)
+    try:
+        result = compute()
+    finally:
+        _working_tables.reset(outer)
+    result = stored(result, purpose)
+    for path in created:
+        system, location = locate(result.sparkSession, path)
+        system.delete(location, True)
+    return result
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: str, how: str = "inner") -> DataFrame:

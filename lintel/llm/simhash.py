@@ -5,13 +5,15 @@ lists fingerprints under their (position, byte) entries. Pairs that meet in a li
 positional bytes tallied, and those that reach the guaranteed minimum are verified bit by bit.
 
 The list of a single entry would hold a 256th of the corpus. Lists are therefore intersected before
-anything meets, by indexing ``list_bytes`` entries together. That loses no pair at the minimum.
+anything meets, by indexing ``list_bytes`` entries together, or more if the corpus is so large that
+ordinary lists would outgrow a block. That loses no pair at the minimum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
@@ -23,7 +25,7 @@ from xxhash import xxh64_intdigest
 from lintel.llm.batches import PIECE_SIZE, pieces, text_function
 from lintel.llm.buckets import bucket_components
 from lintel.llm.components import LINKS, Pairs, spanning_links
-from lintel.llm.frames import column, lookup, spare_name, stored, text_of
+from lintel.llm.frames import column, lookup, spare_name, stored, stored_result, text_of
 
 BYTES = 8
 
@@ -54,6 +56,13 @@ class SimHash:
         """The number of positional bytes that linked fingerprints are sure to share."""
         return BYTES - self.max_distance
 
+    def sized_for(self, rows: int) -> SimHash:
+        """These settings with enough ``list_bytes`` for an average list to fill half a block."""
+        depth = self.list_bytes
+        while depth < self.min_shared_bytes and 2 * rows > self.block_size * 256**depth:
+            depth += 1
+        return replace(self, list_bytes=depth)
+
     def fingerprints(self, texts: Sequence[str]) -> np.ndarray:
         """The fingerprint of each text."""
         bits = np.zeros((len(texts), 8 * BYTES), bool)
@@ -96,20 +105,25 @@ class SimHash:
                 yield left[close], right[close]
 
 
-def _with_components(docs: DataFrame, tag: Column, text: str, simhash: SimHash) -> DataFrame:
-    """Each row's ``tag``, its fingerprint as ``node``, and the ``root`` that names its group."""
+def _roots(rows: DataFrame, simhash: SimHash) -> DataFrame:
+    """The smallest reachable fingerprint as ``root`` for every other linked ``node`` of rows."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return spanning_links(p for batch in batches for p in simhash.close_pairs(batch["members"]))
 
-    fingerprint = text_function(docs.sparkSession, simhash.fingerprints, "long")
-    rows = docs.select(tag.alias("tag"), fingerprint(text_of(text)).alias("node"))
-    rows = stored(rows, "fingerprints")
     index = rows.select("node").distinct()
     index = index.withColumn("bucket", F.explode(simhash.postings(F.col("node"))))
-    roots = bucket_components(
+    return bucket_components(
         index, lambda lists: lists.mapInArrow(links, LINKS), simhash.block_size
     )
+
+
+def _with_components(docs: DataFrame, tag: Column, text: str, simhash: SimHash) -> DataFrame:
+    """Each row's ``tag``, its fingerprint as ``node``, and the ``root`` that names its group."""
+    fingerprint = text_function(docs.sparkSession, simhash.fingerprints, "long")
+    rows = docs.select(tag.alias("tag"), fingerprint(text_of(text)).alias("node"))
+    rows = stored(rows, "fingerprints")
+    roots = stored_result(partial(_roots, rows, simhash.sized_for(rows.count())), "roots")
     return lookup(rows, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 

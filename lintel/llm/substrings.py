@@ -31,7 +31,7 @@ from lintel.llm.batches import (
 )
 from lintel.llm.buckets import bucket_components
 from lintel.llm.components import LINKS, Pairs, spanning_links
-from lintel.llm.frames import column, lookup, once, spare_name, stored, text_of
+from lintel.llm.frames import column, lookup, once, spare_name, stored, stored_result, text_of
 from lintel.llm.passages import Passages, Repeats, jaccard_matrix
 from lintel.llm.words import Words, distinct, owners, split_at_spaces
 
@@ -164,7 +164,7 @@ def _removals(texts: DataFrame, repeats: Repeats) -> DataFrame:
     clustered = clustered.selectExpr("doc", "unit", "coalesce(root, unit) AS cluster")
 
     lost = copies.union(_later_occurrences(windows.union(clustered)))
-    return stored(lost.groupBy("doc").agg(F.collect_set("unit").alias("units")), "removals")
+    return lost.groupBy("doc").agg(F.collect_set("unit").alias("units"))
 
 
 def _cut_out(repeats: Repeats, texts: Sequence[str], units: pa.ListArray) -> list[tuple]:
@@ -176,7 +176,8 @@ def _with_cuts(docs: DataFrame, repeats: Repeats, key: str, text: str) -> tuple[
     """The rows with one more column of the type ``_CUT``, and that column's name."""
     texts = docs.select(column(key).alias("doc"), text_of(text).alias("text"))
     doc, units, cut = (spare_name(docs, name) for name in ("doc", "units", "cut"))
-    removals = _removals(texts.where("doc IS NOT NULL"), repeats).toDF(doc, units)
+    find_removals = partial(_removals, texts.where("doc IS NOT NULL"), repeats)
+    removals = stored_result(find_removals, "removals").toDF(doc, units)
     touched = F.when(F.col(units).isNotNull(), text_of(text)).otherwise("")
     cut_out = text_function(docs.sparkSession, partial(_cut_out, repeats), _CUT)
     joined = docs.join(removals, column(key) == F.col(doc), "left")

@@ -27,7 +27,9 @@ def expected_groups(rows):
     ]
 
 
-@pytest.mark.parametrize("simhash", [SimHash(), SimHash(list_bytes=1, block_size=8)])
+@pytest.mark.parametrize(
+    "simhash", [SimHash(), SimHash(list_bytes=1, block_size=8), SimHash().sized_for(10**10)]
+)
 def test_groups_equal_those_from_all_pairs(table, simhash):
     near_copies = [edited(prose(seed % 3, 250), seed, 1 + seed % 2) for seed in range(90)]
     rows = list(enumerate([*near_copies, *ODD_TEXTS, prose(7, 30_000), near_copies[5]], start=-4))
@@ -70,3 +72,9 @@ def test_exactly_one_row_of_each_group_stays(table):
 
 def test_no_rows(table):
     assert near_duplicate_groups(table(DOCS, [])).collect() == []
+
+
+def test_lists_are_keyed_by_more_bytes_in_a_huge_corpus():
+    sizes = (0, 10**9, 10**10, 10**15)
+    assert [SimHash().sized_for(rows).list_bytes for rows in sizes] == [3, 3, 4, 4]
+    assert SimHash(max_distance=2).sized_for(10**13).list_bytes == 5

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.llm import contamination, language, simhash, substrings, tokens
-from lintel.llm.frames import stored
+from lintel.llm.frames import stored_result
 from lintel.llm.queries import piece_model, read
 
 
@@ -73,8 +73,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each reads the Parquet of the one before."""
-    docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the ``documents`` table. Each reads the Parquet of the one before.
+
+    A stage's table is removed once the next one stands, so at most two exist at a time.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if stages == 0:
+            return read(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        return stored_result(lambda: stage(spark, after(stages - 1), sf_dir), name)
+
+    return after(len(STAGES))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lintel.llm.batches import pieces, text_function, text_sizes
 from lintel.llm.frames import column, spare_name, stored, text_of, uniform, with_fields
+from lintel.llm.scripts import main_scripts, script_shares
 from lintel.llm.words import code_points, keep_categories
 
 UNDETERMINED = "und"
@@ -99,9 +100,13 @@ class LanguageModel:
     Presence does not tell how much of a text is in a language, so one foreign passage can outweigh
     all the rest. If no language has ``clear_share`` of the responses to a whole text, its segments
     of ``segment_chars`` are therefore scored one by one and weighed by their letters.
+
+    The regressions only compare the learned languages with each other, and one of them wins even
+    for a text in another alphabet. Letters outside the landmarks' ``scripts`` count for none.
     """
 
     languages: Sequence[str]
+    scripts: Sequence[str]
     spectrum: Spectrum
     slots: np.ndarray
     weights: np.ndarray
@@ -109,7 +114,10 @@ class LanguageModel:
     segment_chars: int = 256
 
     def predict(self, texts: Sequence[str]) -> list[tuple[str, float]]:
-        """Each text's best language, and that language's share of all positive responses."""
+        """Each text's best language and its score.
+
+        That is its share of all positive responses, times the share of letters in known scripts.
+        """
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
         return [self._decide(text, shares) for text, shares in zip(texts, self._shares(texts))]
@@ -124,7 +132,7 @@ class LanguageModel:
         return positive / positive.sum(axis=1, keepdims=True)
 
     def _decide(self, text: str, shares: np.ndarray) -> tuple[str, float]:
-        if not any(map(str.isalpha, text)):
+        if not (scripts := script_shares(text)):
             return UNDETERMINED, 0.0
         if shares.max() < self.clear_share and len(text) > self.segment_chars:
             starts = range(0, len(text), self.segment_chars)
@@ -132,7 +140,8 @@ class LanguageModel:
             letters = [sum(map(str.isalpha, segment)) for segment in segments]
             shares = np.average(self._shares(segments), axis=0, weights=letters)
         shares = shares.round(9)
-        return self.languages[shares.argmax()], float(shares.max())
+        known = sum(scripts.get(script, 0.0) for script in self.scripts)
+        return self.languages[shares.argmax()], round(float(shares.max()) * known, 9)
 
 
 def _moments(
@@ -168,7 +177,7 @@ def _summed_moments(sample: DataFrame, basis: Landmarks, languages: list[str]) -
 
 
 def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
-    """Up to ``rows_per_language`` texts with a letter for each language, ranked from 1."""
+    """Up to ``rows_per_language`` distinct texts with a letter for each language, ranked from 1."""
     counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"More than {MAX_LANGUAGES} labels; is this the language column?")
@@ -178,8 +187,11 @@ def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
         F.lit([2 * rows_per_language / row["count"] for row in counts]).cast("array<double>"),
     )
     thinned = labelled.where(F.col("draw") < F.try_element_at(rates, F.col("lang")))
+    lettered = thinned.where(F.col("text").rlike(r"\p{L}"))
+    # Repeated rows pass the thinning together, and copies would waste landmarks.
+    distinct = lettered.groupBy("lang", "text").agg(F.min("draw").alias("draw"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    ranked = thinned.where(F.col("text").rlike(r"\p{L}")).select("lang", "text", rank.alias("rank"))
+    ranked = distinct.select("lang", "text", rank.alias("rank"))
     return stored(ranked.where(F.col("rank") <= rows_per_language), "language-sample")
 
 
@@ -196,8 +208,8 @@ def fit_language_model(
     """Learn the languages that ``label`` names from at most ``rows_per_language`` texts of each.
 
     The key only decides which rows are drawn. The languages share the ``landmarks`` equally, with
-    at least one each. Rows without a label or a letter teach nothing. If there are no others, the
-    model knows no language.
+    at least one each. Copies of a text count once. Rows without a label or a letter teach nothing.
+    If there are no others, the model knows no language.
     """
     labelled = docs.where(column(label).isNotNull()).select(
         column(label).cast("string").alias("lang"),
@@ -207,18 +219,20 @@ def fit_language_model(
     sample = _sample(labelled, rows_per_language)
     languages = sorted(row["lang"] for row in sample.where("rank = 1").select("lang").collect())
     if not languages:
-        return LanguageModel([], spectrum, np.empty(0, int), np.empty((0, 0)))
+        return LanguageModel([], [], spectrum, np.empty(0, int), np.empty((0, 0)))
 
     pack = text_function(docs.sparkSession, spectrum.packed, "binary")
+    scripts_of = text_function(docs.sparkSession, main_scripts, "array<string>")
     chosen = sample.where(F.col("rank") <= max(1, landmarks // len(languages)))
-    basis = Landmarks(spectrum, sorted(row[0] for row in chosen.select(pack("text")).collect()))
+    packed, written_in = zip(*chosen.select(pack("text"), scripts_of("text")).collect())
+    basis, scripts = Landmarks(spectrum, sorted(packed)), sorted(set().union(*written_in))
 
     sums, size = _summed_moments(sample, basis, languages), len(basis.present)
     whitening = basis.whitening()
     gram = whitening.T @ sums[:, :size] @ whitening
     solution = np.linalg.solve(gram + ridge * np.eye(len(gram)), whitening.T @ sums[:, size:])
     weights = np.einsum("ls,lc->sc", basis.present, whitening @ solution / basis.norms, order="C")
-    return LanguageModel(languages, spectrum, basis.slots, weights)
+    return LanguageModel(languages, scripts, spectrum, basis.slots, weights)
 
 
 def _predictions(docs: DataFrame, model: LanguageModel, text: str) -> Column:
@@ -235,7 +249,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     A prediction depends on the row's whole text and on nothing else, so repeated rows agree and
     nulls elsewhere do not matter. A tie goes to the first language in alphabetical order. A text
     that is null or has no letter gets ``und`` and 0, as do all if the model knows no language.
-    No rows give no rows.
+    A text in a script that was not learned gets the nearest language and 0. No rows give no rows.
     """
     return with_fields(docs, _predictions(docs, model, text))
 

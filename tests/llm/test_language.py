@@ -12,6 +12,7 @@ from lintel.llm.language import (
     keep_identified,
 )
 from lintel.llm.queries import language_id
+from lintel.llm.scripts import script_shares
 from lintel.runtime import local_table
 from tests.llm.corpus import prose
 from tests.support import assert_rows, plan_of, rows_of, run_sql
@@ -89,3 +90,27 @@ def test_held_out_accuracy(spark, data_dir):
         row.doc_id for row in results if row.held_out
     } == held_out
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in results if row.held_out]) > 0.98
+
+
+def test_letters_of_unlearned_scripts_count_against_the_score(table):
+    single = fit_language_model(table(LABELLED, [row for row in ROWS if row[2] == "xx"]))
+    rows = [(1, "kami sune", None), (2, "kamito να", None), (3, "漢字 дани", None)]
+    docs = table(LABELLED, rows)
+    assert single.scripts == ["LATIN"]
+    scores = identify_languages(docs, single).select("doc_id", "lang_pred", "score")
+    assert_rows(scores, [(1, "xx", 1.0), (2, "xx", 0.75), (3, "xx", 0.0)])
+    assert_rows(keep_identified(docs, single), rows[:2])
+
+
+def test_styled_letters_keep_their_script():
+    assert script_shares("Ärger ﬁn 𝔘 ｗ º 12 😀") == {"LATIN": 1.0}
+    assert script_shares("ab да") == {"LATIN": 0.5, "CYRILLIC": 0.5}
+    assert script_shares("") == script_shares("12 😀") == {}
+
+
+def test_repeated_rows_do_not_change_the_model(table):
+    settings = SETTINGS | {"rows_per_language": 1000}
+    plain = fit_language_model(table(LABELLED, ROWS), **settings)
+    flooded = fit_language_model(table(LABELLED, ROWS + ROWS[:1] * 500), **settings)
+    assert np.array_equal(plain.slots, flooded.slots)
+    assert np.allclose(plain.weights, flooded.weights)

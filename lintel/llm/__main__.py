@@ -1,6 +1,7 @@
 """The command line: ``python -m lintel.llm COMMAND``. Each job writes a new output folder.
 
 A table is a catalog name or a Parquet location. Documents have the columns doc_id and text.
+A job that learns a model leaves it in its output folder as _model.json.
 """
 
 from __future__ import annotations
@@ -15,16 +16,19 @@ from lintel.llm import contamination, language, sharding, simhash, substrings, t
 from lintel.llm.decision_list import fit_decision_list
 from lintel.llm.frames import stored
 from lintel.llm.licenses import scan_licenses
+from lintel.llm.model_files import load_model, save_model
 from lintel.llm.piece_model import PieceModel
 from lintel.llm.rule_ensemble import fit_rule_ensemble
 from lintel.llm.text_statistics import text_statistics
 from lintel.session import build_session
 from lintel.sources.warehouse import read_table
 
+# Spark's readers skip names that begin with an underscore.
+MODEL_FILE = "_model.json"
 
-def _measured(spark: SparkSession, docs: str) -> DataFrame:
-    texts = read_table(spark, docs).select("doc_id", "text")
-    return stored(text_statistics(texts).drop("text"), "statistics")
+
+def _statistics(spark: SparkSession, docs: str) -> DataFrame:
+    return text_statistics(read_table(spark, docs).select("doc_id", "text")).drop("text")
 
 
 def licenses(spark: SparkSession, docs: str, output: str) -> None:
@@ -36,21 +40,34 @@ def languages(spark: SparkSession, labelled: str, docs: str, output: str) -> Non
     """Add each document's language, as learned from the documents with a lang in another table."""
     model = language.fit_language_model(read_table(spark, labelled))
     language.identify_languages(read_table(spark, docs), model).write.parquet(output)
+    save_model(spark, model, f"{output}/{MODEL_FILE}")
 
 
 def score_quality(spark: SparkSession, docs: str, labels: str, output: str) -> None:
     """Score all documents with a rule ensemble learned from quality labels, and print its rules."""
-    statistics = _measured(spark, docs)
+    statistics = stored(_statistics(spark, docs), "statistics")
     model = fit_rule_ensemble(statistics, read_table(spark, labels))
     model.transform(statistics).write.parquet(output)
+    save_model(spark, model, f"{output}/{MODEL_FILE}")
     print(model)
 
 
 def judge_quality(spark: SparkSession, docs: str, labels: str, output: str) -> None:
     """Say for all documents whether fixed and learned rules keep them, or which one does not."""
-    statistics = _measured(spark, docs)
+    statistics = stored(_statistics(spark, docs), "statistics")
     rules = fit_decision_list(statistics, read_table(spark, labels))
     rules.transform(statistics).write.parquet(output)
+    save_model(spark, rules, f"{output}/{MODEL_FILE}")
+
+
+def apply_model(spark: SparkSession, docs: str, model_file: str, output: str) -> None:
+    """Treat further documents as the job did that saved a language or quality model."""
+    model = load_model(spark, model_file)
+    if isinstance(model, language.LanguageModel):
+        result = language.identify_languages(read_table(spark, docs), model)
+    else:
+        result = model.transform(_statistics(spark, docs))
+    result.write.parquet(output)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: str, output: str) -> None:
@@ -92,8 +109,8 @@ def normalise_archives(spark: SparkSession, archives: str, output: str) -> None:
 
 
 JOBS = [
-    licenses, languages, score_quality, judge_quality, drop_near_duplicates, drop_repeats,
-    decontaminate, encode, shard, archive, normalise_archives,
+    licenses, languages, score_quality, judge_quality, apply_model, drop_near_duplicates,
+    drop_repeats, decontaminate, encode, shard, archive, normalise_archives,
 ]
 
 

@@ -26,3 +26,7 @@ def test_commands_read_each_others_output(spark, table, tmp_path, capsys):
     assert " if " in capsys.readouterr().out
     good = spark.read.parquet(f"{tmp_path}/scores").where("score > 0.5")
     assert rows_of(good, "doc_id") == [(no,) for no in range(0, 40, 2)]
+
+    run("apply-model @docs @scores/_model.json @again")
+    first, second = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("scores", "again"))
+    assert rows_of(second) == rows_of(first)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lintel.llm import contamination, language, sharding, simhash, substrings, tokens, warc
 from lintel.llm.decision_list import fit_decision_list
 from lintel.llm.frames import stored
-from lintel.llm.licenses import scan_licenses
+from lintel.llm.licenses import known_licenses, scan_licenses
 from lintel.llm.model_files import load_model, save_model
 from lintel.llm.piece_model import PieceModel
 from lintel.llm.rule_ensemble import fit_rule_ensemble
@@ -31,9 +31,9 @@ def _statistics(spark: SparkSession, docs: str) -> DataFrame:
     return text_statistics(read_table(spark, docs).select("doc_id", "text")).drop("text")
 
 
-def licenses(spark: SparkSession, docs: str, output: str) -> None:
-    """List the known licences that each document is or states."""
-    scan_licenses(read_table(spark, docs)).write.parquet(output)
+def licenses(spark: SparkSession, docs: str, output: str, catalogue: str | None = None) -> None:
+    """List the licences that each document is or states. A folder of files may add licences."""
+    scan_licenses(read_table(spark, docs), known_licenses(spark, catalogue)).write.parquet(output)
 
 
 def languages(spark: SparkSession, labelled: str, docs: str, output: str) -> None:
@@ -122,8 +122,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for argument in list(inspect.signature(job).parameters)[1:]:
-            command.add_argument(argument)
+        for argument in list(inspect.signature(job).parameters.values())[1:]:
+            is_required = argument.default is argument.empty
+            command.add_argument(argument.name if is_required else f"--{argument.name}")
     arguments = vars(parser.parse_args(argv))
     arguments.pop("job")(spark or build_session(), **arguments)
 

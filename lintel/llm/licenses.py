@@ -8,11 +8,13 @@ word, gives another digest, so an altered licence is never taken for the origina
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.llm.frames import column, lookup, once, stored, text_of
+from lintel.llm.license_digests import LONG_LICENSES
 from lintel.llm.license_texts import known_wordings
 
 # A catalogue with more digests than this is joined by a shuffle instead of a broadcast.
@@ -40,18 +42,29 @@ SPELLINGS = {
     "whilst": "while",
 }
 
-# A wrapped line of a licence may begin with "copyright" too, but goes on with one of these words.
+# A wrapped line of a licence may begin with "copyright" too. Without a sign or a year, a line is
+# therefore only a notice if it follows a title or a finished sentence, and none of these words.
 _RUNNING_TEXT = r"(?:and|holders?|interests?|laws?|licen[cs]es?|notices?|or|owners?)\b"
-_COPYRIGHT = rf"(?:copyright\b:?[ \t]*+(?!{_RUNNING_TEXT})[^\s,.]|©|\(c\)[ \t]*\d{{4}})[^\n]*"
+_SIGNED_NOTICE = r"(?:copyright:?[ \t]*+(?:\(c\)|[©\[<{]|\d{4})|©|\(c\)[ \t]*\d{4})[^\n]*"
+_BARE_NOTICE = rf"copyright:?[ \t]++(?!{_RUNNING_TEXT})[^\s,.][^\n]*"
+_NEW_SENTENCE = r"(?:(?<!(?:[\p{L},]|\d\))[ \r]?\n)|(?<=licen[cs]e[ \r]?\n))"
+# Likewise, a number is no list marker if it completes a reference such as "section 7."
 _LIST_MARKER = r"(?:\d{1,2}[.)]|[a-z]\))(?=[ \t]+\p{L})"
-_IGNORED_START = rf"\n[^\p{{L}}\p{{N}}\n]*?(?:{_COPYRIGHT}|{_LIST_MARKER})"
+_NO_REFERENCE = r"(?<!(?:article|clause|paragraph|section|version|\d and|\d or)s?[ \r]?\n)"
+_MARGIN = r"[^\p{L}\p{N}\n]*?"
+_IGNORED_START = (
+    rf"\n(?:{_MARGIN}{_SIGNED_NOTICE}|{_NEW_SENTENCE}{_MARGIN}{_BARE_NOTICE}"
+    rf"|{_NO_REFERENCE}{_MARGIN}{_LIST_MARKER})"
+)
+# Markers such as "(a)" also stand inside sentences, so they go wherever they are.
+_IGNORED_ANYWHERE = r"[^a-z\n&(\p{L}\p{N}]+|\((?:(?:\d{1,2}|[a-z])\))?"
 
 
 def _canonical_lines(text: Column) -> Column:
     """A text's canonical form, still with its line breaks."""
     lowered = F.concat(F.lit("\n"), F.lower(text))
     significant = F.regexp_replace(lowered, _IGNORED_START, "\n")
-    return F.regexp_replace(significant, r"[^a-z\n&\p{L}\p{N}]+", "")
+    return F.regexp_replace(significant, _IGNORED_ANYWHERE, "")
 
 
 def _digest(lines: Column) -> Column:
@@ -66,11 +79,27 @@ def canonical_digest(text: Column) -> Column:
     return _digest(_canonical_lines(text))
 
 
-def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue as rows of ``license`` and ``text``."""
-    wordings = F.from_json(F.lit(json.dumps(list(known_wordings()))), "array<array<string>>")
-    rows = spark.range(0, 1, 1, 1).select(F.explode(wordings).alias("entry"))
-    return rows.selectExpr("entry[0] AS license", "entry[1] AS text")
+def _constant_table(spark: SparkSession, pairs: Iterable[tuple[str, str]], name: str) -> DataFrame:
+    entries = F.from_json(F.lit(json.dumps(list(pairs))), "array<array<string>>")
+    rows = spark.range(0, 1, 1, 1).select(F.explode(entries).alias("entry"))
+    return rows.selectExpr("entry[0] AS license", f"entry[1] AS {name}")
+
+
+def _digested(catalogue: DataFrame) -> DataFrame:
+    digest = canonical_digest(text_of("text")) if "text" in catalogue.columns else F.col("digest")
+    return catalogue.select("license", digest.alias("digest"))
+
+
+def known_licenses(spark: SparkSession, folder: str | None = None) -> DataFrame:
+    """The built-in catalogue as rows of ``license`` and ``digest``.
+
+    ``folder`` may hold further licences, each in a text file that is named after it.
+    """
+    texts = _constant_table(spark, known_wordings(), "text")
+    if folder is not None:
+        name = F.regexp_replace("_metadata.file_name", r"\.(txt|md)$", "")
+        texts = texts.union(spark.read.text(folder, wholetext=True).select(name, "value"))
+    return _digested(texts).union(_constant_table(spark, LONG_LICENSES, "digest"))
 
 
 def scan_licenses(
@@ -78,7 +107,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Look up every entire text, and each of its entire paragraphs and lines, in a catalogue.
 
-    ``catalogue`` has the columns ``license`` and ``text``, and defaults to ``known_licenses``.
+    ``catalogue`` has a ``license`` and a ``text`` or ``digest``; the default is ``known_licenses``.
     A document gets its key, its canonical ``digest``, the ``license`` that its entire text is, if
     any, and the sorted ``licenses`` of the text and all its parts. Blank lines divide paragraphs.
 
@@ -88,7 +117,7 @@ def scan_licenses(
     rows give no rows. Texts are not shuffled.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    known = catalogue.groupBy(canonical_digest(text_of("text")).alias("part"))
+    known = _digested(catalogue).groupBy(F.col("digest").alias("part"))
     known = stored(known.agg(F.min("license").alias("license")), "licenses")
     known = known.where(F.col("part") != F.sha2(F.lit(""), 256))
 

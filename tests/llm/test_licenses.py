@@ -1,6 +1,9 @@
 import re
 import textwrap
 from hashlib import sha256
+from pathlib import Path
+
+import pytest
 
 from lintel.llm import licenses
 from lintel.llm.license_texts import TEXTS
@@ -9,12 +12,29 @@ from tests.llm.corpus import DOCS, prose
 from tests.support import assert_rows, plan_of, rows_of, run_sql
 
 CATALOGUE = "license string, text string"
+# Where Debian and its relatives keep the published texts, and what they call them.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+SYSTEM_NAMES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
 
 
 def test_only_insignificant_changes_keep_a_match(table):
     # The holders in these copyright lines are made up.
     mit, bsd, isc = TEXTS["MIT"], TEXTS["BSD-3-Clause"], TEXTS["ISC"]
-    rewrapped = mit.replace(
+    broken_up = mit.replace(
         "above copyright", "above\ncopyright"
     ).replace("sublicense", "sub-licence")
     commented = textwrap.indent(f"© 2001 Example Ltd\n{textwrap.fill(isc, 40)}", " * ")
@@ -22,7 +42,7 @@ def test_only_insignificant_changes_keep_a_match(table):
     reserved = "LicenseRef-All-Rights-Reserved"
     cases = [
         (
-            f"The MIT License (MIT)\n\nCopyright (c) 2020 A. Nobody\n\n{rewrapped.upper()}",
+            f"The MIT License (MIT)\n\nCopyright (c) 2020 A. Nobody\n\n{broken_up.upper()}",
             "MIT",
             [],
         ),
@@ -73,3 +93,35 @@ def test_the_query_finds_every_notice_line(spark, data_dir):
     assert [(key, bool(own)) for key, own in found] == [
         (k, bool(notice.search(t))) for k, t in texts
     ]
+
+
+def rewrapped(text, width):
+    """The text in lines of another width. Notices, boxes and lists stay as they are."""
+    return "\n\n".join(
+        paragraph
+        if re.search(r"Copyright \W|\s\d\)|^\*", paragraph)
+        else textwrap.fill(" ".join(paragraph.split()), width, break_long_words=False)
+        for paragraph in re.split(r"\n\s*\n", text)
+    )
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="The published texts are not installed")
+def test_long_licences_match_in_any_layout_but_not_when_altered(table):
+    cases = []
+    for file, identifier in SYSTEM_NAMES.items():
+        text = (SYSTEM_LICENSES / file).read_text()
+        terms = text.partition("END OF TERMS AND CONDITIONS")[0]
+        layouts = [rewrapped(text, width) for width in (50, 65, 72, 90, 120, 10**6)]
+        cases += [(same, identifier) for same in (text, terms, text.upper(), *layouts)]
+        cases += [(text.replace("\n", "\r\n"), identifier), (text.replace(" not ", " ", 1), None)]
+    scanned = licenses.scan_licenses(table(DOCS, enumerate(text for text, _ in cases)))
+    assert rows_of(scanned, "doc_id", "license") == list(enumerate(name for _, name in cases))
+
+
+def test_a_folder_of_licence_files_extends_the_catalogue(spark, table, tmp_path):
+    # This licence and its holder are made up.
+    (tmp_path / "Tea-1.0.txt").write_text("Tea License\n\nYou may (a) copy it and (b) make tea.")
+    variant = "Tea Licence\nCopyright A. Nobody\nYou may\n(1) copy it and\n(2) make tea"
+    catalogue = licenses.known_licenses(spark, str(tmp_path))
+    scanned = licenses.scan_licenses(table(DOCS, enumerate([variant, TEXTS["MIT"]])), catalogue)
+    assert rows_of(scanned, "doc_id", "license") == [(0, "Tea-1.0"), (1, "MIT")]

@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 import math
 import operator
-from collections.abc import Mapping, Sequence
-from functools import cached_property, partial
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark import RDD, StorageLevel
@@ -45,6 +45,12 @@ def cached_singly(rdd: RDD) -> RDD:
     return single.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _partition_total(results: Iterator[Any]) -> Iterator[Any]:
+    """The sum of a partition's results; nothing for an empty partition."""
+    for first in results:
+        yield reduce(operator.add, results, first)
+
+
 def _learn_candidates(
     df: DataFrame, features: Sequence[str], max_bins: int, known: Mapping[str, Sequence[str]]
 ) -> tuple[Candidates, int]:
@@ -131,4 +137,7 @@ class BinnedTable:
 
     def total(self, results: RDD) -> Any:
         """Add up results computed from the blocks, on the executors and a few at a time."""
-        return results.treeReduce(operator.add, self._depth)
+        if self._depth > 1:
+            return results.treeReduce(operator.add, self._depth)
+        # So few partitions need no tree, whose layers take longer to set up than the sums to add.
+        return reduce(operator.add, results.mapPartitions(_partition_total).collect())

@@ -19,6 +19,8 @@ PARCEL_SCHEMA = "codes binary, labels binary, key_hashes binary, folds array<bin
 _PARCEL_ROWS, _PARCELS_PER_BLOCK = 1000, 50
 # Histograms are filled in pieces small enough for the temporary arrays to stay in the CPU's cache.
 _PIECE_ROWS = 1024
+# A piece's count and its total of residuals up to 2 ** RESIDUAL_BITS fit into one 64-bit integer.
+RESIDUAL_BITS, _COUNT_BITS = 40, _PIECE_ROWS.bit_length()
 
 
 class Block(NamedTuple):
@@ -182,8 +184,10 @@ class SparseSums:
         """The counts and the totals as two flat arrays."""
         sums = np.zeros((2, self.size), np.int64)
         for places, *values in self.parts:
+            # A part names no place twice, and ``add.at`` is ten times slower on unpickled arrays.
+            places = places.astype(np.intp)
             for target, added in zip(sums, values):
-                np.add.at(target, places, added.astype(np.int64, copy=False))
+                target[places] += added.astype(np.int64, copy=False)
         return sums
 
     def __add__(self, other: SparseSums) -> SparseSums:
@@ -198,6 +202,22 @@ def _freeze_imports() -> None:
     gc.freeze()
 
 
+def add_piece(
+    counts: np.ndarray, totals: np.ndarray, places: np.ndarray, residuals: np.ndarray
+) -> None:
+    """Count each row of a piece, and add its residual, at the place of each of its features."""
+    features, places = places.shape[1], places.ravel()
+    if len(places) < 2 * len(counts):
+        np.add.at(counts, places, 1)
+        np.add.at(totals, places, residuals.repeat(features))
+    else:
+        # One scattered addition serves both sums, at the price of taking all places apart again.
+        both = np.zeros_like(counts)
+        np.add.at(both, places, ((residuals << _COUNT_BITS) + 1).repeat(features))
+        counts += both & (2**_COUNT_BITS - 1)
+        totals += both >> _COUNT_BITS
+
+
 def sum_histograms(
     requests: Sequence[Request], starts: np.ndarray, partition: Iterable[tuple[Block, Progress]]
 ) -> Iterator[SparseSums]:
@@ -215,10 +235,9 @@ def sum_histograms(
                 rows = probe.select(codes, reached[probe.leaf]) if probe.leaf in reached else ()
                 for first in range(0, len(rows), _PIECE_ROWS):
                     piece = rows[first : first + _PIECE_ROWS]
-                    places = (codes.take(piece, axis=0) + starts[:-1]).ravel()
+                    places = codes.take(piece, axis=0) + starts[:-1]
                     residuals = in_units(progress.residuals[model].take(piece), unit, limit)
-                    np.add.at(counts[no], places, 1)
-                    np.add.at(totals[no], places, residuals.repeat(codes.shape[1]))
+                    add_piece(counts[no], totals[no], places, residuals)
     yield SparseSums.of(counts.ravel(), totals.ravel())
 
 

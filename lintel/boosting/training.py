@@ -15,6 +15,7 @@ from pyspark import RDD
 
 from lintel.boosting.binned import BinnedTable, cached_singly
 from lintel.boosting.blocks import (
+    RESIDUAL_BITS,
     Block,
     Progress,
     Request,
@@ -77,7 +78,7 @@ def _label_scales(table: BinnedTable, fits: Sequence[Fit]) -> list[_LabelScale]:
     counts, lows, highs = table.blocks.map(extents).fold(nothing, widest)
     if not counts.all():
         raise ValueError("A model has no labelled rows to learn from")
-    limits = 2.0 ** np.minimum(40, 62 - np.ceil(np.log2(counts)))
+    limits = 2.0 ** np.minimum(RESIDUAL_BITS, 62 - np.ceil(np.log2(counts)))
     units = 2.0 ** np.ceil(np.log2(np.where(highs > lows, highs - lows, 1.0)) + 1) / limits
 
     def totals(block: Block) -> np.ndarray:

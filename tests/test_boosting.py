@@ -10,7 +10,7 @@ import pytest
 from lintel import housing, runtime
 from lintel.boosting import binned, growth, memory, stumps, training
 from lintel.boosting.binned import BinnedTable
-from lintel.boosting.blocks import Rows
+from lintel.boosting.blocks import RESIDUAL_BITS, Rows, add_piece
 from lintel.boosting.journal import StaleProgress, train_resumably
 from lintel.boosting.model import Booster, BoosterModel, fit_depthwise, fit_symmetric, predict
 from lintel.boosting.node_table import ensemble_from_nodes, node_table
@@ -398,3 +398,15 @@ def test_the_homes_stumps_equal_an_exhaustive_search(spark, awkward_dir):
     homes = run_sql(f"FROM {tables_sql.TRAINING}", awkward_dir).to_pandas()
     expected = stump_rules(homes[housing.NUMERIC], homes.log_price.to_numpy(), 20, 20)
     assert_rows(modelling.boosted_stumps(spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("rows", [1, 1024])
+@pytest.mark.parametrize("signs", [[1], [-1], [1, -1, 0]])
+def test_a_piece_is_summed_exactly_at_the_largest_residuals(rows, signs):
+    residuals = np.resize(signs, rows) * 2**RESIDUAL_BITS
+    places = np.column_stack([np.zeros(rows, int), 1 + np.arange(rows) % 2])
+    counts, totals = np.ones((2, 3), np.int64)
+    add_piece(counts, totals, places, residuals)
+    members = [residuals, residuals[::2], residuals[1::2]]
+    assert counts.tolist() == [1 + len(own) for own in members]
+    assert totals.tolist() == [1 + sum(own.tolist()) for own in members]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lintel.llm.components import connected_components
 from lintel.llm.frames import lookup, stored
+from lintel.runtime import unbroadcast
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -24,7 +25,7 @@ def _open_comparisons(crowded: DataFrame, roots: DataFrame, block_size: int) ->
     The nodes of a bucket's largest component need not meet each other. Only the blocks of the
     remaining strays are paired with all blocks.
     """
-    rooted = crowded.join(roots, "node", "left")
+    rooted = crowded.join(unbroadcast(roots), "node", "left")
     rooted = rooted.select("bucket", "node", F.coalesce("root", "node").alias("root"))
     rooted = stored(rooted, "crowded")
     largest = F.max(F.struct("count", "root"))
@@ -82,6 +83,7 @@ def bucket_components(
     if crowded.isEmpty():
         return roots
     if loners is not None:
-        crowded = crowded.join(loners(crowded.select("node").distinct()), "node", "left_anti")
+        alone = loners(crowded.select("node").distinct())
+        crowded = crowded.join(unbroadcast(alone), "node", "left_anti")
     further = links_in(_open_comparisons(crowded, roots, block_size))
     return connected_components(roots.union(further))

@@ -26,6 +26,7 @@ from lintel.llm.batches import PIECE_SIZE, pieces, text_function
 from lintel.llm.buckets import bucket_components
 from lintel.llm.components import LINKS, Pairs, spanning_links
 from lintel.llm.frames import column, lookup, spare_name, stored, stored_result, text_of
+from lintel.runtime import unbroadcast
 
 BYTES = 8
 
@@ -161,5 +162,5 @@ def drop_near_duplicates(
     others = F.struct(*(column(name) for name in docs.columns if name != text)).cast("string")
     repeats = Window.partitionBy(identity).orderBy(others)
     tagged = docs.withColumn(identity, tag).withColumn(place, F.row_number().over(repeats))
-    kept = tagged.where(F.col(place) == 1).join(winners, identity, "left_semi")
+    kept = tagged.where(F.col(place) == 1).join(unbroadcast(winners), identity, "left_semi")
     return kept.select(*map(column, docs.columns))

@@ -34,6 +34,7 @@ from lintel.llm.components import LINKS, Pairs, spanning_links
 from lintel.llm.frames import column, lookup, once, spare_name, stored, stored_result, text_of
 from lintel.llm.passages import Passages, Repeats, jaccard_matrix
 from lintel.llm.words import Words, distinct, owners, split_at_spaces
+from lintel.runtime import unbroadcast
 
 _CUT = "struct<text: string, words: long, spans: array<struct<start: int, end: int>>>"
 
@@ -116,7 +117,7 @@ def _paragraph_components(paragraphs: DataFrame, repeats: Repeats) -> DataFrame:
 
     def loners(among: DataFrame) -> DataFrame:
         # A common passage fills a bucket with paragraphs that have too many words of their own.
-        texts = wording.join(among, "node", "left_semi")
+        texts = wording.join(unbroadcast(among), "node", "left_semi")
         rows = map_texts(
             texts, partial(_shingle_rows, repeats), "node long, size long, shingle long"
         )
@@ -155,8 +156,8 @@ def _removals(texts: DataFrame, repeats: Repeats) -> DataFrame:
     suspects = stored(suspects.agg(F.collect_set("key").alias("keys")), "suspects")
 
     schema = f"{doc}, unit long, text string, bands array<long>"
-    units = map_texts(texts.join(suspects, "doc"), partial(_colliding_units, repeats), schema)
-    units = stored(units, "units")
+    suspected = texts.join(unbroadcast(suspects), "doc")
+    units = stored(map_texts(suspected, partial(_colliding_units, repeats), schema), "units")
     windows = units.where("text IS NULL").selectExpr("doc", "unit", "unit AS cluster")
     paragraphs = units.where("text IS NOT NULL")
     roots = _paragraph_components(paragraphs, repeats).toDF("unit", "root")

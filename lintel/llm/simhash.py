@@ -29,6 +29,8 @@ from lintel.llm.frames import column, lookup, spare_name, stored, stored_result,
 from lintel.runtime import unbroadcast
 
 BYTES = 8
+# The postings of this many fingerprints are enough work for a task.
+_MIN_TASK_PRINTS = 20_000
 
 
 @dataclass(frozen=True)
@@ -106,14 +108,18 @@ class SimHash:
                 yield left[close], right[close]
 
 
-def _roots(rows: DataFrame, simhash: SimHash) -> DataFrame:
+def _roots(rows: DataFrame, settings: SimHash) -> DataFrame:
     """The smallest reachable fingerprint as ``root`` for every other linked ``node`` of rows."""
+    count = rows.count()
+    simhash = settings.sized_for(count)
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return spanning_links(p for batch in batches for p in simhash.close_pairs(batch["members"]))
 
-    index = rows.select("node").distinct()
-    index = index.withColumn("bucket", F.explode(simhash.postings(F.col("node"))))
+    # Without a fixed count, tasks would be sized for the fingerprints and not for their postings.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = rows.select("node").repartition(min(tasks, 1 + count // _MIN_TASK_PRINTS), "node")
+    index = index.distinct().withColumn("bucket", F.explode(simhash.postings(F.col("node"))))
     return bucket_components(
         index, lambda lists: lists.mapInArrow(links, LINKS), simhash.block_size
     )
@@ -124,7 +130,7 @@ def _with_components(docs: DataFrame, tag: Column, text: str, simhash: SimHash)
     fingerprint = text_function(docs.sparkSession, simhash.fingerprints, "long")
     rows = docs.select(tag.alias("tag"), fingerprint(text_of(text)).alias("node"))
     rows = stored(rows, "fingerprints")
-    roots = stored_result(partial(_roots, rows, simhash.sized_for(rows.count())), "roots")
+    roots = stored_result(partial(_roots, rows, simhash), "roots")
     return lookup(rows, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 

@@ -29,3 +29,10 @@ def stored_plans(monkeypatch):
 def test_dropping_near_duplicates_broadcasts_nothing(docs, stored_plans):
     kept = simhash.drop_near_duplicates(docs)
     assert stored_plans and "Broadcast" not in "".join([*stored_plans, plan_of(kept)])
+
+
+def test_posting_lists_are_built_by_many_tasks_and_not_broadcast(docs, stored_plans, monkeypatch):
+    monkeypatch.setattr(simhash, "_MIN_TASK_PRINTS", 5)
+    groups = simhash.near_duplicate_groups(docs)
+    plans = "".join([*stored_plans, plan_of(groups)])
+    assert "Broadcast" not in plans and "5), REPARTITION_BY_NUM" in plans

@@ -51,6 +51,7 @@ def text_function(
             for piece in pieces(text_sizes(texts)):
                 values = function(texts[piece].to_pylist(), *(other[piece] for other in others))
                 yield pa.array(values, arrow_kind)
+        pa.default_memory_pool().release_unused()
 
     return arrow_udf(over_texts, kind)
 
@@ -70,6 +71,7 @@ def map_texts(df: DataFrame, function: Callable[..., Iterable[dict]], schema: st
                     rows = len(next(iter(columns.values())))
                     nulls = {field.name: pa.nulls(rows, field.type) for field in fields}
                     yield pa.RecordBatch.from_pydict(nulls | columns, fields)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(over_pieces, schema)
 

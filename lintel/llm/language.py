@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
 _PREDICTION = "struct<lang_pred: string, score: double>"
+_LANDMARK = "struct<packed: binary, scripts: array<string>>"
 # The 32-bit golden ratio, which spreads n-grams evenly over the slots.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # The sample is bounded, so a fixed number of tasks is enough for it.
@@ -144,6 +145,14 @@ class LanguageModel:
         return self.languages[shares.argmax()], round(float(shares.max()) * known, 9)
 
 
+def _as_landmarks(spectrum: Spectrum, texts: Sequence[str]) -> list[tuple]:
+    """Each text's packed slots and main scripts.
+
+    A function for each would start two Python workers per task, and all of them would stay alive.
+    """
+    return list(zip(spectrum.packed(texts), main_scripts(texts)))
+
+
 def _moments(
     landmarks: Broadcast, languages: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -221,10 +230,9 @@ def fit_language_model(
     if not languages:
         return LanguageModel([], [], spectrum, np.empty(0, int), np.empty((0, 0)))
 
-    pack = text_function(docs.sparkSession, spectrum.packed, "binary")
-    scripts_of = text_function(docs.sparkSession, main_scripts, "array<string>")
+    describe = text_function(docs.sparkSession, partial(_as_landmarks, spectrum), _LANDMARK)
     chosen = sample.where(F.col("rank") <= max(1, landmarks // len(languages)))
-    packed, written_in = zip(*chosen.select(pack("text"), scripts_of("text")).collect())
+    packed, written_in = zip(*(row[0] for row in chosen.select(describe("text")).collect()))
     basis, scripts = Landmarks(spectrum, sorted(packed)), sorted(set().union(*written_in))
 
     sums, size = _summed_moments(sample, basis, languages), len(basis.present)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,14 @@ from lintel.llm.piece_model import PieceModel
 from lintel.llm.prefix_table import PieceCodec
 from lintel.runtime import ship_package
 
+_codecs: WeakKeyDictionary[Broadcast, PieceCodec] = WeakKeyDictionary()
+
 
-@lru_cache(maxsize=1)
 def _codec(model: Broadcast) -> PieceCodec:
-    """A worker's codec, whose automaton and memory of words serve all the tasks that it runs."""
-    return PieceCodec(model.value)
+    """A worker's codec, whose automaton and memory of words last while its tasks use the model."""
+    if model not in _codecs:
+        _codecs[model] = PieceCodec(model.value)
+    return _codecs[model]
 
 
 def _with_codec(spark: SparkSession, model: PieceModel, function: Callable) -> Callable:

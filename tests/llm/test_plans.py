@@ -1,8 +1,12 @@
 """Properties of the corpus operators' plans that keep their memory bounded."""
 
+import gc
+import weakref
+
 import pytest
 
-from lintel.llm import frames, simhash
+from lintel.llm import frames, language, simhash, tokens
+from lintel.llm.queries import piece_model
 from lintel.runtime import write_table
 from tests.llm.corpus import DOCS, edited, prose
 from tests.support import plan_of
@@ -36,3 +40,22 @@ def test_posting_lists_are_built_by_many_tasks_and_not_broadcast(docs, stored_pl
     groups = simhash.near_duplicate_groups(docs)
     plans = "".join([*stored_plans, plan_of(groups)])
     assert "Broadcast" not in plans and "5), REPARTITION_BY_NUM" in plans
+
+
+def test_learning_languages_takes_one_python_worker_per_task(docs, monkeypatch):
+    plans, collect = [], type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda df: plans.append(plan_of(df)) or collect(df))
+    language.fit_language_model(docs.selectExpr("*", "string(doc_id % 2) AS lang"))
+    assert max(plan.count("ArrowEvalPython") for plan in plans) == 1
+
+
+def test_a_codec_lasts_only_as_long_as_its_model():
+    class Shared:
+        value = piece_model()
+
+    shared = Shared()
+    codec = weakref.ref(tokens._codec(shared))
+    assert tokens._codec(shared) is codec()
+    del shared
+    gc.collect()
+    assert codec() is None

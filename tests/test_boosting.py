@@ -176,6 +176,11 @@ def test_training_survives_the_loss_of_every_cached_block(spark, df, sampled_mod
     assert model == sampled_model
 
 
+def test_the_order_of_rows_is_settled_before_any_fit_starts(df):
+    with bin_rows(df) as fresh:
+        assert fresh.blocks.isCheckpointed()
+
+
 def test_what_is_cached_after_each_tree_holds_no_features(frame, rows, monkeypatch):
     sizes, cache = [], training.cached_singly
 

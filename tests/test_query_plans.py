@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from lintel.housing import NUMERIC, RECIPE
-from lintel.operators import cells
+from lintel.housing import KEY, LABEL, NUMERIC, RECIPE
+from lintel.operators import cells, feeds
 from lintel.operators.columns import as_numbers, melt
 from lintel.plans.preparation import Preparation
 from lintel.queries import cleaning, features, loading, modelling, profiling
-from lintel.queries.tables import all_homes, unlabelled_homes
+from lintel.queries.tables import all_homes, home_feed, labelled_homes, price_feed, unlabelled_homes
 from tests.support import plan_of
 
 
@@ -94,3 +94,9 @@ def test_a_query_leaves_the_sessions_settings_alone(spark, small_dir):
     before = plain.conf.getAll
     profiling.null_counts(plain, small_dir)
     assert plain.conf.getAll == before
+
+
+def test_merging_labels_broadcasts_neither_homes_nor_feeds(spark, small_dir):
+    inputs = (read(spark, small_dir) for read in (labelled_homes, home_feed, price_feed))
+    for result in feeds.merge_labels(*inputs, KEY, LABEL):
+        assert "Broadcast" not in plan_of(result)

@@ -9,7 +9,7 @@ from lintel.boosting.training import train
 from lintel.plans.experiment import Experiment
 from lintel.queries import loading_sql, modelling, modelling_sql, streams, tables_sql
 from lintel.queries.tables import both_homes
-from tests.support import run_sql
+from tests.support import plan_of, run_sql
 
 # What a full model and a quick one should explain of the held-out variance on the smallest tables.
 FULL_R2, QUICK_R2 = 0.6, 0.3
@@ -184,6 +184,10 @@ def test_training_from_sources(result):
     assert rows.present_numbers.between(40, 60).all()
 
 
+def test_prepared_exports_are_not_broadcast_to_their_predictions(spark, small_dir):
+    assert "Broadcast" not in plan_of(modelling.train_from_sources(spark, small_dir))
+
+
 def test_the_stack(result, sql, parts):
     rows = result(modelling.stack_models)
     assert_predicts(

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lintel.housing import KEY, LABEL, NUMERIC, RECIPE
-from lintel.operators import cells, feeds
+from lintel.operators import cells, feeds, lookups
 from lintel.operators.columns import as_numbers, melt
 from lintel.plans.preparation import Preparation
 from lintel.queries import cleaning, features, loading, modelling, profiling
@@ -100,3 +100,9 @@ def test_merging_labels_broadcasts_neither_homes_nor_feeds(spark, small_dir):
     inputs = (read(spark, small_dir) for read in (labelled_homes, home_feed, price_feed))
     for result in feeds.merge_labels(*inputs, KEY, LABEL):
         assert "Broadcast" not in plan_of(result)
+
+
+def test_the_salted_copies_of_a_large_lookup_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 2)
+    lookup = lookups.Lookup.of(spark.range(3), "id")
+    assert "Broadcast" not in plan_of(lookup.attach(spark.range(9), "id", {"found": "true"}))

@@ -11,6 +11,7 @@ from lintel import housing, runtime
 from lintel.boosting import binned, growth, memory, stumps, training
 from lintel.boosting.binned import BinnedTable
 from lintel.boosting.blocks import RESIDUAL_BITS, Rows, add_piece
+from lintel.boosting.bundles import Bundles
 from lintel.boosting.journal import StaleProgress, train_resumably
 from lintel.boosting.model import Booster, BoosterModel, fit_depthwise, fit_symmetric, predict
 from lintel.boosting.node_table import ensemble_from_nodes, node_table
@@ -415,3 +416,21 @@ def test_a_piece_is_summed_exactly_at_the_largest_residuals(rows, signs):
     members = [residuals, residuals[::2], residuals[1::2]]
     assert counts.tolist() == [1 + len(own) for own in members]
     assert totals.tolist() == [1 + sum(own.tolist()) for own in members]
+
+
+@pytest.mark.parametrize(
+    "sizes, width", [([201, 3, 5, 17, 2, 1], 3), ([256, 255, 1], 2), ([700, 2, 2], 2), ([1], 1)]
+)
+def test_bundled_features_keep_their_codes_and_histograms(sizes, width):
+    codes = np.random.default_rng(1).integers(0, sizes, (5000, len(sizes)))
+    bundles = Bundles(sizes)
+    packed = bundles.pack(codes.astype(np.min_scalar_type(max(sizes) - 1)))
+    assert packed.shape == (len(codes), width)
+    assert np.array_equal(list(map(bundles.columns(packed), range(len(sizes)))), codes.T)
+    counts = np.bincount((packed + bundles.starts[:-1]).ravel(), minlength=bundles.starts[-1])
+    expected = [np.bincount(column, minlength=size) for column, size in zip(codes.T, sizes)]
+    assert np.array_equal(bundles.by_feature(counts[None])[0], np.concatenate(expected))
+
+
+def test_histograms_read_fewer_bytes_than_there_are_features(frame, rows):
+    assert rows.bundled.map(lambda packed: packed.nbytes).sum() == 2 * len(frame)

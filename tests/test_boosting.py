@@ -166,6 +166,13 @@ def test_trees_do_not_depend_on_how_the_work_is_divided(df, rows, sampled_model,
     assert model == sampled_model._replace(trees=sampled_model.trees[:2])
 
 
+def test_large_histograms_are_added_up_on_the_executors(rows, sampled_model, monkeypatch):
+    monkeypatch.setattr(training, "GATHERED_BYTES", 1)
+    monkeypatch.setattr(rows, "total", lambda _: pytest.fail("Every task's sums were gathered"))
+    [model] = train(rows, [Fit(SAMPLED.limited_to(2))])
+    assert model == sampled_model._replace(trees=sampled_model.trees[:2])
+
+
 def test_training_survives_the_loss_of_every_cached_block(spark, df, sampled_model, monkeypatch):
     monkeypatch.setattr(training, "CHECKPOINT_EVERY", 2)
     cached_rdds = spark.sparkContext._jsc.getPersistentRDDs

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
 from lintel import housing, runtime
 from lintel.boosting import binned, growth, memory, stumps, training
@@ -166,6 +167,14 @@ def test_trees_do_not_depend_on_how_the_work_is_divided(df, rows, sampled_model,
     assert model == sampled_model._replace(trees=sampled_model.trees[:2])
 
 
+def test_the_results_of_a_dozen_tasks_are_added_without_a_shuffle(df, frame, monkeypatch):
+    monkeypatch.setattr(runtime, "LARGE_TASK_ROWS", 1)
+    with bin_rows(df.repartition(12)) as scattered:
+        counts = scattered.blocks.map(lambda block: len(block.labels))
+        monkeypatch.setattr(RDD, "partitionBy", lambda *_: pytest.fail("Results were shuffled"))
+        assert counts.getNumPartitions() == 12 and scattered.total(counts) == len(frame)
+
+
 def test_large_histograms_are_added_up_on_the_executors(rows, sampled_model, monkeypatch):
     monkeypatch.setattr(training, "GATHERED_BYTES", 1)
     monkeypatch.setattr(rows, "total", lambda _: pytest.fail("Every task's sums were gathered"))

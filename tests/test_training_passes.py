@@ -9,6 +9,8 @@ from lintel.boosting.blocks import Block, Rows
 from lintel.boosting.settings import BoosterSettings
 from lintel.boosting.training import Fit, train
 from lintel.boosting.trees import Ensemble
+from lintel.plans.experiment import Experiment
+from lintel.plans.recipe import Recipe
 
 SAMPLED = BoosterSettings(trees=4, max_leaves=4, row_share=0.7, resample_every=3)
 
@@ -22,6 +24,13 @@ def folded(spark):
         yield table
 
 
+@pytest.fixture(scope="module")
+def experiment(spark):
+    sold = spark.range(0, 200, 1, 2).selectExpr("id", "id % 9 AS size", "1D + id % 9 AS price")
+    with Experiment(sold, sold.where("id < 20"), Recipe("id", "price")) as prepared:
+        yield prepared
+
+
 @pytest.fixture
 def block():
     random, rows = np.random.default_rng(3), 3000
@@ -41,3 +50,12 @@ def test_a_model_keeps_no_residuals_for_blocks_of_other_folds(block):
     sets = [Rows("fold", [1]), Rows("fold", [0], share=1e-12)]
     progress = blocks.begin([Ensemble([], 0.0, [])] * 2, sets, block)
     assert list(map(len, progress.residuals)) == list(map(len, progress.taking_part)) == [0, 3000]
+
+
+def test_each_stacked_family_has_passes_of_its_own(experiment, monkeypatch):
+    groups = []
+    monkeypatch.setattr("lintel.plans.experiment.train", lambda _, f: groups.append(f) or f)
+    families = [SAMPLED, BoosterSettings("symmetric", max_depth=2)]
+    trained = experiment.fit_with_folds(families)
+    assert [[fit.settings for fit in fits] for fits in trained] == [[s] * 6 for s in families]
+    assert list(map(len, groups)) == [6, 6]

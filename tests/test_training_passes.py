@@ -9,8 +9,10 @@ from lintel.boosting.blocks import Block, Rows
 from lintel.boosting.settings import BoosterSettings
 from lintel.boosting.training import Fit, train
 from lintel.boosting.trees import Ensemble
+from lintel.plans import importance
 from lintel.plans.experiment import Experiment
 from lintel.plans.recipe import Recipe
+from tests.support import plan_of
 
 SAMPLED = BoosterSettings(trees=4, max_leaves=4, row_share=0.7, resample_every=3)
 
@@ -59,3 +61,16 @@ def test_each_stacked_family_has_passes_of_its_own(experiment, monkeypatch):
     trained = experiment.fit_with_folds(families)
     assert [[fit.settings for fit in fits] for fits in trained] == [[s] * 6 for s in families]
     assert list(map(len, groups)) == [6, 6]
+
+
+def test_shuffled_rows_are_dealt_out_and_never_broadcast(experiment, monkeypatch):
+    def recorded(df, purpose):
+        plans[purpose] = plan_of(df)
+        return materialized(df, purpose)
+
+    plans, materialized = {}, importance.materialized
+    monkeypatch.setattr(importance, "materialized", recorded)
+    [size] = experiment.feature_importance(experiment.fit(SAMPLED.limited_to(1))).collect()
+    assert size.importance > 0 and size.row_count == 40
+    assert "SortMergeJoin [place" in plans["successors"]
+    assert "REPARTITION_BY_NUM" in plans["successors"]

@@ -2,9 +2,11 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from lintel.session import WIDE_ROW_SETTINGS, wide_rows
 from lintel.sources.versions import VersionedFolder
+from lintel.streaming.sinks import StreamOptions, append_rows, appended_rows
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +51,11 @@ def test_a_callers_choice_stays_even_if_the_job_fails(plain):
         assert chosen(own) == WIDE_ROW_SETTINGS | choice
         raise KeyError
     assert chosen(own) == choice
+
+
+def test_streams_run_in_compiled_code(plain, settings_during, tmp_path, output):
+    plain.range(3).write.parquet(f"{tmp_path}/feed")
+    seen = settings_during(DataStreamWriter, "start")
+    stream = plain.readStream.schema("id bigint").parquet(f"{tmp_path}/feed")
+    append_rows(stream, output, StreamOptions()).awaitTermination()
+    assert seen == [WIDE_ROW_SETTINGS] and appended_rows(plain, output).count() == 3

@@ -12,6 +12,7 @@ from lintel.boosting.trees import Ensemble
 from lintel.plans import importance
 from lintel.plans.experiment import Experiment
 from lintel.plans.recipe import Recipe
+from lintel.runtime import LARGE_TASK_ROWS, spread
 from tests.support import plan_of
 
 SAMPLED = BoosterSettings(trees=4, max_leaves=4, row_share=0.7, resample_every=3)
@@ -74,3 +75,10 @@ def test_shuffled_rows_are_dealt_out_and_never_broadcast(experiment, monkeypatch
     assert size.importance > 0 and size.row_count == 40
     assert "SortMergeJoin [place" in plans["successors"]
     assert "REPARTITION_BY_NUM" in plans["successors"]
+
+
+def test_a_large_table_is_passed_over_in_whole_waves_of_large_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = 2 * cores * LARGE_TASK_ROWS + 1
+    joined = spread(spark.range(0, rows, 1, 20 * cores + 1), rows, 1000)
+    assert joined.rdd.getNumPartitions() == 2 * cores and "Exchange" not in plan_of(joined)

@@ -4,6 +4,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamWriter
 
+from lintel.operators.cells import CellScanner
+from lintel.plans.experiment import Experiment
+from lintel.plans.recipe import Recipe
 from lintel.session import WIDE_ROW_SETTINGS, wide_rows
 from lintel.sources.versions import VersionedFolder
 from lintel.streaming.sinks import StreamOptions, append_rows, appended_rows
@@ -59,3 +62,14 @@ def test_streams_run_in_compiled_code(plain, settings_during, tmp_path, output):
     stream = plain.readStream.schema("id bigint").parquet(f"{tmp_path}/feed")
     append_rows(stream, output, StreamOptions()).awaitTermination()
     assert seen == [WIDE_ROW_SETTINGS] and appended_rows(plain, output).count() == 3
+
+
+def small_experiment(session):
+    sold = session.range(0, 50, 1, 2).selectExpr("id", "id % 2 AS size", "1D + id % 2 AS price")
+    return Experiment(sold, sold.limit(0), Recipe("id", "price"))
+
+
+def test_rows_are_prepared_for_training_in_compiled_code(plain, settings_during):
+    seen = settings_during(CellScanner, "_collect")
+    with small_experiment(plain):
+        assert seen and all(settings == WIDE_ROW_SETTINGS for settings in seen)

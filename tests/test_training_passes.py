@@ -5,7 +5,7 @@ import pytest
 
 from lintel.boosting import blocks
 from lintel.boosting.binned import BinnedTable
-from lintel.boosting.blocks import Block, Rows
+from lintel.boosting.blocks import Block, Rows, SparseSums
 from lintel.boosting.settings import BoosterSettings
 from lintel.boosting.training import Fit, train
 from lintel.boosting.trees import Ensemble
@@ -82,3 +82,14 @@ def test_a_large_table_is_passed_over_in_whole_waves_of_large_tasks(spark):
     rows = 2 * cores * LARGE_TASK_ROWS + 1
     joined = spread(spark.range(0, rows, 1, 20 * cores + 1), rows, 1000)
     assert joined.rdd.getNumPartitions() == 2 * cores and "Exchange" not in plan_of(joined)
+
+
+def test_the_histograms_of_many_tasks_are_merged_seldom_and_stay_bounded():
+    total = one = SparseSums.of(np.array([1, 2, 3]), np.array([-4, 0, 6]))
+    lengths = []
+    for _ in range(39):
+        total += one
+        lengths.append(len(total.parts))
+    assert lengths.count(1) == 2 and max(lengths) == 16
+    assert len(total.compacted().parts) == 1
+    assert total.compacted().dense().tolist() == [[40, 80, 120], [-160, 0, 240]]

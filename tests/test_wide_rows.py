@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamWriter
 
+from lintel.boosting.settings import BoosterSettings
 from lintel.operators.cells import CellScanner
 from lintel.plans.experiment import Experiment
 from lintel.plans.recipe import Recipe
 from lintel.session import WIDE_ROW_SETTINGS, wide_rows
 from lintel.sources.versions import VersionedFolder
 from lintel.streaming.sinks import StreamOptions, append_rows, appended_rows
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +75,12 @@ def test_rows_are_prepared_for_training_in_compiled_code(plain, settings_during)
     seen = settings_during(CellScanner, "_collect")
     with small_experiment(plain):
         assert seen and all(settings == WIDE_ROW_SETTINGS for settings in seen)
+
+
+def test_errors_by_group_are_computed_once_and_in_compiled_code(plain, settings_during):
+    with small_experiment(plain) as experiment:
+        model = experiment.fit(BoosterSettings(trees=1, max_leaves=2))
+    seen = settings_during(DataFrameWriter, "parquet")
+    errors = experiment.errors_by(model, "size")
+    assert seen == [WIDE_ROW_SETTINGS] and "Python" not in plan_of(errors)
+    assert sum(group.row_count for group in errors.collect()) == 10

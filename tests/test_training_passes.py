@@ -1,11 +1,13 @@
 """What the passes of training read and compute, on which their time at scale depends."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lintel.boosting import blocks
 from lintel.boosting.binned import BinnedTable
 from lintel.boosting.blocks import Block, Rows, SparseSums
+from lintel.boosting.model import predict_batch
 from lintel.boosting.settings import BoosterSettings
 from lintel.boosting.training import Fit, train
 from lintel.boosting.trees import Ensemble
@@ -93,3 +95,12 @@ def test_the_histograms_of_many_tasks_are_merged_seldom_and_stay_bounded():
     assert lengths.count(1) == 2 and max(lengths) == 16
     assert len(total.compacted().parts) == 1
     assert total.compacted().dense().tolist() == [[40, 80, 120], [-160, 0, 240]]
+
+
+def test_a_batch_for_one_model_is_scored_without_copying_it(monkeypatch):
+    columns, seen = [pa.array([1.0, 2.0, 3.0])], []
+    monkeypatch.setattr(Ensemble, "predict", lambda own, values, _: seen.append(values) or own.base)
+    models = [Ensemble([], 5.0, []), Ensemble([], 7.0, [])]
+    assert predict_batch(models, pa.array([1, 1, 1]), columns).to_pylist() == [7, 7, 7]
+    assert len(seen) == 1 and seen[0] is columns
+    assert predict_batch(models, pa.array([1, None, 0]), columns).to_pylist() == [7, None, 5]

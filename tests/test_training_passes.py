@@ -10,7 +10,7 @@ from lintel.boosting.blocks import Block, Rows, SparseSums
 from lintel.boosting.model import predict_batch
 from lintel.boosting.settings import BoosterSettings
 from lintel.boosting.training import Fit, train
-from lintel.boosting.trees import Ensemble
+from lintel.boosting.trees import Branch, Ensemble, Tree, columns_of
 from lintel.plans import importance
 from lintel.plans.experiment import Experiment
 from lintel.plans.recipe import Recipe
@@ -104,3 +104,18 @@ def test_a_batch_for_one_model_is_scored_without_copying_it(monkeypatch):
     assert predict_batch(models, pa.array([1, 1, 1]), columns).to_pylist() == [7, 7, 7]
     assert len(seen) == 1 and seen[0] is columns
     assert predict_batch(models, pa.array([1, None, 0]), columns).to_pylist() == [7, None, 5]
+
+
+def symmetric_tree(depth):
+    levels = ((node, (node + 1).bit_length()) for node in range(2**depth - 1))
+    branches = [Branch(level % 3, level % 7 + 1, 7, 2 * node + 1) for node, level in levels]
+    return Tree(branches + [None] * 2**depth, np.arange(2 ** (depth + 1) - 1) / 3 + 1)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 4, 9])
+def test_a_tree_is_replayed_without_sorting_rows_into_leaves(block, depth, monkeypatch):
+    tree, expected = symmetric_tree(depth), np.zeros(3000)
+    for leaf, reached in tree.sort_rows(columns_of(block.codes), np.ones(3000, bool)):
+        expected[reached] = tree.values[leaf]
+    monkeypatch.setattr(Tree, "sort_rows", lambda *_: pytest.fail("Rows were sorted"))
+    assert np.array_equal(tree.predict(block.codes), expected)

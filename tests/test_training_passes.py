@@ -119,3 +119,13 @@ def test_a_tree_is_replayed_without_sorting_rows_into_leaves(block, depth, monke
         expected[reached] = tree.values[leaf]
     monkeypatch.setattr(Tree, "sort_rows", lambda *_: pytest.fail("Rows were sorted"))
     assert np.array_equal(tree.predict(block.codes), expected)
+
+
+def test_a_symmetric_level_compares_its_column_once(block):
+    def column(feature):
+        read.append(feature)
+        return block.codes[:, feature]
+
+    read = []
+    leaves = dict(symmetric_tree(3).sort_rows(column, np.ones(3000, bool)))
+    assert len(leaves) == 8 and (sum(leaves.values()) == 1).all() and sorted(read) == [0, 1, 2]

@@ -1,5 +1,7 @@
 """What the passes of training read and compute, on which their time at scale depends."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -129,3 +131,11 @@ def test_a_symmetric_level_compares_its_column_once(block):
     read = []
     leaves = dict(symmetric_tree(3).sort_rows(column, np.ones(3000, bool)))
     assert len(leaves) == 8 and (sum(leaves.values()) == 1).all() and sorted(read) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("share, reads", [(1.0, 0), (0.7, 1)])
+def test_whole_blocks_are_read_again_only_to_redraw_rows(folded, share, reads, monkeypatch):
+    zipped, zip_blocks = [], folded.blocks.zip
+    monkeypatch.setattr(folded.blocks, "zip", lambda other: zipped.append(1) or zip_blocks(other))
+    train(folded, [Fit(replace(SAMPLED, row_share=share, max_leaves=2))])
+    assert len(zipped) == reads

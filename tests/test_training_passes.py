@@ -17,7 +17,7 @@ from lintel.plans import importance
 from lintel.plans.experiment import Experiment
 from lintel.plans.recipe import Recipe
 from lintel.runtime import LARGE_TASK_ROWS, spread
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 SAMPLED = BoosterSettings(trees=4, max_leaves=4, row_share=0.7, resample_every=3)
 
@@ -139,3 +139,10 @@ def test_whole_blocks_are_read_again_only_to_redraw_rows(folded, share, reads, m
     monkeypatch.setattr(folded.blocks, "zip", lambda other: zipped.append(1) or zip_blocks(other))
     train(folded, [Fit(replace(SAMPLED, row_share=share, max_leaves=2))])
     assert len(zipped) == reads
+
+
+def test_labelled_rows_are_not_prepared_again_to_be_predicted(experiment):
+    model = experiment.fit(SAMPLED.limited_to(1))
+    predicted, from_raw = experiment.all_predictions(model), model.transform(experiment.all_rows)
+    assert set(predicted.inputFiles()) == set(experiment.rows.inputFiles())
+    assert predicted.dtypes == from_raw.dtypes and rows_of(predicted) == rows_of(from_raw)

@@ -146,3 +146,18 @@ def test_labelled_rows_are_not_prepared_again_to_be_predicted(experiment):
     predicted, from_raw = experiment.all_predictions(model), model.transform(experiment.all_rows)
     assert set(predicted.inputFiles()) == set(experiment.rows.inputFiles())
     assert predicted.dtypes == from_raw.dtypes and rows_of(predicted) == rows_of(from_raw)
+
+
+@pytest.mark.parametrize("size", [9, 200])
+def test_places_in_a_histogram_are_found_in_narrow_integers(block, size, monkeypatch):
+    def recorded(counts, totals, places, residuals):
+        widths.add(places.itemsize)
+        add_piece(counts, totals, places, residuals)
+
+    widths, add_piece, sizes = set(), blocks.add_piece, (size,) * 3
+    monkeypatch.setattr(blocks, "add_piece", recorded)
+    progress = blocks.Progress([np.full(3000, -2.0)], [np.ones(3000, bool)])
+    root = blocks.Request(0, 1.0, 8.0, symmetric_tree(0), [blocks.Probe(0)])
+    [sums] = blocks.sum_histograms([root], sizes, [(blocks.bundled_codes(sizes, block), progress)])
+    counts = np.concatenate([np.bincount(column, minlength=size) for column in block.codes.T])
+    assert np.array_equal(sums.dense(), [counts, -2 * counts]) and max(widths) <= 2

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lintel.boosting import blocks
+from lintel.boosting import blocks, training
 from lintel.boosting.binned import BinnedTable
 from lintel.boosting.blocks import Block, Rows, SparseSums
 from lintel.boosting.model import predict_batch
@@ -161,3 +161,10 @@ def test_places_in_a_histogram_are_found_in_narrow_integers(block, size, monkeyp
     [sums] = blocks.sum_histograms([root], sizes, [(blocks.bundled_codes(sizes, block), progress)])
     counts = np.concatenate([np.bincount(column, minlength=size) for column in block.codes.T])
     assert np.array_equal(sums.dense(), [counts, -2 * counts]) and max(widths) <= 2
+
+
+def test_candidates_share_the_label_statistics_of_their_folds(folded):
+    fits = [Fit(SAMPLED.limited_to(n), Rows("fold", [fold])) for n in (1, 2) for fold in (0, 1)]
+    scales = training._label_scales(folded, fits)
+    assert scales[0] is scales[2] and scales[1] is scales[3]
+    assert scales[1].mean == pytest.approx(np.sin(np.arange(0, 47_000, 4) % 77).mean())

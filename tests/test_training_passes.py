@@ -168,3 +168,11 @@ def test_candidates_share_the_label_statistics_of_their_folds(folded):
     scales = training._label_scales(folded, fits)
     assert scales[0] is scales[2] and scales[1] is scales[3]
     assert scales[1].mean == pytest.approx(np.sin(np.arange(0, 47_000, 4) % 77).mean())
+
+
+def test_a_fold_is_scored_on_its_own_blocks_without_copying_them(block, monkeypatch):
+    seen, model = [], Ensemble([], 0.0, [])
+    monkeypatch.setattr(Ensemble, "predict_codes", lambda _, codes: seen.append(codes) or 0.0)
+    sums = blocks.squared_errors([(model, Rows("fold", [fold])) for fold in (0, 1)], block)
+    assert sums.tolist() == [[3000, block.labels @ block.labels], [0, 0]]
+    assert len(seen) == 1 and seen[0] is block.codes

@@ -1,5 +1,7 @@
 """What the passes of training read and compute, on which their time at scale depends."""
 
+import gc
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -99,6 +101,24 @@ def test_the_histograms_of_many_tasks_are_merged_seldom_and_stay_bounded():
     assert total.compacted().dense().tolist() == [[40, 80, 120], [-160, 0, 240]]
 
 
+@pytest.mark.parametrize("growth", ["leafwise", "depthwise", "symmetric"])
+def test_a_finished_tree_frees_its_histograms_at_once(folded, growth, monkeypatch):
+    def watched(residuals, requests):
+        found = histograms(residuals, requests)
+        buffers.extend(weakref.ref(histogram.base) for histogram in found)
+        return found
+
+    buffers, histograms = [], training._Residuals.histograms
+    monkeypatch.setattr(training._Residuals, "histograms", watched)
+    steps = training.boost(folded, [Fit(BoosterSettings(growth, trees=3, max_depth=2))])
+    gc.disable()
+    try:
+        held = [sum(buffer() is not None for buffer in buffers) for _ in steps]
+    finally:
+        gc.enable()
+    assert len(buffers) >= 6 and held == [0, 0, 0]
+
+
 def test_a_batch_for_one_model_is_scored_without_copying_it(monkeypatch):
     columns, seen = [pa.array([1.0, 2.0, 3.0])], []
     monkeypatch.setattr(Ensemble, "predict", lambda own, values, _: seen.append(values) or own.base)
